@@ -71,7 +71,7 @@ class Encoding:
         return term + _INDEX
 
     def indexer(self) -> StringIndexerModel:
-        """Adds each string's ``index_column``: its place in the vocabulary, or one past the end."""
+        """Adds each string's ``index_column``: its place in the vocabulary, or a number beyond it."""
         return StringIndexerModel.from_arrays_of_labels(
             [list(values) for values in self.vocabulary.values()],
             inputCols=list(self.vocabulary),
@@ -88,7 +88,7 @@ class Encoding:
         sizes = {term: len(values) for term, values in self.vocabulary.items()}
         varied = [term for term, size in sizes.items() if size > 1]
         missing = " OR ".join(f"`{term}` IS NULL" for term in self.formula.terms)
-        unseen = " OR ".join(f"`{term}{_INDEX}` = {size}" for term, size in sizes.items()) or "false"
+        unseen = " OR ".join(f"`{term}{_INDEX}` >= {size}" for term, size in sizes.items()) or "false"
         added = [
             f"CASE WHEN {missing} THEN '{MISSING_FEATURE}' WHEN {unseen} THEN '{UNSEEN_CATEGORY}' "
             f"ELSE '{SCORED}' END AS status",
@@ -110,8 +110,11 @@ class Encoding:
     def from_stages(cls, label: str, stages: Sequence[Transformer]) -> Encoding:
         """Recover the encoding that built ``stages``."""
         first, assembler = stages[0], stages[-1]
-        has_strings = isinstance(first, StringIndexerModel)
-        vocabulary = dict(zip(first.getInputCols(), map(list, first.labelsArray))) if has_strings else {}
+        vocabulary = {}
+        if isinstance(first, StringIndexerModel):
+            # PySpark pads the shorter lists of a multi-column indexer with nulls.
+            for term, padded in zip(first.getInputCols(), first.labelsArray):
+                vocabulary[term] = [value for value in padded if value is not None]
         terms = [name.removesuffix(_INDICATORS) for name in assembler.getInputCols()]
         return cls(Formula(label, tuple(dict.fromkeys([*terms, *vocabulary]))), vocabulary)
 

@@ -51,8 +51,8 @@ class SplitValues:
     def class_of(self, feature: str) -> Column:
         """The class of each row's value of ``feature``."""
 
-        @F.arrow_udf("int", F.ArrowUDFType.SCALAR)
-        def find_classes(column):
+        @F.arrow_udf("int")
+        def find_classes(column: pa.Array) -> pa.Array:
             return pa.array(self.classes_of(column), pa.int32())
 
         return find_classes(feature)
@@ -115,8 +115,8 @@ class StoredForest:
         # The added zeros stand at position -1, for words without a reached leaf.
         tables = np.pad(np.array(values, dtype=float).T, ((0, 0), (0, 1)))
 
-        @F.arrow_udf("array<double>", F.ArrowUDFType.SCALAR)
-        def sum_reached_leaves(rows):
+        @F.arrow_udf("array<double>")
+        def sum_reached_leaves(rows: pa.Array) -> pa.Array:
             reached = finder.find(rows)
             sums = np.column_stack([table[reached].sum(axis=1) for table in tables])
             return _as_lists(sums.ravel(), len(tables))
@@ -135,8 +135,8 @@ class StoredForest:
         """The positions in ``leaves`` of the leaves that a row reaches, one for each tree."""
         finder, trees = self._finder, self.trees
 
-        @F.arrow_udf("array<int>", F.ArrowUDFType.SCALAR)
-        def find_reached_leaves(rows):
+        @F.arrow_udf("array<int>")
+        def find_reached_leaves(rows: pa.Array) -> pa.Array:
             reached = finder.find(rows)
             return _as_lists(reached[reached >= 0], trees)
 

@@ -23,7 +23,7 @@ from gatecast.operators.tally import usable_tally
 MAX_ROWS_IN_TASK = 200_000
 
 _MAX_LARGE_GROUPS = 1_000_000
-_TOLERANCE = 1e-13
+_TOLERANCE = 1e-17
 _MODEL_FIELDS = (
     "train_rows bigint, ones bigint, objective double, log_loss double, "
     "weights array<struct<feature: string, category: string, weight: double>>"

@@ -41,6 +41,8 @@ MAX_PASSES = 100
 # of the intercept, and keeps the equations solvable for any other terms that repeat each other.
 _DAMPING = 1e-10
 _MAX_INDICATOR_STEP = 8.0
+# Sums differ by up to this share with the order of adding, so a smaller rise is not a step gone wrong.
+_SUM_NOISE = 1e-11
 
 
 @dataclass(frozen=True)
@@ -220,13 +222,12 @@ def _minimize(
             problem, weights = problems[number], trials.pop(number)
             loss, rows = float(sums.loss.sum()), float(sums.rows.sum())
             objective = loss + float(np.sum(problem.penalty * (weights - problem.prior) ** 2)) / 2
-            enough = tolerance * max(rows, 1.0)
-            if number in best and not objective <= best[number].objective + enough:
+            if number in best and not objective - best[number].objective <= _SUM_NOISE * abs(objective):
                 trials[number] = (weights + best[number].weights) / 2
                 continue
             step, gain, curvature = _newton_step(sums, problem, weights, layout)
             best[number] = Fit(weights, rows, loss, objective, curvature)
-            if gain > enough:
+            if gain > tolerance * max(rows, 1.0):
                 trials[number] = weights + step
         if not trials:
             return best

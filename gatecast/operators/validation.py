@@ -78,7 +78,7 @@ def penalty_path(frame: DataFrame, formula: Formula, penalties: Sequence[float])
     counts = _for_problems(as_counts(usable, formula.label), 0, len(problems) - 1)
     rows = [
         (float(penalty), total, fit.objective / total, fit.loss / total, float(np.sqrt(variances @ fit.weights**2)))
-        for penalty, fit in zip(penalties, fit_jointly(counts, encoding, problems, tolerance=1e-14))
+        for penalty, fit in zip(penalties, fit_jointly(counts, encoding, problems, tolerance=1e-17))
     ]
     schema = "penalty double, usable_rows bigint, objective double, log_loss double, weight_norm double"
     return small_table(frame.sparkSession, rows, schema)

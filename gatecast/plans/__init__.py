@@ -1,7 +1,8 @@
 """Ready-made jobs.
 
-A job takes a session and a data folder (see ``gatecast.sources.tables``) and returns a DataFrame. Jobs that
-write also take an ``output_dir``; without one they use a new folder inside ``spark.checkpoint.dir``.
+A job takes a session and its input, which is a data folder (see ``gatecast.sources.tables``) or a path of CSV
+files, and returns a DataFrame. Jobs that write also take an ``output_dir``; without one they use a new folder
+inside ``spark.checkpoint.dir``.
 """
 
 from importlib.resources import files

@@ -15,6 +15,12 @@ from gatecast.sources.tables import read_table
 _LISTED_COLUMNS = ("forecast_id", "flight_id", *MODEL_KEY, "label", confusion.BINARIZED)
 
 
+def parquet_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the forecasts as Parquet in a folder per model and task, replacing earlier ones; read them back."""
+    path = output_folder(spark, output_dir, "evaluation") + "/scored_rows"
+    return replace_per_model(_forecasts(spark, data_dir), path)
+
+
 def binarize(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Turn every logged score into a class: 1 strictly above the threshold, else 0."""
     binarized = confusion.binarize(_forecasts(spark, data_dir), "prediction", confusion.BINARIZED, threshold)

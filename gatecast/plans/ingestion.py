@@ -1,16 +1,17 @@
-"""Jobs that check deliveries and look at, or cut out, the loaded flights."""
+"""Jobs that check the table of delivered lines, and look at, or cut out, the loaded flights."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.plans.study import PREVIEW_ROWS
 from gatecast.session import output_folder
 from gatecast.sources.csv_files import export_flights
 from gatecast.sources.csv_lines import check_headers, load_with_quarantine
 from gatecast.sources.tables import read_table
 
+PREVIEW_ROWS = 50
+
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the delivered files whose header would shift other columns into the labels."""

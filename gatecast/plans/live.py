@@ -1,7 +1,7 @@
-"""The continuous jobs, run over the input tables until they have caught up.
+"""The continuous jobs, run over the input tables.
 
-With the same ``output_dir``, a later run takes in only the files that were added since. To keep a job
-running instead, give its class in ``gatecast.streaming`` an interval.
+A job ends when it has caught up, and a later run with the same ``output_dir`` takes in only the files that
+were added since. With an ``interval``, such as "1 minute", it keeps running instead.
 """
 
 from __future__ import annotations
@@ -16,52 +16,66 @@ from gatecast.streaming.online_learning import OnlineLogistic
 from gatecast.streaming.outcomes import OutcomeUpsert
 
 
-def stream_plan_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_plan_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Score each flight plan for cancellation and both delays as soon as it is filed."""
-    job = PlanScoring(spark, _folder(spark, output_dir, "plan_scoring"))
-    plans, weights = stream_table(spark, data_dir, "flight_plans"), read_table(spark, data_dir, "stored_weights")
-    job.start(plans, weights).awaitTermination()
+    job = PlanScoring(spark, _folder(spark, output_dir, "plan_scoring"), interval)
+    job.start(stream_table(spark, data_dir, "flight_plans"), _weights(spark, data_dir)).awaitTermination()
     return job.scores()
 
 
-def stream_unseen_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_unseen_categories(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Warn, as plans arrive, about airlines and airports that the models in service have never seen."""
-    job = UnseenCategories(spark, _folder(spark, output_dir, "unseen_categories"))
-    plans, weights = stream_table(spark, data_dir, "flight_plans"), read_table(spark, data_dir, "stored_weights")
-    job.start(plans, weights).awaitTermination()
+    job = UnseenCategories(spark, _folder(spark, output_dir, "unseen_categories"), interval)
+    job.start(stream_table(spark, data_dir, "flight_plans"), _weights(spark, data_dir)).awaitTermination()
     return job.warnings()
 
 
-def stream_confusion_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_confusion_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep each model's daily confusion cells and accuracy current as forecasts are logged."""
-    job = DailyConfusion(spark, _folder(spark, output_dir, "daily_confusion"))
+    job = DailyConfusion(spark, _folder(spark, output_dir, "daily_confusion"), interval)
     job.start(stream_table(spark, data_dir, "forecasts")).awaitTermination()
     return job.cells()
 
 
-def stream_outcome_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_outcome_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep a table of each flight's current labels from a feed with copies, corrections and withdrawals."""
-    job = OutcomeUpsert(spark, _folder(spark, output_dir, "outcome_upsert"))
+    job = OutcomeUpsert(spark, _folder(spark, output_dir, "outcome_upsert"), interval)
     job.start(stream_table(spark, data_dir, "outcome_reports")).awaitTermination()
     return job.outcomes()
 
 
-def stream_live_evaluation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_live_evaluation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Match live arrival forecasts with outcomes as both come in, and keep each airline's confusion cells."""
-    job = LiveEvaluation(spark, _folder(spark, output_dir, "live_evaluation"))
+    job = LiveEvaluation(spark, _folder(spark, output_dir, "live_evaluation"), interval)
     plans, reports = (stream_table(spark, data_dir, table) for table in ("flight_plans", "outcome_reports"))
-    job.start(plans, reports, read_table(spark, data_dir, "stored_weights")).awaitTermination()
+    job.start(plans, reports, _weights(spark, data_dir)).awaitTermination()
     return job.cells()
 
 
-def stream_online_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_online_logistic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep updating the stored logistic models from outcomes as they arrive, and list their weights."""
-    job = OnlineLogistic(spark, _folder(spark, output_dir, "online_logistic"))
-    reports, stored = stream_table(spark, data_dir, "outcome_reports"), read_table(spark, data_dir, "stored_weights")
+    job = OnlineLogistic(spark, _folder(spark, output_dir, "online_logistic"), interval)
+    reports, stored = stream_table(spark, data_dir, "outcome_reports"), _weights(spark, data_dir)
     job.start(reports, lambda: read_table(spark, data_dir, "flight_plans"), stored).awaitTermination()
     return job.weights()
 
 
+def _weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stored_weights")
+
+
 def _folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Each job has a folder of its own, so that several can share an ``output_dir``."""
     return f"{output_folder(spark, output_dir, 'stream')}/{job}"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gatecast.flights import CANCELLATION, DEPARTURE_DELAY, TASKS
 from gatecast.operators import disruptions, forest_insight
 from gatecast.operators.forest_scoring import load_forest, load_forests, score_with_forests
+from gatecast.operators.learners import Model
 from gatecast.operators.linear_scoring import score_with_weights
 from gatecast.sources.tables import read_table
 
@@ -23,6 +24,12 @@ def logistic_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_weights(*_plans_and_weights(spark, data_dir), keep=["plan_id"])
 
 
+def saved_model_score(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Score every planned flight with a model that a training job saved, using nothing but its folder."""
+    scored = Model.load(spark, model_path).score(read_table(spark, data_dir, "flight_plans"))
+    return scored.select("plan_id", "status", "probability", "prediction")
+
+
 def riskiest_departures(
     spark: SparkSession, data_dir: str, task: str = CANCELLATION.name, count: int = 5
 ) -> DataFrame:

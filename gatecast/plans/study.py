@@ -30,10 +30,8 @@ from gatecast.operators.learners import LEARNERS, Forest, Learner, Model
 from gatecast.operators.splits import split_of, split_tally, train_and_test
 from gatecast.operators.tally import COPIES, tally, total_copies
 from gatecast.session import checkpoint, in_parallel
-from gatecast.sources.csv_files import FileNamer, base_name, read_delivery
 from gatecast.sources.files import replace_parquet
 
-PREVIEW_ROWS = 50
 REPORT_SCHEMA = (
     "task string, model string, usable_rows bigint, rejected_rows bigint, feature_count int, "
     "positive_label int, test_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
@@ -76,35 +74,6 @@ def run_study(
     return small_table(spark, in_parallel(spark, runs), REPORT_SCHEMA)
 
 
-def run_study_on_files(
-    spark: SparkSession,
-    input_path: str,
-    output_dir: str,
-    tasks: Sequence[Task] = tuple(TASKS.values()),
-    learners: Sequence[Learner] = tuple(LEARNERS.values()),
-    name_of: FileNamer = base_name,
-) -> DataFrame:
-    """The whole batch run, from delivered CSV files to saved models, their matrices and the report.
-
-    Beside the models it writes ``preview`` (50 loaded rows), ``rejected_files`` and, last of all, ``report``.
-    """
-    delivery = read_delivery(spark, input_path, name_of)
-    _, _, report = in_parallel(
-        spark,
-        [
-            lambda: replace_parquet(delivery.rejected_files, f"{output_dir}/rejected_files"),
-            lambda: replace_parquet(_first_rows(delivery.flights), f"{output_dir}/preview"),
-            lambda: run_study(delivery.flights, output_dir, tasks, learners),
-        ],
-    )
-    return replace_parquet(report.coalesce(1), f"{output_dir}/report")
-
-
-def _first_rows(flights: DataFrame) -> DataFrame:
-    """Unlike writing a limit, which starts a task for every split, taking rows stops at the first file."""
-    return small_table(flights.sparkSession, flights.take(PREVIEW_ROWS), flights.schema.toDDL()).coalesce(1)
-
-
 def _prepare(tallied: DataFrame, all_rows: int, task: Task) -> _Prepared:
     """The encoding is learned before the split, so that no test row holds a value that is unknown."""
     own_columns = [*task.formula.columns, "split"]

@@ -12,6 +12,7 @@ from gatecast.operators.encoding import Profile
 from gatecast.operators.forest_nodes import as_stored_trees, gain_shares
 from gatecast.operators.learners import Forest, Learner, Logistic, Model, balance_classes, fit_model
 from gatecast.operators.tally import COPIES, tally, usable_tally
+from gatecast.plans.scoring import saved_model_score
 from gatecast.plans.study import model_folder, run_study, save_model
 from gatecast.session import checkpoint, in_parallel, output_folder
 from gatecast.sources.files import replace_parquet
@@ -134,8 +135,7 @@ def _save_and_score_plans(
 ) -> DataFrame:
     path = model_folder(output_folder(spark, output_dir, "saved_model"), learner, task) + "/model"
     fit_model(read_table(spark, data_dir, "flights"), task.formula, learner).save(spark, path)
-    scored = Model.load(spark, path).score(read_table(spark, data_dir, "flight_plans"))
-    return scored.select("plan_id", "status", "probability", "prediction")
+    return saved_model_score(spark, data_dir, path)
 
 
 def _grow_trees(flights: DataFrame, task: Task, output_dir: str, weight: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -96,6 +97,11 @@ TASKS = {task.name: task for task in (CANCELLATION, DEPARTURE_DELAY, ARRIVAL_DEL
 LABELS = tuple(task.label for task in TASKS.values())
 
 
+def columns_of(tasks: Iterable[Task]) -> list[str]:
+    """The terms and labels that the tasks need between them, each once."""
+    return list(dict.fromkeys(name for task in tasks for name in task.formula.columns))
+
+
 def positive_label_of(task_column: str = "task") -> Column:
     """The positive label of the task that each row names; 0 for a task that is not known here."""
     positive_is_one = [task.name for task in TASKS.values() if task.positive_label == 1]

@@ -8,9 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from gatecast.session import checkpoint
+from pyspark.sql.types import DataType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
@@ -30,24 +28,34 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def row_bytes(frame: DataFrame) -> Column:
-    """About how much memory each row of a flat ``frame`` takes."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"]
-    return sum(texts, F.lit(_FIELD_BYTES * len(frame.columns)).cast("long"))
+    """About how much memory each row of ``frame`` takes. Its columns may be scalars or structs of them."""
+
+    def size_of(value: Column, data_type: DataType) -> Column | int:
+        if isinstance(data_type, StructType):
+            return sum(size_of(value[field.name], field.dataType) for field in data_type)
+        if isinstance(data_type, StringType):
+            return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
+        return _FIELD_BYTES
+
+    return F.lit(sum(size_of(F.col(field.name), field.dataType) for field in frame.schema))
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure ``frame`` and tell whether every executor may be sent a copy of it."""
+    return (frame.agg(F.sum(row_bytes(frame))).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataFrame:
     """Mark a join side for broadcast if it is small enough; beyond that, the join shuffles as usual.
 
-    Unless the caller already knows ``size_bytes``, the side is checkpointed and measured.
+    Unless the caller knows ``size_bytes``, the side is measured, so a costly one should be checkpointed.
     """
-    if size_bytes is None:
-        frame = checkpoint(frame)
-        size_bytes = frame.agg(F.sum(row_bytes(frame))).first()[0] or 0
-    return F.broadcast(frame) if size_bytes <= BROADCAST_LIMIT_BYTES else frame
+    is_small = fits_broadcast(frame) if size_bytes is None else size_bytes <= BROADCAST_LIMIT_BYTES
+    return F.broadcast(frame) if is_small else frame
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few model-sized rows as a DataFrame. Sent as Arrow, they need no Python worker to be read."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -69,7 +69,8 @@ def _pool_adjacent_violators(blocks: pa.Table) -> pa.Table:
     """Merge neighbouring blocks until their rates rise strictly. Rates are compared as exact fractions."""
     blocks = blocks.sort_by("prediction")
     pooled: list[tuple[int, int, int]] = []
-    for first, (rows, ones) in enumerate(zip(blocks["row_count"].to_pylist(), blocks["ones"].to_pylist())):
+    counts = zip(blocks["row_count"].to_numpy().tolist(), blocks["ones"].to_numpy().tolist())
+    for first, (rows, ones) in enumerate(counts):
         while pooled and pooled[-1][2] * rows >= ones * pooled[-1][1]:
             first, earlier_rows, earlier_ones = pooled.pop()
             rows, ones = rows + earlier_rows, ones + earlier_ones

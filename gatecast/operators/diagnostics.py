@@ -1,4 +1,7 @@
-"""Where and when logged forecasts go wrong: by segment, by slice, by cause, over time and between models."""
+"""Where and when logged forecasts go wrong: by segment, by slice, by cause, over time and between models.
+
+``by`` names one or more columns without nulls that tell the models apart.
+"""
 
 from __future__ import annotations
 
@@ -10,13 +13,12 @@ from pyspark.sql import functions as F
 
 from gatecast.flights import ARRIVAL_DELAY, DELAY_CAUSES
 from gatecast.functions.classes import is_binary, is_right, percent, predicted_class
-from gatecast.functions.columns import all_present, rows_of
 from gatecast.functions.randomness import DEFAULT_SEED, choice
 from gatecast.operators.bounded import broadcast_if_small
 from gatecast.operators.confusion import CELLS, accuracy_pct, cell_counts, cell_total
 from gatecast.operators.joins import salted_join
 from gatecast.operators.ordered import top_per_group
-from gatecast.session import checkpoint
+from gatecast.session import checkpoint, shuffle_width
 
 
 def with_flight(forecasts: DataFrame, flights: DataFrame, how: str = "inner") -> DataFrame:
@@ -61,35 +63,27 @@ def worst_slices(
     """
     finest = checkpoint(
         scored.where(is_binary())
-        .groupBy(F.struct(*by).alias("owner"), *columns)
+        .groupBy(*by, *columns)
         .agg(F.count("*").alias("judged_rows"), F.count_if(~is_right()).alias("errors"))
     )
-    totals = finest.groupBy("owner").agg(F.sum("judged_rows").alias("all_rows"), F.sum("errors").alias("all_errors"))
-    shapes = [
-        {"is_slice": all_present(fixed), **{name: F.when(F.lit(name in fixed), F.col(name)) for name in columns}}
-        for size in range(1, max_fixed + 1)
-        for fixed in combinations(columns, size)
-    ]
+    rows, errors = F.sum("judged_rows"), F.sum("errors")
+    totals = checkpoint(finest.groupBy(*by).agg(rows.alias("all_rows"), errors.alias("all_errors")))
+    shapes = [(*by, *fixed) for size in range(1, max_fixed + 1) for fixed in combinations(columns, size)]
+    fixes_a_null = F.array_contains(F.array(*(F.isnull(name) & (F.grouping(name) == 0) for name in columns)), True)
     slices = (
-        finest.select("owner", "judged_rows", "errors", rows_of(*shapes))
-        .where("is_slice")
-        .groupBy("owner", *columns)
-        .agg(F.sum("judged_rows").alias("judged_rows"), F.sum("errors").alias("errors"))
-        .join(broadcast_if_small(totals), "owner")
-    )
-    # Ranking by the excess times all rows, a whole number, keeps rounding from breaking true ties.
-    errors, rows, all_errors, all_rows = (
-        F.col(name).cast("decimal(18, 0)") for name in ("errors", "judged_rows", "all_errors", "all_rows")
+        finest.groupingSets(shapes, *by, *columns)
+        .agg(rows.alias("judged_rows"), errors.alias("errors"), fixes_a_null.alias("fixes_a_null"))
+        .where(~F.col("fixes_a_null"))
+        .join(broadcast_if_small(totals), list(by))
     )
-    rated = slices.withColumn("scaled_excess", errors * all_rows - rows * all_errors)
-    return top_per_group(rated, ["owner"], [F.desc("scaled_excess"), *columns], count).select(
-        "owner.*",
-        "place",
-        *columns,
-        "judged_rows",
-        "errors",
-        (F.col("scaled_excess").cast("double") / F.col("all_rows")).alias("excess_errors"),
+    # Ranking by the excess times all rows, a whole number, keeps float error from breaking true ties.
+    scaled_excess = F.expr(
+        "CAST(errors AS DECIMAL(18, 0)) * all_rows - CAST(judged_rows AS DECIMAL(18, 0)) * all_errors"
     )
+    rated = slices.withColumn("scaled_excess", scaled_excess)
+    excess = (F.col("scaled_excess").cast("double") / F.col("all_rows")).alias("excess_errors")
+    worst = top_per_group(rated, by, [F.desc("scaled_excess"), *columns], count)
+    return worst.select(*by, "place", *columns, "judged_rows", "errors", excess)
 
 
 def missed_delay_causes(forecasts: DataFrame, flights: DataFrame) -> DataFrame:
@@ -172,31 +166,29 @@ def accuracy_interval(
     Weather makes a whole day's forecasts fail together, so each resample draws days, not rows. It thereby
     needs only the daily counts, and costs the same however many forecasts there are.
     """
-    model = Window.partitionBy("owner")
+    model = Window.partitionBy(*by)
     days = checkpoint(
-        _daily_counts(scored.withColumn("owner", F.struct(*by)), ["owner"]).select(
-            "owner",
-            "day_rows",
-            "day_right",
+        _daily_counts(scored, by).select(
+            "*",
             (F.row_number().over(model.orderBy("score_date")) - 1).alias("day"),
             F.count("*").over(model).alias("days"),
             percent(F.sum("day_right").over(model), F.sum("day_rows").over(model)).alias("accuracy_pct"),
         )
     )
-    facts = ["owner", "days", "accuracy_pct"]
-    seats = days.repartition(days.sparkSession.sparkContext.defaultParallelism, "owner", "day")
-    draws = seats.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples)))).select(
+    facts = [*by, "days", "accuracy_pct"]
+    # In every resample, each day gives up its place to a day that is drawn at random.
+    places = days.repartition(shuffle_width(days.sparkSession), *by, "day")
+    draws = places.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples)))).select(
         *facts, "resample", choice(F.col("days"), "bootstrap", seed, "resample", "day").alias("day")
     )
     resampled = (
-        draws.join(broadcast_if_small(days.select("owner", "day", "day_rows", "day_right")), ["owner", "day"])
+        draws.join(broadcast_if_small(days.select(*by, "day", "day_rows", "day_right")), [*by, "day"])
         .groupBy(*facts, "resample")
         .agg(percent(F.sum("day_right"), F.sum("day_rows")).alias("resampled_pct"))
     )
     tail = (1 - level) / 2
     ends = F.percentile_approx("resampled_pct", [tail, 1 - tail], accuracy=10 * resamples)
-    bounds = resampled.groupBy(*facts).agg(ends[0].alias("low_pct"), ends[1].alias("high_pct"))
-    return bounds.select("owner.*", "days", "accuracy_pct", "low_pct", "high_pct")
+    return resampled.groupBy(*facts).agg(ends[0].alias("low_pct"), ends[1].alias("high_pct"))
 
 
 def _daily_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:

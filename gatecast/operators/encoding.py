@@ -26,6 +26,11 @@ SCORED, MISSING_FEATURE, UNSEEN_CATEGORY = "scored", "missing_feature", "unseen_
 _INDEX, _LEVEL, _INDICATORS = "__index", "__level", "__indicators"
 
 
+class NoUsableRowsError(ValueError):
+    def __init__(self, formula: Formula):
+        super().__init__(f"cannot train: no row has every term and a 0 or 1 in {formula.label}")
+
+
 class Slot(NamedTuple):
     """What one position of the feature vector means; ``category`` is None for a number."""
 
@@ -140,7 +145,7 @@ class Profile:
         labelled = usable.withColumn(formula.label, F.col(formula.label).cast("int"))
         counts = count_values(labelled, [*strings, formula.label])
         if not counts[formula.label]:
-            raise ValueError(f"cannot train: no usable rows for {formula.label}")
+            raise NoUsableRowsError(formula)
         return cls(
             Encoding(formula, {term: list(counts[term]) for term in strings}),
             {int(label): rows for label, rows in counts[formula.label].items()},

@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.formula import Formula
-from gatecast.functions.classes import is_binary
 from gatecast.functions.columns import all_present, array_literal, count_where, rows_of
 from gatecast.functions.randomness import DEFAULT_SEED, uniform
 from gatecast.operators.bounded import small_table
 from gatecast.operators.encoding import count_values
 from gatecast.operators.forest_scoring import StoredForest, load_forests
 from gatecast.operators.tally import COPIES, mean_over_copies, tally
-from gatecast.session import checkpoint
+from gatecast.session import checkpoint, shuffle_width
 
 
 def explain_scores(frame: DataFrame, forest: StoredForest, features: Sequence[str], key: str) -> DataFrame:
@@ -99,28 +98,34 @@ def count_into_nodes(trees: DataFrame, flights: DataFrame, labels: Mapping[str,
     """
     forests = load_forests(trees)
     needed = [name for task, forest in forests.items() for name in (*forest.features, labels[task])]
-    distinct = checkpoint(tally(flights, dict.fromkeys(needed)))
     per_task = [
-        _node_counts(distinct, forest, labels[task]).withColumn("task", F.lit(task))
+        {
+            "task": task,
+            "label": F.when(all_present(forest.features), F.col(labels[task])),
+            "leaves": forest.reached_leaves(),
+        }
         for task, forest in forests.items()
     ]
-    counted = trees.join(reduce(DataFrame.unionByName, per_task), ["task", "tree", "node"], "left")
-    return counted.fillna(0, subset=["new_0", "new_1"])
-
-
-def _node_counts(distinct: DataFrame, forest: StoredForest, label: str) -> DataFrame:
-    """Count the tallied rows into leaves, and then each leaf into the nodes on its path."""
-    usable = distinct.where(all_present(forest.features) & is_binary(label))
-    reached = usable.select(label, COPIES, forest.reached_leaves().alias("leaves"))
     per_leaf = (
-        reached.withColumn("leaf", F.explode("leaves"))
-        .groupBy("leaf")
-        .agg(*(count_where(F.col(label) == value, COPIES).alias(f"new_{value}") for value in (0, 1)))
+        tally(flights, dict.fromkeys(needed))
+        .select(COPIES, rows_of(*per_task))
+        .withColumn("leaf", F.explode("leaves"))
+        .groupBy("task", "leaf")
+        .agg(*(count_where(F.col("label") == label, COPIES).alias(f"new_{label}") for label in (0, 1)))
+    )
+    steps = [
+        (task, place, leaf.tree, leaf.path)
+        for task, forest in forests.items()
+        for place, leaf in enumerate(forest.leaves)
+    ]
+    paths = small_table(trees.sparkSession, steps, "task string, leaf int, tree bigint, path array<bigint>")
+    per_node = (
+        per_leaf.join(paths, ["task", "leaf"])
+        .withColumn("node", F.explode("path"))
+        .groupBy("task", "tree", "node")
+        .agg(F.sum("new_0").alias("new_0"), F.sum("new_1").alias("new_1"))
     )
-    steps = [(place, leaf.tree, node) for place, leaf in enumerate(forest.leaves) for node in leaf.path]
-    paths = small_table(distinct.sparkSession, steps, "leaf int, tree bigint, node bigint")
-    per_node = per_leaf.join(paths, "leaf").groupBy("tree", "node")
-    return per_node.agg(F.sum("new_0").alias("new_0"), F.sum("new_1").alias("new_1"))
+    return trees.join(per_node, ["task", "tree", "node"], "left").fillna(0, subset=["new_0", "new_1"])
 
 
 def _with_donated(started: DataFrame, term: str, rows_per_class: Mapping[str, int]) -> DataFrame:
@@ -142,6 +147,4 @@ def _with_donated(started: DataFrame, term: str, rows_per_class: Mapping[str, in
 
 def _across_all_cores(tallied: DataFrame) -> DataFrame:
     """Adaptive execution packs a small tally into few tasks, unaware that its rows are about to multiply."""
-    spark = tallied.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return tallied.repartition(tasks, *tallied.columns)
+    return tallied.repartition(shuffle_width(tallied.sparkSession), *tallied.columns)

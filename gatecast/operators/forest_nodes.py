@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.columns import array_literal
 from gatecast.operators.encoding import Encoding
-from gatecast.sources.files import escape_glob
+from gatecast.sources.files import escape_glob, matching_paths, read_parquet
 
 # The fields that are read from the Parquet table in which MLlib saves the nodes of a forest.
 _SAVED_NODES = (
@@ -25,9 +25,10 @@ def describe_trees(spark: SparkSession, model_path: str, encoding: Encoding) ->
     right), its ``left_node`` and ``right_node``, and its Gini ``gain``; at leaves all these are null.
     ``count_0`` and ``count_1`` are the node's bootstrap rows by label and ``prediction`` the commoner label.
     """
-    saved = spark.read.schema(_SAVED_NODES).parquet(
-        f"{escape_glob(model_path)}/stages/*_RandomForestClassifier_*/data"
-    )
+    folders = matching_paths(spark, f"{escape_glob(model_path)}/stages/*_RandomForestClassifier_*/data")
+    if not folders:
+        raise ValueError(f"no forest is saved at {model_path}")
+    saved = read_parquet(spark, _SAVED_NODES, *folders)
     slots = array_literal((slot._asdict() for slot in encoding.slots), "struct<feature: string, category: string>")
     nodes = saved.select("treeID", "nodeData.*", F.get(slots, F.col("nodeData.split.featureIndex")).alias("slot"))
 
@@ -72,11 +73,10 @@ def gain_shares(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     return places.select((F.col("position") + 1).alias("place"), *(f"row.{name}" for name in shares.columns))
 
 
-def as_stored_trees(nodes: DataFrame, task: str) -> DataFrame:
-    """Described trees in the layout of the ``stored_trees`` table, which the forest scoring jobs read."""
+def as_stored_trees(nodes: DataFrame) -> DataFrame:
+    """Described trees in the layout of one task's rows of the ``stored_trees`` table."""
     kind = F.when(F.col("feature").isNull(), "leaf").when(F.col("category").isNull(), "number")
     return nodes.select(
-        F.lit(task).alias("task"),
         F.col("tree").cast("long"),
         F.col("node").cast("long"),
         kind.otherwise("category").alias("kind"),

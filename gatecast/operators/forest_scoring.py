@@ -88,12 +88,14 @@ class _LeafFinder:
     all_leaves: np.ndarray
     leaf_of_bit: np.ndarray
 
-    def find(self, rows: pa.StructArray) -> np.ndarray:
+    def find(self, columns: Sequence[pa.Array]) -> np.ndarray:
         """For each row and word, the number of the leaf that is reached, or -1 if it is in another word."""
-        words = np.tile(self.all_leaves, (len(rows), 1))
-        for split, open_leaves, column in zip(self.splits, self.open_leaves, rows.flatten()):
-            words &= open_leaves[split.classes_of(column)]
-        return self.leaf_of_bit[np.arange(len(self.all_leaves)), np.bitwise_count(words - np.uint32(1))]
+        words = np.tile(self.all_leaves, (len(columns[0]), 1))
+        for split, open_leaves, column in zip(self.splits, self.open_leaves, columns):
+            words &= open_leaves.take(split.classes_of(column), axis=0)
+        # At most one bit is left in a word. Its place is the count of bits below it; 32 if there is none.
+        places = np.bitwise_count(words - np.uint32(1))
+        return self.leaf_of_bit.take(places + np.arange(0, self.leaf_of_bit.size, _WORD_BITS + 1))
 
 
 class StoredForest:
@@ -116,12 +118,12 @@ class StoredForest:
         tables = np.pad(np.array(values, dtype=float).T, ((0, 0), (0, 1)))
 
         @F.arrow_udf("array<double>")
-        def sum_reached_leaves(rows: pa.Array) -> pa.Array:
-            reached = finder.find(rows)
-            sums = np.column_stack([table[reached].sum(axis=1) for table in tables])
+        def sum_reached_leaves(*columns: pa.Array) -> pa.Array:
+            reached = finder.find(columns)
+            sums = np.column_stack([table.take(reached).sum(axis=1) for table in tables])
             return _as_lists(sums.ravel(), len(tables))
 
-        return sum_reached_leaves(self._inputs())
+        return sum_reached_leaves(*self._inputs())
 
     def raw_score(self) -> Column:
         """The sum of the reached leaves' shares of label 1; null if a feature is null."""
@@ -136,15 +138,15 @@ class StoredForest:
         finder, trees = self._finder, self.trees
 
         @F.arrow_udf("array<int>")
-        def find_reached_leaves(rows: pa.Array) -> pa.Array:
-            reached = finder.find(rows)
+        def find_reached_leaves(*columns: pa.Array) -> pa.Array:
+            reached = finder.find(columns)
             return _as_lists(reached[reached >= 0], trees)
 
-        return find_reached_leaves(self._inputs())
+        return find_reached_leaves(*self._inputs())
 
-    def _inputs(self) -> Column:
-        # A forest of bare roots has no features, but a struct needs a field.
-        return F.struct(*self.features or [F.lit(0)])
+    def _inputs(self) -> list[Column]:
+        # A forest of bare roots has no features, but a batch needs some column to have a length.
+        return [F.col(name) for name in self.features] or [F.lit(0)]
 
     def _index_leaves(self, roots: Sequence[Row]) -> _LeafFinder:
         """Give the leaves one bit each, left to right, so that every subtree owns a run of bits."""

@@ -28,7 +28,7 @@ from gatecast.functions.classes import sigmoid, softplus
 from gatecast.functions.columns import array_literal
 from gatecast.operators.bounded import TooLargeError
 from gatecast.operators.encoding import Encoding
-from gatecast.operators.tally import COPIES
+from gatecast.operators.tally import COPIES, for_many_passes
 
 PROBLEM = "problem"
 
@@ -106,10 +106,13 @@ def fit_jointly(
     ``counts`` is read once per pass, so it should come straight from a checkpoint.
     """
     layout = _Layout(encoding)
-    at_once = MAX_SUM_ROWS // math.prod(layout.sizes.values())
+    combinations = math.prod(layout.sizes.values())
+    if combinations > MAX_SUM_ROWS:
+        combinations = counts.select(*layout.sizes).distinct().count()
+    at_once = MAX_SUM_ROWS // max(combinations, 1)
     if at_once == 0:
         raise TooLargeError(f"{', '.join(layout.sizes)} have too many values; fit single models instead")
-    measure = _spark_pass(counts, encoding, layout)
+    measure = _spark_pass(for_many_passes(counts), encoding, layout)
     numbered = list(enumerate(problems))
     fits: dict[int, Fit] = {}
     for first in range(0, len(numbered), at_once):

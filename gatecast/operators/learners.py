@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from gatecast.formula import Formula
 from gatecast.functions.classes import predicted_class
-from gatecast.operators.encoding import SCORED, Encoding, Profile, nominal
+from gatecast.operators.bounded import fits_broadcast
+from gatecast.operators.encoding import SCORED, Encoding, NoUsableRowsError, Profile, nominal
 from gatecast.operators.linear_scoring import weights_table
-from gatecast.operators.tally import COPIES, spread_copies, total_copies, usable_tally
+from gatecast.operators.tally import COPIES, for_many_passes, spread_copies, total_copies, usable_tally
 
-_MAX_ROWS_PER_TASK = 1_000_000
+_MAX_DRAWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,11 @@ class Model:
         return self.pipeline.stages[-1]
 
     def score(self, frame: DataFrame) -> DataFrame:
-        """Add ``status``, the ``probability`` of label 1, and the ``prediction``: 1.0 above 0.5, else 0.0.
+        """Set ``status``, the ``probability`` of label 1, and the ``prediction``: 1.0 above 0.5, else 0.0.
 
         Rows with a null term or a string that the model never saw are kept, with null in the last two.
         """
+        frame = frame.drop("status", "probability", "prediction")
         is_scored = F.col("status") == SCORED
         # A model that has seen label 0 alone may have no probability for label 1.
         probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
@@ -59,16 +61,45 @@ class Model:
         )
         return scored.withColumn("prediction", F.when(is_scored, predicted_class("probability")))
 
+    def score_like(self, frame: DataFrame, tallied: DataFrame) -> DataFrame:
+        """``score`` for rows whose combinations of terms all occur in ``tallied``.
+
+        If those are few enough to broadcast, each is scored once and the rows only look their score up.
+        """
+        terms = list(self.encoding.formula.terms)
+        if not fits_broadcast(tallied):
+            return self.score(frame)
+        return frame.join(F.broadcast(self.score(tallied.select(*terms).distinct())), terms)
+
     def named_weights(self, spark: SparkSession) -> DataFrame:
         """A logistic model's ``feature``, ``category`` and ``weight``, in log odds per unscaled unit."""
         weights = zip(self.encoding.slots, self.classifier.coefficients.toArray())
         return weights_table(spark, self.classifier.intercept, weights)
 
+    def serving_weights(self, spark: SparkSession) -> DataFrame:
+        """Named weights that give the same log odds, but list every known value, the commonest with 0.
+
+        A stored model gives unlisted values the weight 0. With the plain weights a new airline would thus
+        be scored like the rarest one, about which the model knows least.
+        """
+        intercept = self.classifier.intercept
+        weights = dict.fromkeys(self.encoding.all_slots, 0.0)
+        weights.update(zip(self.encoding.slots, self.classifier.coefficients.toArray()))
+        for term, values in self.encoding.vocabulary.items():
+            shift = weights[term, values[0]]
+            intercept += shift
+            for value in values:
+                weights[term, value] -= shift
+        return weights_table(spark, intercept, weights.items())
+
 
 @dataclass(frozen=True)
 class Forest:
     """A random forest of Gini trees on bootstrap samples, with square-root feature subsets.
 
+    By default the bootstrap draws single flights. With a larger ``flights_per_draw`` it draws weighted
+    bundles of up to that many identical ones: every flight still counts, and the cost of training falls by
+    up to that factor, at the price of a coarser bootstrap. That is a good trade for billions of flights.
     ``options`` may hold any other parameter of MLlib's ``RandomForestClassifier``.
     """
 
@@ -78,36 +109,49 @@ class Forest:
     max_depth: int = 5
     bins: int = 32
     seed: int = 207336481
+    flights_per_draw: int = 1
     options: Mapping[str, object] = field(default_factory=dict)
 
     def fit(self, tallied: DataFrame, encoding: Encoding) -> Model:
-        """Train on a tally of usable rows.
-
-        The bootstrap has to draw single flights, so each tallied row is encoded once and then repeated.
-        MLlib seeds its draws by partition; as the layout depends on the data alone, the same flights give
-        the same forest on any cluster.
-        """
-        label = encoding.formula.label
-        rows = total_copies(tallied)
-        if rows == 0:
-            raise _no_rows(label)
+        """Train on a tally of usable rows."""
         stages = encoding.stages(tallied.sparkSession)
-        pieces = spread_copies(tallied.select(*encoding.formula.columns, COPIES), rows, _forest_partitions(rows))
-        encoded = PipelineModel(stages).transform(pieces)
-        single_rows = encoded.select(
-            F.col(label).cast("double").alias(label, metadata=nominal(2)),
-            "features",
-            F.explode(F.sequence(F.lit(1), F.col(COPIES).cast("int"))),
-        )
         classifier = RandomForestClassifier(
-            labelCol=label,
+            labelCol=encoding.formula.label,
+            weightCol=COPIES,
             numTrees=self.trees,
             maxDepth=self.max_depth,
             maxBins=self.bins,
             seed=self.seed,
             **self.options,
         )
-        return Model(encoding, PipelineModel([*stages, classifier.fit(single_rows)]))
+        draws = self._one_row_per_draw(tallied, encoding.formula, PipelineModel(stages))
+        return Model(encoding, PipelineModel([*stages, classifier.fit(draws)]))
+
+    def _one_row_per_draw(self, tallied: DataFrame, formula: Formula, encoder: PipelineModel) -> DataFrame:
+        """Encode each tallied row once and then repeat it.
+
+        MLlib seeds its draws by partition. As the layout here depends on the data alone, the same flights
+        give the same forest on any cluster, and a lost partition is drawn again just as it was.
+        """
+        rows = total_copies(tallied)
+        if rows == 0:
+            raise NoUsableRowsError(formula)
+        pieces = spread_copies(tallied.select(*formula.columns, COPIES), rows, self._partitions(rows))
+        first_copy = F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(self.flights_per_draw)))
+        return (
+            encoder.transform(pieces)
+            .withColumn("first_copy", first_copy)
+            .select(
+                F.col(formula.label).cast("double").alias(formula.label, metadata=nominal(2)),
+                "features",
+                F.least(F.col(COPIES) - F.col("first_copy"), F.lit(self.flights_per_draw)).alias(COPIES),
+            )
+        )
+
+    def _partitions(self, rows: int) -> int:
+        """Small inputs get a few tasks, growing with the square root of their size, until tasks are full."""
+        draws = rows / self.flights_per_draw
+        return math.ceil(max(math.sqrt(draws) / 50, draws / _MAX_DRAWS_PER_TASK))
 
 
 @dataclass(frozen=True)
@@ -127,9 +171,10 @@ class Logistic:
         """Train on a tally of usable rows. With the copies as weights, the likelihood is that of the rows."""
         label = encoding.formula.label
         if tallied.isEmpty():
-            raise _no_rows(label)
+            raise NoUsableRowsError(encoding.formula)
         stages = encoding.stages(tallied.sparkSession)
-        encoded = PipelineModel(stages).transform(tallied.select(*encoding.formula.columns, COPIES))
+        rows = for_many_passes(tallied.select(*encoding.formula.columns, COPIES))
+        encoded = PipelineModel(stages).transform(rows)
         classifier = LogisticRegression(
             labelCol=label, weightCol=COPIES, maxIter=self.max_iterations, tol=self.tolerance, **self.options
         )
@@ -151,12 +196,3 @@ def balance_classes(tallied: DataFrame, label: str, label_rows: Mapping[int, int
     per_label = sum(label_rows.values()) / max(len(label_rows), 1)
     rows_with_label = F.when(F.col(label) == 1, label_rows.get(1)).otherwise(label_rows.get(0))
     return tallied.withColumn(COPIES, F.col(COPIES) * per_label / rows_with_label)
-
-
-def _forest_partitions(rows: int) -> int:
-    """Small inputs get a few tasks, growing with the square root of the rows, until tasks are full."""
-    return math.ceil(max(math.sqrt(rows) / 50, rows / _MAX_ROWS_PER_TASK))
-
-
-def _no_rows(label: str) -> ValueError:
-    return ValueError(f"cannot train: no usable rows for {label}")

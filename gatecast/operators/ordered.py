@@ -9,22 +9,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatecast.functions.columns import ColumnOrName
-from gatecast.session import checkpoint
+from gatecast.operators.bounded import broadcast_if_small
+from gatecast.session import checkpoint, shuffle_width
 
-ROWS_PER_SLICE = 1_000_000
 SLICE = "_slice"
+# Up to this many rows in all, one task sorts them sooner than slices could be cut.
+UNSLICED_ROWS = 200_000
 
+_MAX_SLICE_ROWS = 2_000_000
+# Slices reach their tasks by hashing, which loads the tasks evenly only if each gets several.
+_SLICES_PER_TASK = 4
 
-def sorted_slices(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
-    """Cut ``frame``, sorted by ``by`` and ``order``, into numbered slices of about ``ROWS_PER_SLICE`` rows.
+
+def sorted_slices(
+    frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]
+) -> tuple[DataFrame, int]:
+    """Cut ``frame``, sorted by ``by`` and ``order``, into numbered slices that each fit into a task.
 
     Returns the rows with their ``SLICE`` and the number of slices. The borders come from a sample, so the
     result is checkpointed: all readers see the same slices, also after an executor is lost.
     """
-    frame = checkpoint(frame)
-    slices = max(1, math.ceil(frame.count() / ROWS_PER_SLICE))
-    if slices == 1:
-        return frame.withColumn(SLICE, F.lit(0)), 1
+    frame = checkpoint(frame.withColumn(SLICE, F.lit(0)))
+    rows = frame.count()
+    if rows <= UNSLICED_ROWS:
+        return frame, 1
+    slices = max(math.ceil(rows / _MAX_SLICE_ROWS), _SLICES_PER_TASK * shuffle_width(frame.sparkSession))
     ranged = frame.repartitionByRange(slices, *by, *order)
     return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id())), slices
 
@@ -38,29 +47,33 @@ def running_totals(
     each slice sums its own rows and adds what the group's earlier slices hold.
     """
     sliced, slices = sorted_slices(frame, by, order)
-    sliced = sliced.withColumn("_part", F.struct(SLICE, *by))
-    part = Window.partitionBy("_part").orderBy(*order)
-    so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_slice = Window.partitionBy(SLICE, *by).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: F.sum(name).over(so_far) for name in columns}
     if slices == 1:
-        whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        totals = [F.sum(name).over(whole).alias(f"total_{name}") for name in columns]
+        whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        totals = {name: F.sum(name).over(whole) for name in columns}
     else:
-        sliced = sliced.join(_slice_offsets(sliced, by, columns), "_part")
+        offsets = broadcast_if_small(checkpoint(_slice_offsets(sliced, by, columns)))
+        # Unlike plain columns, a struct also matches where its fields are null.
+        sliced = sliced.withColumn("_part", F.struct(SLICE, *by)).join(offsets, "_part")
         running = {name: own + F.col(f"_before_{name}") for name, own in running.items()}
-        totals = [F.col(f"total_{name}") for name in columns]
-    return sliced.select(*frame.columns, *(running[name].alias(f"running_{name}") for name in columns), *totals)
+        totals = {name: F.col(f"_total_{name}") for name in columns}
+    return sliced.select(
+        *frame.columns,
+        *(running[name].alias(f"running_{name}") for name in columns),
+        *(totals[name].alias(f"total_{name}") for name in columns),
+    )
 
 
 def _slice_offsets(sliced: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and slice: the sums over the group's earlier slices and over all its slices."""
-    group = Window.partitionBy(*(F.col("_part")[name] for name in by))
-    through = group.orderBy(F.col("_part")[SLICE])
-    sums = sliced.groupBy("_part").agg(*(F.sum(name).alias(name) for name in columns))
+    group = Window.partitionBy(*by)
+    sums = sliced.groupBy(SLICE, *by).agg(*(F.sum(name).alias(name) for name in columns))
     return sums.select(
-        "_part",
-        *((F.sum(name).over(through) - F.col(name)).alias(f"_before_{name}") for name in columns),
-        *(F.sum(name).over(group).alias(f"total_{name}") for name in columns),
+        F.struct(SLICE, *by).alias("_part"),
+        *((F.sum(name).over(group.orderBy(SLICE)) - F.col(name)).alias(f"_before_{name}") for name in columns),
+        *(F.sum(name).over(group).alias(f"_total_{name}") for name in columns),
     )
 
 

@@ -84,7 +84,7 @@ def best_cutoff(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def decile_lift(scored: DataFrame, by: Sequence[str], tie_break: str) -> DataFrame:
     """Per tenth of the rows, riskiest first: ``row_count``, ``ones``, ``lift`` and ``caught_share`` so far.
 
-    Tied scores are ordered by the column ``tie_break``.
+    Tied scores are ordered by the column ``tie_break``. The ``by`` columns must be free of nulls.
     """
     model = Window.partitionBy(*by)
     all_ones, all_rows = F.sum("ones").over(model), F.sum("row_count").over(model)
@@ -101,14 +101,14 @@ def _decile_counts(judged: DataFrame, by: Sequence[str], tie_break: str) -> Data
     Rows are first counted in narrow score bands. A band that lies inside one decile is settled by its
     counts; only the rows of the at most nine bands that a border runs through are ranked one by one.
     """
-    band = F.struct(*by, F.floor(F.col("prediction") * _SCORE_BANDS).alias("level"))
-    rows = judged.select(band.alias("band"), "prediction", tie_break, F.col("label").cast("long").alias("ones"))
-    model = Window.partitionBy(*(F.col("band")[name] for name in by))
-    from_the_top = model.orderBy(F.desc("band.level"))
+    band = [*by, "level"]
+    level = F.floor(F.col("prediction") * _SCORE_BANDS).alias("level")
+    rows = judged.select(*by, level, "prediction", tie_break, F.col("label").cast("long").alias("ones"))
+    model = Window.partitionBy(*by)
     bands = checkpoint(
-        rows.groupBy("band")
+        rows.groupBy(*band)
         .agg(F.count("*").alias("row_count"), F.sum("ones").alias("ones"))
-        .withColumn("first_rank", F.sum("row_count").over(from_the_top) - F.col("row_count"))
+        .withColumn("first_rank", F.sum("row_count").over(model.orderBy(F.desc("level"))) - F.col("row_count"))
         .withColumn("model_rows", F.sum("row_count").over(model))
     )
 
@@ -117,12 +117,12 @@ def _decile_counts(judged: DataFrame, by: Sequence[str], tie_break: str) -> Data
         return (tenths + 1).cast("int")
 
     is_cut = decile_at(0) != decile_at(F.col("row_count") - 1)
-    cut_bands = broadcast_if_small(bands.where(is_cut).select("band", "first_rank", "model_rows"))
-    ranked = number_rows(rows.join(cut_bands, "band"), ["band"], [F.desc("prediction"), tie_break])
+    cut_bands = broadcast_if_small(bands.where(is_cut).select(*band, "first_rank", "model_rows"))
+    ranked = number_rows(rows.join(cut_bands, band), band, [F.desc("prediction"), tie_break])
     one_by_one = ranked.select(
-        "band.*", decile_at(F.col("position")).alias("decile"), F.lit(1).alias("row_count"), "ones"
+        *by, decile_at(F.col("position")).alias("decile"), F.lit(1).alias("row_count"), "ones"
     )
-    settled = bands.where(~is_cut).select("band.*", decile_at(0).alias("decile"), "row_count", "ones")
+    settled = bands.where(~is_cut).select(*by, decile_at(0).alias("decile"), "row_count", "ones")
     return (
         settled.unionByName(one_by_one)
         .groupBy(*by, "decile")

@@ -42,6 +42,12 @@ def mean_over_copies(value: Column) -> Column:
     return F.sum(value.cast("double") * F.col(COPIES)) / F.sum(COPIES)
 
 
+def for_many_passes(tallied: DataFrame) -> DataFrame:
+    """A tally in no more partitions than its size calls for, so that passes over it are not all overhead."""
+    rows = tallied.count()
+    return tallied.coalesce(1 + max(min(rows // 25_000, 3), rows // 250_000))
+
+
 def spread_copies(tallied: DataFrame, total: int, partitions: int) -> DataFrame:
     """Lay out a tally of ``total`` copies so that each partition stands for about as many of them.
 

@@ -22,10 +22,14 @@ from gatecast.operators.encoding import Encoding, Profile, count_values
 from gatecast.operators.joint_logistic import PROBLEM, Problem, as_counts, fit_jointly, with_probability
 from gatecast.operators.splits import fold_of
 from gatecast.operators.tally import COPIES, mean_over_copies, usable_tally
+from gatecast.session import checkpoint
 
 PERIOD = "period"
 MAX_MODELS = 10_000
 
+# Closer to the optimum than this, further passes only push the odds of single-label values nearer to 0 or 1.
+_FORECAST_TOLERANCE = 1e-7
+
 
 def cross_validate(frame: DataFrame, formula: Formula, key: str, folds: int = 5) -> DataFrame:
     """Each usable row's ``label``, ``fold``, and ``probability`` and ``prediction`` from the other folds.
@@ -35,7 +39,7 @@ def cross_validate(frame: DataFrame, formula: Formula, key: str, folds: int = 5)
     usable = usable_tally(frame, formula, fold_of(key, folds))
     encoding = Profile.of(usable, formula).encoding
     counts = _for_problems(as_counts(usable, formula.label), 0, folds - 1).where(F.col(PROBLEM) != F.col("fold"))
-    fits = fit_jointly(counts, encoding, [Problem()] * folds)
+    fits = fit_jointly(counts, encoding, [Problem()] * folds, _FORECAST_TOLERANCE)
     rows = frame.where(formula.is_usable()).select(key, *formula.columns, fold_of(key, folds).alias(PROBLEM))
     return with_probability(rows, encoding, fits).select(
         key,
@@ -93,7 +97,7 @@ def seen_before(monthly: DataFrame, strings: Sequence[str]) -> DataFrame:
     """The rows of a monthly tally whose ``strings`` each occur in some earlier period."""
     seen = monthly
     for term in strings:
-        debuts = monthly.groupBy(term).agg(F.min(PERIOD).alias("debut"))
+        debuts = checkpoint(monthly.groupBy(term).agg(F.min(PERIOD).alias("debut")))
         seen = seen.join(broadcast_if_small(debuts), term).where(F.col("debut") < F.col(PERIOD)).drop("debut")
     return seen
 
@@ -114,7 +118,7 @@ def backtest(flights: DataFrame, formula: Formula) -> DataFrame:
         # Counted from 1, and 0 for earlier months, a month's position is the first model to learn from it.
         position = F.array_position(periods, F.col(PERIOD)).cast("int")
         earlier = _for_problems(counts.where(position < len(train_rows)), position, len(train_rows) - 1)
-        fits = fit_jointly(earlier, encoding, [Problem()] * len(train_rows))
+        fits = fit_jointly(earlier, encoding, [Problem()] * len(train_rows), _FORECAST_TOLERANCE)
         tested = seen_before(counts, list(encoding.vocabulary)).where(position > 0).withColumn(PROBLEM, position - 1)
         measured = with_probability(tested, encoding, fits).groupBy(PERIOD).agg(
             F.sum(COPIES),

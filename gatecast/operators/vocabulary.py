@@ -57,7 +57,7 @@ def one_hot(frame: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
         F.when(F.col("category_index") < width, F.col("category_index")).alias("hot_slot"),
     )
     values = frame.unpivot(key, list(features), "feature", "category")
-    encoded = values.join(broadcast_if_small(slots), ["feature", "category"])
+    encoded = values.join(broadcast_if_small(checkpoint(slots)), ["feature", "category"])
     return encoded.select(key, "feature", "width", "hot_slot")
 
 

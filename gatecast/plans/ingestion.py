@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.session import output_folder
+from gatecast.session import checkpoint, output_folder
 from gatecast.sources.csv_files import export_flights
 from gatecast.sources.csv_lines import check_headers, load_with_quarantine
 from gatecast.sources.tables import read_table
@@ -27,7 +27,10 @@ def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Show the flights with the smallest ids, which are the same on every run."""
-    return read_table(spark, data_dir, "flights").orderBy("flight_id").limit(rows)
+    flights = read_table(spark, data_dir, "flights")
+    # Finding the last id from that column alone lets the scan of all columns skip most of the files.
+    last_id = flights.select("flight_id").orderBy("flight_id").limit(rows).agg(F.max("flight_id")).first()[0]
+    return flights.where(F.col("flight_id") <= last_id).orderBy("flight_id").limit(rows)
 
 
 def airport_extract(
@@ -40,7 +43,8 @@ def airport_extract(
     flights = read_table(spark, data_dir, "flights")
     if airport is None:
         airport = _busiest_airport(flights)
-    extract = flights.where((F.col("origin_airport") == airport) | (F.col("destination_airport") == airport))
+    at_airport = (F.col("origin_airport") == airport) | (F.col("destination_airport") == airport)
+    extract = checkpoint(flights.where(at_airport))
     export_flights(extract, output_folder(spark, output_dir, "airport_extract") + "/airport_flights")
     return extract
 

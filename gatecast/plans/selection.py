@@ -108,7 +108,7 @@ def retrain_and_promote(
     history = monthly.where(period < latest)
     train_rows, test_rows, stored_brier, new_brier, promoted = total_copies(history), 0, None, None, False
     if train_rows:
-        weights = fit_model(history, formula, Logistic(), COPIES).named_weights(spark)
+        weights = fit_model(history, formula, Logistic(), COPIES).serving_weights(spark)
         candidate = registry.add(weights.withColumn("task", F.lit(task)))
         test = validation.seen_before(monthly, formula.string_terms(monthly)).where(period == latest)
         for name, version in (("stored", serving), ("new", candidate)):

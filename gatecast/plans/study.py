@@ -18,9 +18,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from gatecast.flights import TASKS, Task
+from gatecast.flights import TASKS, Task, columns_of
 from gatecast.operators.bounded import small_table
 from gatecast.operators.confusion import confusion_matrix, label_results
 from gatecast.operators.encoding import Profile
@@ -66,8 +66,10 @@ def run_study(
     Fails before training, naming the column, if a label or string feature has fewer than two usable values.
     """
     spark = flights.sparkSession
-    columns = list(dict.fromkeys(name for task in tasks for name in task.formula.columns))
-    tallied = checkpoint(tally(flights, [*columns, split_of(key)]) if key else split_tally(tally(flights, columns)))
+    if key:
+        tallied = checkpoint(tally(flights, [*columns_of(tasks), split_of(key)]))
+    else:
+        tallied = checkpoint(split_tally(tally(flights, columns_of(tasks))))
     prepare = partial(_prepare, tallied, total_copies(tallied))
     prepared = in_parallel(spark, [partial(prepare, task) for task in tasks])
     runs = [partial(_train_and_judge, data, learner, output_dir) for data in prepared for learner in learners]
@@ -90,16 +92,14 @@ def _train_and_judge(data: _Prepared, learner: Learner, output_dir: str) -> tupl
     spark, task, encoding = data.train.sparkSession, data.task, data.profile.encoding
     folder = model_folder(output_dir, learner, task)
     model = learner.fit(data.train, encoding)
-    scored = checkpoint(score_tally(model, data.test))
-    metrics, *_ = in_parallel(
-        spark,
-        [
-            lambda: holdout_metrics(scored, task.positive_label).first(),
-            lambda: save_model(spark, model, learner, folder),
-            lambda: replace_parquet(label_results(scored, weight=COPIES), f"{folder}/label_results"),
-            lambda: replace_parquet(confusion_matrix(scored, weight=COPIES), f"{folder}/confusion_matrix"),
-        ],
-    )
+
+    def judge() -> Row:
+        scored = checkpoint(score_tally(model, data.test))
+        replace_parquet(label_results(scored, weight=COPIES), f"{folder}/label_results")
+        replace_parquet(confusion_matrix(scored, weight=COPIES), f"{folder}/confusion_matrix")
+        return holdout_metrics(scored, task.positive_label).first()
+
+    metrics, _ = in_parallel(spark, [judge, lambda: save_model(spark, model, learner, folder)])
     _log.info("%s %s: %s", task.name, learner.name, metrics.asDict())
     sizes = (data.profile.rows, data.rejected_rows, len(encoding.slots))
     return task.name, learner.name, *sizes, task.positive_label, *metrics

@@ -1,52 +1,58 @@
-"""Jobs that train one kind of model on the ``flights`` table."""
+"""Jobs that train one kind of model on past flights.
+
+The first six are hold-out studies; ``plans.study`` describes what they write and return. Their ``source`` is
+a data folder with a ``flights`` table, or else a path of header CSV files.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatecast.flights import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TASKS, Task
+from gatecast.flights import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TASKS, Task, columns_of
 from gatecast.operators.encoding import Profile
 from gatecast.operators.forest_nodes import as_stored_trees, gain_shares
 from gatecast.operators.learners import Forest, Learner, Logistic, Model, balance_classes, fit_model
 from gatecast.operators.tally import COPIES, tally, usable_tally
+from gatecast.plans.deliveries import csv_scan
 from gatecast.plans.scoring import saved_model_score
 from gatecast.plans.study import model_folder, run_study, save_model
 from gatecast.session import checkpoint, in_parallel, output_folder
 from gatecast.sources.files import replace_parquet
-from gatecast.sources.tables import read_table
+from gatecast.sources.tables import has_table, read_table
 
 
-def cancellation_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cancellation_forest(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Train, save and evaluate a random forest that predicts cancellations."""
-    return _study(spark, data_dir, output_dir, CANCELLATION, Forest())
+    return _study(spark, source, output_dir, CANCELLATION, Forest())
 
 
-def departure_delay_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def departure_delay_forest(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Train, save and evaluate a random forest that predicts late departures."""
-    return _study(spark, data_dir, output_dir, DEPARTURE_DELAY, Forest())
+    return _study(spark, source, output_dir, DEPARTURE_DELAY, Forest())
 
 
-def arrival_delay_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def arrival_delay_forest(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Train, save and evaluate a random forest that predicts late arrivals."""
-    return _study(spark, data_dir, output_dir, ARRIVAL_DELAY, Forest())
+    return _study(spark, source, output_dir, ARRIVAL_DELAY, Forest())
 
 
-def cancellation_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cancellation_logistic(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Train, save and evaluate a logistic model that predicts cancellations."""
-    return _study(spark, data_dir, output_dir, CANCELLATION, Logistic())
+    return _study(spark, source, output_dir, CANCELLATION, Logistic())
 
 
-def departure_delay_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def departure_delay_logistic(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Train, save and evaluate a logistic model that predicts late departures."""
-    return _study(spark, data_dir, output_dir, DEPARTURE_DELAY, Logistic())
+    return _study(spark, source, output_dir, DEPARTURE_DELAY, Logistic())
 
 
-def arrival_delay_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def arrival_delay_logistic(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Train, save and evaluate a logistic model that predicts late arrivals."""
-    return _study(spark, data_dir, output_dir, ARRIVAL_DELAY, Logistic())
+    return _study(spark, source, output_dir, ARRIVAL_DELAY, Logistic())
 
 
 def forest_fit(
@@ -58,9 +64,10 @@ def forest_fit(
     seed: int = Forest.seed,
 ) -> DataFrame:
     """Give every usable flight its probability under a cancellation forest trained on all of them."""
-    flights = read_table(spark, data_dir, "flights")
-    model = fit_model(flights, CANCELLATION.formula, Forest(trees, max_depth, bins, seed))
-    return _fitted_probabilities(flights, model)
+    flights, formula = read_table(spark, data_dir, "flights"), CANCELLATION.formula
+    usable = usable_tally(flights, formula)
+    model = Forest(trees, max_depth, bins, seed).fit(usable, Profile.of(usable, formula).encoding)
+    return _fitted_probabilities(flights, usable, model)
 
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +89,7 @@ def weighted_cancellation_logistic(
     model = learner.fit(balance_classes(usable, formula.label, profile.label_rows), profile.encoding)
     folder = output_folder(spark, output_dir, "weighted_logistic")
     save_model(spark, model, learner, f"{folder}/weighted_logistic/{CANCELLATION.name}")
-    return _fitted_probabilities(flights, model)
+    return _fitted_probabilities(flights, usable, model)
 
 
 def forest_save(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,35 +104,53 @@ def logistic_save(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def forest_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List every split and leaf of an arrival delay forest trained on all usable flights."""
-    flights = read_table(spark, data_dir, "flights")
-    return _grow_trees(flights, ARRIVAL_DELAY, output_folder(spark, output_dir, "forest_nodes"))
+    folder = output_folder(spark, output_dir, "forest_nodes")
+    return _grow_trees(folder, _tally_for(spark, data_dir, [ARRIVAL_DELAY]), ARRIVAL_DELAY)
 
 
 def forest_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the three forests and rank each task's features by their share of the total Gini gain."""
-    forests = _grow_all_trees(spark, data_dir, output_folder(spark, output_dir, "forest_importance"))
-    shares = [
-        gain_shares(nodes, task.formula.terms).select(F.lit(task.name).alias("task"), "*")
-        for task, nodes in forests.items()
-    ]
-    return reduce(DataFrame.unionByName, shares)
+    folder = output_folder(spark, output_dir, "forest_importance")
+
+    def ranking_of(tallied: DataFrame, task: Task) -> DataFrame:
+        return gain_shares(_grow_trees(folder, tallied, task), task.formula.terms)
+
+    return _for_every_task(spark, data_dir, ranking_of)
 
 
 def forest_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the three forests and write them as a new ``stored_trees`` table for the scoring jobs."""
     folder = output_folder(spark, output_dir, "forest_export")
-    tables = [as_stored_trees(nodes, task.name) for task, nodes in _grow_all_trees(spark, data_dir, folder).items()]
-    return replace_parquet(reduce(DataFrame.unionByName, tables), f"{folder}/stored_trees.parquet")
+
+    def nodes_of(tallied: DataFrame, task: Task) -> DataFrame:
+        return as_stored_trees(_grow_trees(folder, tallied, task))
+
+    return replace_parquet(_for_every_task(spark, data_dir, nodes_of), f"{folder}/stored_trees.parquet")
 
 
-def _study(spark: SparkSession, data_dir: str, output_dir: str | None, task: Task, learner: Learner) -> DataFrame:
-    flights, folder = read_table(spark, data_dir, "flights"), output_folder(spark, output_dir, "study")
-    return run_study(flights, folder, [task], [learner], key="flight_id").drop("task", "model")
+def logistic_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the three logistic models and write them as a new ``stored_weights`` table for the scoring jobs."""
+    folder = output_folder(spark, output_dir, "logistic_export")
 
+    def weights_of(tallied: DataFrame, task: Task) -> DataFrame:
+        return fit_model(tallied, task.formula, Logistic(), COPIES).serving_weights(spark)
 
-def _fitted_probabilities(flights: DataFrame, model: Model) -> DataFrame:
+    weights = _for_every_task(spark, data_dir, weights_of)
+    return replace_parquet(weights.coalesce(1), f"{folder}/stored_weights.parquet")
+
+
+def _study(spark: SparkSession, source: str, output_dir: str | None, task: Task, learner: Learner) -> DataFrame:
+    folder = output_folder(spark, output_dir, "study")
+    if has_table(spark, source, "flights"):
+        flights, key = read_table(spark, source, "flights"), "flight_id"
+    else:
+        flights, key = csv_scan(spark, source, folder), None
+    return run_study(flights, folder, [task], [learner], key).drop("task", "model")
+
+
+def _fitted_probabilities(flights: DataFrame, usable: DataFrame, model: Model) -> DataFrame:
     formula = model.encoding.formula
-    scored = model.score(flights.where(formula.is_usable()).select("flight_id", *formula.columns))
+    scored = model.score_like(flights.where(formula.is_usable()).select("flight_id", *formula.columns), usable)
     label = F.col(formula.label).cast("double").alias("label")
     return scored.select("flight_id", label, "probability", "prediction")
 
@@ -138,15 +163,21 @@ def _save_and_score_plans(
     return saved_model_score(spark, data_dir, path)
 
 
-def _grow_trees(flights: DataFrame, task: Task, output_dir: str, weight: str | None = None) -> DataFrame:
+def _grow_trees(output_dir: str, tallied: DataFrame, task: Task) -> DataFrame:
     learner = Forest()
-    model = fit_model(flights, task.formula, learner, weight)
-    return save_model(flights.sparkSession, model, learner, model_folder(output_dir, learner, task))
+    model = fit_model(tallied, task.formula, learner, COPIES)
+    return save_model(tallied.sparkSession, model, learner, model_folder(output_dir, learner, task))
 
 
-def _grow_all_trees(spark: SparkSession, data_dir: str, output_dir: str) -> dict[Task, DataFrame]:
-    """The nodes of each task's forest, from a single scan of the flights."""
-    columns = dict.fromkeys(name for task in TASKS.values() for name in task.formula.columns)
-    tallied = checkpoint(tally(read_table(spark, data_dir, "flights"), columns))
-    actions = [partial(_grow_trees, tallied, task, output_dir, COPIES) for task in TASKS.values()]
-    return dict(zip(TASKS.values(), in_parallel(spark, actions)))
+def _tally_for(spark: SparkSession, data_dir: str, tasks: Iterable[Task]) -> DataFrame:
+    return tally(read_table(spark, data_dir, "flights"), columns_of(tasks))
+
+
+def _for_every_task(
+    spark: SparkSession, data_dir: str, result_of: Callable[[DataFrame, Task], DataFrame]
+) -> DataFrame:
+    """The three tasks' results, each under its ``task``, from a single scan of the flights."""
+    tallied = checkpoint(_tally_for(spark, data_dir, TASKS.values()))
+    results = in_parallel(spark, [partial(result_of, tallied, task) for task in TASKS.values()])
+    named = [result.select(F.lit(name).alias("task"), "*") for name, result in zip(TASKS, results)]
+    return reduce(DataFrame.unionByName, named)

@@ -21,6 +21,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -57,6 +58,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks the session is set up to spread a shuffle over."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 6) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order.
 

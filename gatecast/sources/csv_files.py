@@ -64,10 +64,11 @@ def read_delivery(spark: SparkSession, paths: str | Sequence[str], name_of: File
         F.monotonically_increasing_id().alias("position"),
     )
     verdicts = lines.groupBy("file_uri").agg(F.min_by("is_header", "position").alias("accepted"))
-    files = broadcast_if_small(verdicts.withColumn("file_name", name_of(F.col("file_uri"))))
+    files = checkpoint(verdicts.withColumn("file_name", name_of(F.col("file_uri"))))
+    accepted = broadcast_if_small(files.where("accepted"))
     records = spark.read.options(**CSV_OPTIONS).csv(paths, SOURCE_SCHEMA, header=True).select(file_uri, "*")
     return Delivery(
-        flights=records.join(files.where("accepted"), "file_uri").select("file_name", *SOURCE_COLUMNS),
+        flights=records.join(accepted, "file_uri").select("file_name", *SOURCE_COLUMNS),
         rejected_files=files.where(~F.col("accepted")).select("file_name", "file_uri"),
     )
 
@@ -88,7 +89,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     offsets = splits.select("file_name", "split", (last_line_no - F.col("last_id")).alias("offset"))
-    return lines.join(broadcast_if_small(offsets), ["file_name", "split"]).select(
+    return lines.join(broadcast_if_small(checkpoint(offsets)), ["file_name", "split"]).select(
         "line_id", "file_name", (F.col("line_id") + F.col("offset")).alias("line_no"), "line_text"
     )
 

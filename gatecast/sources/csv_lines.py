@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from gatecast.flights import SOURCE_COLUMNS, SOURCE_SCHEMA, SOURCE_TYPES
 from gatecast.functions.columns import array_literal
 from gatecast.operators.bounded import broadcast_if_small
-from gatecast.session import in_parallel
+from gatecast.session import checkpoint
 from gatecast.sources.csv_files import CSV_OPTIONS, is_flight_header
 from gatecast.sources.files import replace_parquet
 
 # Matches lines that are certainly clean: 33 fields, with at most nine digits in each integer. Nearly all
 # lines match, and only the others have to be taken apart field by field.
-_PLAIN_FIELD = {"int": r"(?:[+-]?[0-9]{1,9})?", "string": r'(?:[^",]*|"[^"]*")'}
+_PLAIN_FIELD = {"int": r"(?:[0-9]{0,9}+|[+-][0-9]{1,9}+)", "string": r'(?:[^",]*+|"[^"]*+")'}
 _PLAIN_LINE = r"\A" + ",".join(_PLAIN_FIELD[kind] for kind in SOURCE_TYPES.values()) + r"\z"
 
 
@@ -44,54 +44,52 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def inspect_lines(lines: DataFrame) -> DataFrame:
-    """The data lines, each with the ``reason`` why a tolerant read would change it; null if it is clean.
+def load_with_quarantine(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write clean lines to ``flights``, typed, and those that a tolerant read would change to ``quarantine``.
 
-    The reason is the first that applies of ``bad_header`` (all lines of such a file), ``too_few_fields``,
-    ``too_many_fields`` and ``bad_integer``, for which ``bad_column`` names the first offending column.
-    Blank lines and accepted headers are left out.
+    A quarantined line keeps its text and gets the first ``reason`` that applies: ``bad_header`` (all lines
+    of such a file), ``too_few_fields``, ``too_many_fields`` or ``bad_integer``, for which ``bad_column``
+    names the first offending column. Blank lines and accepted headers go to neither table. Both tables
+    replace earlier ones in ``folder`` and are returned as written.
     """
+    data_lines = _data_lines(lines)
+    quarantine = replace_parquet(_bad_lines(data_lines), f"{folder}/quarantine")
+    is_accepted = F.col("header_id").isNotNull()
+    bad_ids = quarantine.where(F.col("reason") != "bad_header").select("line_id")
+    clean = data_lines.where(is_accepted).join(broadcast_if_small(bad_ids), "line_id", "left_anti")
+    records = clean.select(F.from_csv("line_text", SOURCE_SCHEMA, CSV_OPTIONS).alias("record"))
+    return replace_parquet(records.select("record.*"), f"{folder}/flights"), quarantine
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that should hold a flight, with the ``header_id`` of their file if its header is right."""
     files = lines.groupBy("file_name").agg(_first_line().alias("first"))
     accepted = files.where(is_flight_header(F.col("first.line_text"))).select(
         "file_name", F.col("first.line_id").alias("header_id")
     )
-    text = F.col("line_text")
-    data_lines = (
-        lines.where(_has_content(text))
-        .join(broadcast_if_small(accepted), "file_name", "left")
+    return (
+        lines.where(_has_content(F.col("line_text")))
+        .join(broadcast_if_small(checkpoint(accepted)), "file_name", "left")
         .where(~F.col("line_id").eqNullSafe(F.col("header_id")))
     )
-    fields = F.regexp_count(F.regexp_replace(text, '"[^"]*"', ""), F.lit(",")) + 1
-    suspects = data_lines.withColumn("fields", F.when(~text.rlike(_PLAIN_LINE), fields))
-    has_all_fields = F.col("header_id").isNotNull() & (F.col("fields") == len(SOURCE_COLUMNS))
-    reason = (
-        F.when(F.col("header_id").isNull(), "bad_header")
-        .when(F.col("fields") < len(SOURCE_COLUMNS), "too_few_fields")
-        .when(F.col("fields") > len(SOURCE_COLUMNS), "too_many_fields")
-        .when(F.col("bad_column").isNotNull(), "bad_integer")
-    )
-    return suspects.withColumn("bad_column", F.when(has_all_fields, _first_bad_integer(text))).select(
-        "line_id", "file_name", "line_no", reason.alias("reason"), "bad_column", "line_text"
-    )
 
 
-def load_with_quarantine(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write clean lines to ``flights``, typed, and the others to ``quarantine``, with text and reason.
-
-    Both tables replace earlier ones in ``folder`` and are returned as written.
-    """
-    inspected = inspect_lines(lines)
-    record = F.from_csv("line_text", SOURCE_SCHEMA, CSV_OPTIONS).alias("record")
-    clean = inspected.where(F.col("reason").isNull()).select(record).select("record.*")
-    set_aside = inspected.where(F.col("reason").isNotNull())
-    flights, quarantine = in_parallel(
-        lines.sparkSession,
-        [
-            lambda: replace_parquet(clean, f"{folder}/flights"),
-            lambda: replace_parquet(set_aside, f"{folder}/quarantine"),
-        ],
+def _bad_lines(data_lines: DataFrame) -> DataFrame:
+    text, is_accepted = F.col("line_text"), F.col("header_id").isNotNull()
+    fields = F.regexp_count(F.regexp_replace(text, '"[^"]*"', ""), F.lit(",")) + 1
+    wrong_shape = (
+        F.when(~is_accepted, "bad_header")
+        .when(fields < len(SOURCE_COLUMNS), "too_few_fields")
+        .when(fields > len(SOURCE_COLUMNS), "too_many_fields")
+    )
+    reason = F.coalesce("wrong_shape", F.when(F.col("bad_column").isNotNull(), "bad_integer"))
+    return (
+        data_lines.where(~(is_accepted & text.rlike(_PLAIN_LINE)))
+        .withColumn("wrong_shape", wrong_shape)
+        .withColumn("bad_column", F.when(F.col("wrong_shape").isNull(), _first_bad_integer(text)))
+        .select("line_id", "file_name", "line_no", reason.alias("reason"), "bad_column", "line_text")
+        .where(F.col("reason").isNotNull())
     )
-    return flights, quarantine
 
 
 def _first_line() -> Column:

@@ -6,6 +6,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from gatecast.operators.bounded import small_table
 
 _FINISHED_MARKER = "_SUCCESS"
 _WRITE_OPTIONS = {
@@ -19,6 +22,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """The rows at exactly these paths; no rows if there are no paths."""
+    if not paths:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*map(escape_glob, paths))
+
+
 def replace_parquet(frame: DataFrame, path: str, *folder_per: str) -> DataFrame:
     """Write ``frame`` in place of whatever ``path`` holds, and return the written rows.
 
@@ -26,7 +36,7 @@ def replace_parquet(frame: DataFrame, path: str, *folder_per: str) -> DataFrame:
     that ``frame`` lacks do not survive, even in a session that overwrites partitions dynamically.
     """
     frame.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*folder_per).parquet(path)
-    written = frame.sparkSession.read.schema(frame.schema).parquet(escape_glob(path)).select(*frame.columns)
+    written = read_parquet(frame.sparkSession, frame.schema, path).select(*frame.columns)
     # A folder name cannot tell an empty string from null.
     return written.fillna("", subset=list(folder_per))
 
@@ -47,8 +57,14 @@ def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReade
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match ``pattern``, looked up with the session's own storage settings."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` whose write ran to its end, in sorted order."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{escape_glob(parent)}/*/{_FINISHED_MARKER}")
-    file_system = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
+    markers = matching_paths(spark, f"{escape_glob(parent)}/*/{_FINISHED_MARKER}")
+    return sorted(marker.split("/")[-2] for marker in markers)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatecast.operators.ordered import last_per_key
-from gatecast.sources.files import escape_glob, finished_folders, replace_parquet
+from gatecast.sources.files import finished_folders, read_parquet, replace_parquet
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -98,7 +98,7 @@ class KeyedTable:
         return f"{self.path}/{commit.folder}"
 
     def _rows_of(self, *commits: _Commit) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(escape_glob(self._path_of(c)) for c in commits))
+        return read_parquet(self.spark, self.schema, *map(self._path_of, commits))
 
     def _merge(self, commits: list[_Commit]) -> DataFrame:
         if len(commits) < 2 or self.order_by:

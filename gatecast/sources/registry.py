@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.operators.bounded import small_table
-from gatecast.sources.files import escape_glob, finished_folders, replace_parquet
+from gatecast.sources.files import finished_folders, read_parquet, replace_parquet
 from gatecast.sources.keyed_table import KeyedTable
 from gatecast.sources.tables import SCHEMAS
 
@@ -36,7 +36,7 @@ class ModelRegistry:
         return version
 
     def weights(self, version: int) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["stored_weights"]).parquet(escape_glob(self._path_of(version)))
+        return read_parquet(self.spark, SCHEMAS["stored_weights"], self._path_of(version))
 
     def in_service(self) -> int | None:
         record = self._record().read().first()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.flights import SOURCE_SCHEMA
-from gatecast.sources.files import arriving_files, escape_glob
+from gatecast.sources.files import arriving_files, escape_glob, matching_paths, read_parquet
 
 # Declaring the schemas spares every job a look at the file footers, and streams need them anyway.
 SCHEMAS = {
@@ -33,8 +33,12 @@ SCHEMAS = {
 }
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return bool(matching_paths(spark, f"{escape_glob(data_dir)}/{table}.parquet"))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{escape_glob(data_dir)}/{table}.parquet")
+    return read_parquet(spark, SCHEMAS[table], f"{data_dir}/{table}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:

@@ -10,7 +10,7 @@ from gatecast.flights import CATEGORY_FEATURES, TASKS
 from gatecast.functions.classes import predicted_class, sigmoid
 from gatecast.operators.bounded import broadcast_if_small
 from gatecast.operators.linear_scoring import margins
-from gatecast.sources.files import escape_glob
+from gatecast.sources.files import read_parquet
 from gatecast.sources.keyed_table import KeyedTable
 from gatecast.streaming.job import StreamJob
 
@@ -32,7 +32,7 @@ class PlanScoring(StreamJob):
 
     def scores(self) -> DataFrame:
         schema = ", ".join(["plan_id bigint", *(f"{task}_risk double" for task in TASKS), "alert boolean"])
-        return self.spark.read.schema(schema).parquet(escape_glob(f"{self.folder}/scores"))
+        return read_parquet(self.spark, schema, f"{self.folder}/scores")
 
 
 class UnseenCategories(StreamJob):

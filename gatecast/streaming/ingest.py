@@ -10,7 +10,7 @@ from gatecast.flights import SOURCE_SCHEMA
 from gatecast.operators.bounded import collect_bounded
 from gatecast.session import in_parallel
 from gatecast.sources.csv_files import FileNamer, base_name, read_delivery
-from gatecast.sources.files import arriving_files, escape_glob, finished_folders, replace_parquet
+from gatecast.sources.files import arriving_files, escape_glob, finished_folders, read_parquet, replace_parquet
 from gatecast.streaming.job import StreamJob
 
 
@@ -55,8 +55,8 @@ class CsvIngest(StreamJob):
 
     def _read(self, table: str, schema: str) -> DataFrame:
         parent = f"{self.folder}/{table}"
-        batches = [escape_glob(f"{parent}/{name}") for name in finished_folders(self.spark, parent)]
-        return self.spark.read.schema(schema).parquet(*batches)
+        batches = [f"{parent}/{name}" for name in finished_folders(self.spark, parent)]
+        return read_parquet(self.spark, schema, *batches)
 
 
 def load_summary(loaded: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from gatecast import cli
 from gatecast.flights import TASKS
 from gatecast.operators.learners import LEARNERS, Model
-from gatecast.plans import deliveries, evaluation, study
+from gatecast.plans import deliveries, evaluation, study, training
 from gatecast.sources.csv_files import export_flights
 from gatecast.sources.tables import read_table
 from tests.awkward_tables import GOOD_LINE
@@ -48,6 +48,12 @@ def test_a_rerun_after_a_stop_leaves_one_complete_set_of_outputs(spark, medium_d
     assert rows_of(spark.read.parquet(f"{output}/rejected_files").select("file_name")) == [("headless.csv",)]
 
 
+def test_a_single_study_takes_csv_files_as_well_as_a_table(spark, medium_dir, delivered):
+    from_files, from_table = (training.arrival_delay_logistic(spark, path).first() for path in (delivered, medium_dir))
+    assert from_files[:4] == from_table[:4]
+    assert from_files.auc == pytest.approx(from_table.auc, abs=0.03)
+
+
 def test_command_line_passes_options_and_saves_the_result(spark, small_dir, tmp_path):
     cli.main(["binarize", "--data-dir", small_dir, "--threshold", "0.2", "--save", str(tmp_path / "result")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), evaluation.binarize(spark, small_dir, 0.2))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from gatecast.flights import DEPARTURE_DELAY, NUMBER_FEATURES
 from gatecast.operators import calibration, ordered, sketches
@@ -119,9 +118,9 @@ def test_permutation_importance_is_close_to_its_expectation_over_all_donors(spar
         assert row.importance == pytest.approx(row.shuffled_brier - row.base_brier)
 
 
-@pytest.mark.parametrize("rows_per_slice", [10**6, 11], ids=["one_slice", "tree_of_slices"])
-def test_isotonic_fit_equals_the_min_max_formula(spark, awkward_dir, monkeypatch, rows_per_slice):
-    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", rows_per_slice)
+@pytest.mark.parametrize("unsliced_rows", [10**6, 0], ids=["one_slice", "tree_of_slices"])
+def test_isotonic_fit_equals_the_min_max_formula(spark, awkward_dir, monkeypatch, unsliced_rows):
+    monkeypatch.setattr(ordered, "UNSLICED_ROWS", unsliced_rows)
     monkeypatch.setattr(calibration, "_SLICES_PER_MERGE", 4)
     expected = []
     for model, own in judged_forecasts(awkward_dir).groupby(["task", "model"]):

@@ -142,7 +142,7 @@ def test_a_row_with_most_of_the_copies_is_spread_over_all_partitions(spark):
 
 @pytest.mark.parametrize("by", [[], ["g"]])
 def test_running_totals_over_slices_equal_plain_cumulative_sums(spark, monkeypatch, by):
-    monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 25)
+    monkeypatch.setattr(ordered, "UNSLICED_ROWS", 0)
     chance = random.Random(0)
     rows = [(chance.choice(["hot", "hot", "hot", "b", None]), n, chance.randrange(9)) for n in range(300)]
     expected = []
@@ -152,7 +152,7 @@ def test_running_totals_over_slices_equal_plain_cumulative_sums(spark, monkeypat
     frame = spark.createDataFrame(rows, "g string, n int, v int")
     assert_same_rows(ordered.running_totals(frame, by, [F.desc("n")], ["v"]), expected)
     sliced, slices = ordered.sorted_slices(frame, by, [F.desc("n")])
-    assert slices == 12 and sliced.groupBy(ordered.SLICE).count().agg(F.max("count")).first()[0] < 50
+    assert slices >= 12 and sliced.groupBy(ordered.SLICE).count().agg(F.max("count")).first()[0] <= 25
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

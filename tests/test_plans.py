@@ -56,7 +56,7 @@ def test_scans_read_only_the_columns_that_they_need(plan_of):
 
 
 def test_filters_reach_the_files(plan_of):
-    assert "PushedFilters: [Or(EqualTo(origin_airport," in plan_of(ingestion.airport_extract)
+    assert "LessThanOrEqual(flight_id," in plan_of(ingestion.preview)
     assert "EqualTo(task,arrival_delay)" in plan_of(evaluation.missed_delay_causes)
 
 

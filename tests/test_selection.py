@@ -120,8 +120,9 @@ def test_backtest_trains_each_month_on_the_earlier_ones_only(spark, data_dir):
 def test_backtest_waits_for_both_labels_and_keeps_months_without_known_strings(spark):
     rows = [(2022, 11, 0, "a"), (2022, 12, 1, "a"), (2023, 1, 1, "new"), (2023, 3, 0, "a"), (2023, 13, 1, "a")]
     frame = spark.createDataFrame(rows, "year int, month int, y int, k string")
-    result = validation.backtest(frame, Formula.parse("y ~ k")).select("*", F.round("brier", 6))
-    assert_same_rows(result.drop("brier", "accuracy_pct"), [(2023, 1, 2, 0, None), (2023, 3, 3, 1, 0.25)])
+    january, march = validation.backtest(frame, Formula.parse("y ~ k")).orderBy("month").collect()
+    assert january == (2023, 1, 2, 0, None, None)
+    assert march[:5] == pytest.approx((2023, 3, 3, 1, 0.25))
 
 
 @pytest.mark.parametrize("rows_in_task", [10**6, 12], ids=["in_tasks", "busy_airports_spread_out"])

@@ -13,8 +13,9 @@ from gatecast.flights import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TASKS
 from gatecast.formula import Formula
 from gatecast.operators.forest_nodes import as_stored_trees
 from gatecast.operators.learners import Forest, Logistic, Model, fit_model
+from gatecast.operators.linear_scoring import with_margin
 from gatecast.plans import features, scoring, training
-from gatecast.plans.study import run_study
+from gatecast.plans.study import run_study, save_model
 from gatecast.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
@@ -212,7 +213,7 @@ def test_forest_nodes_describe_bootstrap_samples_of_the_flights(spark, data_dir)
     described = training.forest_nodes(spark, data_dir)
     nodes = {(row.tree, row.node): row for row in described.collect()}
     usable = usable_rows(data_dir, ARRIVAL_DELAY.formula)
-    labels, stored = usable[ARRIVAL_DELAY.label], as_stored_trees(described, "arrival_delay").toPandas()
+    labels, stored = usable[ARRIVAL_DELAY.label], as_stored_trees(described).toPandas()
     masks = node_masks(stored, usable)
     assert set(masks) == set(nodes) and {tree for tree, _ in nodes} == set(range(20))
 
@@ -254,3 +255,28 @@ def test_exported_forests_score_as_the_models_they_came_from(spark, awkward_dir,
         from_model = scoring.saved_model_score(spark, awkward_dir, f"{tmp_path}/forest/{task}/model").toPandas()
         both = from_model.dropna().merge(from_table[from_table.task == task], on="plan_id")
         assert len(both) > 200 and np.allclose(both.probability_x, both.probability_y, rtol=0, atol=1e-12)
+
+
+def test_exported_weights_score_as_the_fitted_model_and_list_every_known_value(spark, small_dir):
+    weights, formula = training.logistic_export(spark, small_dir), ARRIVAL_DELAY.formula
+    assert rows_of(weights.select("task").distinct()) == sorted((task,) for task in TASKS)
+    flights = read_table(spark, small_dir, "flights").where(formula.is_usable())
+    scored = with_margin(fit_model(flights, formula, Logistic()).score(flights), weights, "arrival_delay").toPandas()
+    assert np.allclose(probabilities(scored.margin), scored.probability, atol=1e-3)
+    airlines = weights.where("task = 'arrival_delay' AND feature = 'airline'").select("category", "weight")
+    listed = dict(airlines.collect())
+    assert set(listed) == set(scored.airline) and listed[scored.airline.mode()[0]] == 0
+
+
+def test_a_forest_on_bundles_counts_every_flight_and_ranks_as_well(spark, medium_dir, tmp_path):
+    formula = DEPARTURE_DELAY.formula
+    flights, usable = read_table(spark, medium_dir, "flights"), usable_rows(medium_dir, formula)
+    unsampled = Forest(trees=1, flights_per_draw=7, options={"bootstrap": False})
+    root = save_model(spark, fit_model(flights, formula, unsampled), unsampled, str(tmp_path)).where("node = 0")
+    assert rows_of(root.select("count_0", "count_1")) == [tuple(usable[formula.label].value_counts().sort_index())]
+
+    areas = []
+    for learner in (Forest(), Forest(flights_per_draw=7)):
+        scored = fit_model(flights, formula, learner).score(flights.where(formula.is_usable())).toPandas()
+        areas.append(pairwise_auc(scored.probability, scored[formula.label]))
+    assert areas[1] == pytest.approx(areas[0], abs=0.01)

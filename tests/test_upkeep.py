@@ -6,12 +6,11 @@ import shutil
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from gatecast.plans import equivalent_sql, upkeep
 from gatecast.sources.keyed_table import KeyedTable
 from gatecast.sources.tables import SCHEMAS, read_table
-from tests.support import assert_matches_sql, assert_same_rows, read_pandas, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, read_pandas
 
 
 @pytest.fixture

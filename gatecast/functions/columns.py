@@ -43,3 +43,8 @@ def rows_of(*rows: Mapping[str, object]) -> Column:
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A constant array that reaches the JVM in one call, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def position_in(values: Iterable, element_type: str, column: ColumnOrName) -> Column:
+    """Where in ``values`` the column's value is, from 0; -1 if it is not among them."""
+    return F.array_position(array_literal(values, element_type), as_column(column)).cast("int") - 1

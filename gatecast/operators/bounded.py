@@ -58,4 +58,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """A few model-sized rows as a DataFrame. Sent as Arrow, they need no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

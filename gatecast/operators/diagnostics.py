@@ -18,7 +18,7 @@ from gatecast.operators.bounded import broadcast_if_small
 from gatecast.operators.confusion import CELLS, accuracy_pct, cell_counts, cell_total
 from gatecast.operators.joins import salted_join
 from gatecast.operators.ordered import top_per_group
-from gatecast.session import checkpoint, shuffle_width
+from gatecast.session import across_all_cores, checkpoint
 
 
 def with_flight(forecasts: DataFrame, flights: DataFrame, how: str = "inner") -> DataFrame:
@@ -177,10 +177,9 @@ def accuracy_interval(
     )
     facts = [*by, "days", "accuracy_pct"]
     # In every resample, each day gives up its place to a day that is drawn at random.
-    places = days.repartition(shuffle_width(days.sparkSession), *by, "day")
-    draws = places.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples)))).select(
-        *facts, "resample", choice(F.col("days"), "bootstrap", seed, "resample", "day").alias("day")
-    )
+    places = across_all_cores(days).withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+    drawn_day = choice(F.col("days"), "bootstrap", seed, "resample", "day")
+    draws = places.select(*facts, "resample", drawn_day.alias("day"))
     resampled = (
         draws.join(broadcast_if_small(days.select(*by, "day", "day_rows", "day_right")), [*by, "day"])
         .groupBy(*facts, "resample")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +38,11 @@ class Slot(NamedTuple):
     category: str | None
 
 
-def count_values(tallied: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
+def count_values(frame: DataFrame, columns: Sequence[str], weight: str | None = COPIES) -> dict[str, dict[str, int]]:
     """For each column, its values as text with their row counts: most frequent first, ties by code point."""
     values: dict[str, dict[str, int]] = defaultdict(dict)
     if columns:
-        counts = category_counts(tallied, columns, COPIES)
+        counts = category_counts(frame, columns, weight)
         rows = collect_bounded(counts, MAX_MODEL_CATEGORIES, f"distinct values in {', '.join(columns)}")
         for row in sorted(rows, key=lambda row: (-row.row_count, row.category)):
             values[row.feature][row.category] = row.row_count
@@ -56,6 +56,18 @@ class Encoding:
     formula: Formula
     vocabulary: Mapping[str, Sequence[str]]
 
+    @classmethod
+    def learn(cls, frame: DataFrame, formula: Formula) -> Encoding:
+        """Learn the vocabulary from the rows of ``frame`` that have every term, whatever their label."""
+        counts = count_values(frame.where(formula.is_complete()), formula.string_terms(frame), weight=None)
+        return cls(formula, {term: list(values) for term, values in counts.items()})
+
+    def apply(self, frame: DataFrame) -> DataFrame:
+        """Add the vector ``features`` and the double ``label``, ready for any MLlib learner, and ``status``."""
+        encoded = PipelineModel(self.stages(frame.sparkSession)).transform(frame)
+        label = F.col(self.formula.label).cast("double")
+        return encoded.select(*frame.columns, "status", "features").withColumn("label", label)
+
     @cached_property
     def all_slots(self) -> list[Slot]:
         """In term order: one slot per number and one per known value."""

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.formula import Formula
@@ -16,7 +16,7 @@ from gatecast.operators.bounded import small_table
 from gatecast.operators.encoding import count_values
 from gatecast.operators.forest_scoring import StoredForest, load_forests
 from gatecast.operators.tally import COPIES, mean_over_copies, tally
-from gatecast.session import checkpoint, shuffle_width
+from gatecast.session import across_all_cores, checkpoint
 
 
 def explain_scores(frame: DataFrame, forest: StoredForest, features: Sequence[str], key: str) -> DataFrame:
@@ -42,7 +42,7 @@ def partial_dependence(
     Rows need a value in the model's ``others`` features, and rows that agree in those are scored only once.
     """
     distinct = tally(frame.where(all_present(others)), dict.fromkeys([*others, by]))
-    varied = _across_all_cores(distinct).withColumn(feature, F.explode(array_literal(grid, "int")))
+    varied = across_all_cores(distinct).withColumn(feature, F.explode(array_literal(grid, "int")))
     scored = varied.select(by, feature, COPIES, forest.probability().alias("probability"))
     return scored.groupBy(by, feature).agg(
         F.sum(COPIES).alias("rows"), mean_over_copies(F.col("probability")).alias("mean_probability")
@@ -59,35 +59,34 @@ def permutation_importance(
     proportion to their frequency, from a random start. Each row's donor is equally likely to be any row,
     yet no rows are paired up or shuffled.
     """
-    distinct = tally(frame.where(formula.is_usable()), formula.columns)
-    splits, terms = forest.splits, formula.terms
-    classes = [(splits[term].class_of(term) if term in splits else F.lit(0)).alias(term) for term in terms]
-    cells = checkpoint(tally(distinct.select(*classes, formula.label, COPIES), formula.columns, COPIES))
-    frequencies = count_values(cells, terms)
-    started = _across_all_cores(cells).withColumn("start", uniform("donor", seed, *formula.columns))
-    variants = reduce(
-        DataFrame.unionByName,
-        (_with_donated(started, term, frequencies[term]).withColumn("shuffled", F.lit(term)) for term in terms),
-        started.withColumn("shuffled", F.lit("")),
-    ).withColumns({term: split.examples()[F.col(term)] for term, split in splits.items()})
-    errors = variants.select("shuffled", COPIES, (forest.probability() - F.col(formula.label)).alias("error"))
-    squared = F.col(COPIES) * F.col("error") ** 2
-    totals = errors.agg(
-        count_where(F.col("shuffled") == "", COPIES).alias("usable_rows"),
-        *(F.sum(F.when(F.col("shuffled") == name, squared)).alias(f"sum_{name}") for name in ("", *terms)),
+    classes = _class_tally(frame, forest, formula)
+    started = across_all_cores(classes).withColumn("start", uniform("donor", seed, *formula.columns))
+    shuffles = [
+        _with_donated(started, term, rows_per_class).withColumn("shuffled", F.lit(term))
+        for term, rows_per_class in count_values(classes, formula.terms).items()
+    ]
+    variants = reduce(DataFrame.unionByName, shuffles, started.withColumn("shuffled", F.lit(None)))
+    errors = (
+        variants.withColumns({term: split.examples()[F.col(term)] for term, split in forest.splits.items()})
+        .withColumn("error", forest.probability() - F.col(formula.label))
+        .groupBy("shuffled")
+        .agg(F.sum(COPIES).alias("rows"), mean_over_copies(F.col("error") ** 2).alias("brier"))
     )
+
+    def of_variant(shuffled: str | None, column: str) -> Column:
+        return F.max(F.when(F.col("shuffled").eqNullSafe(shuffled), F.col(column)))
+
     per_term = [
-        {
-            "feature": term,
-            "usable_rows": F.col("usable_rows"),
-            "base_brier": F.try_divide("sum_", "usable_rows"),
-            "shuffled_brier": F.try_divide(f"sum_{term}", "usable_rows"),
-        }
-        for term in terms
+        F.struct(
+            F.lit(term).alias("feature"),
+            F.coalesce(of_variant(None, "rows"), F.lit(0)).alias("usable_rows"),
+            of_variant(None, "brier").alias("base_brier"),
+            of_variant(term, "brier").alias("shuffled_brier"),
+        )
+        for term in formula.terms
     ]
-    return totals.select(rows_of(*per_term)).withColumn(
-        "importance", F.col("shuffled_brier") - F.col("base_brier")
-    )
+    scores = errors.agg(F.array(*per_term).alias("terms")).select(F.inline("terms"))
+    return scores.withColumn("importance", F.col("shuffled_brier") - F.col("base_brier"))
 
 
 def count_into_nodes(trees: DataFrame, flights: DataFrame, labels: Mapping[str, str]) -> DataFrame:
@@ -128,6 +127,14 @@ def count_into_nodes(trees: DataFrame, flights: DataFrame, labels: Mapping[str,
     return trees.join(per_node, ["task", "tree", "node"], "left").fillna(0, subset=["new_0", "new_1"])
 
 
+def _class_tally(frame: DataFrame, forest: StoredForest, formula: Formula) -> DataFrame:
+    """The tally of usable rows, with each term replaced by the number of its class in the forest."""
+    distinct = tally(frame.where(formula.is_usable()), formula.columns)
+    classes = dict.fromkeys(formula.terms, F.lit(0))
+    classes |= {term: split.class_of(term) for term, split in forest.splits.items()}
+    return checkpoint(tally(distinct.withColumns(classes), formula.columns, COPIES))
+
+
 def _with_donated(started: DataFrame, term: str, rows_per_class: Mapping[str, int]) -> DataFrame:
     """Deal the classes of ``term`` to each row's copies, by systematic sampling from the row's ``start``."""
     total = sum(rows_per_class.values())
@@ -143,8 +150,3 @@ def _with_donated(started: DataFrame, term: str, rows_per_class: Mapping[str, in
         .where(F.col(COPIES) > 0)
         .select(*started.columns)
     )
-
-
-def _across_all_cores(tallied: DataFrame) -> DataFrame:
-    """Adaptive execution packs a small tally into few tasks, unaware that its rows are about to multiply."""
-    return tallied.repartition(shuffle_width(tallied.sparkSession), *tallied.columns)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gatecast.formula import Formula
-from gatecast.functions.columns import array_literal
+from gatecast.functions.columns import position_in
 from gatecast.operators.bounded import collect_bounded, small_table
 from gatecast.operators.encoding import Encoding, Profile, Slot
-from gatecast.operators.joint_logistic import PROBLEM, Fit, Problem, as_counts, fit_in_task, fit_jointly
+from gatecast.operators.joint_logistic import FULL_PRECISION, Fit, Problem, as_counts, fit_in_task, fit_jointly
 from gatecast.operators.linear_scoring import INTERCEPT
 from gatecast.operators.tally import usable_tally
 
@@ -23,7 +20,6 @@ from gatecast.operators.tally import usable_tally
 MAX_ROWS_IN_TASK = 200_000
 
 _MAX_LARGE_GROUPS = 1_000_000
-_TOLERANCE = 1e-17
 _MODEL_FIELDS = (
     "train_rows bigint, ones bigint, objective double, log_loss double, "
     "weights array<struct<feature: string, category: string, weight: double>>"
@@ -48,36 +44,26 @@ def fit_per_group(frame: DataFrame, group: str, formula: Formula, penalty: float
     too_large = sizes.where(F.col("size") > MAX_ROWS_IN_TASK).select(group, "ones")
     ones_of_large = dict(sorted(collect_bounded(too_large, _MAX_LARGE_GROUPS, "large groups")))
 
-    place_among_large = F.array_position(array_literal(ones_of_large, "string"), F.col(group)).cast("int") - 1
-    placed = counts.withColumn(PROBLEM, place_among_large)
-    fit_small = partial(
-        _fit_small_group,
-        group=group,
-        formula=formula,
-        strings=formula.string_terms(frame),
-        problem=problem,
-        schema=to_arrow_schema(StructType.fromDDL(schema)),
-    )
-    models = placed.where(F.col(PROBLEM) < 0).groupBy(group).applyInArrow(lambda rows: fit_small(rows), schema)
+    place_among_large = position_in(ones_of_large, "string", group)
+    strings, arrow_schema = formula.string_terms(frame), to_arrow_schema(StructType.fromDDL(schema))
+
+    def fit_small_group(rows: pa.Table) -> pa.Table:
+        encoding = Encoding(formula, {term: sorted(rows[term].unique().to_pylist()) for term in strings})
+        fit = fit_in_task(rows, encoding, problem, FULL_PRECISION)
+        model = _model_row(rows[group][0].as_py(), rows["ones"].to_numpy().sum(), encoding, fit)
+        return pa.Table.from_pylist([dict(zip(arrow_schema.names, model))], arrow_schema)
+
+    models = counts.where(place_among_large < 0).groupBy(group).applyInArrow(fit_small_group, schema)
     if not ones_of_large:
         return models
 
-    large = placed.where(F.col(PROBLEM) >= 0)
+    large = counts.where(place_among_large >= 0)
     encoding = Profile.of(large, formula).encoding
-    fits = fit_jointly(large, encoding, [problem] * len(ones_of_large), _TOLERANCE)
+    fits = fit_jointly(large, encoding, [problem] * len(ones_of_large), F.array(place_among_large), FULL_PRECISION)
     rows = [_model_row(name, ones, encoding, fit) for (name, ones), fit in zip(ones_of_large.items(), fits)]
     return models.unionByName(small_table(frame.sparkSession, rows, schema))
 
 
-def _fit_small_group(
-    counts: pa.Table, group: str, formula: Formula, strings: Sequence[str], problem: Problem, schema: pa.Schema
-) -> pa.Table:
-    encoding = Encoding(formula, {term: sorted(counts[term].unique().to_pylist()) for term in strings})
-    fit = fit_in_task(counts, encoding, problem, _TOLERANCE)
-    row = _model_row(counts[group][0].as_py(), counts["ones"].to_numpy().sum(), encoding, fit)
-    return pa.Table.from_pylist([dict(zip(schema.names, row))], schema)
-
-
 def _model_row(name: str, ones: int, encoding: Encoding, fit: Fit) -> tuple:
     """A group's result. A value that only other groups have got no curvature here and is left out."""
     weights = [

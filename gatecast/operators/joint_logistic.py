@@ -4,9 +4,8 @@ MLlib fits one model at a time, in up to a hundred passes each. Folds, backtests
 models over the same rows and only a few hundred weights, which suits Newton's method: one aggregation yields
 the gradient and curvature of all models at once, and about ten such passes reach the optimum.
 
-The input has the formula's terms, ``rows`` and ``ones`` (how many flights the row stands for, and how many
-of those have label 1) and ``problem``, the number of the model that learns from it. A weight vector holds
-the intercept and then the encoding's ``all_slots``.
+The input has the formula's terms, ``rows`` and ``ones``: how many flights the row stands for, and how many
+of those have label 1. A weight vector holds the intercept and then the encoding's ``all_slots``.
 """
 
 from __future__ import annotations
@@ -29,13 +28,14 @@ from gatecast.functions.columns import array_literal
 from gatecast.operators.bounded import TooLargeError
 from gatecast.operators.encoding import Encoding
 from gatecast.operators.tally import COPIES, for_many_passes
-
-PROBLEM = "problem"
+from gatecast.session import cached
 
 # A pass returns at most one row of sums per model and combination of string values. Models are fitted in
 # groups that stay within this many rows.
 MAX_SUM_ROWS = 4_000_000
 MAX_PASSES = 100
+# A tolerance for penalised problems. They have one finite optimum, and the last digits cost a single pass.
+FULL_PRECISION = 1e-17
 
 # Indicators that cover all values add up to the intercept. This slight damping settles that tie in favour
 # of the intercept, and keeps the equations solvable for any other terms that repeat each other.
@@ -78,6 +78,9 @@ class _Sums(NamedTuple):
     bends: np.ndarray
 
 
+_Measure = Callable[[Mapping[int, np.ndarray]], dict[int, _Sums]]
+
+
 class _Layout:
     """Where in the weight vector each term's weights are."""
 
@@ -99,11 +102,15 @@ def as_counts(tallied: DataFrame, label: str) -> DataFrame:
 
 
 def fit_jointly(
-    counts: DataFrame, encoding: Encoding, problems: Sequence[Problem], tolerance: float = 1e-9
+    counts: DataFrame,
+    encoding: Encoding,
+    problems: Sequence[Problem],
+    learned_by: Column | None = None,
+    tolerance: float = 1e-9,
 ) -> list[Fit]:
     """Solve each problem on its rows, until a step would gain less than ``tolerance`` per row.
 
-    ``counts`` is read once per pass, so it should come straight from a checkpoint.
+    ``learned_by`` lists for each row the positions of the problems that it belongs to; by default, all.
     """
     layout = _Layout(encoding)
     combinations = math.prod(layout.sizes.values())
@@ -112,11 +119,15 @@ def fit_jointly(
     at_once = MAX_SUM_ROWS // max(combinations, 1)
     if at_once == 0:
         raise TooLargeError(f"{', '.join(layout.sizes)} have too many values; fit single models instead")
-    measure = _spark_pass(for_many_passes(counts), encoding, layout)
+    if learned_by is None:
+        learned_by = array_literal(range(len(problems)), "int")
+
     numbered = list(enumerate(problems))
     fits: dict[int, Fit] = {}
-    for first in range(0, len(numbered), at_once):
-        fits |= _minimize(dict(numbered[first : first + at_once]), measure, layout, tolerance)
+    with cached(_indexed(for_many_passes(counts), encoding)) as indexed:
+        measure = _spark_pass(indexed.withColumn("_problem", F.explode(learned_by)), layout)
+        for first in range(0, len(numbered), at_once):
+            fits |= _minimize(dict(numbered[first : first + at_once]), measure, layout, tolerance)
     return [fits[number] for number, _ in numbered]
 
 
@@ -144,35 +155,38 @@ def fit_in_task(counts: pa.Table, encoding: Encoding, problem: Problem, toleranc
     return _minimize({0: problem}, measure, layout, tolerance)[0]
 
 
-def with_probability(frame: DataFrame, encoding: Encoding, fits: Sequence[Fit]) -> DataFrame:
-    """Add the ``probability`` from the fit that each row's ``problem`` names, for strings that are known."""
-    weights = array_literal((fit.weights.tolist() for fit in fits), "array<double>")
-    margin = _margin(weights[F.col(PROBLEM)], encoding, _Layout(encoding))
-    return _indexed(frame, encoding).select(*frame.columns, sigmoid(margin).alias("probability"))
+def with_probability(frame: DataFrame, encoding: Encoding, fits: Sequence[Fit], scored_by: Column) -> DataFrame:
+    """Add the ``probability`` from the fit at position ``scored_by``. All strings must be in the encoding."""
+    weighted = _indexed(frame, encoding).withColumn("_weights", _pick([fit.weights for fit in fits], scored_by))
+    return weighted.select(*frame.columns, sigmoid(_margin(_Layout(encoding))).alias("probability"))
 
 
 def _indexed(frame: DataFrame, encoding: Encoding) -> DataFrame:
     return encoding.indexer().transform(frame) if encoding.vocabulary else frame
 
 
-def _indicator_slot(term: str, encoding: Encoding, layout: _Layout) -> Column:
-    return F.col(encoding.index_column(term)).cast("int") + layout.start[term]
+def _pick(vectors: Sequence[np.ndarray], position: Column) -> Column:
+    return F.element_at(array_literal((vector.tolist() for vector in vectors), "array<double>"), position + 1)
+
+
+def _indicator_slot(term: str, layout: _Layout) -> Column:
+    return F.col(Encoding.index_column(term)).cast("int") + layout.start[term]
 
 
-def _margin(weights: Column, encoding: Encoding, layout: _Layout) -> Column:
-    of_strings = [weights[_indicator_slot(term, encoding, layout)] for term in layout.sizes]
-    of_numbers = [weights[layout.start[term]] * F.col(term) for term in layout.numbers]
+def _margin(layout: _Layout) -> Column:
+    weights = F.col("_weights")
+    of_strings = [weights[_indicator_slot(term, layout)] for term in layout.sizes]
+    of_numbers = [weights[layout.start[term]] * F.col(term).cast("double") for term in layout.numbers]
     return sum([*of_strings, *of_numbers], weights[0])
 
 
-def _spark_pass(counts: DataFrame, encoding: Encoding, layout: _Layout) -> Callable:
-    """A function that runs the aggregation for given trial weights, which are its only changing part."""
-    indexed = _indexed(counts, encoding)
-    margin = _margin(F.col("_trials")[F.col(PROBLEM) - F.col("_first")], encoding, layout)
+def _spark_pass(indexed: DataFrame, layout: _Layout) -> _Measure:
+    """The aggregation of one pass. Its expressions are built once; only the trial weights change."""
+    margin = _margin(layout)
     rows, ones, probability = F.col("rows"), F.col("ones"), F.col("_probability")
     numbers = [F.lit(1.0), *(F.col(term).cast("double") for term in layout.numbers)]
     pairs = list(combinations_with_replacement(range(len(numbers)), 2))
-    keys = [_indicator_slot(term, encoding, layout).alias(f"slot_{term}") for term in layout.sizes]
+    keys = [_indicator_slot(term, layout).alias(f"slot_{term}") for term in layout.sizes]
     aggregates = [
         F.sum(rows).alias("rows"),
         F.sum(rows * softplus("_margin") - ones * F.col("_margin")).alias("loss"),
@@ -186,13 +200,13 @@ def _spark_pass(counts: DataFrame, encoding: Encoding, layout: _Layout) -> Calla
 
     def measure(trials: Mapping[int, np.ndarray]) -> dict[int, _Sums]:
         span = range(min(trials), max(trials) + 1)
-        weights = array_literal((trials[n].tolist() if n in trials else None for n in span), "array<double>")
+        weights = _pick([trials.get(number, np.empty(0)) for number in span], F.col("_problem") - span.start)
         table = (
-            indexed.where(F.col(PROBLEM).isin(*trials))
-            .withColumns({"_trials": weights, "_first": F.lit(span.start)})
+            indexed.where(F.col("_problem").isin(*trials))
+            .withColumn("_weights", weights)
             .withColumn("_margin", margin)
             .withColumn("_probability", sigmoid("_margin"))
-            .groupBy(PROBLEM, *keys)
+            .groupBy("_problem", *keys)
             .agg(*aggregates)
             .toArrow()
         )
@@ -208,14 +222,14 @@ def _spark_pass(counts: DataFrame, encoding: Encoding, layout: _Layout) -> Calla
             slopes=columns(*(f"slope_{i}" for i in axis)),
             bends=bends.reshape(-1, len(axis), len(axis)),
         )
-        owner = table[PROBLEM].to_numpy()
+        owner = table["_problem"].to_numpy()
         return {number: _Sums(*(part[owner == number] for part in sums)) for number in trials}
 
     return measure
 
 
 def _minimize(
-    problems: Mapping[int, Problem], measure: Callable, layout: _Layout, tolerance: float
+    problems: Mapping[int, Problem], measure: _Measure, layout: _Layout, tolerance: float
 ) -> dict[int, Fit]:
     """Newton's method for all problems in step. A step that makes things worse is halved and tried again."""
     trials = {number: np.zeros(layout.width) + problem.prior for number, problem in problems.items()}

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.columns import ColumnOrName
 from gatecast.operators.bounded import broadcast_if_small
-from gatecast.session import checkpoint, shuffle_width
+from gatecast.session import checkpoint
 
 SLICE = "_slice"
 # Up to this many rows in all, one task sorts them sooner than slices could be cut.
 UNSLICED_ROWS = 200_000
 
 _MAX_SLICE_ROWS = 2_000_000
-# Slices reach their tasks by hashing, which loads the tasks evenly only if each gets several.
-_SLICES_PER_TASK = 4
+# Slices reach their tasks by hashing, which loads the cores evenly only if each gets several.
+_SLICES_PER_CORE = 4
 
 
 def sorted_slices(
@@ -33,7 +33,8 @@ def sorted_slices(
     rows = frame.count()
     if rows <= UNSLICED_ROWS:
         return frame, 1
-    slices = max(math.ceil(rows / _MAX_SLICE_ROWS), _SLICES_PER_TASK * shuffle_width(frame.sparkSession))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    slices = max(math.ceil(rows / _MAX_SLICE_ROWS), _SLICES_PER_CORE * cores)
     ranged = frame.repartitionByRange(slices, *by, *order)
     return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id())), slices
 
@@ -46,6 +47,8 @@ def running_totals(
     ``order`` must tell the rows of a group apart. A plain window would sort each group in one task. Here
     each slice sums its own rows and adds what the group's earlier slices hold.
     """
+    if not by:
+        return running_totals(frame.withColumn("_all", F.lit(0)), ["_all"], order, columns).drop("_all")
     sliced, slices = sorted_slices(frame, by, order)
     in_slice = Window.partitionBy(SLICE, *by).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from gatecast.formula import Formula
 from gatecast.functions.classes import is_probability, is_right, percent, predicted_class
-from gatecast.functions.columns import array_literal, count_where
+from gatecast.functions.columns import array_literal, count_where, position_in
 from gatecast.functions.schedule import month_number
 from gatecast.operators.bounded import broadcast_if_small, collect_bounded, small_table
 from gatecast.operators.diagnostics import paired_forecasts
 from gatecast.operators.encoding import Encoding, Profile, count_values
-from gatecast.operators.joint_logistic import PROBLEM, Problem, as_counts, fit_jointly, with_probability
+from gatecast.operators.joint_logistic import FULL_PRECISION, Problem, as_counts, fit_jointly, with_probability
 from gatecast.operators.splits import fold_of
 from gatecast.operators.tally import COPIES, mean_over_copies, usable_tally
 from gatecast.session import checkpoint
@@ -38,13 +38,14 @@ def cross_validate(frame: DataFrame, formula: Formula, key: str, folds: int = 5)
     """
     usable = usable_tally(frame, formula, fold_of(key, folds))
     encoding = Profile.of(usable, formula).encoding
-    counts = _for_problems(as_counts(usable, formula.label), 0, folds - 1).where(F.col(PROBLEM) != F.col("fold"))
-    fits = fit_jointly(counts, encoding, [Problem()] * folds, _FORECAST_TOLERANCE)
-    rows = frame.where(formula.is_usable()).select(key, *formula.columns, fold_of(key, folds).alias(PROBLEM))
-    return with_probability(rows, encoding, fits).select(
+    other_folds = F.array_remove(array_literal(range(folds), "int"), F.col("fold"))
+    counts = as_counts(usable, formula.label)
+    fits = fit_jointly(counts, encoding, [Problem()] * folds, other_folds, _FORECAST_TOLERANCE)
+    rows = frame.where(formula.is_usable()).select(key, *formula.columns, fold_of(key, folds))
+    return with_probability(rows, encoding, fits, F.col("fold")).select(
         key,
         F.col(formula.label).cast("double").alias("label"),
-        F.col(PROBLEM).alias("fold"),
+        "fold",
         "probability",
         predicted_class("probability").alias("prediction"),
     )
@@ -58,7 +59,7 @@ def ablate_terms(frame: DataFrame, formula: Formula) -> DataFrame:
     problems = [
         Problem(free=np.array([True, *(slot.feature != term for slot in encoding.all_slots)])) for term in dropped
     ]
-    fits = fit_jointly(_for_problems(as_counts(usable, formula.label), 0, len(problems) - 1), encoding, problems)
+    fits = fit_jointly(as_counts(usable, formula.label), encoding, problems)
     rows = []
     for term, fit in zip(dropped, fits):
         slots = sum(slot.feature != term for slot in encoding.slots)
@@ -79,10 +80,10 @@ def penalty_path(frame: DataFrame, formula: Formula, penalties: Sequence[float])
     variances = np.array([0.0, *_slot_variances(usable, encoding, total)])
     free = np.array([True, *(slot not in encoding.baselines for slot in encoding.all_slots)])
     problems = [Problem(penalty=penalty * total * variances, free=free) for penalty in penalties]
-    counts = _for_problems(as_counts(usable, formula.label), 0, len(problems) - 1)
+    fits = fit_jointly(as_counts(usable, formula.label), encoding, problems, tolerance=FULL_PRECISION)
     rows = [
         (float(penalty), total, fit.objective / total, fit.loss / total, float(np.sqrt(variances @ fit.weights**2)))
-        for penalty, fit in zip(penalties, fit_jointly(counts, encoding, problems, tolerance=1e-17))
+        for penalty, fit in zip(penalties, fits)
     ]
     schema = "penalty double, usable_rows bigint, objective double, log_loss double, weight_norm double"
     return small_table(frame.sparkSession, rows, schema)
@@ -107,31 +108,37 @@ def backtest(flights: DataFrame, formula: Formula) -> DataFrame:
 
     Months are tested from the first one whose history holds both labels, on flights whose strings occur in it.
     """
-    spark, label = flights.sparkSession, F.col(formula.label)
-    counts = as_counts(monthly_tally(flights, formula), formula.label)
-    months = sorted(collect_bounded(counts.groupBy(PERIOD).agg(*_row_sums()), MAX_MODELS, "months"))
+    monthly = as_counts(monthly_tally(flights, formula), formula.label)
+    months = sorted(collect_bounded(monthly.groupBy(PERIOD).agg(*_row_sums()), MAX_MODELS, "months"))
     history = zip(months[1:], accumulate(m.rows for m in months), accumulate(m.ones for m in months))
     train_rows = {month[PERIOD]: rows for month, rows, ones in history if 0 < ones < rows}
-    results = {}
-    if train_rows:
-        encoding, periods = Profile.of(counts, formula).encoding, array_literal(train_rows, "bigint")
-        # Counted from 1, and 0 for earlier months, a month's position is the first model to learn from it.
-        position = F.array_position(periods, F.col(PERIOD)).cast("int")
-        earlier = _for_problems(counts.where(position < len(train_rows)), position, len(train_rows) - 1)
-        fits = fit_jointly(earlier, encoding, [Problem()] * len(train_rows), _FORECAST_TOLERANCE)
-        tested = seen_before(counts, list(encoding.vocabulary)).where(position > 0).withColumn(PROBLEM, position - 1)
-        measured = with_probability(tested, encoding, fits).groupBy(PERIOD).agg(
-            F.sum(COPIES),
-            mean_over_copies((F.col("probability") - label) ** 2),
-            percent(count_where(is_right(label, "probability"), COPIES), F.sum(COPIES)),
-        )
-        results = {period: measures for period, *measures in measured.take(len(train_rows))}
+    measured = _test_months(monthly, formula, list(train_rows)) if train_rows else {}
     rows = [
-        (period // 12, period % 12 + 1, rows, *results.get(period, (0, None, None)))
+        (period // 12, period % 12 + 1, rows, *measured.get(period, (0, None, None)))
         for period, rows in train_rows.items()
     ]
     schema = "year int, month int, train_rows bigint, test_rows bigint, brier double, accuracy_pct double"
-    return small_table(spark, rows, schema)
+    return small_table(flights.sparkSession, rows, schema)
+
+
+def _test_months(monthly: DataFrame, formula: Formula, periods: Sequence[int]) -> dict[int, list]:
+    """The test rows, Brier score and accuracy of each of the last ``periods`` that has test rows."""
+    encoding, label, last = Profile.of(monthly, formula).encoding, F.col(formula.label), len(periods) - 1
+    # Model n is tested on period n. Earlier months get -1 here, so that every model learns from them.
+    tested_by = position_in(periods, "bigint", PERIOD)
+    train, later_models = monthly.where(tested_by < last), F.sequence(tested_by + 1, F.lit(last))
+    fits = fit_jointly(train, encoding, [Problem()] * len(periods), later_models, _FORECAST_TOLERANCE)
+    test = seen_before(monthly, list(encoding.vocabulary)).where(tested_by >= 0)
+    measured = (
+        with_probability(test, encoding, fits, tested_by)
+        .groupBy(PERIOD)
+        .agg(
+            F.sum(COPIES),
+            mean_over_copies((F.col("probability") - label) ** 2),
+            percent(count_where(is_right(label, "probability"), COPIES), F.sum(COPIES)),
+        )
+    )
+    return {period: measures for period, *measures in measured.take(len(periods))}
 
 
 def blend_forecasts(forecasts: DataFrame, first: str = "forest", second: str = "logistic") -> DataFrame:
@@ -144,8 +151,8 @@ def blend_forecasts(forecasts: DataFrame, first: str = "forest", second: str = "
     counts = as_counts(usable_tally(pairs, formula, "task"), "label")
     sizes = collect_bounded(counts.groupBy("task").agg(*_row_sums()), MAX_MODELS, "tasks")
     tasks = sorted(size.task for size in sizes if 0 < size.ones < size.rows)
-    numbered = counts.withColumn(PROBLEM, F.array_position(array_literal(tasks, "string"), F.col("task")) - 1)
-    fits = fit_jointly(numbered, Encoding(formula, {}), [Problem()] * len(tasks))
+    own_task = F.array(position_in(tasks, "string", "task"))
+    fits = fit_jointly(counts, Encoding(formula, {}), [Problem()] * len(tasks), own_task)
     rows = [(task, int(fit.rows), *fit.weights.tolist(), fit.loss / fit.rows) for task, fit in zip(tasks, fits)]
     schema = (
         f"task string, pairs bigint, intercept double, `{first}_weight` double, `{second}_weight` double, "
@@ -154,11 +161,6 @@ def blend_forecasts(forecasts: DataFrame, first: str = "forest", second: str = "
     return small_table(forecasts.sparkSession, rows, schema)
 
 
-def _for_problems(counts: DataFrame, first: Column | int, last: int) -> DataFrame:
-    """Give each row to the problems from ``first`` to ``last``. The copies exist only inside a pass."""
-    return counts.withColumn(PROBLEM, F.explode(F.sequence(F.lit(first), F.lit(last))))
-
-
 def _row_sums() -> list[Column]:
     return [F.sum("rows").alias("rows"), F.sum("ones").alias("ones")]
 

@@ -50,10 +50,10 @@ def model_report(
     def write_preview() -> None:
         # Writing a limit would start a task for every split of the input; taking rows stops at the first.
         rows = small_table(spark, flights.take(PREVIEW_ROWS), flights.schema)
-        replace_parquet(rows.coalesce(1), f"{folder}/preview")
+        replace_parquet(rows, f"{folder}/preview")
 
     report, _ = in_parallel(spark, [lambda: run_study(flights, folder, tasks, learners), write_preview])
-    return replace_parquet(report.coalesce(1), f"{folder}/report")
+    return replace_parquet(report, f"{folder}/report")
 
 
 def inspect_delivery(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.flights import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TASKS
@@ -26,6 +28,7 @@ TRAINING_SHARES = (0.1, 0.25, 0.5, 1.0)
 
 # The per-airport models see these numbers in thousands, so that one penalty suits them and the indicators.
 _IN_THOUSANDS = ("flight_number", "scheduled_departure")
+_PROMOTION_SCHEMA = "train_rows bigint, test_rows bigint, stored_brier double, new_brier double, promoted boolean"
 
 
 def forest_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,23 +108,25 @@ def retrain_and_promote(
     formula, period = TASKS[task].formula, F.col(validation.PERIOD)
     monthly = validation.monthly_tally(read_table(spark, data_dir, "flights"), formula)
     latest = monthly.agg(F.max(period)).first()[0]
-    history = monthly.where(period < latest)
-    train_rows, test_rows, stored_brier, new_brier, promoted = total_copies(history), 0, None, None, False
-    if train_rows:
-        weights = fit_model(history, formula, Logistic(), COPIES).serving_weights(spark)
-        candidate = registry.add(weights.withColumn("task", F.lit(task)))
-        test = validation.seen_before(monthly, formula.string_terms(monthly)).where(period == latest)
-        for name, version in (("stored", serving), ("new", candidate)):
-            test = with_margin(test, registry.weights(version), task).withColumnRenamed("margin", name)
-        test_rows, stored_brier, new_brier = test.agg(
-            F.coalesce(F.sum(COPIES), F.lit(0)),
-            *(mean_over_copies((sigmoid(name) - F.col(formula.label)) ** 2) for name in ("stored", "new")),
-        ).first()
-        promoted = test_rows > 0 and new_brier < stored_brier
-        if promoted:
-            registry.put_in_service(candidate)
-    return small_table(
-        spark,
-        [(train_rows, test_rows, stored_brier, new_brier, promoted)],
-        "train_rows bigint, test_rows bigint, stored_brier double, new_brier double, promoted boolean",
-    )
+    train = monthly.where(period < latest)
+    train_rows = total_copies(train)
+    if train_rows == 0:
+        return small_table(spark, [(0, 0, None, None, False)], _PROMOTION_SCHEMA)
+
+    weights = fit_model(train, formula, Logistic(), COPIES).serving_weights(spark)
+    candidate = registry.add(weights.withColumn("task", F.lit(task)))
+    test = validation.seen_before(monthly, formula.string_terms(monthly)).where(period == latest)
+    test_rows, serving_brier, candidate_brier = _brier_scores(test, registry, [serving, candidate])
+    promoted = test_rows > 0 and candidate_brier < serving_brier
+    if promoted:
+        registry.put_in_service(candidate)
+    return small_table(spark, [(train_rows, test_rows, serving_brier, candidate_brier, promoted)], _PROMOTION_SCHEMA)
+
+
+def _brier_scores(test: DataFrame, registry: ModelRegistry, versions: Sequence[int]) -> Row:
+    """The rows that a tally stands for, and then the Brier score of each version on them."""
+    for version in versions:
+        test = with_margin(test, registry.weights(version), registry.task).withColumnRenamed("margin", f"v{version}")
+    label = F.col(TASKS[registry.task].label)
+    scores = [mean_over_copies((sigmoid(f"v{version}") - label) ** 2) for version in versions]
+    return test.agg(F.coalesce(F.sum(COPIES), F.lit(0)), *scores).first()

@@ -136,7 +136,7 @@ def logistic_export(spark: SparkSession, data_dir: str, output_dir: str | None =
         return fit_model(tallied, task.formula, Logistic(), COPIES).serving_weights(spark)
 
     weights = _for_every_task(spark, data_dir, weights_of)
-    return replace_parquet(weights.coalesce(1), f"{folder}/stored_weights.parquet")
+    return replace_parquet(weights, f"{folder}/stored_weights.parquet")
 
 
 def _study(spark: SparkSession, source: str, output_dir: str | None, task: Task, learner: Learner) -> DataFrame:

@@ -46,7 +46,7 @@ def label_backfill(spark: SparkSession, data_dir: str, output_dir: str | None =
     logged = forecasts.withColumn("action", F.when(F.col("label").isNull(), "pending").otherwise("kept"))
     path = output_folder(spark, output_dir, "label_backfill") + "/forecasts"
     table = KeyedTable(spark, path, logged.schema, ["forecast_id"])
-    table.upsert(logged.join(table.read(), "forecast_id", "left_anti") if table.exists() else logged)
+    table.upsert(_new_or_relabelled(logged, table.read()))
     filled = filled_forecasts(table.read(), read_table(spark, data_dir, "flights"))
     table.upsert(filled.withColumn("action", F.lit("filled")))
     return table.read().select("forecast_id", "label", "action")
@@ -98,3 +98,10 @@ def forest_leaf_refresh(spark: SparkSession, data_dir: str, output_dir: str | No
     share = F.col("count_1") / (F.col("count_0") + F.col("count_1"))
     leaves = refreshed.where(F.col("kind") == "leaf")
     return leaves.select("task", "tree", "node", "new_0", "new_1", share.alias("share"))
+
+
+def _new_or_relabelled(logged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The logged forecasts that the copy lacks, or for which a label has been entered since it was made."""
+    own, copy = F.struct("own.label", "own.action"), F.struct("copy.label", "copy.action")
+    is_copied = (F.col("own.forecast_id") == F.col("copy.forecast_id")) & (F.col("own.label").isNull() | (own == copy))
+    return logged.alias("own").join(stored.alias("copy"), is_copied, "left_anti")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -58,9 +59,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks the session is set up to spread a shuffle over."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` in the cache for the length of a ``with`` block. Lost parts are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+def across_all_cores(frame: DataFrame) -> DataFrame:
+    """Spread out distinct rows that are about to multiply; adaptive execution would pack them into few tasks."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *frame.columns)
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 6) -> list[Result]:

@@ -32,7 +32,7 @@ class ModelRegistry:
     def add(self, weights: DataFrame) -> int:
         """Save rows in the layout of ``stored_weights`` as a new version, and return its number."""
         version = max(self.versions(), default=-1) + 1
-        replace_parquet(weights.select("task", "feature", "category", "weight").coalesce(1), self._path_of(version))
+        replace_parquet(weights.select("task", "feature", "category", "weight"), self._path_of(version))
         return version
 
     def weights(self, version: int) -> DataFrame:

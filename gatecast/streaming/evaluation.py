@@ -18,9 +18,9 @@ from gatecast.operators.joins import salted_join
 from gatecast.operators.linear_scoring import with_margin
 from gatecast.operators.ordered import last_per_key
 from gatecast.operators.outcomes import REPORT_ORDER
-from gatecast.session import in_parallel
+from gatecast.session import cached, in_parallel
 from gatecast.sources.keyed_table import KeyedTable
-from gatecast.streaming.job import StreamJob, cached
+from gatecast.streaming.job import StreamJob
 
 # A report counts for a plan if it was made from the plan's filing until this much later.
 REPORTING_WINDOW = timedelta(days=7)

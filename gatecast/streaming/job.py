@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gatecast.sources.keyed_table import KeyedTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -18,11 +19,15 @@ class StreamJob:
 
     With an ``interval``, such as ``"1 minute"``, its query runs until it is stopped. Without one, it works
     through what has arrived so far and then ends, which suits a scheduler.
+
+    Running totals are kept in ``state_partitions`` stores. Each is saved with every batch, and the totals
+    are few and summed before the shuffle, so the thousands of partitions that suit a join would only cost.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    state_partitions: int = 8
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -45,13 +50,10 @@ class StreamJob:
             else:
                 table.upsert(changed, tag)
 
-        return self._start_batches(aggregated, apply, mode="update")
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in the cache for the length of a ``with`` block."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
+        # A query takes a copy of the session's settings when it starts, and keeps this one for life.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions)
+        try:
+            return self._start_batches(aggregated, apply, mode="update")
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)

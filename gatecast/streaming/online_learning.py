@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -11,16 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatecast.flights import LABELS, TASKS, Task
-from gatecast.functions.classes import is_binary, sigmoid
+from gatecast.functions.classes import is_binary, sigmoid, softplus
 from gatecast.operators.bounded import collect_bounded, small_table
-from gatecast.operators.encoding import MAX_MODEL_CATEGORIES, Encoding, count_values
-from gatecast.operators.joint_logistic import PROBLEM, Problem, fit_jointly
+from gatecast.operators.encoding import MAX_MODEL_CATEGORIES, Encoding
+from gatecast.operators.joint_logistic import Problem, fit_jointly
 from gatecast.operators.linear_scoring import INTERCEPT, with_margin
 from gatecast.operators.outcomes import REPORT_ORDER, latest_reports
-from gatecast.operators.tally import COPIES
-from gatecast.session import in_parallel
+from gatecast.session import checkpoint, in_parallel
 from gatecast.sources.keyed_table import KeyedTable
-from gatecast.streaming.job import StreamJob, cached
+from gatecast.streaming.job import StreamJob
 
 # How far a stored weight is expected to be off, in log odds. For a number this applies per 1,000 units.
 PRIOR_SPREAD = 0.3
@@ -30,6 +30,15 @@ _WEIGHT_SCHEMA = "task string, feature string, category string, stored_weight do
 _LEARNED_SCHEMA = "plan_id bigint, reported_at timestamp_ntz, report_id bigint, " + ", ".join(
     f"{label} int" for label in LABELS
 )
+_HISTORY_SCHEMA = "batch string, task string, new_outcomes bigint, log_loss double"
+
+
+class _Lesson(NamedTuple):
+    """What one batch taught one model."""
+
+    weights: list[tuple]
+    new_outcomes: int
+    log_loss: float | None
 
 
 class OnlineLogistic(StreamJob):
@@ -59,22 +68,30 @@ class OnlineLogistic(StreamJob):
         """The current weights, usable wherever ``stored_weights`` is, with the values they started from."""
         return self._weights().read()
 
+    def history(self) -> DataFrame:
+        """Per batch and task, the ``new_outcomes`` and their mean ``log_loss`` before they were learned."""
+        return self._history().read()
+
     def _apply(self, reports: DataFrame, plans: DataFrame, tag: str) -> None:
-        """Both tables are read as they were before this batch, so a repeat of it learns nothing twice."""
+        """All tables are read as they were before this batch, so a repeat of it learns nothing twice."""
         learned = KeyedTable(self.spark, f"{self.folder}/learned", _LEARNED_SCHEMA, ["plan_id"])
         weights = self._weights().read(before=tag)
         rows = collect_bounded(weights, MAX_MODEL_CATEGORIES, "weights in the models")
         current = {(row.task, row.feature, row.category): row for row in rows}
-        with cached(_news(reports, learned.read(before=tag)).join(plans, "plan_id")) as news:
-            learned.upsert(news, tag)
-            updates = [partial(_update_model, task, news, weights, current) for task in TASKS.values()]
-            for changed in in_parallel(self.spark, updates):
-                current |= {row[:3]: row for row in changed}
-        self._weights().replace(small_table(self.spark, current.values(), _WEIGHT_SCHEMA).coalesce(1), tag)
+        news = checkpoint(_news(reports, learned.read(before=tag)).join(plans, "plan_id"))
+        learned.upsert(news, tag)
+        lessons = in_parallel(self.spark, [partial(_learn, task, news, weights, current) for task in TASKS.values()])
+        current |= {row[:3]: row for lesson in lessons for row in lesson.weights}
+        record = [(tag, task, lesson.new_outcomes, lesson.log_loss) for task, lesson in zip(TASKS, lessons)]
+        self._history().upsert(small_table(self.spark, record, _HISTORY_SCHEMA), tag)
+        self._weights().replace(small_table(self.spark, current.values(), _WEIGHT_SCHEMA), tag)
 
     def _weights(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/weights", _WEIGHT_SCHEMA, ["task", "feature", "category"])
 
+    def _history(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/history", _HISTORY_SCHEMA, ["batch", "task"])
+
 
 def _news(reports: DataFrame, learned: DataFrame) -> DataFrame:
     """The reports that are later than the one already learned from, with that one as ``old``.
@@ -87,27 +104,30 @@ def _news(reports: DataFrame, learned: DataFrame) -> DataFrame:
     return compared.where(F.col("old_order").isNull() | (F.struct(*REPORT_ORDER) > F.col("old_order")))
 
 
-def _update_model(task: Task, news: DataFrame, weights: DataFrame, current: Mapping[tuple, Row]) -> list[tuple]:
-    """The new rows for those of the task's weights that the batch has something to say about."""
+def _learn(task: Task, news: DataFrame, weights: DataFrame, current: Mapping[tuple, Row]) -> _Lesson:
     formula, new, old = task.formula, F.col(task.label), F.col("old")[task.label]
     changed = with_margin(news.where(formula.is_complete() & ~new.eqNullSafe(old)), weights, task.name)
     # A label that is taken back gives way to the model's own probability, which pulls in no direction.
     counts = changed.groupBy(*formula.terms).agg(
-        F.count("*").alias(COPIES),
         F.count_if(old.isNull()).alias("rows"),
         F.sum(F.coalesce(new, sigmoid("margin")) - F.coalesce(old, F.lit(0))).alias("ones"),
+        F.sum(F.when(old.isNull(), softplus("margin") - new * F.col("margin"))).alias("loss"),
     )
-    with cached(counts.withColumn(PROBLEM, F.lit(0))) as counts:
-        values = count_values(counts, formula.string_terms(counts))
-        if not any(values.values()):
-            return []
-        encoding = Encoding(formula, {term: list(seen) for term, seen in values.items()})
-        slots = [(INTERCEPT, ""), *((slot.feature, slot.category or "") for slot in encoding.all_slots)]
-        unseen = Row(stored_weight=None, weight=0.0, spread=PRIOR_SPREAD)
-        priors = [current.get((task.name, *slot), unseen) for slot in slots]
-        certainty = np.array([prior.spread**-2 for prior in priors])
-        problem = Problem(penalty=certainty, prior=np.array([prior.weight for prior in priors]))
-        (fit,) = fit_jointly(counts, encoding, [problem])
+    counts = checkpoint(counts)
+    mean_loss = F.try_divide(F.sum("loss"), F.sum("rows"))
+    changes, rows, log_loss = counts.agg(F.count("*"), F.sum("rows"), mean_loss).first()
+    return _Lesson(_moved_weights(task, counts, current), rows, log_loss) if changes else _Lesson([], 0, None)
+
+
+def _moved_weights(task: Task, counts: DataFrame, current: Mapping[tuple, Row]) -> list[tuple]:
+    """The new rows for those of the task's weights that ``counts`` have something to say about."""
+    encoding = Encoding.learn(counts, task.formula)
+    slots = [(INTERCEPT, ""), *((slot.feature, slot.category or "") for slot in encoding.all_slots)]
+    unseen = Row(stored_weight=None, weight=0.0, spread=PRIOR_SPREAD)
+    priors = [current.get((task.name, *slot), unseen) for slot in slots]
+    certainty = np.array([prior.spread**-2 for prior in priors])
+    problem = Problem(penalty=certainty, prior=np.array([prior.weight for prior in priors]))
+    (fit,) = fit_jointly(counts, encoding, [problem])
     spreads = (certainty + fit.curvature) ** -0.5
     return [
         (task.name, *slot, prior.stored_weight, weight, spread)

@@ -105,14 +105,15 @@ def test_permutation_importance_is_close_to_its_expectation_over_all_donors(spar
     usable = usable_rows(awkward_dir, formula)[list(formula.columns)]
     nodes = read_pandas(awkward_dir, "stored_trees").query("task == 'departure_delay'")
 
-    def brier(rows: pd.DataFrame) -> float:
-        return np.mean((walk_forest(nodes, rows) - rows[formula.label]) ** 2)
+    def brier(rows: pd.DataFrame, weights: pd.Series | None = None) -> float:
+        return np.average((walk_forest(nodes, rows) - rows[formula.label]) ** 2, weights=weights)
 
     result = scoring.permutation_importance(spark, awkward_dir).collect()
     assert [row.feature for row in result] == list(formula.terms)
     for row in result:
-        donors = usable[row.feature].value_counts(normalize=True)
-        expected = sum(share * brier(usable.assign(**{row.feature: value})) for value, share in donors.items())
+        takers = usable.drop(columns=row.feature).value_counts().reset_index(name="takers")
+        pairs = takers.merge(usable[row.feature].value_counts().reset_index(name="donors"), how="cross")
+        expected = brier(pairs, pairs.takers * pairs.donors)
         assert (row.usable_rows, row.base_brier) == (len(usable), pytest.approx(brier(usable)))
         assert row.shuffled_brier == pytest.approx(expected, abs=0.2 / np.sqrt(len(usable)))
         assert row.importance == pytest.approx(row.shuffled_brier - row.base_brier)

@@ -8,7 +8,6 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import RFormula
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from gatecast.flights import CANCELLATION, TASKS
 from gatecast.formula import Formula
 from gatecast.operators import bounded, confusion, ordered
-from gatecast.operators.encoding import Profile
+from gatecast.operators.encoding import Encoding, Profile
 from gatecast.operators.forest_scoring import StoredForest
 from gatecast.operators.joins import salted_join
 from gatecast.operators.splits import split_of, split_tally
@@ -81,24 +80,19 @@ def vectors(encoded) -> dict[int, list[float]]:
     return {row.flight_id: row.features.toArray().tolist() for row in encoded.collect()}
 
 
-def encoded_for_models(flights, formula: Formula):
-    encoding = Profile.of(usable_tally(flights, formula), formula).encoding
-    return PipelineModel(encoding.stages(flights.sparkSession)).transform(flights)
-
-
 @pytest.mark.parametrize("task", TASKS)
 def test_models_get_the_vectors_of_sparks_own_formula_encoder(spark, small_dir, task):
     formula = TASKS[task].formula
     flights = read_table(spark, small_dir, "flights").where(formula.is_usable())
     expected = RFormula(formula=str(formula)).fit(flights).transform(flights)
-    assert vectors(encoded_for_models(flights, formula)) == vectors(expected)
+    assert vectors(Profile.of(usable_tally(flights, formula), formula).encoding.apply(flights)) == vectors(expected)
 
 
 @pytest.mark.parametrize("text", [str(CANCELLATION.formula), "DIVERTED~MONTH+TAIL_NUMBER", "cancelled ~ day"])
 def test_listed_entries_are_the_vectors_that_models_get(spark, awkward_dir, text):
     formula = Formula.parse(text)
     complete = read_table(spark, awkward_dir, "flights").where(formula.is_complete())
-    expected = vectors(encoded_for_models(complete.withColumn(formula.label, F.lit(0)), formula))
+    expected = vectors(Encoding.learn(complete, formula).apply(complete))
     assert_same_rows(
         features.formula_features(spark, awkward_dir, text).select("flight_id", "slot", "value"),
         [(key, slot, value) for key, vector in expected.items() for slot, value in enumerate(vector) if value],

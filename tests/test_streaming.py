@@ -14,11 +14,12 @@ from pyspark.errors import StreamingQueryException
 
 from gatecast.flights import LABELS, TASKS
 from gatecast.operators.linear_scoring import with_margin
-from gatecast.plans import deliveries, equivalent_sql, live
+from gatecast.plans import deliveries, equivalent_sql, live, scoring
 from gatecast.sources import keyed_table
 from gatecast.sources.csv_files import HEADER
 from gatecast.sources.tables import read_table, stream_table
 from gatecast.streaming.ingest import CsvIngest
+from gatecast.streaming.online_learning import OnlineLogistic
 from gatecast.streaming.outcomes import OutcomeUpsert
 from tests.awkward_tables import FILES_PER_TABLE, GOOD_LINE, with_field
 from tests.support import assert_matches_sql, assert_same_rows, log_losses, rows_of
@@ -187,6 +188,11 @@ def test_online_learning_follows_only_the_latest_report_on_a_plan(spark, inbox,
     assert on_time < 0
     assert abs(intercept_shift((5, plan, 7, None))) < abs(on_time) / 3
 
+    stored_margin = scoring.logistic_score(spark, inbox.path).where(f"plan_id = {plan} AND task = 'arrival_delay'")
+    first_loss = float(log_losses(stored_margin.first().margin, 1))
+    history = OnlineLogistic(spark, f"{output}/online_logistic").history().where("task = 'arrival_delay'")
+    assert_same_rows(history.select("new_outcomes", "log_loss"), [(1, first_loss), *[(0, None)] * 3])
+
 
 @pytest.mark.parametrize("job", [*STREAM_JOBS])
 def test_result_is_empty_before_anything_arrives(spark, inbox, output, job):

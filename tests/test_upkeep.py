@@ -50,6 +50,14 @@ def test_backfill_catches_up_with_new_rows_and_changes_only_labels(spark, awkwar
     assert_same_rows(written.drop("label"), read_table(spark, awkward_dir, "forecasts").drop("label"))
 
 
+def test_a_label_that_is_entered_later_replaces_a_filled_one(spark, small_dir, tmp_path):
+    output, later = str(tmp_path / "output"), str(tmp_path / "later")
+    assert upkeep.label_backfill(spark, small_dir, output).where("action = 'filled'").count() > 0
+    read_table(spark, small_dir, "forecasts").fillna({"label": 9.0}).write.parquet(f"{later}/forecasts.parquet")
+    shutil.copy(f"{small_dir}/flights.parquet", later)
+    assert_matches_sql(upkeep.label_backfill(spark, later, output), later, equivalent_sql("label_backfill"))
+
+
 def test_outcomes_merge_alike_in_any_deliveries(spark, awkward_dir, with_part_of, tmp_path):
     output = str(tmp_path / "output")
     few_plans = with_part_of(2, "outcome_reports", "flight_plans")

@@ -34,7 +34,7 @@ def count_where(condition: Column, weight: str | None = None) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0))
 
 
-def rows_of(*rows: Mapping[str, object]) -> Column:
+def as_rows(*rows: Mapping[str, object]) -> Column:
     """Generator: one output row for each mapping of column name to expression or constant."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
     return F.inline(F.array(*structs))

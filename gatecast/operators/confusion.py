@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatecast.functions.classes import DEFAULT_THRESHOLD, is_binary, percent, predicted_class
-from gatecast.functions.columns import ColumnOrName, count_where, row_weight, rows_of
+from gatecast.functions.columns import ColumnOrName, as_rows, count_where, row_weight
 
 BINARIZED = "binarized_prediction"
 CELLS = ("tp", "fp", "fn", "tn")
@@ -90,7 +90,7 @@ def confusion_counts(
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Two rows, ``predicted`` 0 and 1, with the rows whose label is 0 (``y_is_0``) and 1 (``y_is_1``)."""
-    matrix = rows_of(
+    matrix = as_rows(
         {"predicted": 0, "y_is_0": F.col("tn"), "y_is_1": F.col("fn")},
         {"predicted": 1, "y_is_0": F.col("fp"), "y_is_1": F.col("tp")},
     )
@@ -99,7 +99,7 @@ def confusion_matrix(scored: DataFrame, by: Sequence[str] = (), weight: str | No
 
 def label_results(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Two rows, ``label`` 0 and 1, with their ``errors`` and ``correct`` rows."""
-    results = rows_of(
+    results = as_rows(
         {"label": 0.0, "errors": F.col("fp"), "correct": F.col("tn")},
         {"label": 1.0, "errors": F.col("fn"), "correct": F.col("tp")},
     )
@@ -129,7 +129,7 @@ def class_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     tp, fp, fn, tn = map(F.col, CELLS)
     cells = confusion_counts(scored.where(is_binary()), 1, by)
-    return cells.select(*by, rows_of(metrics_of(0, tn, fp, fn), metrics_of(1, tp, fn, fp)))
+    return cells.select(*by, as_rows(metrics_of(0, tn, fp, fn), metrics_of(1, tp, fn, fp)))
 
 
 def threshold_sweep(scored: DataFrame, positive_label: Column | int = 1, by: Sequence[str] = ()) -> DataFrame:

@@ -16,16 +16,11 @@ from gatecast.functions.classes import is_binary, is_right, percent, predicted_c
 from gatecast.functions.randomness import DEFAULT_SEED, choice
 from gatecast.operators.bounded import broadcast_if_small
 from gatecast.operators.confusion import CELLS, accuracy_pct, cell_counts, cell_total
-from gatecast.operators.joins import salted_join
+from gatecast.operators.joins import with_flight
 from gatecast.operators.ordered import top_per_group
 from gatecast.session import across_all_cores, checkpoint
 
 
-def with_flight(forecasts: DataFrame, flights: DataFrame, how: str = "inner") -> DataFrame:
-    """Forecasts with the columns of their flight, however many of them a single flight has."""
-    return salted_join(forecasts, flights, "flight_id", spread_by="forecast_id", how=how)
-
-
 def segment_accuracy(scored: DataFrame, by: Sequence[str], dimensions: Mapping[str, Column]) -> DataFrame:
     """Errors and accuracy per ``dimension`` and ``segment``, each dimension being a string expression.
 

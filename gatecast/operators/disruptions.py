@@ -23,8 +23,10 @@ def riskiest_plans(plans: DataFrame, weights: DataFrame, task: str, count: int =
 
 
 def expected_disruptions(plans: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per task, airport and day: the ``plans``, how many are ``expected`` to be disrupted, and the
-    ``std_dev`` of that number if flights fail independently."""
+    """Per task, airport and day: the ``plans`` and how many of them are ``expected`` to be disrupted.
+
+    ``std_dev`` is the spread of that number if flights fail independently of each other.
+    """
     probability = F.col("probability")
     return (
         score_with_weights(_dated(plans), weights, AIRPORT_DAY)

@@ -63,7 +63,8 @@ class Encoding:
         return cls(formula, {term: list(values) for term, values in counts.items()})
 
     def apply(self, frame: DataFrame) -> DataFrame:
-        """Add the vector ``features`` and the double ``label``, ready for any MLlib learner, and ``status``."""
+        """Set the vector ``features`` and the double ``label``, ready for any MLlib learner, and ``status``."""
+        frame = frame.drop("status", "features")
         encoded = PipelineModel(self.stages(frame.sparkSession)).transform(frame)
         label = F.col(self.formula.label).cast("double")
         return encoded.select(*frame.columns, "status", "features").withColumn("label", label)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.formula import Formula
-from gatecast.functions.columns import all_present, array_literal, count_where, rows_of
+from gatecast.functions.columns import all_present, array_literal, as_rows, count_where
 from gatecast.functions.randomness import DEFAULT_SEED, uniform
 from gatecast.operators.bounded import small_table
 from gatecast.operators.encoding import count_values
@@ -31,7 +31,7 @@ def explain_scores(frame: DataFrame, forest: StoredForest, features: Sequence[st
         for place, name in enumerate(features)
     ]
     credited = frame.where(all_present(features)).select(key, forest.leaf_sums(credits).alias("credits"))
-    return credited.select(key, rows_of(*per_feature))
+    return credited.select(key, as_rows(*per_feature))
 
 
 def partial_dependence(
@@ -107,7 +107,7 @@ def count_into_nodes(trees: DataFrame, flights: DataFrame, labels: Mapping[str,
     ]
     per_leaf = (
         tally(flights, dict.fromkeys(needed))
-        .select(COPIES, rows_of(*per_task))
+        .select(COPIES, as_rows(*per_task))
         .withColumn("leaf", F.explode("leaves"))
         .groupBy("task", "leaf")
         .agg(*(count_where(F.col("label") == label, COPIES).alias(f"new_{label}") for label in (0, 1)))

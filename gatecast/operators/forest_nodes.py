@@ -54,7 +54,7 @@ def describe_trees(spark: SparkSession, model_path: str, encoding: Encoding) ->
 
 
 def gain_shares(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature of a described forest: its ``splits``, its ``gain_share`` and its ``place`` by that share.
+    """Per feature of a described forest: its ``splits`` and their ``gain_share``, of all Gini gain.
 
     A split's gain counts once for every row that reaches it, and all indicators of a string count together.
     """
@@ -67,10 +67,7 @@ def gain_shares(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
         )
         for name in features
     ]
-    shares = nodes.agg(F.array(*per_feature).alias("features")).select(F.inline("features")).fillna(0.0)
-    ranked = F.sort_array(F.collect_list(F.struct((-F.col("gain_share")).alias("order"), *shares.columns)))
-    places = shares.agg(ranked.alias("ranked")).select(F.posexplode("ranked").alias("position", "row"))
-    return places.select((F.col("position") + 1).alias("place"), *(f"row.{name}" for name in shares.columns))
+    return nodes.agg(F.array(*per_feature).alias("features")).select(F.inline("features")).fillna(0.0)
 
 
 def as_stored_trees(nodes: DataFrame) -> DataFrame:

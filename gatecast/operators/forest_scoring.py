@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gatecast.functions.classes import predicted_class
-from gatecast.functions.columns import all_present, array_literal, rows_of
+from gatecast.functions.columns import all_present, array_literal, as_rows
 from gatecast.operators.bounded import collect_bounded
 
 # A forest is shipped to every task that scores with it.
@@ -201,7 +201,7 @@ def load_forest(trees: DataFrame, task: str) -> StoredForest:
 
 def score_with_forests(frame: DataFrame, forests: Mapping[str, StoredForest], keep: Sequence[str]) -> DataFrame:
     """One row per input row and task: ``keep``, ``task``, ``raw_score``, ``probability``, ``prediction``."""
-    per_task = rows_of(
+    per_task = as_rows(
         *({"task": task, "raw_score": forest.raw_score(), "trees": forest.trees} for task, forest in forests.items())
     )
     return (

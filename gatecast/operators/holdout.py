@@ -55,7 +55,7 @@ def tune_forest(
 
     def try_on(candidate: Forest, fold: int) -> Row:
         is_held_out = F.col("fold") == fold
-        return _fit_and_judge(candidate, profile.encoding, usable.where(~is_held_out), usable.where(is_held_out))
+        return _fit_and_evaluate(candidate, profile.encoding, usable.where(~is_held_out), usable.where(is_held_out))
 
     trials = [(place, fold) for place in range(len(candidates)) for fold in range(folds)]
     actions = [partial(try_on, candidates[place], fold) for place, fold in trials]
@@ -94,7 +94,7 @@ def learning_curve(
         train_rows = total_copies(history)
         if train_rows == 0:
             return None
-        result = _fit_and_judge(learner, encoding, history, test)
+        result = _fit_and_evaluate(learner, encoding, history, test)
         return learner.name, float(share), train_rows, result.test_rows, result.accuracy_pct, result.auc
 
     actions = [partial(point, learner, share) for learner in learners for share in shares]
@@ -105,5 +105,5 @@ def learning_curve(
     )
 
 
-def _fit_and_judge(learner: Learner, encoding: Encoding, train: DataFrame, test: DataFrame) -> Row:
+def _fit_and_evaluate(learner: Learner, encoding: Encoding, train: DataFrame, test: DataFrame) -> Row:
     return holdout_metrics(score_tally(learner.fit(train, encoding), test)).first()

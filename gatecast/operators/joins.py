@@ -26,3 +26,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, h
     last_salt = F.when(is_hot, SALTS - 1).otherwise(0)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return facts.withColumn("_salt", fact_salt).join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def with_flight(forecasts: DataFrame, flights: DataFrame) -> DataFrame:
+    """The forecasts whose flight is known, with its columns, however many of them a single flight has."""
+    return salted_join(forecasts, flights, "flight_id", spread_by="forecast_id")

@@ -68,8 +68,11 @@ class Fit(NamedTuple):
 
 
 class _Sums(NamedTuple):
-    """Sums over groups of rows that share their string values. Along the later axes run the intercept and
-    the numbers: ``slopes`` are first derivatives of the loss and ``bends`` second ones."""
+    """Sums over groups of rows that share their string values, with one group per entry of the first axis.
+
+    ``indicators`` are the group's slots in the weight vector. ``slopes`` and ``bends`` are the first and
+    second derivatives of its loss by the intercept and the numbers' weights.
+    """
 
     indicators: np.ndarray
     rows: np.ndarray
@@ -114,7 +117,7 @@ def fit_jointly(
     """
     layout = _Layout(encoding)
     combinations = math.prod(layout.sizes.values())
-    if combinations > MAX_SUM_ROWS:
+    if combinations * len(problems) > MAX_SUM_ROWS:
         combinations = counts.select(*layout.sizes).distinct().count()
     at_once = MAX_SUM_ROWS // max(combinations, 1)
     if at_once == 0:
@@ -134,15 +137,15 @@ def fit_jointly(
 def fit_in_task(counts: pa.Table, encoding: Encoding, problem: Problem, tolerance: float) -> Fit:
     """Solve one problem whose rows a task already holds."""
     layout = _Layout(encoding)
+    counts = counts.sort_by([(term, "ascending") for term in (*layout.sizes, "rows")])
     rows, ones = counts["rows"].to_numpy(), counts["ones"].to_numpy()
     numbers = np.column_stack([np.ones(len(counts)), *(counts[term].to_numpy() for term in layout.numbers)])
-    indicators = _matrix(
-        len(counts),
-        [
-            pc.index_in(counts[term], pa.array(values, counts[term].type)).to_numpy() + layout.start[term]
-            for term, values in encoding.vocabulary.items()
-        ],
-    ).astype(int)
+    slots = [
+        pc.index_in(counts[term], pa.array(values, counts[term].type)).to_numpy() + layout.start[term]
+        for term, values in encoding.vocabulary.items()
+    ]
+    indicators = _matrix(len(counts), slots).astype(int)
+    group_starts = np.flatnonzero(np.r_[True, np.diff(indicators, axis=0).any(axis=1)])
 
     def measure(trials: Mapping[int, np.ndarray]) -> dict[int, _Sums]:
         margin = numbers @ trials[0][layout.number_slots] + trials[0][indicators].sum(axis=1)
@@ -150,7 +153,8 @@ def fit_in_task(counts: pa.Table, encoding: Encoding, problem: Problem, toleranc
         probability = np.exp(margin - loss_of_zero)
         slopes = (rows * probability - ones)[:, None] * numbers
         bends = np.einsum("r,ri,rj->rij", rows * probability * (1 - probability), numbers, numbers)
-        return {0: _Sums(indicators, rows, rows * loss_of_zero - ones * margin, slopes, bends)}
+        per_row = (rows, rows * loss_of_zero - ones * margin, slopes, bends)
+        return {0: _Sums(indicators[group_starts], *(np.add.reduceat(part, group_starts) for part in per_row))}
 
     return _minimize({0: problem}, measure, layout, tolerance)[0]
 

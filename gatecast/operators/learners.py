@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from gatecast.operators.bounded import fits_broadcast
 from gatecast.operators.encoding import SCORED, Encoding, NoUsableRowsError, Profile, nominal
 from gatecast.operators.linear_scoring import weights_table
 from gatecast.operators.tally import COPIES, for_many_passes, spread_copies, total_copies, usable_tally
+from gatecast.session import checkpoint
 
 _MAX_DRAWS_PER_TASK = 1_000_000
 
@@ -44,7 +45,8 @@ class Model:
         self.pipeline.write().session(spark).overwrite().save(path)
 
     @property
-    def classifier(self):
+    def classifier(self) -> Transformer:
+        """The MLlib model itself, with its settings and, for a forest, its trees as text in ``toDebugString``."""
         return self.pipeline.stages[-1]
 
     def score(self, frame: DataFrame) -> DataFrame:
@@ -113,10 +115,18 @@ class Forest:
     options: Mapping[str, object] = field(default_factory=dict)
 
     def fit(self, tallied: DataFrame, encoding: Encoding) -> Model:
-        """Train on a tally of usable rows."""
-        stages = encoding.stages(tallied.sparkSession)
+        """Train on a tally of usable rows.
+
+        MLlib seeds its bootstrap by partition. As the layout of the rows depends on the data alone, the same
+        flights give the same forest on any cluster, and a lost partition is drawn again just as it was.
+        """
+        formula, rows = encoding.formula, total_copies(tallied)
+        if rows == 0:
+            raise NoUsableRowsError(formula)
+        pieces = spread_copies(tallied.select(*formula.columns, COPIES), rows, self._partitions(rows))
+        stages, encoded = _encode(pieces, encoding)
         classifier = RandomForestClassifier(
-            labelCol=encoding.formula.label,
+            labelCol=formula.label,
             weightCol=COPIES,
             numTrees=self.trees,
             maxDepth=self.max_depth,
@@ -124,29 +134,13 @@ class Forest:
             seed=self.seed,
             **self.options,
         )
-        draws = self._one_row_per_draw(tallied, encoding.formula, PipelineModel(stages))
+        draws = self._one_row_per_draw(encoded).withMetadata(formula.label, nominal(2))
         return Model(encoding, PipelineModel([*stages, classifier.fit(draws)]))
 
-    def _one_row_per_draw(self, tallied: DataFrame, formula: Formula, encoder: PipelineModel) -> DataFrame:
-        """Encode each tallied row once and then repeat it.
-
-        MLlib seeds its draws by partition. As the layout here depends on the data alone, the same flights
-        give the same forest on any cluster, and a lost partition is drawn again just as it was.
-        """
-        rows = total_copies(tallied)
-        if rows == 0:
-            raise NoUsableRowsError(formula)
-        pieces = spread_copies(tallied.select(*formula.columns, COPIES), rows, self._partitions(rows))
+    def _one_row_per_draw(self, encoded: DataFrame) -> DataFrame:
         first_copy = F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(self.flights_per_draw)))
-        return (
-            encoder.transform(pieces)
-            .withColumn("first_copy", first_copy)
-            .select(
-                F.col(formula.label).cast("double").alias(formula.label, metadata=nominal(2)),
-                "features",
-                F.least(F.col(COPIES) - F.col("first_copy"), F.lit(self.flights_per_draw)).alias(COPIES),
-            )
-        )
+        in_draw = F.least(F.col(COPIES) - F.col("first_copy"), F.lit(self.flights_per_draw))
+        return encoded.withColumn("first_copy", first_copy).withColumn(COPIES, in_draw)
 
     def _partitions(self, rows: int) -> int:
         """Small inputs get a few tasks, growing with the square root of their size, until tasks are full."""
@@ -172,13 +166,11 @@ class Logistic:
         label = encoding.formula.label
         if tallied.isEmpty():
             raise NoUsableRowsError(encoding.formula)
-        stages = encoding.stages(tallied.sparkSession)
-        rows = for_many_passes(tallied.select(*encoding.formula.columns, COPIES))
-        encoded = PipelineModel(stages).transform(rows)
+        stages, encoded = _encode(tallied, encoding)
         classifier = LogisticRegression(
             labelCol=label, weightCol=COPIES, maxIter=self.max_iterations, tol=self.tolerance, **self.options
         )
-        return Model(encoding, PipelineModel([*stages, classifier.fit(encoded)]))
+        return Model(encoding, PipelineModel([*stages, classifier.fit(for_many_passes(encoded))]))
 
 
 Learner = Forest | Logistic
@@ -196,3 +188,11 @@ def balance_classes(tallied: DataFrame, label: str, label_rows: Mapping[int, int
     per_label = sum(label_rows.values()) / max(len(label_rows), 1)
     rows_with_label = F.when(F.col(label) == 1, label_rows.get(1)).otherwise(label_rows.get(0))
     return tallied.withColumn(COPIES, F.col(COPIES) * per_label / rows_with_label)
+
+
+def _encode(tallied: DataFrame, encoding: Encoding) -> tuple[list[Transformer], DataFrame]:
+    """The encoding's stages and the encoded tally, which is checkpointed as MLlib reads it several times."""
+    stages, formula = encoding.stages(tallied.sparkSession), encoding.formula
+    encoded = PipelineModel(stages).transform(tallied.select(*formula.columns, COPIES))
+    label = F.col(formula.label).cast("double").alias(formula.label)
+    return stages, checkpoint(encoded.select(label, "features", COPIES))

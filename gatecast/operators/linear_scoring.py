@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.functions.classes import predicted_class, sigmoid
-from gatecast.functions.columns import rows_of
+from gatecast.functions.columns import as_rows
 from gatecast.operators.bounded import broadcast_if_small, collect_bounded, row_bytes, small_table
 
 INTERCEPT = "intercept"
@@ -71,7 +71,7 @@ def score_with_weights(frame: DataFrame, weights: DataFrame, keep: Sequence[str]
     attached, by_task = margins(frame, weights)
     if not by_task:
         raise ValueError("there are no stored weights")
-    per_task = rows_of(*({"task": task, "margin": margin} for task, margin in by_task.items()))
+    per_task = as_rows(*({"task": task, "margin": margin} for task, margin in by_task.items()))
     return (
         attached.select(*keep, per_task)
         .withColumn("probability", sigmoid("margin"))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gatecast.flights import LABELS, outcome_of
 from gatecast.functions.classes import is_binary
-from gatecast.operators.diagnostics import with_flight
-from gatecast.operators.joins import salted_join
+from gatecast.operators.joins import salted_join, with_flight
 from gatecast.operators.ordered import last_per_key
 
 # A report replaces the earlier ones on its plan. One without a time is the earliest.

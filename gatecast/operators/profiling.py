@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from gatecast.flights import Task
 from gatecast.functions.classes import is_binary
-from gatecast.functions.columns import rows_of
+from gatecast.functions.columns import as_rows
 from gatecast.operators.ordered import running_totals, top_per_group
 
 
 def training_readiness(flights: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """Per task: its unusable and usable rows, the ``ones`` and ``distinct_values`` among the latter, and
-    whether it is ``trainable``. ``distinct_values`` has one count per string term, in formula order.
+    """Per task: its unusable and usable rows, and whether it is ``trainable``.
 
+    Among the usable rows, ``ones`` counts label 1 and ``distinct_values`` has one count per string term.
     The flights are scanned once and counted by their string terms; distinct values come from those counts.
     """
     strings = {task.name: task.formula.string_terms(flights) for task in tasks}
@@ -59,7 +59,7 @@ def audit_delay_labels(flights: DataFrame, minutes_of: Mapping[Task, str]) -> Da
     ]
     has_minutes = F.col("minutes").isNotNull()
     counts = (
-        flights.select(rows_of(*pairs))
+        flights.select(as_rows(*pairs))
         .where(is_binary())
         .groupBy("task", "minutes")
         .agg(
@@ -75,7 +75,7 @@ def audit_delay_labels(flights: DataFrame, minutes_of: Mapping[Task, str]) -> Da
         "task",
         checked.alias("checked_rows"),
         F.col("minutes").alias("cut_minutes"),
-        rows_of(
+        as_rows(
             {"late_label": 1, "disagreeing_rows": against_one},
             {"late_label": 0, "disagreeing_rows": checked - against_one},
         ),
@@ -112,7 +112,7 @@ def best_splits(frame: DataFrame, label: str, strings: Sequence[str], integers:
 
     A string splits into one value and the rest, an integer into at most one of its values and above it.
     """
-    values = rows_of(
+    values = as_rows(
         *({"feature": name, "text": F.col(name), "number": F.lit(None).cast("long")} for name in strings),
         *({"feature": name, "text": F.lit(None).cast("string"), "number": F.col(name)} for name in integers),
     )
@@ -173,4 +173,4 @@ def feature_drift(past: DataFrame, coming: DataFrame, features: Mapping[str, Col
 
 
 def _feature_values(features: Mapping[str, Column]) -> Column:
-    return rows_of(*({"feature": name, "value": value.cast("string")} for name, value in features.items()))
+    return as_rows(*({"feature": name, "value": value.cast("string")} for name, value in features.items()))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatecast.functions.classes import is_probability
-from gatecast.functions.columns import all_present, array_literal, rows_of
+from gatecast.functions.columns import all_present, array_literal, as_rows
 from gatecast.operators.ranking import area_under_curve, judged_scores, score_counts
 
 # A quantile is off by at most 1 / QUANTILE_ACCURACY of the rows.
@@ -29,7 +29,7 @@ def feature_bins(frame: DataFrame, features: Sequence[str], bins: int = 32) -> D
     per_feature = [
         {"feature": name, "value_rows": F.col(f"{name}_rows"), "cuts": F.col(f"{name}_cuts")} for name in features
     ]
-    cuts = sketched.select(rows_of(*per_feature)).select("*", F.posexplode("cuts").alias("place", "cut_value"))
+    cuts = sketched.select(as_rows(*per_feature)).select("*", F.posexplode("cuts").alias("place", "cut_value"))
     return cuts.select("feature", (F.col("place") + 1).alias("border"), "value_rows", "cut_value")
 
 
@@ -54,7 +54,7 @@ def alert_cutoffs(scored: DataFrame, by: Sequence[str], alert_pcts: Sequence[int
         {"alert_pct": pct, "scored_rows": F.col("rows"), "cutoff": F.col("cuts")[place]}
         for place, pct in enumerate(alert_pcts)
     ]
-    return sketched.select(*by, rows_of(*per_share))
+    return sketched.select(*by, as_rows(*per_share))
 
 
 def approximate_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:

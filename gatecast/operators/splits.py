@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.functions.columns import rows_of
+from gatecast.functions.columns import as_rows
 from gatecast.functions.randomness import DEFAULT_SEED, binomial, choice, uniform
 from gatecast.operators.tally import COPIES
 
@@ -40,7 +40,7 @@ def split_tally(tallied: DataFrame, test_share: float = TEST_SHARE, seed: int =
     drawn = tallied.withColumn("_row", F.xxhash64(*columns)).withColumn(
         "_held_out", binomial(F.col(COPIES), test_share, "split", seed, F.col("_row"))
     )
-    sides = rows_of(
+    sides = as_rows(
         {"split": TRAIN, COPIES: F.col(COPIES) - F.col("_held_out")},
         {"split": TEST, COPIES: F.col("_held_out")},
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.formula import Formula
-from gatecast.functions.columns import row_weight, rows_of
+from gatecast.functions.columns import as_rows, row_weight
 from gatecast.operators.bounded import broadcast_if_small, row_bytes
 from gatecast.operators.ordered import number_rows
 from gatecast.session import checkpoint
@@ -20,7 +20,7 @@ from gatecast.session import checkpoint
 
 def category_counts(frame: DataFrame, features: Sequence[str], weight: str | None = None) -> DataFrame:
     """``feature``, ``category`` and ``row_count`` for every non-null value, from one scan."""
-    values = rows_of(*({"feature": name, "category": F.col(name).cast("string")} for name in features))
+    values = as_rows(*({"feature": name, "category": F.col(name).cast("string")} for name in features))
     return (
         frame.select(values, row_weight(weight).alias("row_count"))
         .where(F.col("category").isNotNull())
@@ -87,7 +87,7 @@ def vector_entries(
             slot, name, value = first_slot, term, F.coalesce(F.col(term).cast("double"), F.lit(float("nan")))
         entries.append({"slot": slot, "slot_name": name, "value": value})
         first_slot += width
-    return frame.select(*keep, rows_of(*entries)).where(F.col("slot").isNotNull() & (F.col("value") != 0))
+    return frame.select(*keep, as_rows(*entries)).where(F.col("slot").isNotNull() & (F.col("value") != 0))
 
 
 def extend_vocabulary(stored: DataFrame, counts: DataFrame) -> DataFrame:

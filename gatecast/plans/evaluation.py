@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gatecast.flights import CATEGORY_FEATURES, MODEL_KEY, positive_label_of
 from gatecast.functions.classes import DEFAULT_THRESHOLD
 from gatecast.operators import calibration, confusion, diagnostics, ranking, sketches
+from gatecast.operators.joins import with_flight
 from gatecast.session import output_folder
 from gatecast.sources.files import replace_per_model
 from gatecast.sources.tables import read_table
@@ -157,4 +158,4 @@ def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forecasts_with_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return diagnostics.with_flight(_forecasts(spark, data_dir), read_table(spark, data_dir, "flights"))
+    return with_flight(_forecasts(spark, data_dir), read_table(spark, data_dir, "flights"))

@@ -72,7 +72,7 @@ def run_study(
         tallied = checkpoint(split_tally(tally(flights, columns_of(tasks))))
     prepare = partial(_prepare, tallied, total_copies(tallied))
     prepared = in_parallel(spark, [partial(prepare, task) for task in tasks])
-    runs = [partial(_train_and_judge, data, learner, output_dir) for data in prepared for learner in learners]
+    runs = [partial(_train_and_evaluate, data, learner, output_dir) for data in prepared for learner in learners]
     return small_table(spark, in_parallel(spark, runs), REPORT_SCHEMA)
 
 
@@ -88,18 +88,18 @@ def _prepare(tallied: DataFrame, all_rows: int, task: Task) -> _Prepared:
     return _Prepared(task, profile, all_rows - profile.rows, *train_and_test(usable))
 
 
-def _train_and_judge(data: _Prepared, learner: Learner, output_dir: str) -> tuple:
+def _train_and_evaluate(data: _Prepared, learner: Learner, output_dir: str) -> tuple:
     spark, task, encoding = data.train.sparkSession, data.task, data.profile.encoding
     folder = model_folder(output_dir, learner, task)
     model = learner.fit(data.train, encoding)
 
-    def judge() -> Row:
+    def evaluate() -> Row:
         scored = checkpoint(score_tally(model, data.test))
         replace_parquet(label_results(scored, weight=COPIES), f"{folder}/label_results")
         replace_parquet(confusion_matrix(scored, weight=COPIES), f"{folder}/confusion_matrix")
         return holdout_metrics(scored, task.positive_label).first()
 
-    metrics, _ = in_parallel(spark, [judge, lambda: save_model(spark, model, learner, folder)])
+    metrics, _ = in_parallel(spark, [evaluate, lambda: save_model(spark, model, learner, folder)])
     _log.info("%s %s: %s", task.name, learner.name, metrics.asDict())
     sizes = (data.profile.rows, data.rejected_rows, len(encoding.slots))
     return task.name, learner.name, *sizes, task.positive_label, *metrics

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatecast.flights import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TASKS, Task, columns_of
@@ -18,6 +18,7 @@ from gatecast.operators.forest_nodes import as_stored_trees, gain_shares
 from gatecast.operators.learners import Forest, Learner, Logistic, Model, balance_classes, fit_model
 from gatecast.operators.tally import COPIES, tally, usable_tally
 from gatecast.plans.deliveries import csv_scan
+from gatecast.plans.ingestion import airport_extract
 from gatecast.plans.scoring import saved_model_score
 from gatecast.plans.study import model_folder, run_study, save_model
 from gatecast.session import checkpoint, in_parallel, output_folder
@@ -55,6 +56,15 @@ def arrival_delay_logistic(spark: SparkSession, source: str, output_dir: str | N
     return _study(spark, source, output_dir, ARRIVAL_DELAY, Logistic())
 
 
+def airport_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, airport: str | None = None
+) -> DataFrame:
+    """Run the whole six-model study on one airport's inbound and outbound flights, by default the busiest's."""
+    folder = output_folder(spark, output_dir, "airport_report")
+    report = run_study(airport_extract(spark, data_dir, folder, airport), folder, key="flight_id")
+    return replace_parquet(report, f"{folder}/report")
+
+
 def forest_fit(
     spark: SparkSession,
     data_dir: str,
@@ -112,10 +122,12 @@ def forest_importance(spark: SparkSession, data_dir: str, output_dir: str | None
     """Train the three forests and rank each task's features by their share of the total Gini gain."""
     folder = output_folder(spark, output_dir, "forest_importance")
 
-    def ranking_of(tallied: DataFrame, task: Task) -> DataFrame:
+    def shares_of(tallied: DataFrame, task: Task) -> DataFrame:
         return gain_shares(_grow_trees(folder, tallied, task), task.formula.terms)
 
-    return _for_every_task(spark, data_dir, ranking_of)
+    place = F.row_number().over(Window.partitionBy("task").orderBy(F.desc("gain_share"), "feature"))
+    shares = _for_every_task(spark, data_dir, shares_of)
+    return shares.select("task", place.alias("place"), "feature", "splits", "gain_share")
 
 
 def forest_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

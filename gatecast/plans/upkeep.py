@@ -85,15 +85,15 @@ def outcome_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def forest_leaf_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the recorded flights to the counts of the stored forests, keeping their splits; list the leaves.
 
-    The refreshed forests are written as a new ``stored_trees`` table. Inner nodes are updated too, so that
-    every node's counts remain the sums of its children's.
+    The forests are written as a new ``stored_trees`` table in the folder ``refreshed``. Inner nodes are
+    updated too, so that every node's counts remain the sums of its children's.
     """
     trees, flights = read_table(spark, data_dir, "stored_trees"), read_table(spark, data_dir, "flights")
     counted = count_into_nodes(trees, flights, {name: task.label for name, task in TASKS.items()})
     refreshed = checkpoint(
         counted.withColumns({f"count_{label}": F.col(f"count_{label}") + F.col(f"new_{label}") for label in (0, 1)})
     )
-    path = output_folder(spark, output_dir, "forest_leaf_refresh") + "/stored_trees.parquet"
+    path = output_folder(spark, output_dir, "forest_leaf_refresh") + "/refreshed/stored_trees.parquet"
     replace_parquet(refreshed.select(*trees.columns), path)
     share = F.col("count_1") / (F.col("count_0") + F.col("count_1"))
     leaves = refreshed.where(F.col("kind") == "leaf")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatecast.flights import SOURCE_COLUMNS, SOURCE_SCHEMA
@@ -57,7 +57,7 @@ def read_delivery(spark: SparkSession, paths: str | Sequence[str], name_of: File
     ``name_of`` turns a file's URI into the ``file_name`` that is reported.
     """
     file_uri = F.col("_metadata.file_path").alias("file_uri")
-    first_splits = spark.read.text(paths).where(F.col("_metadata.file_block_start") == 0)
+    first_splits = _all_files(spark).text(paths).where(F.col("_metadata.file_block_start") == 0)
     lines = first_splits.select(
         file_uri,
         is_flight_header(F.col("value")).alias("is_header"),
@@ -66,7 +66,7 @@ def read_delivery(spark: SparkSession, paths: str | Sequence[str], name_of: File
     verdicts = lines.groupBy("file_uri").agg(F.min_by("is_header", "position").alias("accepted"))
     files = checkpoint(verdicts.withColumn("file_name", name_of(F.col("file_uri"))))
     accepted = broadcast_if_small(files.where("accepted"))
-    records = spark.read.options(**CSV_OPTIONS).csv(paths, SOURCE_SCHEMA, header=True).select(file_uri, "*")
+    records = _all_files(spark).options(**CSV_OPTIONS).csv(paths, SOURCE_SCHEMA, header=True).select(file_uri, "*")
     return Delivery(
         flights=records.join(accepted, "file_uri").select("file_name", *SOURCE_COLUMNS),
         rejected_files=files.where(~F.col("accepted")).select("file_name", "file_uri"),
@@ -79,7 +79,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     A large file is read in many splits. Each numbers its own lines and adds the lines of earlier splits.
     """
     lines = checkpoint(
-        spark.read.text(paths).select(
+        _all_files(spark).text(paths).select(
             F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -114,6 +114,11 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _all_files(spark: SparkSession) -> DataFrameReader:
+    """A reader that goes into subfolders, and never takes a folder such as ``year=2023`` for a column."""
+    return spark.read.option("recursiveFileLookup", True)
+
+
 def _checksum(records: DataFrame) -> DataFrame:
     # A hash passes over nulls, so their places are hashed as well.
     row_hash = F.xxhash64(*SOURCE_COLUMNS, *(F.isnull(name) for name in SOURCE_COLUMNS))

@@ -77,7 +77,10 @@ class KeyedTable:
         return written
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that neither a reader nor a resumed writer needs; a retention job may remove them."""
+        """Folders that neither a reader nor a resumed writer needs.
+
+        A retention job may remove them once their tags, which go with them, can no longer come again.
+        """
         commits = self._commits()
         last_tagged = max((place for place, commit in enumerate(commits) if commit.tag), default=len(commits))
         earlier = commits[:last_tagged]

@@ -42,7 +42,7 @@ class CsvIngest(StreamJob):
             arriving_files(self.spark, files_per_batch)
             .format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .load(input_path)
+            .load(input_path, recursiveFileLookup=True)
         )
         return self._start_batches(files.select("path"), load)
 

@@ -78,7 +78,8 @@ class OnlineLogistic(StreamJob):
         weights = self._weights().read(before=tag)
         rows = collect_bounded(weights, MAX_MODEL_CATEGORIES, "weights in the models")
         current = {(row.task, row.feature, row.category): row for row in rows}
-        news = checkpoint(_news(reports, learned.read(before=tag)).join(plans, "plan_id"))
+        terms = dict.fromkeys(term for task in TASKS.values() for term in task.formula.terms)
+        news = checkpoint(_news(reports, learned.read(before=tag)).join(plans.select("plan_id", *terms), "plan_id"))
         learned.upsert(news, tag)
         lessons = in_parallel(self.spark, [partial(_learn, task, news, weights, current) for task in TASKS.values()])
         current |= {row[:3]: row for lesson in lessons for row in lesson.weights}

@@ -11,7 +11,7 @@ from gatecast.plans import deliveries, evaluation, study, training
 from gatecast.sources.csv_files import export_flights
 from gatecast.sources.tables import read_table
 from tests.awkward_tables import GOOD_LINE
-from tests.support import assert_same_rows, rows_of, usable_rows, within_five_errors
+from tests.support import assert_same_rows, read_pandas, rows_of, usable_rows, within_five_errors
 
 
 @pytest.fixture
@@ -54,6 +54,16 @@ def test_a_single_study_takes_csv_files_as_well_as_a_table(spark, medium_dir, de
     assert from_files.auc == pytest.approx(from_table.auc, abs=0.03)
 
 
+def test_airport_report_studies_only_that_airports_flights(spark, medium_dir):
+    busiest = read_pandas(medium_dir, "flights").origin_airport.mode()[0]
+    report = training.airport_report(spark, medium_dir).collect()
+    assert len(report) == 6
+    for row in report:
+        usable = usable_rows(medium_dir, TASKS[row.task].formula)
+        assert row.usable_rows == (usable[["origin_airport", "destination_airport"]] == busiest).any(axis=1).sum()
+        assert within_five_errors(row.test_rows, row.usable_rows, 0.3) and row.auc > 0.6
+
+
 def test_command_line_passes_options_and_saves_the_result(spark, small_dir, tmp_path):
     cli.main(["binarize", "--data-dir", small_dir, "--threshold", "0.2", "--save", str(tmp_path / "result")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), evaluation.binarize(spark, small_dir, 0.2))

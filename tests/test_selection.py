@@ -83,7 +83,7 @@ def test_fit_copes_with_repeated_constant_and_separating_terms(spark):
 def test_models_beyond_the_size_of_one_pass_are_fitted_in_groups(spark, small_dir, monkeypatch):
     together = selection.logistic_penalty_path(spark, small_dir)
     usable = usable_rows(small_dir, CANCELLATION.formula)
-    per_model = usable.airline.nunique() * usable.destination_airport.nunique()
+    per_model = usable.groupby(["airline", "destination_airport"]).ngroups
     monkeypatch.setattr(joint_logistic, "MAX_SUM_ROWS", 3 * per_model)
     assert_same_rows(selection.logistic_penalty_path(spark, small_dir), together)
 

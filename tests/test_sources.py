@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+import random
+import re
 from pathlib import Path
 
 import pytest
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from gatecast.flights import SOURCE_COLUMNS, SOURCE_TYPES
 from gatecast.plans import deliveries, evaluation, ingestion
 from gatecast.sources.csv_files import HEADER, export_flights, read_delivery, read_export, read_lines
+from gatecast.sources.csv_lines import load_with_quarantine
 from gatecast.sources.keyed_table import KeyedTable
 from gatecast.sources.tables import read_table
 from tests.awkward_tables import GOOD_LINE, with_field
@@ -59,6 +63,13 @@ def test_a_wrong_header_rejects_every_split_of_its_file(spark, tmp_path):
     assert rows_of(rejected) == [("blank.csv",), ("headless.csv",), ("swapped.csv",)]
 
 
+def test_subfolders_are_read_and_their_names_change_no_column(spark, tmp_path):
+    write_files(tmp_path / "year=1999", a=[HEADER, GOOD_LINE])
+    write_files(tmp_path / "late", b=[HEADER, GOOD_LINE])
+    flights = read_delivery(spark, str(tmp_path)).flights
+    assert rows_of(flights.select("file_name", "year")) == [("a.csv", 2023), ("b.csv", 2023)]
+
+
 def test_lines_are_numbered_across_splits(spark, tmp_path):
     numbers = [str(number) for number in range(1, 3001)]
     with session_settings(spark, TINY_SPLITS):
@@ -91,6 +102,33 @@ def test_strict_load_splits_lines_between_two_tables_that_a_rerun_replaces(spark
     assert_same_rows(spark.read.parquet(f"{output}/flights"), clean.drop("file_name"))
 
 
+def test_random_lines_load_as_the_standard_csv_module_splits_them(spark, tmp_path):
+    chance = random.Random(5)
+    pieces = ["", "0", "07", "+1", "-2", "+", " 3", "4 ", "1.5", "x", "é", "9" * 10, "\\", "#", "'"]
+    pieces += ['""', '"5"', '"a,""b"']
+
+    def random_line() -> str:
+        fields = (GOOD_LINE.split(",") * 2)[: chance.choice([33] * 6 + [2, 32, 34, 60])]
+        return ",".join(chance.choice(pieces) if chance.random() < 0.05 else field for field in fields)
+
+    def typed(field: str, kind: str) -> str | int | None:
+        if kind == "string":
+            return field or None
+        return int(field) if re.fullmatch("[+-]?[0-9]+", field) and abs(int(field)) < 2**31 else None
+
+    lines = [random_line() for _ in range(3000)]
+    tolerant, strict = [], []
+    for fields in csv.reader(lines):
+        tolerant.append(tuple(map(typed, [*fields, *[""] * 33], SOURCE_TYPES.values())))
+        if len(fields) == 33 and fields.count("") == tolerant[-1].count(None):
+            strict.append(tolerant[-1])
+    path = write_files(tmp_path / "in", a=[HEADER, *lines])
+    assert_same_rows(read_delivery(spark, path).flights.drop("file_name"), tolerant)
+    flights, quarantine = load_with_quarantine(read_lines(spark, path), str(tmp_path / "out"))
+    assert_same_rows(flights, strict)
+    assert 0 < quarantine.count() == len(lines) - len(strict) < len(lines)
+
+
 def test_exported_flights_read_back_unchanged(spark, awkward_dir, tmp_path):
     flights, path = read_table(spark, awkward_dir, "flights"), str(tmp_path / "export")
     export_flights(flights, path)

@@ -76,7 +76,8 @@ def test_outcomes_merge_alike_in_any_deliveries(spark, awkward_dir, with_part_of
 def test_refreshed_forests_keep_their_splits_and_their_counts_add_up(spark, small_dir, tmp_path):
     leaves = upkeep.forest_leaf_refresh(spark, small_dir, str(tmp_path)).toPandas()
     key, counts = ["task", "tree", "node"], ["count_0", "count_1"]
-    old, new = (read_pandas(folder, "stored_trees").set_index(key).sort_index() for folder in (small_dir, tmp_path))
+    folders = (small_dir, tmp_path / "refreshed")
+    old, new = (read_pandas(folder, "stored_trees").set_index(key).sort_index() for folder in folders)
     pd.testing.assert_frame_equal(new.drop(columns=counts), old.drop(columns=counts))
 
     added = (new[counts] - old[counts])[old.kind == "leaf"]

@@ -1,0 +1,68 @@
+"""Bootstrap samples of single flights, drawn from a tally.
+
+MLlib gives each input row a Poisson(1) count in each tree. Applied to a tally, that would draw all copies of
+a row together. Both functions here give each flight a draw of its own instead, so their forests follow the
+same distribution; they differ in cost. Their input has the label, ``features`` and ``copies``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gatecast.operators.tally import COPIES
+from gatecast.session import cached, in_parallel
+
+
+def fit_on_single_rows(classifier: RandomForestClassifier, encoded: DataFrame) -> RandomForestClassificationModel:
+    """Repeat each row once per copy and leave the drawing to MLlib. The cost grows with the flights."""
+    return classifier.fit(encoded.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(COPIES)))))
+
+
+def fit_tree_by_tree(classifier: RandomForestClassifier, encoded: DataFrame) -> RandomForestClassificationModel:
+    """Fit each tree on the tally itself, with weights of its own. The cost grows only with the tally.
+
+    The Poisson(1) counts of a row's n copies add up to one Poisson(n) count, which becomes its weight.
+    """
+    trees, seed = classifier.getNumTrees(), classifier.getSeed()
+
+    @F.arrow_udf("array<bigint>")
+    def draw_counts(copies: pa.Array, position: pa.Array) -> pa.Array:
+        generator = np.random.default_rng([seed % 2**64, position[0].as_py()])
+        return pa.array(list(generator.poisson(copies.to_numpy()[:, None], (len(copies), trees))))
+
+    with cached(encoded.withColumn("counts", draw_counts(COPIES, F.monotonically_increasing_id()))) as drawn:
+
+        def fit_tree(tree: int) -> RandomForestClassificationModel:
+            sample = drawn.withColumn(COPIES, F.col("counts")[tree]).where(F.col(COPIES) > 0)
+            single = {"numTrees": 1, "bootstrap": False, "weightCol": COPIES, "seed": seed + tree}
+            return RandomForestClassifier(**(_settings_of(classifier) | single)).fit(sample)
+
+        parts = in_parallel(encoded.sparkSession, [partial(fit_tree, tree) for tree in range(trees)])
+    return _as_one_forest(encoded.sparkSession, classifier, parts)
+
+
+def _as_one_forest(
+    spark: SparkSession, classifier: RandomForestClassifier, parts: Sequence[RandomForestClassificationModel]
+) -> RandomForestClassificationModel:
+    """An ordinary MLlib forest of the parts' trees. PySpark has no constructor for it, so the JVM's is used."""
+    package = spark._jvm.org.apache.spark.ml.classification
+    trees = spark.sparkContext._gateway.new_array(package.DecisionTreeClassificationModel, len(parts))
+    for place, part in enumerate(parts):
+        trees[place] = part.trees[0]._java_obj
+    forest = RandomForestClassificationModel(
+        package.RandomForestClassificationModel(classifier.uid, trees, parts[0].numFeatures, parts[0].numClasses)
+    )
+    for name, value in _settings_of(classifier).items():
+        forest.set(forest.getParam(name), value)
+    return forest
+
+
+def _settings_of(classifier: RandomForestClassifier) -> dict[str, object]:
+    return {param.name: value for param, value in classifier.extractParamMap().items()}

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -15,13 +17,22 @@ from pyspark.sql import functions as F
 
 from gatecast.formula import Formula
 from gatecast.functions.classes import predicted_class
+from gatecast.operators.bagging import fit_on_single_rows, fit_tree_by_tree
 from gatecast.operators.bounded import fits_broadcast
 from gatecast.operators.encoding import SCORED, Encoding, NoUsableRowsError, Profile, nominal
 from gatecast.operators.linear_scoring import weights_table
-from gatecast.operators.tally import COPIES, for_many_passes, spread_copies, total_copies, usable_tally
+from gatecast.operators.tally import COPIES, for_many_passes, spread_copies, tally, usable_tally
 from gatecast.session import checkpoint
 
-_MAX_DRAWS_PER_TASK = 1_000_000
+# Fitting a forest tree by tree has a start-up cost, and each tallied row then costs as much as several flights
+# do as single rows. It pays once the flights outnumber the first figure plus the second per tallied row.
+LARGE_FIT_FLIGHTS = 500_000
+FLIGHTS_PER_TALLIED_ROW = 8
+
+_MAX_FLIGHTS_PER_TASK = 1_000_000
+_TALLIED_ROWS_PER_TASK = 100_000
+# A large fit keeps the cluster busy by itself, and several at once would crowd each other out of the cache.
+_one_large_fit = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -99,9 +110,6 @@ class Model:
 class Forest:
     """A random forest of Gini trees on bootstrap samples, with square-root feature subsets.
 
-    By default the bootstrap draws single flights. With a larger ``flights_per_draw`` it draws weighted
-    bundles of up to that many identical ones: every flight still counts, and the cost of training falls by
-    up to that factor, at the price of a coarser bootstrap. That is a good trade for billions of flights.
     ``options`` may hold any other parameter of MLlib's ``RandomForestClassifier``.
     """
 
@@ -111,7 +119,6 @@ class Forest:
     max_depth: int = 5
     bins: int = 32
     seed: int = 207336481
-    flights_per_draw: int = 1
     options: Mapping[str, object] = field(default_factory=dict)
 
     def fit(self, tallied: DataFrame, encoding: Encoding) -> Model:
@@ -120,32 +127,25 @@ class Forest:
         MLlib seeds its bootstrap by partition. As the layout of the rows depends on the data alone, the same
         flights give the same forest on any cluster, and a lost partition is drawn again just as it was.
         """
-        formula, rows = encoding.formula, total_copies(tallied)
-        if rows == 0:
+        formula = encoding.formula
+        tallied = tally(tallied, formula.columns, COPIES)
+        distinct, flights = tallied.agg(F.count("*"), F.sum(COPIES)).first()
+        if distinct == 0:
             raise NoUsableRowsError(formula)
-        pieces = spread_copies(tallied.select(*formula.columns, COPIES), rows, self._partitions(rows))
-        stages, encoded = _encode(pieces, encoding)
-        classifier = RandomForestClassifier(
-            labelCol=formula.label,
-            weightCol=COPIES,
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            maxBins=self.bins,
-            seed=self.seed,
-            **self.options,
-        )
-        draws = self._one_row_per_draw(encoded).withMetadata(formula.label, nominal(2))
-        return Model(encoding, PipelineModel([*stages, classifier.fit(draws)]))
-
-    def _one_row_per_draw(self, encoded: DataFrame) -> DataFrame:
-        first_copy = F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(self.flights_per_draw)))
-        in_draw = F.least(F.col(COPIES) - F.col("first_copy"), F.lit(self.flights_per_draw))
-        return encoded.withColumn("first_copy", first_copy).withColumn(COPIES, in_draw)
-
-    def _partitions(self, rows: int) -> int:
-        """Small inputs get a few tasks, growing with the square root of their size, until tasks are full."""
-        draws = rows / self.flights_per_draw
-        return math.ceil(max(math.sqrt(draws) / 50, draws / _MAX_DRAWS_PER_TASK))
+        # Options such as minInstancesPerNode count input rows, so they need the flights as single rows.
+        if flights > LARGE_FIT_FLIGHTS + FLIGHTS_PER_TALLIED_ROW * distinct and not self.options:
+            fit, partitions = fit_tree_by_tree, distinct / _TALLIED_ROWS_PER_TASK
+        else:
+            # Small inputs get a few tasks, growing with the square root of their size until tasks are full.
+            fit, partitions = fit_on_single_rows, max(math.sqrt(flights) / 50, flights / _MAX_FLIGHTS_PER_TASK)
+        stages, encoded = _encode(spread_copies(tallied, distinct, flights, math.ceil(partitions)), encoding)
+        with _one_large_fit if flights > LARGE_FIT_FLIGHTS else nullcontext():
+            forest = fit(self._classifier(formula.label), encoded.withMetadata(formula.label, nominal(2)))
+        return Model(encoding, PipelineModel([*stages, forest]))
+
+    def _classifier(self, label: str) -> RandomForestClassifier:
+        settings = {"numTrees": self.trees, "maxDepth": self.max_depth, "maxBins": self.bins, "seed": self.seed}
+        return RandomForestClassifier(labelCol=label, **{"featureSubsetStrategy": "sqrt", **settings, **self.options})
 
 
 @dataclass(frozen=True)

@@ -48,13 +48,13 @@ def for_many_passes(tallied: DataFrame) -> DataFrame:
     return tallied.coalesce(1 + max(min(rows // 25_000, 3), rows // 250_000))
 
 
-def spread_copies(tallied: DataFrame, total: int, partitions: int) -> DataFrame:
-    """Lay out a tally of ``total`` copies so that each partition stands for about as many of them.
+def spread_copies(tallied: DataFrame, distinct: int, total: int, partitions: int) -> DataFrame:
+    """Lay out a tally of ``distinct`` rows and ``total`` copies so that no row or partition outweighs the rest.
 
-    Rows with many copies are cut into pieces. Where a piece lands, and in which order, depends on its
-    content alone, so that seeded work downstream repeats exactly.
+    Rows with over four times the mean copies, or a fair part of a partition's, are cut into pieces. Where a
+    piece lands, and in which order, depends on its content alone, so that seeded work on it repeats exactly.
     """
-    piece_size = total // (partitions * _PIECES_PER_PARTITION) + 1
+    piece_size = total // max(distinct // 4, partitions * _PIECES_PER_PARTITION) + 1
     first_copy = F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(piece_size)))
     pieces = tallied.withColumn("_first_copy", first_copy).withColumn(
         COPIES, F.least(F.col(COPIES) - F.col("_first_copy"), F.lit(piece_size))

@@ -128,7 +128,7 @@ def test_copies_without_a_key_are_split_like_independent_rows(spark, copies):
 
 def test_a_row_with_most_of_the_copies_is_spread_over_all_partitions(spark):
     tallied = spark.createDataFrame([("hot", 90_000), *((str(n), 10) for n in range(1000))], ["k", COPIES])
-    spread = spread_copies(tallied, total=100_000, partitions=8)
+    spread = spread_copies(tallied, distinct=1001, total=100_000, partitions=8)
     assert_same_rows(tally(spread, ["k"], COPIES), tallied)
     loads = [row[1] for row in spread.groupBy(F.spark_partition_id()).sum(COPIES).collect()]
     assert len(loads) == 8 and max(loads) < 1.6 * 100_000 / 8

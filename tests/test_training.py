@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from gatecast.flights import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TASKS, Task
 from gatecast.formula import Formula
+from gatecast.operators import learners
 from gatecast.operators.forest_nodes import as_stored_trees
 from gatecast.operators.learners import Forest, Logistic, Model, fit_model
 from gatecast.operators.linear_scoring import with_margin
 from gatecast.plans import features, scoring, training
-from gatecast.plans.study import run_study, save_model
+from gatecast.plans.study import run_study
 from gatecast.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
@@ -50,6 +51,14 @@ def toy(spark):
     return spark.createDataFrame(rows * 10 + unusable, "y int, k string, x int")
 
 
+@pytest.fixture(params=["single_rows", "tree_by_tree"])
+def either_bagging(request, monkeypatch):
+    """Run a test both ways: as forests are fitted on small inputs, and as on long, repetitive ones."""
+    if request.param == "tree_by_tree":
+        monkeypatch.setattr(learners, "LARGE_FIT_FLIGHTS", 0)
+        monkeypatch.setattr(learners, "FLIGHTS_PER_TALLIED_ROW", 0)
+
+
 @pytest.mark.parametrize(("job", "task", "learner"), STUDIES, ids=[study[0].__name__ for study in STUDIES])
 def test_study_reports_what_its_saved_model_does_on_the_test_flights(
     spark, medium_dir, tmp_path, job, task, learner
@@ -88,15 +97,15 @@ def test_study_names_the_column_that_has_too_few_values(toy, tmp_path, condition
         run_study(toy.where(condition), str(tmp_path), [Task("toy", TOY, 1)])
 
 
-def test_default_settings(toy):
+def test_default_settings(toy, either_bagging):
     forest, logistic = (fit_model(toy, TOY, learner).classifier for learner in (Forest(), Logistic()))
     assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMaxBins()) == (20, 5, 32)
-    assert (forest.getImpurity(), forest.getFeatureSubsetStrategy(), forest.getSeed()) == ("gini", "auto", 207336481)
+    assert (forest.getImpurity(), forest.getFeatureSubsetStrategy(), forest.getSeed()) == ("gini", "sqrt", 207336481)
     assert (logistic.getMaxIter(), logistic.getTol(), logistic.getRegParam()) == (100, 1e-6, 0.0)
     assert forest.getBootstrap() and logistic.getFitIntercept()
 
 
-def test_forest_is_the_same_whatever_the_layout_of_its_input(spark, small_dir):
+def test_forest_is_the_same_whatever_the_layout_of_its_input(spark, small_dir, either_bagging):
     flights = read_table(spark, small_dir, "flights")
     layouts = (flights, flights.repartition(7).sortWithinPartitions(F.desc("flight_id")))
     first, second = (fit_model(frame, DEPARTURE_DELAY.formula, Forest()).score(flights) for frame in layouts)
@@ -139,7 +148,7 @@ def test_vocabularies_of_different_sizes_survive_saving(spark, small_dir, tmp_pa
     assert Model.load(spark, str(tmp_path / "model")).encoding == fitted.encoding
 
 
-def test_forest_fit_is_calibrated_and_ranks_cancellations(spark, medium_dir):
+def test_forest_fit_is_calibrated_and_ranks_cancellations(spark, medium_dir, either_bagging):
     usable = usable_rows(medium_dir, CANCELLATION.formula)
     fitted = training.forest_fit(spark, medium_dir).toPandas().merge(usable, how="outer", validate="1:1")
     assert (fitted.label == fitted.cancelled).all() and (fitted.prediction == (fitted.probability > 0.5)).all()
@@ -209,13 +218,15 @@ def test_loaded_logistic_model_scores_plans_like_the_exact_fit(spark, medium_dir
     assert np.abs(plans.probability - probabilities(exact)).mean() <= 0.002
 
 
-def test_forest_nodes_describe_bootstrap_samples_of_the_flights(spark, data_dir):
+def test_forest_nodes_describe_bootstrap_samples_of_the_flights(spark, data_dir, either_bagging):
     described = training.forest_nodes(spark, data_dir)
     nodes = {(row.tree, row.node): row for row in described.collect()}
     usable = usable_rows(data_dir, ARRIVAL_DELAY.formula)
     labels, stored = usable[ARRIVAL_DELAY.label], as_stored_trees(described).toPandas()
     masks = node_masks(stored, usable)
     assert set(masks) == set(nodes) and {tree for tree, _ in nodes} == set(range(20))
+    sample_sizes = [nodes[tree, 0].count_0 + nodes[tree, 0].count_1 for tree in range(20)]
+    assert 0.5 < np.std(sample_sizes) / np.sqrt(len(usable)) < 1.5
 
     def weighted_impurity(node) -> float:
         return 2 * node.count_0 * node.count_1 / (node.count_0 + node.count_1)
@@ -266,17 +277,3 @@ def test_exported_weights_score_as_the_fitted_model_and_list_every_known_value(s
     airlines = weights.where("task = 'arrival_delay' AND feature = 'airline'").select("category", "weight")
     listed = dict(airlines.collect())
     assert set(listed) == set(scored.airline) and listed[scored.airline.mode()[0]] == 0
-
-
-def test_a_forest_on_bundles_counts_every_flight_and_ranks_as_well(spark, medium_dir, tmp_path):
-    formula = DEPARTURE_DELAY.formula
-    flights, usable = read_table(spark, medium_dir, "flights"), usable_rows(medium_dir, formula)
-    unsampled = Forest(trees=1, flights_per_draw=7, options={"bootstrap": False})
-    root = save_model(spark, fit_model(flights, formula, unsampled), unsampled, str(tmp_path)).where("node = 0")
-    assert rows_of(root.select("count_0", "count_1")) == [tuple(usable[formula.label].value_counts().sort_index())]
-
-    areas = []
-    for learner in (Forest(), Forest(flights_per_draw=7)):
-        scored = fit_model(flights, formula, learner).score(flights.where(formula.is_usable())).toPandas()
-        areas.append(pairwise_auc(scored.probability, scored[formula.label]))
-    assert areas[1] == pytest.approx(areas[0], abs=0.01)

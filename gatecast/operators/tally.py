@@ -19,6 +19,8 @@ from gatecast.session import checkpoint
 COPIES = "copies"
 
 _PIECES_PER_PARTITION = 32
+# A few small partitions are worth having. More cost MLlib an extra stage in every pass, so they must be full.
+_FEW_PARTITIONS, _MIN_PASS_ROWS, _FULL_PASS_ROWS = 3, 25_000, 250_000
 
 
 def tally(frame: DataFrame, columns: Iterable[ColumnOrName], weight: str | None = None) -> DataFrame:
@@ -45,7 +47,7 @@ def mean_over_copies(value: Column) -> Column:
 def for_many_passes(tallied: DataFrame) -> DataFrame:
     """A tally in no more partitions than its size calls for, so that passes over it are not all overhead."""
     rows = tallied.count()
-    return tallied.coalesce(1 + max(min(rows // 25_000, 3), rows // 250_000))
+    return tallied.coalesce(max(min(rows // _MIN_PASS_ROWS, _FEW_PARTITIONS), rows // _FULL_PASS_ROWS) + 1)
 
 
 def spread_copies(tallied: DataFrame, distinct: int, total: int, partitions: int) -> DataFrame:

@@ -15,7 +15,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that lives in ``folder``.
+    """A job that lives in ``folder``. Its progress and tables there belong together; keep or drop them as one.
 
     With an ``interval``, such as ``"1 minute"``, its query runs until it is stopped. Without one, it works
     through what has arrived so far and then ends, which suits a scheduler.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gatecast.flights import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TASKS, Task
 from gatecast.formula import Formula
-from gatecast.operators import learners
+from gatecast.operators import bagging, learners
 from gatecast.operators.forest_nodes import as_stored_trees
 from gatecast.operators.learners import Forest, Logistic, Model, fit_model
 from gatecast.operators.linear_scoring import with_margin
@@ -112,6 +114,14 @@ def test_forest_is_the_same_whatever_the_layout_of_its_input(spark, small_dir, e
     assert_same_rows(first.select("flight_id", "probability"), second.select("flight_id", "probability"))
 
 
+def test_bootstrap_counts_come_out_the_same_when_their_cache_is_lost(toy, monkeypatch):
+    monkeypatch.setattr(learners, "LARGE_FIT_FLIGHTS", 0)
+    monkeypatch.setattr(learners, "FLIGHTS_PER_TALLIED_ROW", 0)
+    kept = fit_model(toy, TOY, Forest(trees=4)).score(toy)
+    monkeypatch.setattr(bagging, "cached", nullcontext)
+    assert_same_rows(fit_model(toy, TOY, Forest(trees=4)).score(toy), kept)
+
+
 @pytest.mark.parametrize("learner", [Forest(trees=3), Logistic()], ids=lambda learner: learner.name)
 def test_saved_model_replaces_an_earlier_one_and_scores_as_the_fitted_one(spark, toy, tmp_path, learner):
     path = str(tmp_path / "model")

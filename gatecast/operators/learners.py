@@ -122,7 +122,7 @@ class Forest:
     options: Mapping[str, object] = field(default_factory=dict)
 
     def fit(self, tallied: DataFrame, encoding: Encoding) -> Model:
-        """Train on a tally of usable rows.
+        """Train on a tally of usable rows, in whichever of the two ways of ``operators.bagging`` costs less.
 
         MLlib seeds its bootstrap by partition. As the layout of the rows depends on the data alone, the same
         flights give the same forest on any cluster, and a lost partition is drawn again just as it was.

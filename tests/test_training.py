@@ -152,10 +152,12 @@ def test_model_of_one_label_and_one_category_predicts_that_label(toy, learner, l
     assert rows_of(scores) == [(float(label), float(label))]
 
 
-def test_vocabularies_of_different_sizes_survive_saving(spark, small_dir, tmp_path):
-    fitted = fit_model(read_table(spark, small_dir, "flights"), ARRIVAL_DELAY.formula, Forest(trees=1))
+def test_forest_with_vocabularies_of_different_sizes_survives_saving(spark, small_dir, tmp_path, either_bagging):
+    fitted = fit_model(read_table(spark, small_dir, "flights"), ARRIVAL_DELAY.formula, Forest(trees=3))
     fitted.save(spark, str(tmp_path / "model"))
-    assert Model.load(spark, str(tmp_path / "model")).encoding == fitted.encoding
+    loaded, plans = Model.load(spark, str(tmp_path / "model")), read_table(spark, small_dir, "flight_plans")
+    assert loaded.encoding == fitted.encoding and loaded.classifier.getNumTrees == 3
+    assert_same_rows(loaded.score(plans), fitted.score(plans))
 
 
 def test_forest_fit_is_calibrated_and_ranks_cancellations(spark, medium_dir, either_bagging):

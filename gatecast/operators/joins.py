@@ -1,33 +1,51 @@
-"""A join between two large tables that stays balanced when a few keys hold most of the rows."""
+"""Joins to a lookup table that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatecast.operators.bounded import fits_broadcast
+
 # A key counts as hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
 HOT_SHARE = 0.01
 SALTS = 256
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str | None = None, how: str = "inner"
+) -> DataFrame:
     """Join ``facts`` to ``lookup`` on ``key``, as an inner, left, left_semi or left_anti join.
 
-    One pass over the key column finds the hot keys with a sketch of fixed size. Their facts, and facts
-    without a key, are dealt over many tasks by a hash of ``spread_by``, a column that tells facts apart;
-    only their lookup rows are repeated. The result is that of a plain join, whichever keys the sketch
-    reports. Milder skew is left to adaptive execution.
+    The facts of hot keys, and facts without a key, are dealt over many tasks by a hash of ``spread_by``, a
+    column that tells facts apart, or else by the partition that they come from; only their lookup rows are
+    repeated. The result is that of a plain join. Milder skew is left to adaptive execution.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    candidates = facts.select(key).dropna().freqItems([key], HOT_SHARE).first()[0]
-    is_hot = F.col(key).isin(candidates)
-    fact_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(spread_by), F.lit(SALTS))).otherwise(0)
+    is_hot = F.xxhash64(key).isin(_hot_hashes(facts, key))
+    spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
+    fact_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(spread, F.lit(SALTS))).otherwise(0)
     last_salt = F.when(is_hot, SALTS - 1).otherwise(0)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return facts.withColumn("_salt", fact_salt).join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Broadcast ``lookup`` if it is small enough, else join with salt. It is measured, so checkpoint a costly one."""
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
+    return salted_join(facts, lookup, key, how=how)
+
+
 def with_flight(forecasts: DataFrame, flights: DataFrame) -> DataFrame:
     """The forecasts whose flight is known, with its columns, however many of them a single flight has."""
     return salted_join(forecasts, flights, "flight_id", spread_by="forecast_id")
+
+
+def _hot_hashes(facts: DataFrame, key: str) -> list[int]:
+    """The hashes of the hot keys. A sketch of fixed size names candidates, and a count weeds out the rare ones."""
+    hashes = facts.select(F.xxhash64(key).alias("hash"))
+    candidates = hashes.freqItems(["hash"], HOT_SHARE).first()[0]
+    counts = hashes.where(F.col("hash").isin(candidates)).groupBy("hash").count()
+    return [value for value, rows in counts.collect() if rows > SALTS]

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 
@@ -28,12 +28,15 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def row_bytes(frame: DataFrame) -> Column:
-    """About how much memory each row of ``frame`` takes. Its columns may be scalars or structs of them."""
+    """About how much memory each row of ``frame`` takes. Its columns may be scalars, structs or arrays."""
 
     def size_of(value: Column, data_type: DataType) -> Column | int:
         if isinstance(data_type, StructType):
             return sum(size_of(value[field.name], field.dataType) for field in data_type)
-        if isinstance(data_type, StringType):
+        if isinstance(data_type, ArrayType):
+            sizes = F.transform(value, lambda element: F.lit(size_of(element, data_type.elementType)))
+            return F.coalesce(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b), F.lit(0)) + _FIELD_BYTES
+        if isinstance(data_type, StringType | BinaryType):
             return F.coalesce(F.octet_length(value), F.lit(0)) + _FIELD_BYTES
         return _FIELD_BYTES
 

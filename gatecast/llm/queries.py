@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatecast.functions.columns import as_rows
+from gatecast.llm.decontamination import find_leaks
 from gatecast.llm.language_id import fit_language_model
 from gatecast.llm.mixing import plan_mix, repeating_weights
+from gatecast.llm.near_duplicates import group_near_duplicates
+from gatecast.llm.personal_data import KINDS, find_personal_data
 from gatecast.llm.sharding import assign_shards
+from gatecast.llm.shingles import Similarity
 from gatecast.llm.tables import is_held_out, read_corpus_table
 from gatecast.llm.token_counts import count_tokens
 from gatecast.llm.top_k_search import quantise, search_top_k
+from gatecast.llm.toxicity import ToxicityModel, fit_toxicity_model
+from gatecast.llm.url_filter import fit_url_model, judge_urls
 
 CONTEXT_TOKENS = 1024
 SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
 SHARDS = 16
+# Host, start of the path and verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
@@ -46,6 +61,63 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and the evidence for its strongest leak."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    strongest = F.get("leaks", 0)
+    return find_leaks(docs, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        *(strongest[name].alias(name) for name in ("item_id", "cosine", "lcs_share", "answer_found")),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, among those that share 80% of their word pairs."""
+    return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), Similarity(shingle_words=2))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: counts and a digest of what the strict rules find, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    by_rule = F.filter("spans", lambda span: span.by_rule)
+    return find_personal_data(read_corpus_table(spark, data_dir, "documents")).documents.select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model that the folder's labels teach on those of ``docs`` that are not held out."""
+    return fit_toxicity_model(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and its nearest examples as ``id:label:cosine``."""
+
+    def described(example: Column) -> Column:
+        return F.format_string("%d:%d:%.3f", example.example_id, example.toxic.cast("int"), example.cosine)
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = toxicity_model(docs, data_dir).score(docs)
+    return scored.select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join(F.transform("evidence", described), ",").alias("evidence"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document."""
     plan = plan_mix(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
@@ -73,3 +145,11 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("rows").alias("law"),
     )
     return assign_shards(entries, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, labelled_urls: DataFrame) -> DataFrame:
+    """The verdict on each page: by ``URL_RULES``, or else by the model that ``labelled_urls`` teach."""
+    rules = spark.range(1, numPartitions=1).select(
+        as_rows(*({"host": host, "path": path, "verdict": verdict} for host, path, verdict in URL_RULES))
+    )
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules, fit_url_model(labelled_urls))

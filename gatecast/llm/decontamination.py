@@ -48,9 +48,9 @@ class LeakSearch:
     ``part_bytes``, one scan of the corpus each, which bounds what is collected and sent to the tasks.
     """
 
-    rank: int = 128
+    rank: int = 256
     sample_passages: int = 20_000
-    min_cosine: float = 0.35
+    min_cosine: float = 0.2
     min_coverage: float = 0.4
     min_lcs_share: float = 0.55
     min_lcs_share_with_answer: float = 0.3

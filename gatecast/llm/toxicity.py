@@ -27,10 +27,10 @@ from gatecast.session import checkpoint
 
 MAX_POSTINGS = 5_000_000
 
-# A word also counts as its stems of these lengths, which lets rare forms of one slur support each other.
-_STEM_BYTES = (4, 6)
+# A longer word also counts as its stem of this length, which lets rare forms of one slur support each other.
+_STEM_BYTES = 5
 # A term must be this much more common in toxic examples than in clean ones, at a G-test's p < 0.0001.
-_MIN_LIFT = 4
+_MIN_LIFT = 10
 _MIN_G_STATISTIC = 15.14
 # It must also come before this many different words, which the terms of one much-copied text do not.
 _MIN_CONTEXTS = 3
@@ -127,14 +127,12 @@ def _term_occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     """Every word and stem: its hash, its text, and the hash of the word after it."""
     words = plain_words(texts)
     whole, text = words.hashes(), unroll(words.counts)[0]
-    hashes, places = [whole], [np.arange(len(whole))]
-    for length in _STEM_BYTES:
-        places.append(np.flatnonzero(words.ends - words.starts > length))
-        hashes.append(replace(words, starts=words.starts[places[-1]], ends=words.ends[places[-1]]).hashes(length))
-    word = np.concatenate(places)
+    long = np.flatnonzero(words.ends - words.starts > _STEM_BYTES)
+    stems = replace(words, starts=words.starts[long], ends=words.starts[long] + _STEM_BYTES).hashes()
+    word = np.concatenate([np.arange(len(whole)), long])
     following = np.roll(whole, -1)
     following[words.borders[1:][words.counts > 0] - 1] = 0
-    return np.concatenate(hashes).view(np.int64), text[word], following[word]
+    return np.concatenate([whole, stems]).view(np.int64), text[word], following[word]
 
 
 def _term_counts(texts: pa.Array, terms: np.ndarray) -> pa.ListArray:

@@ -66,9 +66,9 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.borders)
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its stem of ``max_bytes``."""
-        octets, lengths = eight_bytes_at(self.data), (self.ends - self.starts).clip(0, max_bytes)
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        octets, lengths = eight_bytes_at(self.data), self.ends - self.starts
         sums = scramble(octets[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
         long = np.flatnonzero(lengths > 8)
         pieces = (lengths[long] - 1) // 8

@@ -3,36 +3,25 @@
 from __future__ import annotations
 
 import math
-import threading
 from collections.abc import Mapping
-from contextlib import nullcontext
 from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatecast.formula import Formula
 from gatecast.functions.classes import predicted_class
-from gatecast.operators.bagging import fit_on_single_rows, fit_tree_by_tree
 from gatecast.operators.bounded import fits_broadcast
 from gatecast.operators.encoding import SCORED, Encoding, NoUsableRowsError, Profile, nominal
 from gatecast.operators.linear_scoring import weights_table
 from gatecast.operators.tally import COPIES, for_many_passes, spread_copies, tally, usable_tally
 from gatecast.session import checkpoint
 
-# Fitting a forest tree by tree has a start-up cost, and each tallied row then costs as much as several flights
-# do as single rows. It pays once the flights outnumber the first figure plus the second per tallied row.
-LARGE_FIT_FLIGHTS = 500_000
-FLIGHTS_PER_TALLIED_ROW = 8
-
 _MAX_FLIGHTS_PER_TASK = 1_000_000
-_TALLIED_ROWS_PER_TASK = 100_000
-# A large fit keeps the cluster busy by itself, and several at once would crowd each other out of the cache.
-_one_large_fit = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -60,17 +49,22 @@ class Model:
         """The MLlib model itself, with its settings and, for a forest, its trees as text in ``toDebugString``."""
         return self.pipeline.stages[-1]
 
-    def score(self, frame: DataFrame) -> DataFrame:
+    def score(self, frame: DataFrame, with_raw_score: bool = False) -> DataFrame:
         """Set ``status``, the ``probability`` of label 1, and the ``prediction``: 1.0 above 0.5, else 0.0.
 
         Rows with a null term or a string that the model never saw are kept, with null in the last two.
+        The optional ``raw_score`` is a forest's summed leaf shares of label 1, or a logistic model's log odds.
         """
-        frame = frame.drop("status", "probability", "prediction")
+        vectors = {"probability": "probability"} | ({"raw_score": "rawPrediction"} if with_raw_score else {})
+        frame = frame.drop("status", "prediction", *vectors)
         is_scored = F.col("status") == SCORED
-        # A model that has seen label 0 alone may have no probability for label 1.
-        probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
+
+        def of_label_one(vector: str) -> Column:
+            # A model that has seen label 0 alone may have no entry for label 1.
+            return F.when(is_scored, F.coalesce(F.get(vector_to_array(F.col(vector)), 1), F.lit(0.0)))
+
         scored = self.pipeline.transform(frame).select(
-            *frame.columns, "status", F.when(is_scored, probability).alias("probability")
+            *frame.columns, "status", *(of_label_one(vector).alias(name) for name, vector in vectors.items())
         )
         return scored.withColumn("prediction", F.when(is_scored, predicted_class("probability")))
 
@@ -122,7 +116,7 @@ class Forest:
     options: Mapping[str, object] = field(default_factory=dict)
 
     def fit(self, tallied: DataFrame, encoding: Encoding) -> Model:
-        """Train on a tally of usable rows, in whichever of the two ways of ``operators.bagging`` costs less.
+        """Train on a tally of usable rows. Each copy becomes a row again, so that it gets its own bootstrap draws.
 
         MLlib seeds its bootstrap by partition. As the layout of the rows depends on the data alone, the same
         flights give the same forest on any cluster, and a lost partition is drawn again just as it was.
@@ -132,15 +126,11 @@ class Forest:
         distinct, flights = tallied.agg(F.count("*"), F.sum(COPIES)).first()
         if distinct == 0:
             raise NoUsableRowsError(formula)
-        # Options such as minInstancesPerNode count input rows, so they need the flights as single rows.
-        if flights > LARGE_FIT_FLIGHTS + FLIGHTS_PER_TALLIED_ROW * distinct and not self.options:
-            fit, partitions = fit_tree_by_tree, distinct / _TALLIED_ROWS_PER_TASK
-        else:
-            # Small inputs get a few tasks, growing with the square root of their size until tasks are full.
-            fit, partitions = fit_on_single_rows, max(math.sqrt(flights) / 50, flights / _MAX_FLIGHTS_PER_TASK)
-        stages, encoded = _encode(spread_copies(tallied, distinct, flights, math.ceil(partitions)), encoding)
-        with _one_large_fit if flights > LARGE_FIT_FLIGHTS else nullcontext():
-            forest = fit(self._classifier(formula.label), encoded.withMetadata(formula.label, nominal(2)))
+        # The tasks grow with the square root of the flights until they are full.
+        partitions = math.ceil(max(math.sqrt(flights) / 50, flights / _MAX_FLIGHTS_PER_TASK))
+        stages, encoded = _encode(spread_copies(tallied, distinct, flights, partitions), encoding)
+        single_rows = encoded.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(COPIES))))
+        forest = self._classifier(formula.label).fit(single_rows.withMetadata(formula.label, nominal(2)))
         return Model(encoding, PipelineModel([*stages, forest]))
 
     def _classifier(self, label: str) -> RandomForestClassifier:

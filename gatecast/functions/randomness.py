@@ -7,8 +7,6 @@ with different purposes are independent of each other.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +15,6 @@ from gatecast.functions.columns import ColumnOrName
 DEFAULT_SEED = 42
 
 _DOUBLE_BITS = 53
-# From this many trials on, a binomial count is drawn from its normal limit instead of trial by trial.
-_NORMAL_LIMIT_TRIALS = 512
 
 
 def uniform(purpose: str, seed: int, *key: ColumnOrName) -> Column:
@@ -30,19 +26,3 @@ def uniform(purpose: str, seed: int, *key: ColumnOrName) -> Column:
 def choice(options: Column | int, purpose: str, seed: int, *key: ColumnOrName) -> Column:
     """One of the integers from 0 to ``options - 1``, all equally likely."""
     return F.floor(uniform(purpose, seed, *key) * options).cast("int")
-
-
-def normal(purpose: str, seed: int, *key: ColumnOrName) -> Column:
-    """A standard normal number, by the Box-Muller transform."""
-    radius = F.sqrt(-2 * F.log1p(-uniform(f"{purpose}.radius", seed, *key)))
-    return radius * F.cos(2 * math.pi * uniform(f"{purpose}.angle", seed, *key))
-
-
-def binomial(trials: Column, chance: float, purpose: str, seed: int, key: Column) -> Column:
-    """The successes among ``trials`` (at least 1) independent trials, in time that does not grow with them."""
-    successes = F.filter(F.sequence(F.lit(1), trials), lambda n: uniform(purpose, seed, key, n) < chance)
-    spread = F.sqrt(trials * chance * (1 - chance))
-    estimate = F.rint(trials * chance + spread * normal(purpose, seed, key)).cast("long")
-    return F.when(trials < _NORMAL_LIMIT_TRIALS, F.size(successes)).otherwise(
-        F.least(F.greatest(estimate, F.lit(0)), trials)
-    )

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.columns import as_rows
-from gatecast.functions.randomness import DEFAULT_SEED, binomial, choice, uniform
-from gatecast.operators.tally import COPIES
+from gatecast.functions.randomness import DEFAULT_SEED, choice, uniform
+from gatecast.operators.tally import COPIES, tally
 
 TEST_SHARE = 0.3
 TRAIN, TEST = "train", "test"
 
+_COPIES_PER_PIECE = 2**16
+
+
+@dataclass(frozen=True)
+class Split:
+    """The share of the rows that a study holds out, and the seed that picks them."""
+
+    test_share: float = TEST_SHARE
+    seed: int = DEFAULT_SEED
+
 
 def split_of(key: str, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> Column:
     """The column ``split``: ``train`` or ``test``, drawn from the row's ``key`` alone.
@@ -37,14 +49,25 @@ def split_tally(tallied: DataFrame, test_share: float = TEST_SHARE, seed: int =
     """
     _check_share(test_share)
     columns = [name for name in tallied.columns if name != COPIES]
-    drawn = tallied.withColumn("_row", F.xxhash64(*columns)).withColumn(
-        "_held_out", binomial(F.col(COPIES), test_share, "split", seed, F.col("_row"))
-    )
+    copy_numbers = F.sequence("_first_copy", F.col("_first_copy") + F.col(COPIES) - 1)
+    held_out = F.size(F.filter(copy_numbers, lambda copy: uniform("split", seed, "_row", copy) < test_share))
+    drawn = in_pieces(tallied.withColumn("_row", F.xxhash64(*columns))).withColumn("_held_out", held_out)
     sides = as_rows(
         {"split": TRAIN, COPIES: F.col(COPIES) - F.col("_held_out")},
         {"split": TEST, COPIES: F.col("_held_out")},
     )
-    return drawn.select(*columns, sides).where(F.col(COPIES) > 0)
+    return tally(drawn.select(*columns, sides).where(F.col(COPIES) > 0), [*columns, "split"], COPIES)
+
+
+def in_pieces(tallied: DataFrame) -> DataFrame:
+    """Cut each row's copies into pieces of a fixed size, named by their ``_first_copy``, and deal those out.
+
+    The number of tasks is given, since adaptive execution sees only how small the pieces are, not their work.
+    """
+    first_copy = F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(_COPIES_PER_PIECE)))
+    pieces = tallied.withColumn("_first_copy", first_copy)
+    pieces = pieces.withColumn(COPIES, F.least(F.col(COPIES) - F.col("_first_copy"), F.lit(_COPIES_PER_PIECE)))
+    return pieces.repartition(int(tallied.sparkSession.conf.get("spark.sql.shuffle.partitions")), *pieces.columns)
 
 
 def train_and_test(frame: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from gatecast.flights import CANCELLATION, TASKS
 from gatecast.formula import Formula
+from gatecast.functions.randomness import DEFAULT_SEED, uniform
 from gatecast.operators import bounded, confusion, ordered
 from gatecast.operators.encoding import Encoding, Profile
 from gatecast.operators.forest_scoring import StoredForest
 from gatecast.operators.joins import salted_join
-from gatecast.operators.splits import split_of, split_tally
+from gatecast.operators.splits import in_pieces, split_of, split_tally
 from gatecast.operators.tally import COPIES, spread_copies, tally, usable_tally
 from gatecast.plans import features
 from gatecast.sources.tables import read_table
@@ -116,7 +117,7 @@ def test_a_row_keeps_its_side_when_others_are_added_or_moved(spark):
     assert test_ids(few, seed=1) == test_ids(many, seed=1) != test_ids(few, seed=2)
 
 
-@pytest.mark.parametrize("copies", [1, 40, 5000, 10**12])
+@pytest.mark.parametrize("copies", [1, 40, 511, 512, 5000])
 def test_copies_without_a_key_are_split_like_independent_rows(spark, copies):
     rows = 2000
     split = split_tally(spark.range(rows).withColumn(COPIES, F.lit(copies).cast("long"))).toPandas()
@@ -126,6 +127,15 @@ def test_copies_without_a_key_are_split_like_independent_rows(spark, copies):
     assert held_out.var() == pytest.approx(copies * 0.3 * 0.7, rel=0.15)
 
 
+def test_millions_of_copies_are_each_drawn_in_many_tasks(spark):
+    hot = spark.range(1).withColumn(COPIES, F.lit(5_000_000).cast("long"))
+    loads = [row[1] for row in in_pieces(hot).groupBy(F.spark_partition_id()).sum(COPIES).collect()]
+    assert len(loads) == 8 and max(loads) < 5_000_000 / 3
+    draw = uniform("split", DEFAULT_SEED, F.xxhash64(F.lit(0).cast("long")), "id")
+    held_out = spark.range(5_000_000).where(draw < 0.3).count()
+    assert_same_rows(split_tally(hot), [(0, "test", held_out), (0, "train", 5_000_000 - held_out)])
+
+
 def test_a_row_with_most_of_the_copies_is_spread_over_all_partitions(spark):
     tallied = spark.createDataFrame([("hot", 90_000), *((str(n), 10) for n in range(1000))], ["k", COPIES])
     spread = spread_copies(tallied, distinct=1001, total=100_000, partitions=8)

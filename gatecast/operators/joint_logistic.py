@@ -11,7 +11,6 @@ of those have label 1. A weight vector holds the intercept and then the encoding
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -34,6 +33,8 @@ from gatecast.session import cached
 # groups that stay within this many rows.
 MAX_SUM_ROWS = 4_000_000
 MAX_PASSES = 100
+# Newton's equations are solved directly if that takes a matrix of at most this many cells, and else iteratively.
+MAX_DENSE_CELLS = 4_000_000
 # A tolerance for penalised problems. They have one finite optimum, and the last digits cost a single pass.
 FULL_PRECISION = 1e-17
 
@@ -41,10 +42,15 @@ FULL_PRECISION = 1e-17
 # of the intercept, and keeps the equations solvable for any other terms that repeat each other.
 _DAMPING = 1e-10
 _MAX_INDICATOR_STEP = 8.0
+_SOLVER_TOLERANCE = 1e-10
 # Sums differ by up to this share with the order of adding, so a smaller rise is not a step gone wrong.
 _SUM_NOISE = 1e-11
 
 
+class NotConvergedError(ArithmeticError):
+    """A fit ran out of passes before it reached its optimum."""
+
+
 @dataclass(frozen=True)
 class Problem:
     """Minimise the summed log loss plus half of ``penalty`` times the squared distance from ``prior``.
@@ -127,7 +133,7 @@ def fit_jointly(
 
     numbered = list(enumerate(problems))
     fits: dict[int, Fit] = {}
-    with cached(_indexed(for_many_passes(counts), encoding)) as indexed:
+    with cached(_indexed(for_many_passes(counts, min(at_once, len(problems))), encoding)) as indexed:
         measure = _spark_pass(indexed.withColumn("_problem", F.explode(learned_by)), layout)
         for first in range(0, len(numbered), at_once):
             fits |= _minimize(dict(numbered[first : first + at_once]), measure, layout, tolerance)
@@ -252,8 +258,7 @@ def _minimize(
                 trials[number] = weights + step
         if not trials:
             return best
-    warnings.warn(f"{len(trials)} logistic models were still improving after {MAX_PASSES} passes", stacklevel=3)
-    return best
+    raise NotConvergedError(f"{len(trials)} logistic models were still improving after {MAX_PASSES} passes")
 
 
 def _newton_step(
@@ -274,24 +279,56 @@ def _newton_step(
     diagonal = curvature + problem.penalty
     diagonal[1:] *= 1 + _DAMPING
     moving = problem.free & (diagonal > 0)
-
-    # No row has two indicators of the same term, so the widest term's part of the Hessian is diagonal.
-    # Eliminating it first leaves a small dense system, however many values that term has.
     wide, narrow = moving & layout.in_widest, moving & ~layout.in_widest
+
+    def hessian_times(vector: np.ndarray) -> np.ndarray:
+        return per_slot(np.einsum("gij,gj->gi", bends, vector[slots])) + (diagonal - curvature) * vector
+
+    if layout.width * narrow.sum() <= MAX_DENSE_CELLS:
+        step = _solve_by_elimination(slots, bends, diagonal, gradient, wide, narrow)
+    else:
+        step = _solve_by_conjugate_gradients(hessian_times, np.where(moving, diagonal, np.inf), gradient)
+    longest = np.abs(np.delete(step, layout.number_slots)).max(initial=_MAX_INDICATOR_STEP)
+    return step * _MAX_INDICATOR_STEP / longest, float(-gradient @ step) / 2, curvature
+
+
+def _solve_by_elimination(
+    slots: np.ndarray, bends: np.ndarray, diagonal: np.ndarray, gradient: np.ndarray, wide: np.ndarray, narrow: np.ndarray
+) -> np.ndarray:
+    """No row has two indicators of the same term, so the ``wide`` term's part of the Hessian is diagonal.
+
+    Eliminating it first leaves a dense system of the ``narrow`` slots, however many values that term has.
+    """
     row_slot, column_slot = np.broadcast_arrays(slots[:, :, None], slots[:, None, :])
     kept = narrow[column_slot] & (row_slot != column_slot)
-    mixed = np.zeros((layout.width, narrow.sum()))
+    mixed = np.zeros((len(diagonal), narrow.sum()))
     np.add.at(mixed, (row_slot[kept], (np.cumsum(narrow) - 1)[column_slot[kept]]), bends[kept])
     scaled = mixed[wide] / diagonal[wide, None]
     system = np.diag(diagonal[narrow]) + mixed[narrow] - mixed[wide].T @ scaled
     unit = np.sqrt(diagonal[narrow])
     target = scaled.T @ gradient[wide] - gradient[narrow]
-    step = np.zeros(layout.width)
+    step = np.zeros(len(diagonal))
     step[narrow] = np.linalg.solve(system / np.outer(unit, unit), target / unit) / unit
     step[wide] = -gradient[wide] / diagonal[wide] - scaled @ step[narrow]
-
-    longest = np.abs(np.delete(step, layout.number_slots)).max(initial=_MAX_INDICATOR_STEP)
-    return step * _MAX_INDICATOR_STEP / longest, float(-gradient @ step) / 2, curvature
+    return step
+
+
+def _solve_by_conjugate_gradients(
+    hessian_times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, gradient: np.ndarray
+) -> np.ndarray:
+    """The Newton step without forming the Hessian. Slots whose ``diagonal`` is infinite stay where they are."""
+    step, residual = np.zeros(len(gradient)), -gradient
+    direction = residual / diagonal
+    first_error = error = residual @ direction
+    for _ in range(len(gradient)):
+        if error <= _SOLVER_TOLERANCE * first_error:
+            break
+        bent = hessian_times(direction)
+        length = error / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        earlier_error, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / earlier_error * direction
+    return step
 
 
 def _matrix(rows: int, columns: Sequence[np.ndarray]) -> np.ndarray:

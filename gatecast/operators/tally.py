@@ -44,10 +44,11 @@ def mean_over_copies(value: Column) -> Column:
     return F.sum(value.cast("double") * F.col(COPIES)) / F.sum(COPIES)
 
 
-def for_many_passes(tallied: DataFrame) -> DataFrame:
-    """A tally in no more partitions than its size calls for, so that passes over it are not all overhead."""
-    rows = tallied.count()
-    return tallied.coalesce(max(min(rows // _MIN_PASS_ROWS, _FEW_PARTITIONS), rows // _FULL_PASS_ROWS) + 1)
+def for_many_passes(tallied: DataFrame, models: int = 1) -> DataFrame:
+    """A tally in as many partitions as its rows times the ``models`` call for, so that no pass is all overhead."""
+    rows = tallied.count() * models
+    partitions = max(min(rows // _MIN_PASS_ROWS, _FEW_PARTITIONS), rows // _FULL_PASS_ROWS) + 1
+    return tallied.coalesce(partitions) if models == 1 else tallied.repartition(partitions)
 
 
 def spread_copies(tallied: DataFrame, distinct: int, total: int, partitions: int) -> DataFrame:

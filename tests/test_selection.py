@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gatecast.flights import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY
 from gatecast.formula import Formula
 from gatecast.operators import grouped_logistic, joint_logistic, validation
+from gatecast.operators.encoding import Encoding
 from gatecast.operators.learners import Model
 from gatecast.plans import selection
 from gatecast.sources.registry import ModelRegistry
@@ -88,6 +92,34 @@ def test_models_beyond_the_size_of_one_pass_are_fitted_in_groups(spark, small_di
     assert_same_rows(selection.logistic_penalty_path(spark, small_dir), together)
 
 
+def test_a_fit_that_runs_out_of_passes_fails(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(joint_logistic, "MAX_PASSES", 2)
+    with pytest.raises(joint_logistic.NotConvergedError):
+        selection.logistic_penalty_path(spark, small_dir)
+
+
+def test_both_solvers_reach_the_same_unpenalised_optimum(spark, small_dir, monkeypatch):
+    direct = selection.feature_ablation(spark, small_dir).toPandas()
+    monkeypatch.setattr(joint_logistic, "MAX_DENSE_CELLS", 0)
+    assert list(selection.feature_ablation(spark, small_dir).toPandas().log_loss) == pytest.approx(list(direct.log_loss))
+
+
+def test_two_wide_string_terms_are_fitted_in_little_memory(spark):
+    values, chance = 20_000, np.random.default_rng(1)
+    a, b, ones = (chance.integers(0, high, 3 * values) for high in (values, values, 4))
+    counts = spark.createDataFrame(pa.table({"a": a.astype(str), "b": b.astype(str), "rows": a * 0 + 3, "ones": ones}))
+    encoding = Encoding(Formula.parse("y ~ a + b"), dict.fromkeys("ab", list(map(str, range(values)))))
+    tracemalloc.start()
+    try:
+        (fit,) = joint_logistic.fit_jointly(counts, encoding, [joint_logistic.Problem(penalty=1.0)], tolerance=1e-15)
+        assert tracemalloc.get_traced_memory()[1] < 100 * 2**20
+    finally:
+        tracemalloc.stop()
+    errors = 3 * probabilities(fit.weights[0] + fit.weights[1 + a] + fit.weights[1 + values + b]) - ones
+    gradient = np.r_[errors.sum(), np.bincount(a, errors, values), np.bincount(b, errors, values)] + fit.weights
+    assert np.abs(gradient).max() < 1e-3
+
+
 def test_penalty_path_reaches_each_optimum(spark, data_dir):
     usable = usable_rows(data_dir, CANCELLATION.formula)
     matrix, labels = design_matrix(usable, CANCELLATION.formula.terms), usable.cancelled

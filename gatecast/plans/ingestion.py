@@ -1,13 +1,21 @@
-"""Jobs that check the table of delivered lines, and look at, or cut out, the loaded flights."""
+"""Jobs that check or convert the table of delivered lines, and look at, cut out or repair the loaded flights."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatecast.operators.airports import at_airport, replace_codes, resolve_codes
 from gatecast.session import checkpoint, output_folder
 from gatecast.sources.csv_files import export_flights
-from gatecast.sources.csv_lines import check_headers, load_with_quarantine
+from gatecast.sources.csv_lines import (
+    LATE_MINUTES,
+    check_headers,
+    convert_raw_lines,
+    load_with_quarantine,
+    unconvertible_files,
+)
+from gatecast.sources.files import replace_parquet
 from gatecast.sources.tables import read_table
 
 PREVIEW_ROWS = 50
@@ -25,6 +33,21 @@ def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     return quarantine.drop("line_text")
 
 
+def raw_delivery_conversion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, late_minutes: int = LATE_MINUTES
+) -> DataFrame:
+    """Make the 33-column study input from deliveries that lack the delay labels or order their columns otherwise.
+
+    The result is written as CSV files to ``converted_flights``, which any study takes as its source. Files with
+    other columns are listed in ``rejected_files``.
+    """
+    lines, folder = read_table(spark, data_dir, "flight_lines"), output_folder(spark, output_dir, "conversion")
+    converted = checkpoint(convert_raw_lines(lines, late_minutes))
+    replace_parquet(unconvertible_files(lines), f"{folder}/rejected_files")
+    export_flights(converted, f"{folder}/converted_flights")
+    return converted
+
+
 def preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Show the flights with the smallest ids, which are the same on every run."""
     flights = read_table(spark, data_dir, "flights")
@@ -40,16 +63,19 @@ def airport_extract(
 
     Without ``airport``, it is the one with the most departures.
     """
-    flights = read_table(spark, data_dir, "flights")
-    if airport is None:
-        airport = _busiest_airport(flights)
-    at_airport = (F.col("origin_airport") == airport) | (F.col("destination_airport") == airport)
-    extract = checkpoint(flights.where(at_airport))
+    extract = checkpoint(at_airport(read_table(spark, data_dir, "flights"), airport))
     export_flights(extract, output_folder(spark, output_dir, "airport_extract") + "/airport_flights")
     return extract
 
 
-def _busiest_airport(flights: DataFrame) -> str | None:
-    departures = flights.where(F.col("origin_airport").isNotNull()).groupBy("origin_airport").count()
-    busiest = departures.orderBy(F.desc("count"), "origin_airport").first()
-    return busiest.origin_airport if busiest else None
+def airport_code_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Work out from the timetable which airport each five-digit code stands for, and list the votes.
+
+    A model would otherwise learn one airport as two. The flights are written with the resolved codes replaced,
+    as a new ``flights`` table in the folder ``repaired``.
+    """
+    flights = read_table(spark, data_dir, "flights")
+    resolved = checkpoint(resolve_codes(flights))
+    path = output_folder(spark, output_dir, "airport_code_repair") + "/repaired/flights.parquet"
+    replace_parquet(replace_codes(flights, resolved), path)
+    return resolved

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatecast.flights import SOURCE_COLUMNS, SOURCE_SCHEMA
-from gatecast.operators.bounded import broadcast_if_small
+from gatecast.operators.bounded import broadcast_if_small, small_table
 from gatecast.session import checkpoint
-from gatecast.sources.files import escape_glob
+from gatecast.sources.csv_fields import HEADER, has_content, is_flight_header, typed_columns, with_fields
+from gatecast.sources.file_heads import file_heads
+from gatecast.sources.files import escape_glob, hidden_uris, matching_paths, write_marker
 
-HEADER = ",".join(SOURCE_COLUMNS)
+# Marks a folder that ``export_flights`` wrote, in which a quoted value may span lines.
+_EXPORT_MARKER = "_EXPORT"
+_BOOKKEEPING = re.compile(rf"/({_EXPORT_MARKER}|_SUCCESS|_temporary|_spark_metadata|[^/]*\.crc)$")
 
 # Quotes are doubled inside quoted fields, spaces belong to the value, and a bad value nulls only its field.
-CSV_OPTIONS = {
+_CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -31,46 +38,67 @@ def base_name(file_uri: Column) -> Column:
     return F.url_decode(F.replace(F.substring_index(file_uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def is_flight_header(line: Column) -> Column:
-    """True for a line that is exactly the 33 column names in order, in any case."""
-    return (F.octet_length(line) == len(HEADER)) & (F.lower(line) == HEADER)
-
-
 @dataclass(frozen=True)
 class Delivery:
     """What a set of CSV files holds.
 
-    ``flights`` has ``file_name`` and the 33 source columns. ``rejected_files`` has the ``file_name`` and
-    ``file_uri`` of the files that were left out for their header.
+    ``flights`` has ``file_name`` and the 33 source columns. ``rejected_files`` has the ``file_name``, ``file_uri``
+    and ``reason`` of each file that was left out: ``bad_header``, ``empty``, or ``hidden_name`` for a name that
+    starts with ``_`` or ``.``, which Spark does not read.
     """
 
     flights: DataFrame
     rejected_files: DataFrame
 
 
-def read_delivery(spark: SparkSession, paths: str | Sequence[str], name_of: FileNamer = base_name) -> Delivery:
-    """Read CSV files, folders or patterns, tolerating bad values but not a wrong header.
+def read_delivery(spark: SparkSession, path: str, name_of: FileNamer = base_name) -> Delivery:
+    """Read a CSV file, folder or pattern, tolerating bad values but not a wrong header.
 
     Fields fill the columns by position, so a file with other columns would put, say, taxi minutes into a
-    label. Such files are left out whole. A cheap pass over the raw text judges each file's first line;
-    Spark's own header check would instead fail the whole read, and sees only a large file's first split.
-    ``name_of`` turns a file's URI into the ``file_name`` that is reported.
+    label. Such files are left out whole. ``name_of`` turns a file's URI into the ``file_name`` that is reported.
     """
-    file_uri = F.col("_metadata.file_path").alias("file_uri")
-    first_splits = _all_files(spark).text(paths).where(F.col("_metadata.file_block_start") == 0)
-    lines = first_splits.select(
-        file_uri,
-        is_flight_header(F.col("value")).alias("is_header"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    verdicts = lines.groupBy("file_uri").agg(F.min_by("is_header", "position").alias("accepted"))
-    files = checkpoint(verdicts.withColumn("file_name", name_of(F.col("file_uri"))))
-    accepted = broadcast_if_small(files.where("accepted"))
-    records = _all_files(spark).options(**CSV_OPTIONS).csv(paths, SOURCE_SCHEMA, header=True).select(file_uri, "*")
-    return Delivery(
-        flights=records.join(accepted, "file_uri").select("file_name", *SOURCE_COLUMNS),
-        rejected_files=files.where(~F.col("accepted")).select("file_name", "file_uri"),
-    )
+    is_export = bool(matching_paths(spark, f"{path}/{_EXPORT_MARKER}"))
+    visible = read_files(spark, [path], name_of, is_export)
+    return Delivery(visible.flights, visible.rejected_files.union(hidden_files(spark, path, name_of)))
+
+
+def read_files(
+    spark: SparkSession, paths: Sequence[str], name_of: FileNamer = base_name, is_export: bool = False
+) -> Delivery:
+    """``read_delivery`` for the files that Spark sees at ``paths``.
+
+    Headers are judged from each file's first bytes; Spark's own header check would fail the whole read, and sees
+    only a large file's first split. The accepted files are then scanned once, without a join or a shuffle.
+    """
+    source = _export_records(spark, paths) if is_export else _text_lines(spark, paths)
+    head = F.col("head").cast("string")
+    first_line = _without_return(F.substring_index(head, "\n", 1))
+    reason = F.when(head == "", "empty").when(~is_flight_header(first_line), "bad_header")
+    verdicts = file_heads(spark, source.inputFiles(), len(HEADER) + 2).select("file_uri", reason.alias("reason"))
+    rejected = {_as_scanned(uri): reason for uri, reason in verdicts.dropna().collect()}
+
+    file_uri = F.col("_metadata.file_path")
+    accepted = source.where(~file_uri.isin(*rejected)).withColumn("file_name", name_of(file_uri))
+    if is_export:
+        flights = accepted.select("file_name", *SOURCE_COLUMNS)
+    else:
+        lines = accepted.where(~_opens_file()).select("file_name", _without_return(F.col("value")).alias("line_text"))
+        flights = with_fields(lines.where(has_content(F.col("line_text")))).select("file_name", *typed_columns())
+    return Delivery(flights, _file_list(spark, rejected, name_of))
+
+
+def hidden_files(spark: SparkSession, path: str, name_of: FileNamer = base_name) -> DataFrame:
+    """The rows of ``rejected_files`` for what is passed over by name, apart from the markers that writers leave."""
+    uris = [uri for uri in hidden_uris(spark, path) if not _BOOKKEEPING.search(uri)]
+    return _file_list(spark, dict.fromkeys(uris, "hidden_name"), name_of)
+
+
+def empty_files(spark: SparkSession, path: str, name_of: FileNamer = base_name) -> DataFrame:
+    """The rows of ``rejected_files`` for files of no bytes, which are listed but never scanned."""
+    files = _all_files(spark).format("binaryFile").load(path)
+    listed = _file_list(spark, {_as_scanned(uri): "empty" for uri in files.inputFiles()}, name_of)
+    scanned = files.select(F.col("_metadata.file_path").alias("file_uri"))
+    return listed.join(scanned, "file_uri", "left_anti").select(*listed.columns)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -79,11 +107,11 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     A large file is read in many splits. Each numbers its own lines and adds the lines of earlier splits.
     """
     lines = checkpoint(
-        _all_files(spark).text(paths).select(
+        _text_lines(spark, paths).select(
             F.monotonically_increasing_id().alias("line_id"),
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
-            F.col("value").alias("line_text"),
+            _without_return(F.col("value")).alias("line_text"),
         )
     )
     splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
@@ -98,20 +126,62 @@ def export_flights(flights: DataFrame, path: str) -> None:
     """Write the 33 source columns as header CSV files in place of whatever ``path`` holds.
 
     CSV is easy to get subtly wrong, so the files are read back and must match by row count and checksum.
+    The folder is marked, so that ``read_delivery`` and the studies also read it back to the same values.
     """
     records = flights.select(*SOURCE_COLUMNS)
-    records.write.mode("overwrite").options(**CSV_OPTIONS).csv(path, header=True)
+    records.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path, header=True)
     before, after = _checksum(records).union(_checksum(read_export(flights.sparkSession, path))).take(2)
     if before != after:
         raise OSError(f"the CSV files in {path} do not read back to the rows that were written")
+    write_marker(flights.sparkSession, f"{path}/{_EXPORT_MARKER}")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``export_flights`` wrote, keeping empty strings and line breaks inside values."""
+    return _export_records(spark, [escape_glob(path)])
+
+
+def _export_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     # With a null marker that no text uses, only an unquoted empty field reads as null.
-    return spark.read.options(**CSV_OPTIONS).csv(
-        escape_glob(path), SOURCE_SCHEMA, header=True, multiLine=True, lineSep="\n", nullValue="\uffff"
-    )
+    reader = _all_files(spark).options(**_CSV_OPTIONS)
+    return reader.csv(list(paths), SOURCE_SCHEMA, header=True, multiLine=True, lineSep="\n", nullValue="\uffff")
+
+
+def _text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Only a line feed ends a line; a carriage return on its own belongs to its field."""
+    return _all_files(spark).text(paths, lineSep="\n")
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _opens_file() -> Column:
+    """True for the first line of each file. A header may be repeated further down, so its text cannot tell.
+
+    The text reader numbers no lines, and a window would shuffle them. So each task watches where the file
+    changes as its lines go by; only one number per line is sent to Python for that.
+    """
+
+    def changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = np.zeros(1, np.int64)
+        for batch in batches:
+            files = np.concatenate([previous, batch.to_numpy()])
+            previous = files[-1:]
+            yield pa.array((files[1:] != files[:-1]) & (files[1:] != 0))
+
+    file_if_first_split = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path"))
+    return F.arrow_udf(changes, "boolean").asNondeterministic()(file_if_first_split.otherwise(0))
+
+
+def _file_list(spark: SparkSession, reasons: Mapping[str, str], name_of: FileNamer) -> DataFrame:
+    files = small_table(spark, reasons.items(), "file_uri string, reason string")
+    return files.select(name_of(F.col("file_uri")).alias("file_name"), "*")
+
+
+def _as_scanned(listed_uri: str) -> str:
+    """Where a URI has no host, a listing spells it with three slashes and a scan with one."""
+    return re.sub(r"^(\w+):///", r"\1:/", listed_uri)
 
 
 def _all_files(spark: SparkSession) -> DataFrameReader:

@@ -1,21 +1,21 @@
-"""Checks on delivered CSV text, held as a table of ``line_id``, ``file_name``, ``line_no``, ``line_text``."""
+"""Checking and converting CSV text that is held as a table of ``line_id``, ``file_name``, ``line_no``, ``line_text``."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.flights import SOURCE_COLUMNS, SOURCE_SCHEMA, SOURCE_TYPES
+from gatecast.flights import SOURCE_COLUMNS
 from gatecast.functions.columns import array_literal
-from gatecast.operators.bounded import broadcast_if_small
+from gatecast.operators.joins import lookup_join
 from gatecast.session import checkpoint
-from gatecast.sources.csv_files import CSV_OPTIONS, is_flight_header
+from gatecast.sources.csv_fields import first_bad_integer, has_content, is_flight_header, typed_columns, with_fields
 from gatecast.sources.files import replace_parquet
 
-# Matches lines that are certainly clean: 33 fields, with at most nine digits in each integer. Nearly all
-# lines match, and only the others have to be taken apart field by field.
-_PLAIN_FIELD = {"int": r"(?:[0-9]{0,9}+|[+-][0-9]{1,9}+)", "string": r'(?:[^",]*+|"[^"]*+")'}
-_PLAIN_LINE = r"\A" + ",".join(_PLAIN_FIELD[kind] for kind in SOURCE_TYPES.values()) + r"\z"
+LATE_MINUTES = 15
+
+# The labels that raw deliveries lack, and the columns of minutes that they follow from.
+_MINUTES_OF_LABEL = {"departure_delay_index": "departure_delay", "arrival_delay_index": "arrival_delay"}
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
@@ -24,9 +24,8 @@ def check_headers(lines: DataFrame) -> DataFrame:
     The status is ``ok``, ``reordered`` (the right names in another order), ``no_header`` (none of the
     names) or ``different_columns``.
     """
-    header = F.col("first.line_text")
+    header, names = F.col("first.line_text"), _header_names()
     expected = array_literal(SOURCE_COLUMNS, "string")
-    names = F.split(F.lower(header), ",")
     status = (
         F.when(is_flight_header(header), "ok")
         .when(F.sort_array(names) == F.sort_array(expected), "reordered")
@@ -34,13 +33,13 @@ def check_headers(lines: DataFrame) -> DataFrame:
         .otherwise("different_columns")
     )
     files = lines.groupBy("file_name").agg(
-        _first_line().alias("first"), F.count_if(_has_content(F.col("line_text"))).alias("filled_lines")
+        _first_line(), F.count_if(has_content(F.col("line_text"))).alias("filled_lines")
     )
     return files.select(
         "file_name",
         status.alias("status"),
         F.array_join(F.array_except(expected, names), ",").alias("missing_columns"),
-        (F.col("filled_lines") - _has_content(header).cast("int")).alias("data_lines"),
+        (F.col("filled_lines") - has_content(header).cast("int")).alias("data_lines"),
     )
 
 
@@ -52,63 +51,84 @@ def load_with_quarantine(lines: DataFrame, folder: str) -> tuple[DataFrame, Data
     names the first offending column. Blank lines and accepted headers go to neither table. Both tables
     replace earlier ones in ``folder`` and are returned as written.
     """
-    data_lines = _data_lines(lines)
-    quarantine = replace_parquet(_bad_lines(data_lines), f"{folder}/quarantine")
-    is_accepted = F.col("header_id").isNotNull()
-    bad_ids = quarantine.where(F.col("reason") != "bad_header").select("line_id")
-    clean = data_lines.where(is_accepted).join(broadcast_if_small(bad_ids), "line_id", "left_anti")
-    records = clean.select(F.from_csv("line_text", SOURCE_SCHEMA, CSV_OPTIONS).alias("record"))
-    return replace_parquet(records.select("record.*"), f"{folder}/flights"), quarantine
+    wrong_shape = (
+        F.when(F.col("is_rejected"), "bad_header")
+        .when(F.size("fields") < len(SOURCE_COLUMNS), "too_few_fields")
+        .when(F.size("fields") > len(SOURCE_COLUMNS), "too_many_fields")
+    )
+    judged = with_fields(_data_lines(lines)).withColumn("bad_column", F.when(wrong_shape.isNull(), first_bad_integer()))
+    reason = F.coalesce(wrong_shape, F.when(F.col("bad_column").isNotNull(), "bad_integer"))
+    bad = judged.where(reason.isNotNull())
+    bad = bad.select("line_id", "file_name", "line_no", reason.alias("reason"), "bad_column", "line_text")
+    clean = judged.where(reason.isNull()).select(*typed_columns())
+    return replace_parquet(clean, f"{folder}/flights"), replace_parquet(bad, f"{folder}/quarantine")
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    """The lines that should hold a flight, with the ``header_id`` of their file if its header is right."""
-    files = lines.groupBy("file_name").agg(_first_line().alias("first"))
-    accepted = files.where(is_flight_header(F.col("first.line_text"))).select(
-        "file_name", F.col("first.line_id").alias("header_id")
-    )
-    return (
-        lines.where(_has_content(F.col("line_text")))
-        .join(broadcast_if_small(checkpoint(accepted)), "file_name", "left")
-        .where(~F.col("line_id").eqNullSafe(F.col("header_id")))
+def convert_raw_lines(lines: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
+    """The data lines of raw deliveries as ``line_id``, ``file_name``, ``labels_derived`` and the 33 source columns.
+
+    A file may have its columns in any order, give the cancellation reasons 1 to 4 as the letters A to D, and
+    lack both delay labels. Those are then derived: 1 from ``late_minutes`` on, and null without minutes.
+    """
+    layouts = checkpoint(_raw_layouts(lines).where("is_convertible").drop("is_convertible"))
+    filled = lookup_join(lines.where(has_content(F.col("line_text"))), layouts, "file_name")
+
+    def text_of(name: str) -> Column:
+        text = F.get("fields", F.col("places")[SOURCE_COLUMNS.index(name)])
+        if name == "cancellation_reason":
+            return F.when(F.length(text) == 1, F.translate(text, "ABCD", "1234")).otherwise(text)
+        return text
+
+    data_lines = with_fields(filled.where("line_id != header_id"))
+    typed = data_lines.select("line_id", "file_name", "labels_derived", *typed_columns(text_of))
+    is_late = {label: (F.col(minutes) >= late_minutes).cast("int") for label, minutes in _MINUTES_OF_LABEL.items()}
+    return typed.withColumns(
+        {label: F.when(F.col("labels_derived"), derived).otherwise(F.col(label)) for label, derived in is_late.items()}
     )
 
 
-def _bad_lines(data_lines: DataFrame) -> DataFrame:
-    text, is_accepted = F.col("line_text"), F.col("header_id").isNotNull()
-    fields = F.regexp_count(F.regexp_replace(text, '"[^"]*"', ""), F.lit(",")) + 1
-    wrong_shape = (
-        F.when(~is_accepted, "bad_header")
-        .when(fields < len(SOURCE_COLUMNS), "too_few_fields")
-        .when(fields > len(SOURCE_COLUMNS), "too_many_fields")
-    )
-    reason = F.coalesce("wrong_shape", F.when(F.col("bad_column").isNotNull(), "bad_integer"))
+def unconvertible_files(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` of each file that ``convert_raw_lines`` leaves out for its header."""
+    return _raw_layouts(lines).where("NOT is_convertible").select("file_name")
+
+
+def _raw_layouts(lines: DataFrame) -> DataFrame:
+    """Per file: its ``header_id``, and the ``places`` of the source columns in its lines, -1 where it lacks one."""
+    names = _header_names()
+    is_full = F.sort_array(names) == array_literal(sorted(SOURCE_COLUMNS), "string")
+    lacks_labels = F.sort_array(names) == array_literal(sorted({*SOURCE_COLUMNS} - {*_MINUTES_OF_LABEL}), "string")
+    places = F.transform(array_literal(SOURCE_COLUMNS, "string"), lambda name: F.array_position(names, name) - 1)
     return (
-        data_lines.where(~(is_accepted & text.rlike(_PLAIN_LINE)))
-        .withColumn("wrong_shape", wrong_shape)
-        .withColumn("bad_column", F.when(F.col("wrong_shape").isNull(), _first_bad_integer(text)))
-        .select("line_id", "file_name", "line_no", reason.alias("reason"), "bad_column", "line_text")
-        .where(F.col("reason").isNotNull())
+        lines.groupBy("file_name")
+        .agg(_first_line())
+        .select(
+            "file_name",
+            F.col("first.line_id").alias("header_id"),
+            places.cast("array<int>").alias("places"),
+            lacks_labels.alias("labels_derived"),
+            (is_full | lacks_labels).alias("is_convertible"),
+        )
     )
 
 
-def _first_line() -> Column:
-    return F.min(F.struct("line_no", "line_id", "line_text"))
-
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that should hold a flight, with ``is_rejected`` where their file has a wrong header.
 
-def _has_content(line: Column) -> Column:
-    return F.ltrim(line) != ""
+    In an ordinary file, the only line that looks like the header is the header. So the lines are joined only
+    to the few files that are rejected or repeat it.
+    """
+    looks_like_header = is_flight_header(F.col("line_text"))
+    files = lines.groupBy("file_name").agg(_first_line(), F.count_if(looks_like_header).alias("headers"))
+    files = files.withColumn("is_rejected", ~is_flight_header(F.col("first.line_text")))
+    unusual = files.where("is_rejected OR headers > 1")
+    unusual = checkpoint(unusual.select("file_name", "is_rejected", F.col("first.line_id").alias("first_id")))
+    is_data = F.coalesce(F.col("is_rejected") | (F.col("line_id") != F.col("first_id")), ~looks_like_header)
+    return lookup_join(lines.where(has_content(F.col("line_text"))), unusual, "file_name", "left").where(is_data)
 
 
-def _first_bad_integer(line: Column) -> Column:
-    """The name of the first integer column whose field is neither empty nor a 32-bit integer."""
-    as_text = F.from_csv(line, ", ".join(f"{name} string" for name in SOURCE_COLUMNS), CSV_OPTIONS)
-    names = [name for name, kind in SOURCE_TYPES.items() if kind == "int"]
+def _first_line() -> Column:
+    return F.min(F.struct("line_no", "line_id", "line_text")).alias("first")
 
-    def name_if_bad(field: Column, name: Column) -> Column:
-        is_integer = field.rlike(r"\A[+-]?[0-9]+\z") & field.try_cast("int").isNotNull()
-        return F.when((field != "") & ~is_integer, name)
 
-    # Passing the parsed line through a one-element array keeps it from being parsed once per field.
-    integer_fields = F.transform(F.array(as_text), lambda record: F.array(*(record[name] for name in names)))
-    return F.get(F.array_compact(F.zip_with(integer_fields[0], array_literal(names, "string"), name_if_bad)), 0)
+def _header_names() -> Column:
+    return F.split(F.lower("first.line_text"), ",")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -59,12 +61,45 @@ def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReade
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match ``pattern``, looked up with the session's own storage settings."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
+def hidden_uris(spark: SparkSession, pattern: str) -> list[str]:
+    """What Spark's readers silently pass over at or below ``pattern``: names that start with ``_`` or ``.``."""
+    statuses = [status for status in _glob(spark, pattern) if status.getPath().getName().startswith(("_", "."))]
+    statuses = [status for status in statuses if status.isFile()]
+    while _glob(spark, pattern):
+        statuses += _glob(spark, f"{pattern}/[_.]*")
+        pattern += "/[^_.]*"
+    return [status.getPath().toUri().toString() for status in statuses]
+
+
+def read_start(spark: SparkSession, uri: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, unpacked as Spark's readers would unpack them."""
+    path, file_system = _locate(spark, spark._jvm.java.net.URI(uri))
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(path)
+    with closing(codec.createInputStream(file_system.open(path)) if codec else file_system.open(path)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
+def write_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file."""
+    path, file_system = _locate(spark, location)
+    file_system.create(path).close()
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in ``parent`` whose write ran to its end, in sorted order."""
     markers = matching_paths(spark, f"{escape_glob(parent)}/*/{_FINISHED_MARKER}")
     return sorted(marker.split("/")[-2] for marker in markers)
+
+
+def _locate(spark: SparkSession, location: object) -> tuple:
+    """A Hadoop path and its file system. PySpark has no interface of its own for listing or opening files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def _glob(spark: SparkSession, pattern: str) -> Sequence:
+    path, file_system = _locate(spark, pattern)
+    return file_system.globStatus(path) or ()

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from gatecast.flights import SOURCE_SCHEMA
 from gatecast.operators.bounded import collect_bounded
 from gatecast.session import in_parallel
-from gatecast.sources.csv_files import FileNamer, base_name, read_delivery
+from gatecast.sources.csv_files import FileNamer, base_name, empty_files, hidden_files, read_files
 from gatecast.sources.files import arriving_files, escape_glob, finished_folders, read_parquet, replace_parquet
 from gatecast.streaming.job import StreamJob
 
 
 class CsvIngest(StreamJob):
-    """Appends the typed rows of arriving files to ``flights``, and lists wrong headers in ``rejected_files``.
+    """Appends the typed rows of arriving files to ``flights``, and lists the others in ``rejected_files``.
 
     Each micro-batch writes a folder of its own in both tables. A repeated batch replaces that folder, and
     readers take only finished folders, so every line is loaded exactly once.
@@ -25,13 +25,16 @@ class CsvIngest(StreamJob):
         """Watch ``input_path``, in which files must appear whole, for example by being moved there.
 
         The stream only tracks which files are new. They are read as any other delivery is, so a large file
-        is split over many tasks and its header still decides for all of them.
+        is split over many tasks and its header still decides for all of them. Empty files and hidden names never
+        reach a stream, so each start lists those that are there.
         """
+        unseen = hidden_files(self.spark, input_path, name_of).union(empty_files(self.spark, input_path, name_of))
+        replace_parquet(unseen, f"{self.folder}/rejected_files/batch=unseen")
 
         def load(new_files: DataFrame, tag: str) -> None:
             paths = [escape_glob(row.path) for row in collect_bounded(new_files, files_per_batch, "new files")]
             if paths:
-                delivery = read_delivery(self.spark, paths, name_of)
+                delivery = read_files(self.spark, paths, name_of)
                 writes = [
                     lambda: replace_parquet(delivery.flights, f"{self.folder}/flights/batch={tag}"),
                     lambda: replace_parquet(delivery.rejected_files, f"{self.folder}/rejected_files/batch={tag}"),
@@ -51,7 +54,7 @@ class CsvIngest(StreamJob):
         return self._read("flights", f"file_name string, {SOURCE_SCHEMA}")
 
     def rejected_files(self) -> DataFrame:
-        return self._read("rejected_files", "file_name string, file_uri string")
+        return self._read("rejected_files", "file_name string, file_uri string, reason string")
 
     def _read(self, table: str, schema: str) -> DataFrame:
         parent = f"{self.folder}/{table}"

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from gatecast.flights import CATEGORY_FEATURES, LABELS, NUMBER_FEATURES, SOURCE_COLUMNS
-from gatecast.sources.csv_files import HEADER
+from gatecast.sources.csv_fields import HEADER
 from gatecast.sources.tables import SCHEMAS
 
 FILES_PER_TABLE = 3
@@ -102,15 +102,19 @@ def _roughen_reports(rows: list[dict], plans: list[dict], chance: random.Random)
 
 
 def _odd_lines() -> list[dict]:
-    integers = ("+7", "-0", "2147483647", "2147483648", "-2147483648", "0000000000005", "7 ", "-", "1e3", '"8"')
-    strings = ('""', '"a,b"', '"say ""hi"", twice"', " x ", "back\\", '"back\\"', "#")
+    integers = ("+7", "-0", "2147483647", "2147483648", "-2147483648", "0000000000005", "7 ", "７", "-", "1e3", '"8"')
+    strings = ('""', '"a,b"', '"say ""hi"", twice"', " x ", "back\\", '"back\\"', "#", "a\rb")
     body = [
         *(with_field("distance", text) for text in integers),
         *(with_field("tail_number", text) for text in strings),
+        *("\t", "\r", GOOD_LINE + "\r"),
         *("", "  ", ",", "#note", GOOD_LINE[:-1], GOOD_LINE + ",", GOOD_LINE + " ", HEADER, GOOD_LINE, GOOD_LINE),
     ]
     files = {
         "odd name+[1]=%20*é.csv": [HEADER.title(), *body],
+        "遅" * 300: [HEADER, GOOD_LINE],
+        "_late/.csv": [HEADER, GOOD_LINE],
+        "marked.csv": ["\ufeff" + HEADER, GOOD_LINE],
         "blank first.csv": ["", HEADER, GOOD_LINE],
         "padded header.csv": [HEADER + " ", GOOD_LINE],
         "repeated name.csv": [HEADER + ",year", GOOD_LINE],

@@ -29,6 +29,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """How many bytes the local session has read from files so far, apart from shuffles."""
+    return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over the tables of a data folder."""
     connection = duckdb.connect()

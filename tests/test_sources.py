@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from gatecast.flights import SOURCE_COLUMNS, SOURCE_TYPES
 from gatecast.plans import deliveries, evaluation, ingestion
-from gatecast.sources.csv_files import HEADER, export_flights, read_delivery, read_export, read_lines
-from gatecast.sources.csv_lines import load_with_quarantine
+from gatecast.sources.csv_fields import HEADER
+from gatecast.sources.csv_files import export_flights, read_delivery, read_export, read_lines
+from gatecast.sources.csv_lines import check_headers, load_with_quarantine
 from gatecast.sources.keyed_table import KeyedTable
-from gatecast.sources.tables import read_table
+from gatecast.sources.tables import SCHEMAS, read_table
+from gatecast.streaming.ingest import CsvIngest
 from tests.awkward_tables import GOOD_LINE, with_field
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, bytes_read, rows_of, session_settings
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000"}
 
@@ -30,6 +32,11 @@ def write_files(folder: Path, **files: list[str]) -> str:
     return str(folder)
 
 
+def line_table(spark, files: dict[str, list[str]]):
+    lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
+    return spark.createDataFrame([(place, *line) for place, line in enumerate(lines)], SCHEMAS["flight_lines"])
+
+
 def test_a_bad_value_nulls_only_its_own_field(spark, tmp_path):
     integers = {"0005": 5, "+12": 12, "-3": -3, '"7"': 7, "2147483647": 2147483647}
     integers |= dict.fromkeys(["", '""', "12.0", "NA", " 12", "12 ", "2147483648", "1e3"])
@@ -63,6 +70,73 @@ def test_a_wrong_header_rejects_every_split_of_its_file(spark, tmp_path):
     assert rows_of(rejected) == [("blank.csv",), ("headless.csv",), ("swapped.csv",)]
 
 
+def test_all_readers_agree_on_odd_files_and_odd_characters(spark, tmp_path):
+    long_name = "遅" * 80
+    odd = ["\t", with_field("cancelled", "１"), with_field("cancelled", "1\t"), with_field("airline", "Q\rV")]
+    files = {long_name: [HEADER, *odd], "marked": ["\ufeff" + HEADER, GOOD_LINE], "_late": [HEADER, GOOD_LINE], "empty": []}
+    path = write_files(tmp_path / "in", **files)
+    Path(path, "_SUCCESS").touch()
+    loaded = [(None, None, None), (2023, "QV7", None), (2023, "QV7", None), (2023, "Q\rV", 0)]
+    rejected = [("marked.csv", "bad_header"), ("_late.csv", "hidden_name"), ("empty.csv", "empty")]
+
+    batch, stream = read_delivery(spark, path), CsvIngest(spark, str(tmp_path / "stream"))
+    stream.start(path).awaitTermination()
+    for flights, left_out in ((batch.flights, batch.rejected_files), (stream.flights(), stream.rejected_files())):
+        expected = [(f"{long_name}.csv", *row) for row in loaded]
+        assert_same_rows(flights.select("file_name", "year", "airline", "cancelled"), expected)
+        assert_same_rows(left_out.select("file_name", "reason"), rejected)
+
+    lines = line_table(spark, {name: files[name] for name in (long_name, "marked")})
+    assert_same_rows(check_headers(lines).select("file_name", "status"), [(long_name, "ok"), ("marked", "different_columns")])
+    clean, quarantine = load_with_quarantine(lines, str(tmp_path / "strict"))
+    assert rows_of(clean.select("year", "airline", "cancelled")) == loaded[-1:]
+    reasons = [("too_few_fields", None), *[("bad_integer", "cancelled"), ("bad_header", None)] * 2]
+    assert_same_rows(quarantine.select("reason", "bad_column"), reasons)
+
+
+def test_headers_are_judged_in_a_store_that_only_spark_can_open(spark, tmp_path):
+    path = write_files(tmp_path / "in", good=[HEADER, GOOD_LINE], bad=[GOOD_LINE, GOOD_LINE])
+    Path(path, "a b.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{GOOD_LINE}".encode()))
+    with session_settings(spark, {"fs.viewfs.mounttable.store.link./in": f"file://{tmp_path}"}):
+        delivery = read_delivery(spark, "viewfs://store/in/in")
+        assert rows_of(delivery.flights.select("file_name")) == [("a b.csv.gz",), ("good.csv",)]
+    assert rows_of(delivery.rejected_files.select("file_name", "reason")) == [("bad.csv", "bad_header")]
+
+
+def test_accepted_files_are_read_once_and_rejected_ones_not_at_all(spark, tmp_path):
+    path = write_files(tmp_path / "in", good=[HEADER, *[GOOD_LINE] * 30_000], bad=[GOOD_LINE] * 30_000)
+    before = bytes_read(spark)
+    assert read_delivery(spark, path).flights.where("distance = 310").count() == 30_000
+    assert 1 <= (bytes_read(spark) - before) / Path(path, "good.csv").stat().st_size < 1.1
+
+
+def test_raw_deliveries_are_reordered_and_get_labels_from_their_minutes(spark, tmp_path):
+    record = dict(zip(SOURCE_COLUMNS, with_field("cancellation_reason", "C").split(",")))
+    names = [name for name in reversed(SOURCE_COLUMNS) if not name.endswith("_index")]
+    records = [record, record | {"arrival_delay": "", "cancellation_reason": "c"}]
+    raw = [",".join(names).upper(), *(",".join(own[name] for name in names) for own in records)]
+    files = {"raw": raw, "full": [HEADER, " ", GOOD_LINE], "other": [HEADER + ",gate", GOOD_LINE]}
+    line_table(spark, files).write.parquet(f"{tmp_path}/flight_lines.parquet")
+
+    converted = ingestion.raw_delivery_conversion(spark, str(tmp_path), str(tmp_path), late_minutes=5)
+    assert_same_rows(
+        converted.select("labels_derived", "departure_delay_index", "arrival_delay_index", "cancellation_reason"),
+        [(True, 1, 0, 3), (True, 1, None, None), (False, 0, 0, None)],
+    )
+    assert rows_of(spark.read.parquet(f"{tmp_path}/rejected_files")) == [("other",)]
+    written = read_delivery(spark, f"{tmp_path}/converted_flights")
+    assert_same_rows(written.flights.drop("file_name"), converted.select(*SOURCE_COLUMNS))
+    assert written.rejected_files.isEmpty()
+
+
+def test_repair_replaces_resolved_codes_and_nothing_else(spark, awkward_dir, tmp_path):
+    resolved = ingestion.airport_code_repair(spark, awkward_dir, str(tmp_path))
+    airports = dict(resolved.select("code", "airport").dropna().collect())
+    expected = read_table(spark, awkward_dir, "flights").replace(airports, subset=["origin_airport", "destination_airport"])
+    assert airports
+    assert_same_rows(read_table(spark, f"{tmp_path}/repaired", "flights"), expected)
+
+
 def test_subfolders_are_read_and_their_names_change_no_column(spark, tmp_path):
     write_files(tmp_path / "year=1999", a=[HEADER, GOOD_LINE])
     write_files(tmp_path / "late", b=[HEADER, GOOD_LINE])

@@ -1,7 +1,8 @@
 """The continuous jobs, run over the input tables.
 
 A job ends when it has caught up, and a later run with the same ``output_dir`` takes in only the files that
-were added since. With an ``interval``, such as "1 minute", it keeps running instead.
+were added since. With an ``interval``, such as "1 minute", it keeps running instead. Jobs that keep state
+spread it over ``state_partitions``, which is fixed by their first run.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from gatecast.session import output_folder
 from gatecast.sources.tables import read_table, stream_table
 from gatecast.streaming.evaluation import DailyConfusion, LiveEvaluation
 from gatecast.streaming.filings import PlanScoring, UnseenCategories
+from gatecast.streaming.job import STATE_PARTITIONS, stateful_session
 from gatecast.streaming.online_learning import OnlineLogistic
 from gatecast.streaming.outcomes import OutcomeUpsert
 
@@ -26,18 +28,28 @@ def stream_plan_scoring(
 
 
 def stream_unseen_categories(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Warn, as plans arrive, about airlines and airports that the models in service have never seen."""
+    spark = stateful_session(spark, state_partitions)
     job = UnseenCategories(spark, _folder(spark, output_dir, "unseen_categories"), interval)
     job.start(stream_table(spark, data_dir, "flight_plans"), _weights(spark, data_dir)).awaitTermination()
     return job.warnings()
 
 
 def stream_confusion_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep each model's daily confusion cells and accuracy current as forecasts are logged."""
+    spark = stateful_session(spark, state_partitions)
     job = DailyConfusion(spark, _folder(spark, output_dir, "daily_confusion"), interval)
     job.start(stream_table(spark, data_dir, "forecasts")).awaitTermination()
     return job.cells()
@@ -53,9 +65,14 @@ def stream_outcome_upsert(
 
 
 def stream_live_evaluation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Match live arrival forecasts with outcomes as both come in, and keep each airline's confusion cells."""
+    spark = stateful_session(spark, state_partitions)
     job = LiveEvaluation(spark, _folder(spark, output_dir, "live_evaluation"), interval)
     plans, reports = (stream_table(spark, data_dir, table) for table in ("flight_plans", "outcome_reports"))
     job.start(plans, reports, _weights(spark, data_dir)).awaitTermination()
@@ -63,12 +80,17 @@ def stream_live_evaluation(
 
 
 def stream_online_logistic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep updating the stored logistic models from outcomes as they arrive, and list their weights."""
+    spark = stateful_session(spark, state_partitions)
     job = OnlineLogistic(spark, _folder(spark, output_dir, "online_logistic"), interval)
-    reports, stored = stream_table(spark, data_dir, "outcome_reports"), _weights(spark, data_dir)
-    job.start(reports, lambda: read_table(spark, data_dir, "flight_plans"), stored).awaitTermination()
+    plans, reports = (stream_table(spark, data_dir, table) for table in ("flight_plans", "outcome_reports"))
+    job.start(plans, reports, _weights(spark, data_dir)).awaitTermination()
     return job.weights()
 
 

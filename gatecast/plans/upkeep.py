@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,23 +19,28 @@ from gatecast.sources.tables import read_table
 VOCABULARY_SCHEMA = "feature string, category string, category_index int, row_count bigint, is_new boolean"
 
 
-def vocabulary_extension(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: str | None = None
-) -> DataFrame:
+def vocabulary_extension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the plans' new airlines and airports to the stored numbering, without moving any number.
 
-    A new table starts as the vocabulary of the past flights. A ``delivery`` of plans is merged only once;
-    without a name, it is recognised by its plan ids.
+    A new table starts as the vocabulary of the past flights. Each plan is counted once, however often and in
+    whatever company it is delivered: new plans are first noted in ``counted_plans``, and then every noted delivery
+    that the vocabulary lacks is merged, which also finishes a run that stopped between the two.
     """
-    path = output_folder(spark, output_dir, "vocabulary") + "/vocabulary"
-    table = KeyedTable(spark, path, VOCABULARY_SCHEMA, ["feature", "category"])
+    folder = output_folder(spark, output_dir, "vocabulary")
+    table = KeyedTable(spark, f"{folder}/vocabulary", VOCABULARY_SCHEMA, ["feature", "category"])
     if not table.exists():
         known = learn_vocabulary(read_table(spark, data_dir, "flights"), CATEGORY_FEATURES)
         table.replace(known.withColumn("is_new", F.lit(False)))
-    plans = read_table(spark, data_dir, "flight_plans")
-    delivery = delivery or f"plans_{plans.agg(F.hex(F.bit_xor(F.xxhash64('plan_id')))).first()[0]}"
-    if not table.has_tag(delivery):
-        table.upsert(extend_vocabulary(table.read(), category_counts(plans, CATEGORY_FEATURES)), delivery)
+    plans = read_table(spark, data_dir, "flight_plans").select("plan_id", *CATEGORY_FEATURES)
+    counted = KeyedTable(spark, f"{folder}/counted_plans", plans.schema, ["plan_id"])
+    new_plans = plans.join(counted.read(), "plan_id", "left_anti")
+    if not new_plans.isEmpty():
+        counted.upsert(new_plans, f"delivery_{uuid.uuid4().hex}")
+    merged = set(table.tags())
+    for delivery in counted.tags():
+        if delivery not in merged:
+            counts = category_counts(counted.written_with(delivery), CATEGORY_FEATURES)
+            table.upsert(extend_vocabulary(table.read(), counts), delivery)
     return table.read()
 
 

@@ -55,8 +55,13 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._commits())
 
-    def has_tag(self, tag: str) -> bool:
-        return any(commit.tag == tag for commit in self._commits())
+    def tags(self) -> list[str]:
+        """The tags of the commits so far, oldest first."""
+        return [commit.tag for commit in self._commits() if commit.tag]
+
+    def written_with(self, tag: str) -> DataFrame:
+        """The rows of the commit with that tag."""
+        return self._rows_of(*(commit for commit in self._commits() if commit.tag == tag))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` the upsert with that tag."""

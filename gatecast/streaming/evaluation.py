@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,23 +10,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gatecast.flights import ARRIVAL_DELAY, MODEL_KEY, Task, positive_label_of
 from gatecast.functions.classes import is_binary
-from gatecast.functions.columns import all_present
+from gatecast.functions.columns import as_rows
 from gatecast.operators.confusion import CELLS, accuracy_pct, cell_counts, cell_total
 from gatecast.operators.diagnostics import score_date
-from gatecast.operators.joins import salted_join
 from gatecast.operators.linear_scoring import with_margin
-from gatecast.operators.ordered import last_per_key
-from gatecast.operators.outcomes import REPORT_ORDER
-from gatecast.session import cached, in_parallel
+from gatecast.session import checkpoint
 from gatecast.sources.keyed_table import KeyedTable
 from gatecast.streaming.job import StreamJob
+from gatecast.streaming.matching import outcome_changes
 
 # A report counts for a plan if it was made from the plan's filing until this much later.
 REPORTING_WINDOW = timedelta(days=7)
 
 _CELL_FIELDS = ", ".join(f"{cell} bigint" for cell in CELLS)
-_FORECAST_TYPES = {"filed_at": "timestamp_ntz", "airline": "string", "prediction": "double"}
-_REPORT_TYPES = {"reported_at": "timestamp_ntz", "report_id": "bigint", "label": "int"}
 
 
 class DailyConfusion(StreamJob):
@@ -51,63 +46,29 @@ class DailyConfusion(StreamJob):
 class LiveEvaluation(StreamJob):
     """Matches each plan's forecast with its latest report, and keeps each airline's confusion cells.
 
-    Either side may come first, by any length of time, so a stream-stream join would hold every row in its
-    state forever. The job keeps three tables instead: ``matches`` has each plan with its latest report so
-    far, ``waiting`` the reports whose plan has not come, and ``cells`` the totals. A batch takes the plans
-    that it touches out of the totals, and puts them back in as they now stand.
+    A batch takes the outcomes that it revises out of the totals in ``cells``, and puts the new ones in.
     """
 
     def start(
         self, plans: DataFrame, reports: DataFrame, weights: DataFrame, task: Task = ARRIVAL_DELAY
     ) -> StreamingQuery:
-        # A plan that cannot be scored is kept, without a prediction, so that its reports do not wait forever.
-        forecasts = with_margin(plans, weights, task.name).select(
-            "plan_id", "filed_at", "airline", (F.col("margin") > 0).cast("double").alias("prediction")
-        )
-        outcomes = reports.where(all_present(["plan_id", "reported_at"])).select(
-            "plan_id", *REPORT_ORDER, F.when(~F.col("withdrawn"), F.col(task.label)).alias("label")
-        )
-        events = forecasts.unionByName(outcomes, allowMissingColumns=True)
-        return self._start_batches(events, lambda batch, tag: self._apply(batch, tag, task.positive_label))
+        scored = with_margin(plans, weights, task.name).where(F.col("margin").isNotNull())
+        prediction = (F.col("margin") > 0).cast("double").alias("prediction")
+        in_time = F.col("reported_at").between(F.col("filed_at"), F.col("filed_at") + F.lit(REPORTING_WINDOW))
+        changes = outcome_changes(scored.select("plan_id", "filed_at", "airline", prediction), reports, in_time)
+        return self._start_batches(changes, lambda batch, tag: self._apply(batch, tag, task))
 
     def cells(self) -> DataFrame:
         return self._cells().read()
 
-    def _apply(self, events: DataFrame, tag: str, positive_label: int) -> None:
-        """Every table is read as it was before this batch, so a repeat of the batch writes the same rows."""
-        matches = self._table("matches", _FORECAST_TYPES | _REPORT_TYPES, key="plan_id")
-        waiting = self._table("waiting", _REPORT_TYPES, key="report_id")
-        is_report = F.col("report_id").isNotNull()
-        reports = events.where(is_report).select("plan_id", *_REPORT_TYPES).unionByName(waiting.read(before=tag))
-        mentioned = reports.select("plan_id").distinct()
-        with cached(matches.read(before=tag).join(mentioned, "plan_id", "left_semi")) as before:
-            plans = before.unionByName(events.where(~is_report))
-            forecasts = plans.select("plan_id", *_FORECAST_TYPES)
-            with cached(salted_join(reports.distinct(), forecasts, "plan_id", "report_id", "left")) as paired:
-                filed_at = F.col("filed_at")
-                in_time = paired.where(F.col("reported_at").between(filed_at, filed_at + F.lit(REPORTING_WINDOW)))
-                after = matches.upsert(last_per_key(plans.unionByName(in_time), ["plan_id"], REPORT_ORDER), tag)
-                cells = _revised(self._cells().read(before=tag), before, after, positive_label)
-                writes = [
-                    lambda: waiting.replace(paired.where(filed_at.isNull()), tag),
-                    lambda: self._cells().replace(cells, tag),
-                ]
-                in_parallel(self.spark, writes)
-
-    def _table(self, name: str, types: dict[str, str], key: str) -> KeyedTable:
-        schema = ", ".join(f"{column} {kind}" for column, kind in {"plan_id": "bigint", **types}.items())
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, [key])
+    def _apply(self, changes: DataFrame, tag: str, task: Task) -> None:
+        """The totals are read as they were before this batch, so a repeat of it counts nothing twice."""
+        signed = as_rows({"label": F.col("old")[task.label], "sign": -1}, {"label": F.col("new")[task.label], "sign": 1})
+        by_airline = changes.select("airline", "prediction", signed).groupBy("airline")
+        # Spark saves its own state only for a batch that is computed, so a repeated one is computed too.
+        differences = checkpoint(by_airline.agg(*cell_counts(task.positive_label, weight="sign")))
+        totals = self._cells().read(before=tag).unionByName(differences).groupBy("airline")
+        self._cells().replace(totals.agg(*(F.sum(cell).alias(cell) for cell in CELLS)).where(cell_total() > 0), tag)
 
     def _cells(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/cells", f"airline string, {_CELL_FIELDS}", ["airline"])
-
-
-def _revised(cells: DataFrame, before: DataFrame, after: DataFrame, positive_label: int) -> DataFrame:
-    """``cells`` without the matches as they were ``before``, and with them as they are ``after``."""
-
-    def cells_of(matches: DataFrame, sign: int) -> DataFrame:
-        judged = matches.where(F.col("prediction").isNotNull()).withColumn("sign", F.lit(sign))
-        return judged.groupBy("airline").agg(*cell_counts(positive_label, weight="sign"))
-
-    parts = reduce(DataFrame.unionByName, [cells, cells_of(before, -1), cells_of(after, 1)])
-    return parts.groupBy("airline").agg(*(F.sum(cell).alias(cell) for cell in CELLS)).where(cell_total() > 0)

@@ -10,7 +10,30 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gatecast.sources.keyed_table import KeyedTable
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS = 8
+
+# RocksDB keeps state on disk, and with a change log a batch saves only the entries that it touched.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stateful_session(spark: SparkSession, state_partitions: int = STATE_PARTITIONS) -> SparkSession:
+    """A copy of the session for a stream that keeps state, so that its settings reach no other query.
+
+    The state is spread over ``state_partitions`` stores, a number that a job keeps for life. Each store is saved
+    with every batch, so a few suit running totals, while state for each plan wants about one per core.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    settings = spark.conf.getAll | _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_partitions)}
+    for name, value in settings.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
 
 
 @dataclass(frozen=True)
@@ -19,15 +42,11 @@ class StreamJob:
 
     With an ``interval``, such as ``"1 minute"``, its query runs until it is stopped. Without one, it works
     through what has arrived so far and then ends, which suits a scheduler.
-
-    Running totals are kept in ``state_partitions`` stores. Each is saved with every batch, and the totals
-    are few and summed before the shuffle, so the thousands of partitions that suit a join would only cost.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
-    state_partitions: int = 8
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -44,16 +63,10 @@ class StreamJob:
         """Keep ``table`` equal to a streaming aggregation, writing only the rows that each batch changes."""
 
         def apply(changed: DataFrame, tag: str) -> None:
-            if table.has_tag(tag):
+            if tag in table.tags():
                 # The rows are in the table, but Spark saves its own state only for a batch that is computed.
                 changed.write.format("noop").mode("overwrite").save()
             else:
                 table.upsert(changed, tag)
 
-        # A query takes a copy of the session's settings when it starts, and keeps this one for life.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-        try:
-            return self._start_batches(aggregated, apply, mode="update")
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        return self._start_batches(aggregated, apply, mode="update")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -11,25 +11,22 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatecast.flights import LABELS, TASKS, Task
-from gatecast.functions.classes import is_binary, sigmoid, softplus
+from gatecast.flights import TASKS, Task
+from gatecast.functions.classes import sigmoid, softplus
 from gatecast.operators.bounded import collect_bounded, small_table
 from gatecast.operators.encoding import MAX_MODEL_CATEGORIES, Encoding
 from gatecast.operators.joint_logistic import Problem, fit_jointly
 from gatecast.operators.linear_scoring import INTERCEPT, with_margin
-from gatecast.operators.outcomes import REPORT_ORDER, latest_reports
 from gatecast.session import checkpoint, in_parallel
 from gatecast.sources.keyed_table import KeyedTable
 from gatecast.streaming.job import StreamJob
+from gatecast.streaming.matching import outcome_changes
 
 # How far a stored weight is expected to be off, in log odds. For a number this applies per 1,000 units.
 PRIOR_SPREAD = 0.3
 _NUMBER_UNITS = 1000
 
 _WEIGHT_SCHEMA = "task string, feature string, category string, stored_weight double, weight double, spread double"
-_LEARNED_SCHEMA = "plan_id bigint, reported_at timestamp_ntz, report_id bigint, " + ", ".join(
-    f"{label} int" for label in LABELS
-)
 _HISTORY_SCHEMA = "batch string, task string, new_outcomes bigint, log_loss double"
 
 
@@ -49,20 +46,18 @@ class OnlineLogistic(StreamJob):
     update of Chapelle and Li, "An Empirical Evaluation of Thompson Sampling" (NIPS 2011). It needs no
     learning rate, and new airlines and airports get a weight when they first appear.
 
-    The table ``learned`` remembers which labels each plan has contributed. Copies and outdated reports
-    therefore teach nothing, a correction replaces the old label, and a withdrawal takes its pull back.
+    Only changes of a plan's latest report are learned. Copies and outdated reports therefore teach nothing, a
+    correction replaces the old label, a withdrawal takes its pull back, and an early report waits for its plan.
     """
 
-    def start(self, reports: DataFrame, read_plans: Callable[[], DataFrame], stored: DataFrame) -> StreamingQuery:
-        """Learn from ``reports``. A new job starts from the ``stored`` weights.
-
-        ``read_plans`` is called for every batch; a report on a plan that is not filed by then is ignored.
-        """
+    def start(self, plans: DataFrame, reports: DataFrame, stored: DataFrame) -> StreamingQuery:
+        """Learn from the two streams. A new job starts from the ``stored`` weights."""
         if not self._weights().exists():
             is_number = (F.col("category") == "") & (F.col("feature") != INTERCEPT)
             spread = PRIOR_SPREAD / F.when(is_number, _NUMBER_UNITS).otherwise(1)
             self._weights().replace(stored.withColumns({"stored_weight": F.col("weight"), "spread": spread}))
-        return self._start_batches(reports, lambda batch, tag: self._apply(batch, read_plans(), tag))
+        terms = dict.fromkeys(term for task in TASKS.values() for term in task.formula.terms)
+        return self._start_batches(outcome_changes(plans.select("plan_id", *terms), reports), self._apply)
 
     def weights(self) -> DataFrame:
         """The current weights, usable wherever ``stored_weights`` is, with the values they started from."""
@@ -72,15 +67,12 @@ class OnlineLogistic(StreamJob):
         """Per batch and task, the ``new_outcomes`` and their mean ``log_loss`` before they were learned."""
         return self._history().read()
 
-    def _apply(self, reports: DataFrame, plans: DataFrame, tag: str) -> None:
+    def _apply(self, changes: DataFrame, tag: str) -> None:
         """All tables are read as they were before this batch, so a repeat of it learns nothing twice."""
-        learned = KeyedTable(self.spark, f"{self.folder}/learned", _LEARNED_SCHEMA, ["plan_id"])
         weights = self._weights().read(before=tag)
         rows = collect_bounded(weights, MAX_MODEL_CATEGORIES, "weights in the models")
         current = {(row.task, row.feature, row.category): row for row in rows}
-        terms = dict.fromkeys(term for task in TASKS.values() for term in task.formula.terms)
-        news = checkpoint(_news(reports, learned.read(before=tag)).join(plans.select("plan_id", *terms), "plan_id"))
-        learned.upsert(news, tag)
+        news = checkpoint(changes)
         lessons = in_parallel(self.spark, [partial(_learn, task, news, weights, current) for task in TASKS.values()])
         current |= {row[:3]: row for lesson in lessons for row in lesson.weights}
         record = [(tag, task, lesson.new_outcomes, lesson.log_loss) for task, lesson in zip(TASKS, lessons)]
@@ -94,19 +86,8 @@ class OnlineLogistic(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/history", _HISTORY_SCHEMA, ["batch", "task"])
 
 
-def _news(reports: DataFrame, learned: DataFrame) -> DataFrame:
-    """The reports that are later than the one already learned from, with that one as ``old``.
-
-    Labels that are withdrawn, or are not 0 or 1, become null.
-    """
-    valid = {label: F.when(~F.col("withdrawn") & is_binary(label), F.col(label)) for label in LABELS}
-    old = learned.select("plan_id", F.struct(*REPORT_ORDER).alias("old_order"), F.struct(*LABELS).alias("old"))
-    compared = latest_reports(reports).withColumns(valid).join(old, "plan_id", "left")
-    return compared.where(F.col("old_order").isNull() | (F.struct(*REPORT_ORDER) > F.col("old_order")))
-
-
 def _learn(task: Task, news: DataFrame, weights: DataFrame, current: Mapping[tuple, Row]) -> _Lesson:
-    formula, new, old = task.formula, F.col(task.label), F.col("old")[task.label]
+    formula, new, old = task.formula, F.col("new")[task.label], F.col("old")[task.label]
     changed = with_margin(news.where(formula.is_complete() & ~new.eqNullSafe(old)), weights, task.name)
     # A label that is taken back gives way to the model's own probability, which pulls in no direction.
     counts = changed.groupBy(*formula.terms).agg(

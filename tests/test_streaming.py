@@ -16,13 +16,15 @@ from gatecast.flights import LABELS, TASKS
 from gatecast.operators.linear_scoring import with_margin
 from gatecast.plans import deliveries, equivalent_sql, live, scoring
 from gatecast.sources import keyed_table
-from gatecast.sources.csv_files import HEADER
+from gatecast.sources.csv_fields import HEADER
 from gatecast.sources.tables import read_table, stream_table
+from gatecast.streaming.evaluation import LiveEvaluation
 from gatecast.streaming.ingest import CsvIngest
+from gatecast.streaming.job import stateful_session
 from gatecast.streaming.online_learning import OnlineLogistic
 from gatecast.streaming.outcomes import OutcomeUpsert
 from tests.awkward_tables import FILES_PER_TABLE, GOOD_LINE, with_field
-from tests.support import assert_matches_sql, assert_same_rows, log_losses, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, bytes_read, log_losses, rows_of
 from tests.test_jobs_against_sql import STREAM_JOBS
 
 STREAMED_TABLES = ("flight_plans", "outcome_reports", "forecasts")
@@ -42,7 +44,8 @@ class Inbox:
 
     def add(self, table: str, rows: pa.Table) -> None:
         target = self.folder / f"{table}.parquet"
-        pq.write_table(rows, target / f"added-{len(os.listdir(target))}.parquet")
+        pq.write_table(rows, self.folder / "arriving")
+        (self.folder / "arriving").rename(target / f"added-{len(os.listdir(target))}.parquet")
 
     def deliver_part(self, part: int) -> None:
         for table in STREAMED_TABLES:
@@ -194,6 +197,43 @@ def test_online_learning_follows_only_the_latest_report_on_a_plan(spark, inbox,
     assert_same_rows(history.select("new_outcomes", "log_loss"), [(1, first_loss), *[(0, None)] * 3])
 
 
+def test_online_learning_loses_no_report_that_comes_before_its_plan(spark, awkward_dir, inbox, output, tmp_path):
+    def outcomes(output_dir: str) -> list[tuple]:
+        return rows_of(OnlineLogistic(spark, f"{output_dir}/online_logistic").history().groupBy("task").sum("new_outcomes"))
+
+    for table in ("outcome_reports", "flight_plans"):
+        inbox.add(table, inbox.original(table))
+        live.stream_online_logistic(spark, inbox.path, output)
+    live.stream_online_logistic(spark, awkward_dir, str(tmp_path / "together"))
+    assert outcomes(output) == outcomes(str(tmp_path / "together"))
+    assert all(learned > 100 for _, learned in outcomes(output))
+
+
+@pytest.mark.parametrize("job_type", [LiveEvaluation, OnlineLogistic])
+def test_a_small_batch_costs_no_more_after_ten_times_the_history(spark, large_dir, tmp_path, output, job_type):
+    inbox, session = Inbox(large_dir, tmp_path / "inbox"), stateful_session(spark, state_partitions=2)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    plans = inbox.original("flight_plans").drop_null()
+    streams = [stream_table(session, inbox.path, table) for table in ("flight_plans", "outcome_reports")]
+    job = job_type(session, output, interval="100 milliseconds")
+    query = job.start(*streams, read_table(session, inbox.path, "stored_weights"))
+    costs = []
+    try:
+        for first, end in ((0, 1_500), (1_500, 15_000)):
+            inbox.add("flight_plans", plans[first:end])
+            query.processAllAvailable()
+            before = bytes_read(spark)
+            inbox.report((first, plans["plan_id"][first].as_py(), 5, 1))
+            query.processAllAvailable()
+            state = [batch for batch in query.recentProgress if batch.numInputRows][-1].stateOperators
+            assert {store.numShufflePartitions for store in state} == {2}
+            assert sum(store.numRowsUpdated for store in state) <= 2 < end <= sum(store.numRowsTotal for store in state)
+            costs.append(bytes_read(spark) - before)
+    finally:
+        query.stop()
+    assert costs[1] < 1.2 * costs[0]
+
+
 @pytest.mark.parametrize("job", [*STREAM_JOBS])
 def test_result_is_empty_before_anything_arrives(spark, inbox, output, job):
     assert_same_rows(job(spark, inbox.path, output), [])

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from gatecast.flights import TASKS
 from gatecast.operators.learners import LEARNERS
 from gatecast.plans import (
+    delays,
     deliveries,
     evaluation,
     features,
@@ -24,7 +26,7 @@ from gatecast.plans import (
 )
 from gatecast.session import build_session
 
-_JOB_MODULES = (deliveries, ingestion, features, training, selection, scoring, evaluation, upkeep, live)
+_JOB_MODULES = (deliveries, ingestion, features, training, delays, selection, scoring, evaluation, upkeep, live)
 _CHOICES = {"task": list(TASKS), "learner": list(LEARNERS)}
 
 
@@ -47,8 +49,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            if parameter.kind is not parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
+            if dataclasses.is_dataclass(parameter.default):
+                for field, default in vars(parameter.default).items():
+                    if not isinstance(default, Mapping):
+                        _add_option(command, f"{parameter.name}.{field}", default)
+            elif parameter.kind is not parameter.KEYWORD_ONLY:
+                _add_option(command, parameter.name, parameter.default)
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="otherwise print these rows")
     return parser
@@ -59,21 +65,32 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("gatecast").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = job(build_session(), **_arguments(job, options))
     if save:
         result.write.parquet(save)
     else:
         result.show(show, truncate=60)
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    required = parameter.default is parameter.empty
-    default = None if required else parameter.default
+def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    required = default is inspect.Parameter.empty
+    default = None if required else default
     command.add_argument(
-        "--" + parameter.name.replace("_", "-"),
+        "--" + name.replace("_", "-").replace(".", "-"),
+        dest=name,
         required=required,
         default=default,
         type=str if default is None else type(default),
-        choices=_CHOICES.get(parameter.name),
+        choices=_CHOICES.get(name),
         help=None if default is None else "default: %(default)s",
     )
+
+
+def _arguments(job: Callable[..., DataFrame], options: Mapping[str, object]) -> dict[str, object]:
+    """The job's arguments. An option such as ``forest.trees`` sets one field of the argument ``forest``."""
+    arguments = {}
+    for option, value in options.items():
+        name, _, field = option.partition(".")
+        so_far = arguments.get(name, inspect.signature(job).parameters[name].default)
+        arguments[name] = dataclasses.replace(so_far, **{field: value}) if field else value
+    return arguments

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY_MINUTES = 24 * 60
 DISTANCE_BAND_MILES = 250
 
 
@@ -14,6 +15,13 @@ def flight_date() -> Column:
     return F.when(F.col("year").between(1, 9999), midnight.cast("date"))
 
 
+def scheduled_minute() -> Column:
+    """The scheduled departure in minutes since 1970; null unless date and clock are real. 2400 ends the day."""
+    clock = F.col("scheduled_departure")
+    minute = F.unix_date(flight_date()).cast("long") * DAY_MINUTES + departure_hour() * 60 + clock % 100
+    return F.when(clock.between(0, 2400) & (clock % 100 < 60), minute)
+
+
 def month_number() -> Column:
     """``year`` and ``month`` as one number that rises by 1 each month; null unless the month is 1 to 12."""
     return F.when(F.col("month").between(1, 12), F.col("year").cast("long") * 12 + F.col("month") - 1)

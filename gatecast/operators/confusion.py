@@ -88,22 +88,25 @@ def confusion_counts(
     return cells.select(*by, F.lit(positive_label).alias("positive_label"), *CELLS)
 
 
-def confusion_matrix(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """Two rows, ``predicted`` 0 and 1, with the rows whose label is 0 (``y_is_0``) and 1 (``y_is_1``)."""
-    matrix = as_rows(
+def matrix_rows() -> Column:
+    """Generator: the rows of ``confusion_matrix``, from cells whose positive label is 1."""
+    return as_rows(
         {"predicted": 0, "y_is_0": F.col("tn"), "y_is_1": F.col("fn")},
         {"predicted": 1, "y_is_0": F.col("fp"), "y_is_1": F.col("tp")},
     )
-    return confusion_counts(scored, 1, by, weight).select(*by, matrix)
 
 
-def label_results(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """Two rows, ``label`` 0 and 1, with their ``errors`` and ``correct`` rows."""
-    results = as_rows(
+def label_rows() -> Column:
+    """Generator: ``label`` 0 and 1 with their ``errors`` and ``correct`` rows, from cells whose positive label is 1."""
+    return as_rows(
         {"label": 0.0, "errors": F.col("fp"), "correct": F.col("tn")},
         {"label": 1.0, "errors": F.col("fn"), "correct": F.col("tp")},
     )
-    return confusion_counts(scored, 1, by, weight).select(*by, results)
+
+
+def confusion_matrix(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Two rows, ``predicted`` 0 and 1, with the rows whose label is 0 (``y_is_0``) and 1 (``y_is_1``)."""
+    return confusion_counts(scored, 1, by, weight).select(*by, matrix_rows())
 
 
 def accuracy(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:

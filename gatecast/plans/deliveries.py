@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatecast.flights import TASKS
 from gatecast.operators.bounded import small_table
-from gatecast.operators.learners import LEARNERS
+from gatecast.operators.learners import LEARNERS, Forest
+from gatecast.operators.splits import Split
 from gatecast.plans.ingestion import PREVIEW_ROWS
 from gatecast.plans.study import run_study
 from gatecast.session import in_parallel, output_folder
@@ -21,7 +22,7 @@ def csv_scan(
 ) -> DataFrame:
     """Read CSV files into the 33-column flight schema, tolerating bad values but not a wrong header.
 
-    The files that are left out for their header are listed in the table ``rejected_files``.
+    The files that are left out are listed, with the reason, in the table ``rejected_files``.
     """
     delivery = read_delivery(spark, input_path, name_of)
     replace_parquet(delivery.rejected_files, output_folder(spark, output_dir, "csv_scan") + "/rejected_files")
@@ -34,6 +35,8 @@ def model_report(
     output_dir: str | None = None,
     task: str | None = None,
     learner: str | None = None,
+    split: Split = Split(),
+    forest: Forest = Forest(),
     *,
     name_of: FileNamer = base_name,
 ) -> DataFrame:
@@ -44,7 +47,8 @@ def model_report(
     """
     folder = output_folder(spark, output_dir, "model_report")
     tasks = [TASKS[task]] if task else list(TASKS.values())
-    learners = [LEARNERS[learner]] if learner else list(LEARNERS.values())
+    by_name = LEARNERS | {forest.name: forest}
+    learners = [by_name[learner]] if learner else list(by_name.values())
     flights = csv_scan(spark, input_path, folder, name_of=name_of)
 
     def write_preview() -> None:
@@ -52,8 +56,8 @@ def model_report(
         rows = small_table(spark, flights.take(PREVIEW_ROWS), flights.schema)
         replace_parquet(rows, f"{folder}/preview")
 
-    report, _ = in_parallel(spark, [lambda: run_study(flights, folder, tasks, learners), write_preview])
-    return replace_parquet(report, f"{folder}/report")
+    study, _ = in_parallel(spark, [lambda: run_study(flights, folder, tasks, learners, split=split), write_preview])
+    return replace_parquet(study.report, f"{folder}/report")
 
 
 def inspect_delivery(spark: SparkSession, input_path: str, output_dir: str | None = None) -> DataFrame:

@@ -14,20 +14,21 @@ therefore simply be repeated.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from gatecast.flights import TASKS, Task, columns_of
 from gatecast.operators.bounded import small_table
-from gatecast.operators.confusion import confusion_matrix, label_results
+from gatecast.operators.confusion import CELLS, label_rows, matrix_rows
 from gatecast.operators.encoding import Profile
 from gatecast.operators.forest_nodes import describe_trees
 from gatecast.operators.holdout import holdout_metrics, score_tally
 from gatecast.operators.learners import LEARNERS, Forest, Learner, Model
-from gatecast.operators.splits import split_of, split_tally, train_and_test
+from gatecast.operators.splits import Split, split_of, split_tally, train_and_test
 from gatecast.operators.tally import COPIES, tally, total_copies
 from gatecast.session import checkpoint, in_parallel
 from gatecast.sources.files import replace_parquet
@@ -52,28 +53,62 @@ class _Prepared:
     test: DataFrame
 
 
+@dataclass(frozen=True)
+class Study:
+    """The ``report``, with one row of ``REPORT_SCHEMA`` per model, and the ``models`` by task and learner name."""
+
+    report: DataFrame
+    models: Mapping[tuple[str, str], Model]
+
+
 def run_study(
     flights: DataFrame,
     output_dir: str,
     tasks: Sequence[Task] = tuple(TASKS.values()),
     learners: Sequence[Learner] = tuple(LEARNERS.values()),
     key: str | None = None,
-) -> DataFrame:
-    """Train each learner for each task on 70% of the usable flights, and judge it on the rest.
+    split: Split = Split(),
+) -> Study:
+    """Train each learner for each task on one side of the usable flights, and judge it on the other.
 
-    Returns one row of ``REPORT_SCHEMA`` per task and learner. The flights are read once, however many
-    models there are. With a unique ``key`` column a flight keeps its side of the split as the table grows.
-    Fails before training, naming the column, if a label or string feature has fewer than two usable values.
+    The flights are read once, however many models there are. With a unique ``key`` column a flight keeps its
+    side of the ``split`` as the table grows. Fails before training, naming the column, if a label or string
+    feature has fewer than two usable values.
     """
     spark = flights.sparkSession
     if key:
-        tallied = checkpoint(tally(flights, [*columns_of(tasks), split_of(key)]))
+        tallied = checkpoint(tally(flights, [*columns_of(tasks), split_of(key, split.test_share, split.seed)]))
     else:
-        tallied = checkpoint(split_tally(tally(flights, columns_of(tasks))))
+        tallied = checkpoint(split_tally(tally(flights, columns_of(tasks)), split.test_share, split.seed))
     prepare = partial(_prepare, tallied, total_copies(tallied))
     prepared = in_parallel(spark, [partial(prepare, task) for task in tasks])
     runs = [partial(_train_and_evaluate, data, learner, output_dir) for data in prepared for learner in learners]
-    return small_table(spark, in_parallel(spark, runs), REPORT_SCHEMA)
+    results = in_parallel(spark, runs)
+    report = small_table(spark, (row for row, _ in results), REPORT_SCHEMA)
+    return Study(report, {row[:2]: model for row, model in results})
+
+
+def held_out_scores(flights: DataFrame, study: Study, key: str, split: Split = Split()) -> DataFrame:
+    """The rows behind the report of a study that was run with this ``key`` and ``split``.
+
+    One row per held-out flight, ``task`` and ``model``: its ``label``, the ``raw_score``, the ``prediction``
+    (the probability of label 1) and the ``binarized_prediction``.
+    """
+    _, test = train_and_test(flights.withColumn("split", split_of(key, split.test_share, split.seed)))
+
+    def scores_of(task: str, learner: str, model: Model) -> DataFrame:
+        formula = model.encoding.formula
+        return model.score(test.where(formula.is_usable()).select(key, *formula.columns), with_raw_score=True).select(
+            key,
+            F.lit(task).alias("task"),
+            F.lit(learner).alias("model"),
+            F.col(formula.label).cast("double").alias("label"),
+            "raw_score",
+            F.col("probability").alias("prediction"),
+            F.col("prediction").alias("binarized_prediction"),
+        )
+
+    return reduce(DataFrame.union, (scores_of(*names, model) for names, model in study.models.items()))
 
 
 def _prepare(tallied: DataFrame, all_rows: int, task: Task) -> _Prepared:
@@ -88,21 +123,24 @@ def _prepare(tallied: DataFrame, all_rows: int, task: Task) -> _Prepared:
     return _Prepared(task, profile, all_rows - profile.rows, *train_and_test(usable))
 
 
-def _train_and_evaluate(data: _Prepared, learner: Learner, output_dir: str) -> tuple:
+def _train_and_evaluate(data: _Prepared, learner: Learner, output_dir: str) -> tuple[tuple, Model]:
     spark, task, encoding = data.train.sparkSession, data.task, data.profile.encoding
     folder = model_folder(output_dir, learner, task)
     model = learner.fit(data.train, encoding)
 
     def evaluate() -> Row:
-        scored = checkpoint(score_tally(model, data.test))
-        replace_parquet(label_results(scored, weight=COPIES), f"{folder}/label_results")
-        replace_parquet(confusion_matrix(scored, weight=COPIES), f"{folder}/confusion_matrix")
-        return holdout_metrics(scored, task.positive_label).first()
+        metrics = holdout_metrics(score_tally(model, data.test), task.positive_label).first()
+        # Both tables take label 1 as positive; with label 0 as positive, the cells come in reverse order.
+        counts = [metrics[cell] for cell in (CELLS if task.positive_label == 1 else reversed(CELLS))]
+        cells = small_table(spark, [counts], ", ".join(f"{cell} bigint" for cell in CELLS))
+        replace_parquet(cells.select(label_rows()), f"{folder}/label_results")
+        replace_parquet(cells.select(matrix_rows()), f"{folder}/confusion_matrix")
+        return metrics
 
     metrics, _ = in_parallel(spark, [evaluate, lambda: save_model(spark, model, learner, folder)])
     _log.info("%s %s: %s", task.name, learner.name, metrics.asDict())
     sizes = (data.profile.rows, data.rejected_rows, len(encoding.slots))
-    return task.name, learner.name, *sizes, task.positive_label, *metrics
+    return (task.name, learner.name, *sizes, task.positive_label, *metrics), model
 
 
 def model_folder(output_dir: str, learner: Learner, task: Task) -> str:

@@ -7,53 +7,68 @@ a data folder with a ``flights`` table, or else a path of header CSV files.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gatecast.flights import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TASKS, Task, columns_of
+from gatecast.operators.airports import at_airport
 from gatecast.operators.encoding import Profile
 from gatecast.operators.forest_nodes import as_stored_trees, gain_shares
 from gatecast.operators.learners import Forest, Learner, Logistic, Model, balance_classes, fit_model
+from gatecast.operators.splits import Split
 from gatecast.operators.tally import COPIES, tally, usable_tally
 from gatecast.plans.deliveries import csv_scan
-from gatecast.plans.ingestion import airport_extract
 from gatecast.plans.scoring import saved_model_score
 from gatecast.plans.study import model_folder, run_study, save_model
 from gatecast.session import checkpoint, in_parallel, output_folder
 from gatecast.sources.files import replace_parquet
-from gatecast.sources.tables import has_table, read_table
+from gatecast.sources.tables import SCHEMAS, has_table, read_table
 
 
-def cancellation_forest(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def cancellation_forest(
+    spark: SparkSession, source: str, output_dir: str | None = None, split: Split = Split(), forest: Forest = Forest()
+) -> DataFrame:
     """Train, save and evaluate a random forest that predicts cancellations."""
-    return _study(spark, source, output_dir, CANCELLATION, Forest())
+    return _study(spark, source, output_dir, CANCELLATION, forest, split)
 
 
-def departure_delay_forest(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def departure_delay_forest(
+    spark: SparkSession, source: str, output_dir: str | None = None, split: Split = Split(), forest: Forest = Forest()
+) -> DataFrame:
     """Train, save and evaluate a random forest that predicts late departures."""
-    return _study(spark, source, output_dir, DEPARTURE_DELAY, Forest())
+    return _study(spark, source, output_dir, DEPARTURE_DELAY, forest, split)
 
 
-def arrival_delay_forest(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def arrival_delay_forest(
+    spark: SparkSession, source: str, output_dir: str | None = None, split: Split = Split(), forest: Forest = Forest()
+) -> DataFrame:
     """Train, save and evaluate a random forest that predicts late arrivals."""
-    return _study(spark, source, output_dir, ARRIVAL_DELAY, Forest())
+    return _study(spark, source, output_dir, ARRIVAL_DELAY, forest, split)
 
 
-def cancellation_logistic(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def cancellation_logistic(
+    spark: SparkSession, source: str, output_dir: str | None = None, split: Split = Split()
+) -> DataFrame:
     """Train, save and evaluate a logistic model that predicts cancellations."""
-    return _study(spark, source, output_dir, CANCELLATION, Logistic())
+    return _study(spark, source, output_dir, CANCELLATION, Logistic(), split)
 
 
-def departure_delay_logistic(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def departure_delay_logistic(
+    spark: SparkSession, source: str, output_dir: str | None = None, split: Split = Split()
+) -> DataFrame:
     """Train, save and evaluate a logistic model that predicts late departures."""
-    return _study(spark, source, output_dir, DEPARTURE_DELAY, Logistic())
+    return _study(spark, source, output_dir, DEPARTURE_DELAY, Logistic(), split)
 
 
-def arrival_delay_logistic(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+def arrival_delay_logistic(
+    spark: SparkSession, source: str, output_dir: str | None = None, split: Split = Split()
+) -> DataFrame:
     """Train, save and evaluate a logistic model that predicts late arrivals."""
-    return _study(spark, source, output_dir, ARRIVAL_DELAY, Logistic())
+    return _study(spark, source, output_dir, ARRIVAL_DELAY, Logistic(), split)
 
 
 def airport_report(
@@ -61,8 +76,26 @@ def airport_report(
 ) -> DataFrame:
     """Run the whole six-model study on one airport's inbound and outbound flights, by default the busiest's."""
     folder = output_folder(spark, output_dir, "airport_report")
-    report = run_study(airport_extract(spark, data_dir, folder, airport), folder, key="flight_id")
-    return replace_parquet(report, f"{folder}/report")
+    study = run_study(at_airport(read_table(spark, data_dir, "flights"), airport), folder, key="flight_id")
+    return replace_parquet(study.report, f"{folder}/report")
+
+
+def holdout_forecasts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: Split = Split(), forest: Forest = Forest()
+) -> DataFrame:
+    """Train all six models and log their scores on the held-out flights, so that their mistakes can be studied.
+
+    Beside the models and their ``report``, the job writes a ``forecasts`` table. The output folder can therefore
+    serve as the data folder of evaluation jobs such as ``wrong_predictions``, ``roc_auc`` and ``best_threshold``.
+    """
+    folder, flights = output_folder(spark, output_dir, "holdout_forecasts"), read_table(spark, data_dir, "flights")
+    study = run_study(flights, folder, learners=[forest, Logistic()], key="flight_id", split=split)
+    scores = checkpoint(held_out_scores(flights, study, "flight_id", split))
+    now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    logged = scores.withColumns({"forecast_id": F.monotonically_increasing_id(), "scored_at": now})
+    replace_parquet(logged.to(StructType.fromDDL(SCHEMAS["forecasts"])), f"{folder}/forecasts.parquet")
+    replace_parquet(study.report, f"{folder}/report")
+    return scores
 
 
 def forest_fit(
@@ -151,13 +184,15 @@ def logistic_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     return replace_parquet(weights, f"{folder}/stored_weights.parquet")
 
 
-def _study(spark: SparkSession, source: str, output_dir: str | None, task: Task, learner: Learner) -> DataFrame:
+def _study(
+    spark: SparkSession, source: str, output_dir: str | None, task: Task, learner: Learner, split: Split
+) -> DataFrame:
     folder = output_folder(spark, output_dir, "study")
     if has_table(spark, source, "flights"):
         flights, key = read_table(spark, source, "flights"), "flight_id"
     else:
         flights, key = csv_scan(spark, source, folder), None
-    return run_study(flights, folder, [task], [learner], key).drop("task", "model")
+    return run_study(flights, folder, [task], [learner], key, split).report.drop("task", "model")
 
 
 def _fitted_probabilities(flights: DataFrame, usable: DataFrame, model: Model) -> DataFrame:

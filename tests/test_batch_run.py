@@ -7,7 +7,7 @@ import pytest
 from gatecast import cli
 from gatecast.flights import TASKS
 from gatecast.operators.learners import LEARNERS, Model
-from gatecast.plans import deliveries, evaluation, study, training
+from gatecast.plans import deliveries, evaluation, ingestion, study, training
 from gatecast.sources.csv_files import export_flights
 from gatecast.sources.tables import read_table
 from tests.awkward_tables import GOOD_LINE
@@ -54,6 +54,25 @@ def test_a_single_study_takes_csv_files_as_well_as_a_table(spark, medium_dir, de
     assert from_files.auc == pytest.approx(from_table.auc, abs=0.03)
 
 
+def test_a_study_of_an_extract_sees_exactly_its_rows(spark, awkward_dir, tmp_path):
+    extract = ingestion.airport_extract(spark, awkward_dir, str(tmp_path))
+    assert extract.where(extract.tail_number.contains("\n")).count() > 0
+    assert_same_rows(deliveries.csv_scan(spark, f"{tmp_path}/airport_flights").drop("file_name"), extract.drop("flight_id"))
+    result = training.cancellation_logistic(spark, f"{tmp_path}/airport_flights").first()
+    usable = extract.where(TASKS["cancellation"].formula.is_usable()).count()
+    assert (result.usable_rows, result.rejected_rows) == (usable, extract.count() - usable)
+
+
+def test_command_line_sets_the_split_and_the_forest_of_a_study(spark, small_dir, tmp_path):
+    settings = ["--split-test-share", "0.6", "--forest-trees", "2", "--forest-max-depth", "1"]
+    folders = ["--source", small_dir, "--output-dir", str(tmp_path), "--save", f"{tmp_path}/result"]
+    cli.main(["departure_delay_forest", *folders, *settings])
+    result = spark.read.parquet(f"{tmp_path}/result").first()
+    assert within_five_errors(result.test_rows, result.usable_rows, 0.6)
+    forest = Model.load(spark, f"{tmp_path}/forest/departure_delay/model").classifier
+    assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMaxBins()) == (2, 1, 32)
+
+
 def test_airport_report_studies_only_that_airports_flights(spark, medium_dir):
     busiest = read_pandas(medium_dir, "flights").origin_airport.mode()[0]
     report = training.airport_report(spark, medium_dir).collect()

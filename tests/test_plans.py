@@ -7,11 +7,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from gatecast.plans import evaluation, features, ingestion, scoring
+from gatecast.operators import bounded
+from gatecast.plans import deliveries, evaluation, features, ingestion, scoring, training, upkeep
 from gatecast.session import shared_folder
+from gatecast.sources.csv_fields import HEADER
+from tests.awkward_tables import GOOD_LINE
 from tests.test_jobs_against_sql import BATCH_JOBS
 
-FOREST_JOBS = {scoring.forest_score, scoring.forest_explanations, scoring.partial_dependence}
+FOREST_JOBS = {scoring.forest_score, scoring.forest_explanations, scoring.partial_dependence, upkeep.forest_leaf_refresh}
 SHUFFLES = {
     ingestion.preview: 0,
     features.train_test_split: 0,
@@ -28,24 +31,56 @@ SHUFFLES = {
     evaluation.class_metrics: 1,
     evaluation.approx_monthly_auc: 1,
 }
+# These counts include the shuffles in front of each checkpoint and write.
+ALL_SHUFFLES = {
+    ingestion.csv_quarantine: 1,
+    ingestion.airport_extract: 0,
+    evaluation.parquet_sink: 0,
+    evaluation.confusion_matrix: 1,
+    training.logistic_fit: 1,
+    training.forest_fit: 4,
+}
 
 
 @pytest.fixture
-def plan_of(spark, small_dir, capsys):
-    def explain(job) -> str:
-        job(spark, small_dir).explain("formatted")
-        return capsys.readouterr().out
+def plans_of(spark, small_dir, capsys, monkeypatch):
+    """Runs a job and gives the plan of everything that it checkpoints or writes, and last that of its result."""
+    frame_type = type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: frame.explain("formatted") or checkpoint(frame))
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: frame.explain("formatted") or write(frame)))
+
+    def explain(job, source: str = small_dir) -> list[str]:
+        job(spark, source).explain("formatted")
+        return capsys.readouterr().out.split("== Physical Plan ==")[1:]
 
     return explain
 
 
-@pytest.mark.parametrize("job", dict.fromkeys([*BATCH_JOBS, *SHUFFLES]))
-def test_no_cross_join_needless_shuffle_or_python_step(plan_of, job):
-    plan = plan_of(job)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert len(re.findall(r"\) ArrowEvalPython", plan)) == (job in FOREST_JOBS)
+@pytest.fixture
+def plan_of(plans_of):
+    return lambda job: plans_of(job)[-1]
+
+
+@pytest.mark.parametrize("job", dict.fromkeys([*BATCH_JOBS, *SHUFFLES, *ALL_SHUFFLES]))
+def test_no_cross_join_needless_shuffle_or_python_step(plans_of, job):
+    plans = plans_of(job)
+    everything = "".join(plans)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", everything)
+    assert bool(re.search("ArrowEvalPython|InArrow|InPandas", everything)) == (job in FOREST_JOBS)
+    assert plans[-1].count(") ArrowEvalPython") <= 1
     if job in SHUFFLES:
-        assert len(re.findall(r"\) Exchange", plan)) == SHUFFLES[job]
+        assert plans[-1].count(") Exchange") == SHUFFLES[job]
+    if job in ALL_SHUFFLES:
+        assert everything.count(") Exchange") == ALL_SHUFFLES[job]
+
+
+def test_delivered_lines_are_neither_joined_nor_shuffled_however_many_files_there_are(plans_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(bounded, "BROADCAST_LIMIT_BYTES", -1)
+    for number in range(20):
+        (tmp_path / f"{number}.csv").write_text(f"{HEADER if number % 2 else 'no header'}\n{GOOD_LINE}\n")
+    (scan,) = (plan for plan in plans_of(deliveries.csv_scan, str(tmp_path)) if "Scan text" in plan)
+    assert not re.search("Exchange|Join", scan)
 
 
 def test_scans_read_only_the_columns_that_they_need(plan_of):

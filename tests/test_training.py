@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from gatecast.flights import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TASKS, Task
 from gatecast.formula import Formula
-from gatecast.operators import bagging, learners
 from gatecast.operators.forest_nodes import as_stored_trees
 from gatecast.operators.learners import Forest, Logistic, Model, fit_model
 from gatecast.operators.linear_scoring import with_margin
-from gatecast.plans import features, scoring, training
+from gatecast.operators.splits import Split
+from gatecast.plans import evaluation, features, scoring, training
 from gatecast.plans.study import run_study
 from gatecast.sources.tables import read_table
 from tests.support import (
@@ -53,14 +53,6 @@ def toy(spark):
     return spark.createDataFrame(rows * 10 + unusable, "y int, k string, x int")
 
 
-@pytest.fixture(params=["single_rows", "tree_by_tree"])
-def either_bagging(request, monkeypatch):
-    """Run a test both ways: as forests are fitted on small inputs, and as on long, repetitive ones."""
-    if request.param == "tree_by_tree":
-        monkeypatch.setattr(learners, "LARGE_FIT_FLIGHTS", 0)
-        monkeypatch.setattr(learners, "FLIGHTS_PER_TALLIED_ROW", 0)
-
-
 @pytest.mark.parametrize(("job", "task", "learner"), STUDIES, ids=[study[0].__name__ for study in STUDIES])
 def test_study_reports_what_its_saved_model_does_on_the_test_flights(
     spark, medium_dir, tmp_path, job, task, learner
@@ -99,7 +91,7 @@ def test_study_names_the_column_that_has_too_few_values(toy, tmp_path, condition
         run_study(toy.where(condition), str(tmp_path), [Task("toy", TOY, 1)])
 
 
-def test_default_settings(toy, either_bagging):
+def test_default_settings(toy):
     forest, logistic = (fit_model(toy, TOY, learner).classifier for learner in (Forest(), Logistic()))
     assert (forest.getNumTrees, forest.getMaxDepth(), forest.getMaxBins()) == (20, 5, 32)
     assert (forest.getImpurity(), forest.getFeatureSubsetStrategy(), forest.getSeed()) == ("gini", "sqrt", 207336481)
@@ -107,19 +99,22 @@ def test_default_settings(toy, either_bagging):
     assert forest.getBootstrap() and logistic.getFitIntercept()
 
 
-def test_forest_is_the_same_whatever_the_layout_of_its_input(spark, small_dir, either_bagging):
+def test_forest_is_the_same_whatever_the_layout_of_its_input(spark, small_dir):
     flights = read_table(spark, small_dir, "flights")
     layouts = (flights, flights.repartition(7).sortWithinPartitions(F.desc("flight_id")))
     first, second = (fit_model(frame, DEPARTURE_DELAY.formula, Forest()).score(flights) for frame in layouts)
     assert_same_rows(first.select("flight_id", "probability"), second.select("flight_id", "probability"))
 
 
-def test_bootstrap_counts_come_out_the_same_when_their_cache_is_lost(toy, monkeypatch):
-    monkeypatch.setattr(learners, "LARGE_FIT_FLIGHTS", 0)
-    monkeypatch.setattr(learners, "FLIGHTS_PER_TALLIED_ROW", 0)
-    kept = fit_model(toy, TOY, Forest(trees=4)).score(toy)
-    monkeypatch.setattr(bagging, "cached", nullcontext)
-    assert_same_rows(fit_model(toy, TOY, Forest(trees=4)).score(toy), kept)
+def test_a_long_repetitive_history_gets_the_same_kind_of_forest_with_or_without_options(spark):
+    rows = [(label, kind, x, 30_000 + 9_000 * x * label) for label in (0, 1) for kind in "ab" for x in range(5)]
+    tallied = spark.createDataFrame(rows, "y int, k string, x int, flights long")
+    assert sum(row[-1] for row in rows) > 700_000
+    plain, spelled_out = (
+        fit_model(tallied, TOY, Forest(trees=3, max_depth=2, options=options), weight="flights").score(tallied)
+        for options in ({}, {"impurity": "gini"})
+    )
+    assert_same_rows(plain, spelled_out)
 
 
 @pytest.mark.parametrize("learner", [Forest(trees=3), Logistic()], ids=lambda learner: learner.name)
@@ -152,7 +147,7 @@ def test_model_of_one_label_and_one_category_predicts_that_label(toy, learner, l
     assert rows_of(scores) == [(float(label), float(label))]
 
 
-def test_forest_with_vocabularies_of_different_sizes_survives_saving(spark, small_dir, tmp_path, either_bagging):
+def test_forest_with_vocabularies_of_different_sizes_survives_saving(spark, small_dir, tmp_path):
     fitted = fit_model(read_table(spark, small_dir, "flights"), ARRIVAL_DELAY.formula, Forest(trees=3))
     fitted.save(spark, str(tmp_path / "model"))
     loaded, plans = Model.load(spark, str(tmp_path / "model")), read_table(spark, small_dir, "flight_plans")
@@ -160,7 +155,7 @@ def test_forest_with_vocabularies_of_different_sizes_survives_saving(spark, smal
     assert_same_rows(loaded.score(plans), fitted.score(plans))
 
 
-def test_forest_fit_is_calibrated_and_ranks_cancellations(spark, medium_dir, either_bagging):
+def test_forest_fit_is_calibrated_and_ranks_cancellations(spark, medium_dir):
     usable = usable_rows(medium_dir, CANCELLATION.formula)
     fitted = training.forest_fit(spark, medium_dir).toPandas().merge(usable, how="outer", validate="1:1")
     assert (fitted.label == fitted.cancelled).all() and (fitted.prediction == (fitted.probability > 0.5)).all()
@@ -172,6 +167,29 @@ def test_forest_fit_is_calibrated_and_ranks_cancellations(spark, medium_dir, eit
 def test_forest_fit_takes_its_settings(spark, small_dir):
     stump = training.forest_fit(spark, small_dir, trees=1, max_depth=1, bins=4, seed=1)
     assert stump.select("probability").distinct().count() <= 2
+    usual = rows_of(training.forest_fit(spark, small_dir))
+    assert rows_of(training.forest_fit(spark, small_dir)) == usual
+    assert rows_of(training.forest_fit(spark, small_dir, seed=1)) != usual
+    assert rows_of(training.forest_fit(spark, small_dir, bins=2)) != usual
+
+
+def test_logged_holdout_forecasts_give_the_figures_of_the_report(spark, small_dir, tmp_path):
+    forest, output = Forest(trees=7, max_depth=3, bins=8, seed=5), str(tmp_path)
+    scores = training.holdout_forecasts(spark, small_dir, output, Split(test_share=0.5, seed=3), forest).toPandas()
+    for (task, model), own in scores.groupby(["task", "model"]):
+        usable = usable_rows(small_dir, TASKS[task].formula).set_index("flight_id")
+        assert within_five_errors(len(own), len(usable), 0.5)
+        assert set(own.flight_id) == set(scores.flight_id[scores.task == task])
+        assert list(own.label) == list(usable[TASKS[task].label][own.flight_id])
+        assert np.allclose(own.prediction, own.raw_score / 7 if model == "forest" else probabilities(own.raw_score))
+    assert (scores.binarized_prediction == (scores.prediction > 0.5)).all()
+    saved = Model.load(spark, f"{output}/forest/cancellation/model").classifier
+    assert (saved.getNumTrees, saved.getMaxDepth(), saved.getMaxBins(), saved.getSeed()) == (7, 3, 8, 5)
+
+    assert read_pandas(output, "forecasts").forecast_id.nunique() == len(scores)
+    report, cells = spark.read.parquet(f"{output}/report"), evaluation.confusion_counts(spark, output)
+    assert_same_rows(cells, report.select(*cells.columns))
+    assert_same_rows(evaluation.roc_auc(spark, output).select("task", "model", "auc"), report.select("task", "model", "auc"))
 
 
 def test_logistic_weights_reach_the_lowest_log_loss(spark, data_dir):
@@ -230,7 +248,7 @@ def test_loaded_logistic_model_scores_plans_like_the_exact_fit(spark, medium_dir
     assert np.abs(plans.probability - probabilities(exact)).mean() <= 0.002
 
 
-def test_forest_nodes_describe_bootstrap_samples_of_the_flights(spark, data_dir, either_bagging):
+def test_forest_nodes_describe_bootstrap_samples_of_the_flights(spark, data_dir):
     described = training.forest_nodes(spark, data_dir)
     nodes = {(row.tree, row.node): row for row in described.collect()}
     usable = usable_rows(data_dir, ARRIVAL_DELAY.formula)

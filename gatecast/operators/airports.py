@@ -50,7 +50,7 @@ def replace_codes(flights: DataFrame, resolved: DataFrame) -> DataFrame:
     """The flights with each resolved code replaced by its airport, and all else as it was."""
     repaired = flights
     for column in AIRPORT_COLUMNS:
-        airports = resolved.dropna(subset="airport").select(F.col("code").alias(column), F.col("airport").alias("_name"))
+        airports = resolved.select("code", "airport").dropna().toDF(column, "_name")
         repaired = lookup_join(repaired, airports, column, "left")
         repaired = repaired.withColumn(column, F.coalesce("_name", column)).select(*flights.columns)
     return repaired

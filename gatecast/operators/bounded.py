@@ -43,9 +43,11 @@ def row_bytes(frame: DataFrame) -> Column:
     return F.lit(sum(size_of(F.col(field.name), field.dataType) for field in frame.schema))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure ``frame`` and tell whether every executor may be sent a copy of it."""
-    return (frame.agg(F.sum(row_bytes(frame))).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+def fits_broadcast(frame: DataFrame, size_bytes: int | None = None) -> bool:
+    """Whether every executor may be sent a copy of ``frame``, which is measured unless its size is given."""
+    if size_bytes is None:
+        size_bytes = frame.agg(F.sum(row_bytes(frame))).first()[0] or 0
+    return size_bytes <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataFrame:
@@ -53,8 +55,7 @@ def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataF
 
     Unless the caller knows ``size_bytes``, the side is measured, so a costly one should be checkpointed.
     """
-    is_small = fits_broadcast(frame) if size_bytes is None else size_bytes <= BROADCAST_LIMIT_BYTES
-    return F.broadcast(frame) if is_small else frame
+    return F.broadcast(frame) if fits_broadcast(frame, size_bytes) else frame
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

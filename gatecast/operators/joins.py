@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatecast.operators.bounded import fits_broadcast
 
-# A key counts as hot from this share of the rows, so there are at most 1 / HOT_SHARE hot keys.
+# Every key with this share of the rows counts as hot, and at most 1 / HOT_SHARE keys do.
 HOT_SHARE = 0.01
 SALTS = 256
 
@@ -31,11 +31,17 @@ def salted_join(
     return facts.withColumn("_salt", fact_salt).join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Broadcast ``lookup`` if it is small enough, else join with salt. It is measured, so checkpoint a costly one."""
-    if fits_broadcast(lookup):
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", size_bytes: int | None = None
+) -> DataFrame:
+    """Broadcast ``lookup`` if it is small enough, and else join with salt.
+
+    Unless the caller knows ``size_bytes``, the lookup is measured, so a costly one should be checkpointed. A
+    stream cannot be searched for hot keys beforehand, so it gets no salt.
+    """
+    if fits_broadcast(lookup, size_bytes):
         return facts.join(F.broadcast(lookup), key, how)
-    return salted_join(facts, lookup, key, how=how)
+    return facts.join(lookup, key, how) if facts.isStreaming else salted_join(facts, lookup, key, how=how)
 
 
 def with_flight(forecasts: DataFrame, flights: DataFrame) -> DataFrame:

@@ -293,7 +293,12 @@ def _newton_step(
 
 
 def _solve_by_elimination(
-    slots: np.ndarray, bends: np.ndarray, diagonal: np.ndarray, gradient: np.ndarray, wide: np.ndarray, narrow: np.ndarray
+    slots: np.ndarray,
+    bends: np.ndarray,
+    diagonal: np.ndarray,
+    gradient: np.ndarray,
+    wide: np.ndarray,
+    narrow: np.ndarray,
 ) -> np.ndarray:
     """No row has two indicators of the same term, so the ``wide`` term's part of the Hessian is diagonal.
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gatecast.functions.classes import predicted_class, sigmoid
 from gatecast.functions.columns import as_rows
-from gatecast.operators.bounded import broadcast_if_small, collect_bounded, row_bytes, small_table
+from gatecast.operators.bounded import collect_bounded, row_bytes, small_table
+from gatecast.operators.joins import lookup_join
 
 INTERCEPT = "intercept"
 MAX_TERMS = 10_000
@@ -50,7 +51,7 @@ def margins(frame: DataFrame, weights: DataFrame) -> tuple[DataFrame, dict[str,
             listed = weights.where((F.col("task") == term.task) & (F.col("feature") == term.feature)).select(
                 F.col("category").alias(term.feature), F.col("weight").alias(f"_weight_{place}")
             )
-            frame = frame.join(broadcast_if_small(listed, term.size_bytes), term.feature, "left")
+            frame = lookup_join(frame, listed, term.feature, "left", term.size_bytes)
             part = F.when(F.col(term.feature).isNotNull(), F.coalesce(f"_weight_{place}", F.lit(0.0)))
         else:
             part = F.col(term.feature) * term.weight

@@ -49,13 +49,15 @@ def fit_quantile_model(rows: DataFrame, formula: Formula, quantiles: Mapping[str
 
     ordered = checkpoint(PipelineModel(stages).transform(rows).select("tendency", target))
     bands = min(math.ceil(math.sqrt(count) / 10), _MAX_BANDS)
-    starts = ordered.agg(F.percentile_approx(F.round("tendency", 1), [band / bands for band in range(bands)])).first()[0]
+    shares = [band / bands for band in range(bands)]
+    starts = ordered.agg(F.percentile_approx(F.round("tendency", 1), shares)).first()[0]
     # Each band starts at the tendency of some training row, so none is empty.
     band = " + ".join(["0", *(f"int(round(tendency, 1) >= {start!r}D)" for start in sorted(set(starts))[1:])])
     by_band = ordered.groupBy(F.expr(band)).agg(F.percentile_approx(target, list(quantiles.values())))
     per_quantile = zip(*(values for _, values in sorted(by_band.collect())))
     tables = [", ".join(f"{value!r}D" for value in values) for values in per_quantile]
-    return PipelineModel([*stages, _adding({name: f"array({table})[{band}]" for name, table in zip(quantiles, tables)})])
+    look_up = _adding({name: f"array({table})[{band}]" for name, table in zip(quantiles, tables)})
+    return PipelineModel([*stages, look_up])
 
 
 def pinball_loss(actual: Column, estimate: Column, quantile: float) -> Column:

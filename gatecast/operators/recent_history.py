@@ -46,7 +46,8 @@ def with_recent_history(flights: DataFrame, lead_minutes: int = 60, memory_minut
     ):
         moment = F.struct(key, "minute").alias("moment")
         values = _timeline(timed, key, per_minute, memory_minutes).withColumn(name, value).where("is_asked")
-        described = salted_join(described.select("*", moment), values.select(moment, name), "moment", "flight_id", "left")
+        values = values.select(moment, name)
+        described = salted_join(described.select("*", moment), values, "moment", spread_by="flight_id", how="left")
         described = checkpoint(described.drop("moment").fillna(0, name))
     return described.drop("minute", "known")
 

@@ -16,9 +16,10 @@ from gatecast.formula import Formula
 from gatecast.functions.classes import is_probability, is_right, percent, predicted_class
 from gatecast.functions.columns import array_literal, count_where, position_in
 from gatecast.functions.schedule import month_number
-from gatecast.operators.bounded import broadcast_if_small, collect_bounded, small_table
+from gatecast.operators.bounded import collect_bounded, small_table
 from gatecast.operators.diagnostics import paired_forecasts
 from gatecast.operators.encoding import Encoding, Profile, count_values
+from gatecast.operators.joins import lookup_join
 from gatecast.operators.joint_logistic import FULL_PRECISION, Problem, as_counts, fit_jointly, with_probability
 from gatecast.operators.splits import fold_of
 from gatecast.operators.tally import COPIES, mean_over_copies, usable_tally
@@ -99,7 +100,7 @@ def seen_before(monthly: DataFrame, strings: Sequence[str]) -> DataFrame:
     seen = monthly
     for term in strings:
         debuts = checkpoint(monthly.groupBy(term).agg(F.min(PERIOD).alias("debut")))
-        seen = seen.join(broadcast_if_small(debuts), term).where(F.col("debut") < F.col(PERIOD)).drop("debut")
+        seen = lookup_join(seen, debuts, term).where(F.col("debut") < F.col(PERIOD)).drop("debut")
     return seen
 
 

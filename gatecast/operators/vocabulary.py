@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from gatecast.formula import Formula
 from gatecast.functions.columns import as_rows, row_weight
-from gatecast.operators.bounded import broadcast_if_small, row_bytes
+from gatecast.operators.bounded import row_bytes
+from gatecast.operators.joins import lookup_join
 from gatecast.operators.ordered import number_rows
 from gatecast.session import checkpoint
 
@@ -49,15 +50,14 @@ def one_hot(frame: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
 
     A feature with k values has k - 1 indicators. For its rarest value all are 0 and ``hot_slot`` is null.
     """
-    width = F.col("categories") - 1
+    width, value = F.col("categories") - 1, F.struct("feature", "category").alias("_value")
     slots = learn_vocabulary(frame, features).select(
-        "feature",
-        "category",
+        value,
         width.alias("width"),
         F.when(F.col("category_index") < width, F.col("category_index")).alias("hot_slot"),
     )
     values = frame.unpivot(key, list(features), "feature", "category")
-    encoded = values.join(broadcast_if_small(checkpoint(slots)), ["feature", "category"])
+    encoded = lookup_join(values.select(key, "feature", value), checkpoint(slots), "_value")
     return encoded.select(key, "feature", "width", "hot_slot")
 
 
@@ -80,7 +80,7 @@ def vector_entries(
             slots = vocabulary.where((F.col("feature") == term) & (F.col("category_index") < width)).select(
                 F.col("category").alias(term), (F.col("category_index") + first_slot).alias(f"_{term}_slot")
             )
-            frame = frame.join(broadcast_if_small(slots, size_bytes), term, "left")
+            frame = lookup_join(frame, slots, term, "left", size_bytes)
             slot, name, value = F.col(f"_{term}_slot"), F.concat(F.lit(f"{term}_"), term), 1.0
         else:
             width = 1

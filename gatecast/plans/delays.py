@@ -1,4 +1,4 @@
-"""Jobs that look beyond a flight's own timetable entry: at the hours before it, its minutes, and its knock-on effects."""
+"""Jobs that look more closely at delays: the hours before them, their minutes, and their knock-on effects."""
 
 from __future__ import annotations
 
@@ -76,7 +76,7 @@ def arrival_delay_ranges(
     delay = F.col("arrival_delay")
     loss = sum(pinball_loss(delay, F.col(name), quantile) for name, quantile in RANGE_QUANTILES.items())
     is_inside = delay.between(F.col("low_minutes"), F.col("high_minutes")).cast("int")
-    report = ranges.agg(F.count("*").alias("test_rows"), F.avg(loss).alias("loss"), F.avg(is_inside).alias("share_inside"))
+    report = ranges.agg(F.count("*"), F.avg(loss), F.avg(is_inside)).toDF("test_rows", "loss", "share_inside")
     replace_parquet(report, f"{folder}/report")
     return ranges
 

@@ -35,9 +35,9 @@ def stream_unseen_categories(
     state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Warn, as plans arrive, about airlines and airports that the models in service have never seen."""
-    spark = stateful_session(spark, state_partitions)
+    session = stateful_session(spark, state_partitions)
     job = UnseenCategories(spark, _folder(spark, output_dir, "unseen_categories"), interval)
-    job.start(stream_table(spark, data_dir, "flight_plans"), _weights(spark, data_dir)).awaitTermination()
+    job.start(stream_table(session, data_dir, "flight_plans"), _weights(spark, data_dir)).awaitTermination()
     return job.warnings()
 
 
@@ -49,9 +49,9 @@ def stream_confusion_counts(
     state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep each model's daily confusion cells and accuracy current as forecasts are logged."""
-    spark = stateful_session(spark, state_partitions)
+    session = stateful_session(spark, state_partitions)
     job = DailyConfusion(spark, _folder(spark, output_dir, "daily_confusion"), interval)
-    job.start(stream_table(spark, data_dir, "forecasts")).awaitTermination()
+    job.start(stream_table(session, data_dir, "forecasts")).awaitTermination()
     return job.cells()
 
 
@@ -72,9 +72,9 @@ def stream_live_evaluation(
     state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Match live arrival forecasts with outcomes as both come in, and keep each airline's confusion cells."""
-    spark = stateful_session(spark, state_partitions)
+    session = stateful_session(spark, state_partitions)
     job = LiveEvaluation(spark, _folder(spark, output_dir, "live_evaluation"), interval)
-    plans, reports = (stream_table(spark, data_dir, table) for table in ("flight_plans", "outcome_reports"))
+    plans, reports = (stream_table(session, data_dir, table) for table in ("flight_plans", "outcome_reports"))
     job.start(plans, reports, _weights(spark, data_dir)).awaitTermination()
     return job.cells()
 
@@ -87,9 +87,9 @@ def stream_online_logistic(
     state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep updating the stored logistic models from outcomes as they arrive, and list their weights."""
-    spark = stateful_session(spark, state_partitions)
+    session = stateful_session(spark, state_partitions)
     job = OnlineLogistic(spark, _folder(spark, output_dir, "online_logistic"), interval)
-    plans, reports = (stream_table(spark, data_dir, table) for table in ("flight_plans", "outcome_reports"))
+    plans, reports = (stream_table(session, data_dir, table) for table in ("flight_plans", "outcome_reports"))
     job.start(plans, reports, _weights(spark, data_dir)).awaitTermination()
     return job.weights()
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.flights import SOURCE_COLUMNS, SOURCE_TYPES
+from gatecast.functions.columns import as_rows
 
 HEADER = ",".join(SOURCE_COLUMNS)
 
@@ -39,7 +40,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
     quoted_fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA)), unquoted)
     fields = F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
     # No filter is pushed below a generator, where it would split the line again for each field that it names.
-    return lines.select("*", F.inline(F.array(F.struct(fields.alias("fields"), (~line.rlike("[^!-~]")).alias("is_plain")))))
+    return lines.select("*", as_rows({"fields": fields, "is_plain": ~line.rlike("[^!-~]")}))
 
 
 def field_in_order(name: str) -> Column:

@@ -1,4 +1,4 @@
-"""Checking and converting CSV text that is held as a table of ``line_id``, ``file_name``, ``line_no``, ``line_text``."""
+"""Checking and converting CSV text, held as a table of ``line_id``, ``file_name``, ``line_no``, ``line_text``."""
 
 from __future__ import annotations
 

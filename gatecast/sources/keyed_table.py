@@ -15,22 +15,23 @@ from pyspark.sql.types import StructType
 from gatecast.operators.ordered import last_per_key
 from gatecast.sources.files import finished_folders, read_parquet, replace_parquet
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-
 
 class _Commit(NamedTuple):
+    """A commit stands in for all earlier ones from number ``first`` on. ``level`` says how often it was merged."""
+
     number: int
-    kind: str
+    first: int
+    level: int
     tag: str
 
     @classmethod
     def from_folder(cls, name: str) -> _Commit:
-        number, kind, tag = name.split("-", 2)
-        return cls(int(number), kind, unquote(tag))
+        *numbers, tag = name.split("-", 3)
+        return cls(*map(int, numbers), unquote(tag))
 
     @property
     def folder(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{quote(self.tag, safe='')}"
+        return f"{self.number:010d}-{self.first}-{self.level}-{quote(self.tag, safe='')}"
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,9 @@ class KeyedTable:
     any point therefore leaves the table as it was before the upsert or as it is after it. An upsert may
     carry a ``tag``, such as the name of a delivery or micro-batch; repeating a tag changes nothing.
 
-    For each key the row that is greatest by ``order_by`` wins, and among equals the one written last. After
-    ``compact_after`` upserts the table is written out whole, which bounds the work of reading it.
+    For each key the row that is greatest by ``order_by`` wins, and among equals the one written last. Once more
+    than ``compact_after`` commits of one level have gathered, they are merged into one of the next. So the commits
+    to read, and the times that a row is rewritten, grow only with the logarithm of the upserts.
     """
 
     spark: SparkSession
@@ -67,19 +69,21 @@ class KeyedTable:
         """The current rows, or the rows as they were ``before`` the upsert with that tag."""
         commits = self._commits()
         end = next((place for place, commit in enumerate(commits) if commit.tag == before), len(commits))
-        return self._merge(_since_snapshot(commits[:end]))
+        return self._merge(_live(commits[:end]))
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._commit(rows, _SNAPSHOT, tag)
+        return self._commit(rows, tag, first=0)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Insert or update ``rows``, which hold each key at most once, and return them as written."""
-        written = self._commit(rows, _CHANGES, tag)
-        live = _since_snapshot(self._commits())
-        if len(live) > self.compact_after:
-            self.replace(self._merge(live))
-        return written
+        written = self._commit(rows, tag)
+        while True:
+            live = _live(self._commits())
+            peers = [commit for commit in live if commit.level == live[-1].level]
+            if len(peers) <= self.compact_after:
+                return written
+            self._commit(self._merge(peers), first=peers[0].first, level=peers[0].level + 1)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that neither a reader nor a resumed writer needs.
@@ -89,17 +93,18 @@ class KeyedTable:
         commits = self._commits()
         last_tagged = max((place for place, commit in enumerate(commits) if commit.tag), default=len(commits))
         earlier = commits[:last_tagged]
-        return [self._path_of(commit) for commit in earlier[: len(earlier) - len(_since_snapshot(earlier))]]
+        return [self._path_of(commit) for commit in sorted({*earlier} - {*_live(earlier)})]
 
     def _commits(self) -> list[_Commit]:
         return [_Commit.from_folder(name) for name in finished_folders(self.spark, self.path)]
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, tag: str = "", first: int | None = None, level: int = 0) -> DataFrame:
         commits = self._commits()
         for commit in commits:
             if tag and commit.tag == tag:
                 return self._rows_of(commit)
-        commit = _Commit(commits[-1].number + 1 if commits else 0, kind, tag)
+        number = commits[-1].number + 1 if commits else 0
+        commit = _Commit(number, number if first is None else first, level, tag)
         return replace_parquet(rows.to(self._rows_of().schema), self._path_of(commit))
 
     def _path_of(self, commit: _Commit) -> str:
@@ -125,6 +130,9 @@ class KeyedTable:
         return winners.select(*self._rows_of().columns)
 
 
-def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
-    start = max((place for place, commit in enumerate(commits) if commit.kind == _SNAPSHOT), default=0)
-    return commits[start:]
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The commits that no later one stands in for, oldest first."""
+    live: list[_Commit] = []
+    for commit in commits:
+        live = [*(earlier for earlier in live if earlier.number < commit.first), commit]
+    return live

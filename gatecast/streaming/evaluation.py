@@ -63,7 +63,8 @@ class LiveEvaluation(StreamJob):
 
     def _apply(self, changes: DataFrame, tag: str, task: Task) -> None:
         """The totals are read as they were before this batch, so a repeat of it counts nothing twice."""
-        signed = as_rows({"label": F.col("old")[task.label], "sign": -1}, {"label": F.col("new")[task.label], "sign": 1})
+        old, new = (F.col(state)[task.label] for state in ("old", "new"))
+        signed = as_rows({"label": old, "sign": -1}, {"label": new, "sign": 1})
         by_airline = changes.select("airline", "prediction", signed).groupBy("airline")
         # Spark saves its own state only for a batch that is computed, so a repeated one is computed too.
         differences = checkpoint(by_airline.agg(*cell_counts(task.positive_label, weight="sign")))

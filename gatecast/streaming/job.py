@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gatecast.session import shared_folder
 from gatecast.sources.keyed_table import KeyedTable
 
 STATE_PARTITIONS = 8
@@ -27,11 +28,13 @@ def stateful_session(spark: SparkSession, state_partitions: int = STATE_PARTITIO
     The state is spread over ``state_partitions`` stores, a number that a job keeps for life. Each store is saved
     with every batch, so a few suit running totals, while state for each plan wants about one per core.
     """
+    # This settles the shared folder for the whole application, so the copy finds it too.
+    shared_folder(spark)
     session = spark.newSession()
-    inherited = session.conf.getAll
     settings = spark.conf.getAll | _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(state_partitions)}
     for name, value in settings.items():
-        if inherited.get(name) != value:
+        is_storage_setting = not name.startswith("spark.")
+        if is_storage_setting or name in _STATE_SETTINGS or spark.conf.isModifiable(name):
             session.conf.set(name, value)
     return session
 

@@ -25,7 +25,7 @@ _OLD_LABELS = [f"old_{label}" for label in LABELS]
 
 
 def outcome_changes(plans: DataFrame, reports: DataFrame, counts: Column | None = None) -> DataFrame:
-    """A stream with one row whenever a plan gets a later report: the plan's columns and the labels, ``old`` and ``new``.
+    """A stream with a row whenever a plan gets a later report: its columns and its labels, ``old`` and ``new``.
 
     Either side may come first, by any length of time, so there is no watermark. Copies and outdated reports give
     no row, and neither do pairs that fail the condition ``counts``. A label is null before the first report,
@@ -40,7 +40,7 @@ def outcome_changes(plans: DataFrame, reports: DataFrame, counts: Column | None
         "plan_id",
         F.coalesce(micros, F.lit(_NO_TIME)).alias("time"),
         "report_id",
-        *(F.when(~F.col("withdrawn") & is_binary(name), F.col(name)).otherwise(_NO_LABEL).alias(name) for name in LABELS),
+        *map(_valid_label, LABELS),
         F.to_json(F.struct(*plans.columns)).alias("plan"),
     )
     narrowed = packed.mapInPandas(lambda batches: map(_latest, batches), packed.schema)
@@ -63,6 +63,10 @@ def outcome_changes(plans: DataFrame, reports: DataFrame, counts: Column | None
     return changes.select(plan, labels(_OLD_LABELS).alias("old"), labels(list(LABELS)).alias("new"))
 
 
+def _valid_label(name: str) -> Column:
+    return F.when(~F.col("withdrawn") & is_binary(name), F.col(name)).otherwise(_NO_LABEL).alias(name)
+
+
 def _latest(reports: pd.DataFrame) -> pd.DataFrame:
     """Each plan's latest report; of two copies, the one further down."""
     return reports.sort_values(_ORDER).drop_duplicates("plan_id", keep="last")

@@ -57,7 +57,8 @@ def test_a_single_study_takes_csv_files_as_well_as_a_table(spark, medium_dir, de
 def test_a_study_of_an_extract_sees_exactly_its_rows(spark, awkward_dir, tmp_path):
     extract = ingestion.airport_extract(spark, awkward_dir, str(tmp_path))
     assert extract.where(extract.tail_number.contains("\n")).count() > 0
-    assert_same_rows(deliveries.csv_scan(spark, f"{tmp_path}/airport_flights").drop("file_name"), extract.drop("flight_id"))
+    scanned = deliveries.csv_scan(spark, f"{tmp_path}/airport_flights")
+    assert_same_rows(scanned.drop("file_name"), extract.drop("flight_id"))
     result = training.cancellation_logistic(spark, f"{tmp_path}/airport_flights").first()
     usable = extract.where(TASKS["cancellation"].formula.is_usable()).count()
     assert (result.usable_rows, result.rejected_rows) == (usable, extract.count() - usable)

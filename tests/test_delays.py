@@ -29,7 +29,8 @@ from tests.support import (
 RECENT_HISTORY_SQL = """
 WITH timed AS (
     SELECT *, (try(make_date(year, month, day)) - DATE '1970-01-01') * 1440
-        + scheduled_departure // 100 * 60 + scheduled_departure % 100 AS due, due + greatest(departure_delay, 0) AS known
+        + scheduled_departure // 100 * 60 + scheduled_departure % 100 AS due,
+        due + greatest(departure_delay, 0) AS known
     FROM flights
     WHERE scheduled_departure BETWEEN 0 AND 2400 AND scheduled_departure % 100 < 60 AND departure_delay_index IN (0, 1)
         AND airline IS NOT NULL AND origin_airport IS NOT NULL AND departure_delay IS NOT NULL
@@ -75,7 +76,8 @@ def test_history_includes_both_ends_of_its_window_across_midnight(spark):
 
 
 def test_nowcast_of_a_single_month_has_nothing_to_learn_from(spark, small_dir, tmp_path):
-    read_table(spark, small_dir, "flights").where("year = 2023 AND month = 3").write.parquet(f"{tmp_path}/flights.parquet")
+    march = read_table(spark, small_dir, "flights").where("year = 2023 AND month = 3")
+    march.write.parquet(f"{tmp_path}/flights.parquet")
     result = delays.departure_nowcast(spark, str(tmp_path))
     assert rows_of(result.select("held_out", "probability").distinct()) == [(True, 0.5)]
 
@@ -100,13 +102,15 @@ def test_ranges_are_calibrated_and_beat_each_airlines_own_quantiles(spark, mediu
     assert_same_rows(spark.read.parquet(f"{tmp_path}/arrival_ranges/report"), [(len(test), float(loss), float(inside))])
 
     strange = spark.createDataFrame([("new", "new", "new", -1, 99_999, 2**31 - 1)], list(delays.ARRIVAL_MINUTES.terms))
-    estimates = PipelineModel.load(f"{tmp_path}/arrival_ranges/model").transform(strange).select(*delays.RANGE_QUANTILES)
+    saved = PipelineModel.load(f"{tmp_path}/arrival_ranges/model")
+    estimates = saved.transform(strange).select(*delays.RANGE_QUANTILES)
     assert (np.abs(estimates.first()) < 200).all()
 
 
 def test_a_chain_runs_on_for_months_until_a_gap_of_over_a_day(spark):
     moments = [datetime(2023, 1, 1) + timedelta(days=day, minutes=day >= 200) for day in range(203)]
-    flights = spark.createDataFrame([(day, *when(moment)) for day, moment in enumerate(moments)], f"flight_id long, {WHEN}")
+    rows = [(day, *when(moment)) for day, moment in enumerate(moments)]
+    flights = spark.createDataFrame(rows, f"flight_id long, {WHEN}")
     same = {"airline": "QV7", "tail_number": "V1", "origin_airport": "JW4", "destination_airport": "JW4"}
     same |= {"cancelled": 0, "arrival_delay": 20, "late_aircraft_delay": 10}
     chains = knock_on_chains(flights.withColumns({name: F.lit(value) for name, value in same.items()}))

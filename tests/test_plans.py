@@ -14,7 +14,12 @@ from gatecast.sources.csv_fields import HEADER
 from tests.awkward_tables import GOOD_LINE
 from tests.test_jobs_against_sql import BATCH_JOBS
 
-FOREST_JOBS = {scoring.forest_score, scoring.forest_explanations, scoring.partial_dependence, upkeep.forest_leaf_refresh}
+FOREST_JOBS = {
+    scoring.forest_score,
+    scoring.forest_explanations,
+    scoring.partial_dependence,
+    upkeep.forest_leaf_refresh,
+}
 SHUFFLES = {
     ingestion.preview: 0,
     features.train_test_split: 0,

@@ -101,7 +101,8 @@ def test_a_fit_that_runs_out_of_passes_fails(spark, small_dir, monkeypatch):
 def test_both_solvers_reach_the_same_unpenalised_optimum(spark, small_dir, monkeypatch):
     direct = selection.feature_ablation(spark, small_dir).toPandas()
     monkeypatch.setattr(joint_logistic, "MAX_DENSE_CELLS", 0)
-    assert list(selection.feature_ablation(spark, small_dir).toPandas().log_loss) == pytest.approx(list(direct.log_loss))
+    iterative = selection.feature_ablation(spark, small_dir).toPandas()
+    assert list(iterative.log_loss) == pytest.approx(list(direct.log_loss))
 
 
 def test_two_wide_string_terms_are_fitted_in_little_memory(spark):

@@ -73,7 +73,8 @@ def test_a_wrong_header_rejects_every_split_of_its_file(spark, tmp_path):
 def test_all_readers_agree_on_odd_files_and_odd_characters(spark, tmp_path):
     long_name = "遅" * 80
     odd = ["\t", with_field("cancelled", "１"), with_field("cancelled", "1\t"), with_field("airline", "Q\rV")]
-    files = {long_name: [HEADER, *odd], "marked": ["\ufeff" + HEADER, GOOD_LINE], "_late": [HEADER, GOOD_LINE], "empty": []}
+    files = {long_name: [HEADER, *odd], "marked": ["\ufeff" + HEADER, GOOD_LINE]}
+    files |= {"_late": [HEADER, GOOD_LINE], "empty": []}
     path = write_files(tmp_path / "in", **files)
     Path(path, "_SUCCESS").touch()
     loaded = [(None, None, None), (2023, "QV7", None), (2023, "QV7", None), (2023, "Q\rV", 0)]
@@ -87,7 +88,8 @@ def test_all_readers_agree_on_odd_files_and_odd_characters(spark, tmp_path):
         assert_same_rows(left_out.select("file_name", "reason"), rejected)
 
     lines = line_table(spark, {name: files[name] for name in (long_name, "marked")})
-    assert_same_rows(check_headers(lines).select("file_name", "status"), [(long_name, "ok"), ("marked", "different_columns")])
+    statuses = check_headers(lines).select("file_name", "status")
+    assert_same_rows(statuses, [(long_name, "ok"), ("marked", "different_columns")])
     clean, quarantine = load_with_quarantine(lines, str(tmp_path / "strict"))
     assert rows_of(clean.select("year", "airline", "cancelled")) == loaded[-1:]
     reasons = [("too_few_fields", None), *[("bad_integer", "cancelled"), ("bad_header", None)] * 2]
@@ -132,7 +134,8 @@ def test_raw_deliveries_are_reordered_and_get_labels_from_their_minutes(spark, t
 def test_repair_replaces_resolved_codes_and_nothing_else(spark, awkward_dir, tmp_path):
     resolved = ingestion.airport_code_repair(spark, awkward_dir, str(tmp_path))
     airports = dict(resolved.select("code", "airport").dropna().collect())
-    expected = read_table(spark, awkward_dir, "flights").replace(airports, subset=["origin_airport", "destination_airport"])
+    flights = read_table(spark, awkward_dir, "flights")
+    expected = flights.replace(airports, subset=["origin_airport", "destination_airport"])
     assert airports
     assert_same_rows(read_table(spark, f"{tmp_path}/repaired", "flights"), expected)
 
@@ -262,3 +265,13 @@ def test_compaction_keeps_the_winners_and_frees_old_folders(spark, tmp_path, mak
     needed = [*table.read().inputFiles(), *table.read(before="batch_5").inputFiles()]
     assert len(table.obsolete_folders()) == 3
     assert not any(folder in path for folder in table.obsolete_folders() for path in needed)
+
+
+def test_small_upserts_are_merged_with_each_other_before_old_rows_are_rewritten(spark, tmp_path, make_rows):
+    table = KeyedTable(spark, str(tmp_path), "k int, v int", ["k"], compact_after=1)
+    files = []
+    for number in range(8):
+        table.upsert(make_rows((-1, number), (number, number)))
+        files.append(set(table.read().inputFiles()))
+    assert files[3] < files[6] and not files[3] & files[7]
+    assert_same_rows(table.read(), [(-1, 7), *((number, number) for number in range(8))])

@@ -199,7 +199,8 @@ def test_online_learning_follows_only_the_latest_report_on_a_plan(spark, inbox,
 
 def test_online_learning_loses_no_report_that_comes_before_its_plan(spark, awkward_dir, inbox, output, tmp_path):
     def outcomes(output_dir: str) -> list[tuple]:
-        return rows_of(OnlineLogistic(spark, f"{output_dir}/online_logistic").history().groupBy("task").sum("new_outcomes"))
+        history = OnlineLogistic(spark, f"{output_dir}/online_logistic").history()
+        return rows_of(history.groupBy("task").sum("new_outcomes"))
 
     for table in ("outcome_reports", "flight_plans"):
         inbox.add(table, inbox.original(table))

@@ -189,7 +189,8 @@ def test_logged_holdout_forecasts_give_the_figures_of_the_report(spark, small_di
     assert read_pandas(output, "forecasts").forecast_id.nunique() == len(scores)
     report, cells = spark.read.parquet(f"{output}/report"), evaluation.confusion_counts(spark, output)
     assert_same_rows(cells, report.select(*cells.columns))
-    assert_same_rows(evaluation.roc_auc(spark, output).select("task", "model", "auc"), report.select("task", "model", "auc"))
+    areas = evaluation.roc_auc(spark, output).select("task", "model", "auc")
+    assert_same_rows(areas, report.select(*areas.columns))
 
 
 def test_logistic_weights_reach_the_lowest_log_loss(spark, data_dir):

@@ -145,7 +145,8 @@ class _BenchmarkIndex:
     def _likely_start(self, passages: Passages, window: int, wanted: int) -> int | None:
         """Where in the document the item would start, by the shift at which most words agree."""
         text, item = passages.text[window], self.items.text[wanted]
-        here, there = passages.start[window] - passages.borders[text], self.items.start[wanted] - self.items.borders[item]
+        here = passages.start[window] - passages.borders[text]
+        there = self.items.start[wanted] - self.items.borders[item]
         seen = passages.words_of(text)[here : here + 2 * PASSAGE_WORDS]
         sought = self.items.words_of(item)[there : there + PASSAGE_WORDS]
         in_window, in_item = np.nonzero(seen[:, None] == sought)

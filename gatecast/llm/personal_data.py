@@ -48,7 +48,7 @@ _MENTION_TYPE = pa.struct(
 
 @dataclass(frozen=True)
 class PersonalData:
-    """``documents`` has ``doc_id`` and ``spans``; ``patterns`` has each trusted ``pattern``, ``kind`` and ``confidence``.
+    """The ``documents`` (``doc_id``, ``spans``) and the trusted ``patterns`` (``pattern``, ``kind``, ``confidence``).
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``confidence``, and ``by_rule``
     if a strict rule found it. Spans are ordered by start and then by kind as in ``KINDS``.
@@ -86,7 +86,7 @@ def find_personal_data(
     span = _span(F.col("start"), F.col("end"), F.col("kind"), F.col("confidence"), by_rule=False)
     learned = learned.groupBy("row").agg(F.collect_list(span).alias("learned"))
     ruled = F.filter("mentions", lambda mention: mention.kind.isNotNull())
-    ruled = F.transform(ruled, lambda mention: _span(mention.start, mention.end, mention.kind, F.lit(1.0), by_rule=True))
+    ruled = F.transform(ruled, lambda found: _span(found.start, found.end, found.kind, F.lit(1.0), by_rule=True))
     both = scanned.select("doc_id", "row", ruled.alias("ruled")).join(learned, "row", "left")
     spans = F.sort_array(F.concat("ruled", F.coalesce("learned", F.array())))["span"]
     return PersonalData(both.select("doc_id", spans.alias("spans")), patterns)
@@ -153,7 +153,8 @@ def _mentions(text: str) -> Iterator[dict]:
         if end - start >= _MIN_IDENTIFIER_CHARS and not any(is_taken[start:end]):
             spans.append((start, end, None))
     for start, end, kind in spans:
-        yield {"start": start, "end": end, "kind": kind, "value": text[start:end], "patterns": _patterns(text, start, end)}
+        patterns = _patterns(text, start, end)
+        yield {"start": start, "end": end, "kind": kind, "value": text[start:end], "patterns": patterns}
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
@@ -166,14 +167,17 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     return sorted({" ".join([*left, slot, *right]) for left, right in contexts if any(map(str.isalpha, left + right))})
 
 
-def _bootstrap(edges: DataFrame, known: DataFrame, min_confidence: float, max_turns: int) -> tuple[DataFrame, DataFrame]:
+def _bootstrap(
+    edges: DataFrame, known: DataFrame, min_confidence: float, max_turns: int
+) -> tuple[DataFrame, DataFrame]:
     """The ``kind`` and ``confidence`` of each known or discovered ``value``, and of each trusted ``pattern``."""
     unknown_edges = checkpoint(lookup_join(edges, known.select("value"), "value", how="left_anti"))
     scores, discovered = known, 0
     for _ in range(max(max_turns, 1)):
         by_kind = lookup_join(edges, scores, "value", how="left").groupBy("pattern", "kind")
         # Decimals add up to the same in any order, so a rerun trusts the same patterns.
-        by_kind = by_kind.agg(F.count("*").alias("values"), F.sum(F.col("confidence").cast("decimal(7, 6)")).alias("hits"))
+        hits = F.sum(F.col("confidence").cast("decimal(7, 6)")).alias("hits")
+        by_kind = by_kind.agg(F.count("*").alias("values"), hits)
         patterns = by_kind.groupBy("pattern").agg(_best("hits"), (F.sum("values") + _PRIOR_MISSES).alias("trials"))
         confidence = (-F.col("best.negated").cast("double") / F.col("trials")).alias("confidence")
         trusted = patterns.select("pattern", "best.kind", confidence).where(F.col("confidence") >= min_confidence)

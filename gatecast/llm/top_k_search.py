@@ -11,7 +11,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gatecast.llm.arrays import run_borders, unroll
@@ -53,9 +53,10 @@ def search_top_k(
     shards_for_all_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / blocks)
     shards = max(math.ceil(rows.count() / shard_rows), shards_for_all_cores)
 
-    def tiles(side: DataFrame, own: str, own_parts: int, other: str, other_parts: int):
+    def tiles(side: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> GroupedData:
         dealt = side.withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), own_parts).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))).groupBy("block", "shard")
+        every_part = F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1)))
+        return dealt.withColumn(other, every_part).groupBy("block", "shard")
 
     paired = tiles(queries, "block", blocks, "shard", shards).cogroup(tiles(rows, "shard", shards, "block", blocks))
     found = paired.applyInArrow(
@@ -135,15 +136,14 @@ def _admit(scores: np.ndarray, ids: np.ndarray, query: np.ndarray, new_scores: n
     scores[touched], ids[touched] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_ids, best, 1)
 
 
-def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
+def _matrices(queries: pa.ChunkedArray, rows: pa.ChunkedArray) -> list[np.ndarray]:
     """The vectors of both sides, padded to one width, in the narrowest type that holds any of their scores."""
-    lengths = [pc.list_value_length(side).to_numpy() for side in sides]
-    values = [pc.list_flatten(side).to_numpy() for side in sides]
+    lengths = [pc.list_value_length(side).to_numpy() for side in (queries, rows)]
     width = max(int(own.max(initial=1)) for own in lengths)
-    greatest_score = width * math.prod(max(int(own.max(initial=1)), -int(own.min(initial=0))) for own in values)
+    matrices = [np.zeros((len(own), width), np.int64) for own in lengths]
+    for matrix, own_lengths, side in zip(matrices, lengths, (queries, rows)):
+        matrix[np.arange(width) < own_lengths[:, None]] = pc.list_flatten(side).to_numpy()
+    greatest_score = np.dot(*(np.abs(matrix, dtype=float).max(axis=0, initial=1) for matrix in matrices))
     if greatest_score >= -_NO_SCORE:
         raise OverflowError("inner products of these vectors may not fit 62 bits; quantise them more coarsely")
-    matrices = [np.zeros((len(side), width), np.int32 if greatest_score < 2**31 else np.int64) for side in sides]
-    for matrix, own_lengths, own_values in zip(matrices, lengths, values):
-        matrix[np.arange(width) < own_lengths[:, None]] = own_values
-    return matrices
+    return [matrix.astype(np.int32) if greatest_score < 2**31 else matrix for matrix in matrices]

@@ -92,7 +92,7 @@ def fit_url_model(labelled: DataFrame, buckets: int = 2**16, penalty: float = 1e
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel) -> DataFrame:
-    """One row per row of ``pages`` (``page_id``, ``url``), with ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
+    """Each ``page_id`` of ``pages`` with the ``host``, ``path``, ``rule``, ``verdict`` and ``score`` of its ``url``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``, and may be of any size. A rule fits its host and all
     subdomains if the page's path starts with the rule's. The longest wins, then the longer host, then ``block``.

@@ -14,7 +14,7 @@ _SYLLABLES = "ba ko ri mu ta ne lo si va du pe gi".split()
 VOCABULARY = [a + b + c for a in _SYLLABLES for b in _SYLLABLES for c in _SYLLABLES]
 _ZIPF = [1 / rank for rank in range(1, len(VOCABULARY) + 1)]
 # Names that the operators use for their own columns.
-CLASHING = "row size score count copies kept node component hash row_key rate evidence leaks toxic n_tokens spans".split()
+CLASHING = "row size score count copies kept node component hash row_key rate evidence leaks toxic spans".split()
 
 
 def prose(chance: random.Random, words: int) -> str:

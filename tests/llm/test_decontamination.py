@@ -81,7 +81,8 @@ def test_odd_rows(spark):
     item = prose(chance, 30)
     benchmark = table(spark, [(None, item), (None, item), (2, None), (3, " ?! ")], ITEMS)
     clean = [(1, None), (2, ""), (None, "harmless"), (3, "also harmless"), (3, "also harmless")]
-    docs = table(spark, [*clean, (None, item), (3, item), (4, item), (4, item), (5, f"{prose(chance, 200_000)} {item}")])
+    leaking = [(None, item), (3, item), (4, item), (4, item), (5, f"{prose(chance, 200_000)} {item}")]
+    docs = table(spark, clean + leaking)
     assert_same_rows(drop_contaminated(docs, benchmark), table(spark, clean))
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
     assert find_leaks(docs.limit(0), benchmark).count() == 0

@@ -45,7 +45,8 @@ def ppm_bits(training: list[str], text: str, order: int) -> float:
 def test_code_lengths_are_those_of_method_c_with_exclusions(spark, order):
     chance = random.Random(18)
     training = {"aa": [prose(chance, 200), "b", "\x00é"], "zz": ["abracadabra ñ 漢字"] * 2}
-    model = fit_language_model(table(spark, [(lang, text) for lang in training for text in training[lang]], SCHEMA), order)
+    examples = table(spark, [(lang, text) for lang in training for text in training[lang]], SCHEMA)
+    model = fit_language_model(examples, order)
     texts = [prose(chance, 50), "", "a", "abrac\x00dabra 字漢 😀"]
     expected = [[ppm_bits(own, text, order) for own in training.values()] for text in texts]
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
@@ -56,13 +57,15 @@ def test_a_pruned_tree_still_gives_probabilities_that_add_up_to_one(spark):
     tree = fit_language_model(examples, grams_per_language=150).trees["aa"]
     assert len(tree.grams) == 150
     for context in (b"", b"bab", b"a b", b"xyz"):
-        assert np.exp2(-tree.code_lengths(int.from_bytes(b"\1" + context) << 8 | np.arange(256))).sum() == pytest.approx(1)
+        grams = int.from_bytes(b"\1" + context) << 8 | np.arange(256)
+        assert np.exp2(-tree.code_lengths(grams)).sum() == pytest.approx(1)
 
 
 def test_odd_rows(spark):
     examples = [("b", "xxxx"), ("a", "xxxx"), ("c", "yyyy"), (None, "zzzz"), ("d", None), ("e", "")]
     model = fit_language_model(table(spark, examples, SCHEMA))
-    docs = table(spark, [(1, None), (2, ""), (3, "12 ½!"), (None, "xx"), (None, "xx"), (4, "x" * 900_000 + "y" * 10**6)])
+    decided_at_its_end = "x" * 900_000 + "y" * 10**6
+    docs = table(spark, [(1, None), (2, ""), (3, "12 ½!"), (None, "xx"), (None, "xx"), (4, decided_at_its_end)])
     judged = model.identify(docs).select("doc_id", "lang_pred", F.round("score", 3))
     unknown = [(doc_id, "und", 0.0) for doc_id in (1, 2, 3)]
     assert_same_rows(judged, [*unknown, (None, "a", 0.5), (None, "a", 0.5), (4, "c", 1.0)])

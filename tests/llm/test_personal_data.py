@@ -35,7 +35,8 @@ def plain_spans(text: str) -> list[tuple[int, int, str]]:
 
 def found_values(spark, texts: list[str], **settings) -> list[list[tuple[str, str]]]:
     rows = by_id(find_personal_data(documents(spark, texts), **settings).documents)
-    return [[(span.kind, text[span.start : span.end]) for span in rows[place].spans] for place, text in enumerate(texts)]
+    spans = [rows[place].spans for place in range(len(texts))]
+    return [[(span.kind, text[span.start : span.end]) for span in own] for text, own in zip(texts, spans)]
 
 
 def test_rules_equal_their_regular_expressions():
@@ -71,7 +72,7 @@ def test_given_seeds_teach_a_new_kind(spark):
 
 def test_odd_rows(spark):
     runs = "".join(piece * 200_000 + "\n" for piece in ("a", "1", "a.", "@", "1 ", "(1", "+1 x"))
-    rows = [(1, None), (2, ""), (None, "😀 a@b.c"), (3, "1.2.3.4@x.y"), (3, "1.2.3.4@x.y"), (3, "no"), (4, runs + "a@b.c")]
+    rows = [(1, None), (2, ""), (None, "😀 a@b.c"), *[(3, "1.2.3.4@x.y")] * 2, (3, "no"), (4, runs + "a@b.c")]
     found = find_personal_data(table(spark, rows)).documents
     both, last = (3, ["email", "ip"], [0, 0]), (4, ["email"], [len(runs)])
     expected = [(1, [], []), (2, [], []), (None, ["email"], [2]), both, both, (3, [], []), last]

@@ -28,7 +28,8 @@ def brute_force(wanted: list[tuple], rows: list[tuple], k: int) -> list[tuple]:
 @pytest.mark.parametrize("density", [0.1, 1.0])
 def test_pruning_keeps_exactly_the_scores_above_the_threshold(density):
     chance = np.random.default_rng(1)
-    weights, postings = (chance.integers(-9, 10, size) * (chance.random(size) < density) for size in ((50, 16), (16, 300)))
+    shapes = (50, 16), (16, 300)
+    weights, postings = (chance.integers(-9, 10, shape) * (chance.random(shape) < density) for shape in shapes)
     thresholds, scores = chance.integers(-50, 400, 50), weights @ postings
     query, row, score = max_score(weights, postings, thresholds)
     assert np.array_equal([query, row], np.nonzero(scores > thresholds[:, None]))

@@ -15,7 +15,9 @@ from tests.llm.corpus import VOCABULARY, by_id, table
 from tests.support import assert_same_rows, exact_logistic, probabilities
 
 BUCKETS = 1024
-LABELLED, PAGES, RULES = "url string, verdict string", "page_id long, url string", "host string, path string, verdict string"
+LABELLED = "url string, verdict string"
+PAGES = "page_id long, url string"
+RULES = "host string, path string, verdict string"
 
 
 def labelled_urls(seed: int, count: int) -> list[tuple[str, str]]:

@@ -23,7 +23,7 @@ from gatecast.operators.splits import Split
 from gatecast.operators.tally import COPIES, tally, usable_tally
 from gatecast.plans.deliveries import csv_scan
 from gatecast.plans.scoring import saved_model_score
-from gatecast.plans.study import model_folder, run_study, save_model
+from gatecast.plans.study import held_out_scores, model_folder, run_study, save_model
 from gatecast.session import checkpoint, in_parallel, output_folder
 from gatecast.sources.files import replace_parquet
 from gatecast.sources.tables import SCHEMAS, has_table, read_table

@@ -1,18 +1,21 @@
 """Allowing or blocking URLs: by rules where one fits, else by logistic regression on hashed character n-grams.
 
-Features, gradients and verdicts are all SQL expressions; no Python runs in tasks.
+Features, scores and verdicts are SQL expressions, and Spark ML fits the weights, so no Python runs in tasks.
 """
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatecast.functions.classes import sigmoid
 from gatecast.functions.columns import array_literal
 from gatecast.operators.joins import lookup_join, salted_join
 from gatecast.session import checkpoint
@@ -21,10 +24,6 @@ VERDICTS = ("allow", "block")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _GRAM_LENGTHS = (3, 4, 5)
-_EXAMPLES_PER_TASK = 20_000
-_GRADIENT_TOLERANCE = 1e-4
-_MAX_STEPS = 200
-_REMEMBERED_STEPS = 10
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,7 @@ class UrlModel:
         """The log odds of ``block``. A URL's features are scaled to length 1, so its length does not sway them."""
         weights = array_literal(self.weights, "double")
         total = F.aggregate(features, F.lit(0.0), lambda so_far, bucket: so_far + weights[bucket])
-        return self.intercept + total * _feature_value(features)
+        return self.intercept + total / F.sqrt(F.greatest(F.size(features), F.lit(1)))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -62,33 +61,27 @@ def hashed_grams(host: Column, path: Column, buckets: int) -> Column:
 def fit_url_model(labelled: DataFrame, buckets: int = 2**16, penalty: float = 1e-3) -> UrlModel:
     """Minimise the mean log loss plus a ridge ``penalty`` over all rows of ``labelled`` (``url``, ``verdict``).
 
-    Each step is one aggregation, and only its sums per bucket are collected. Rows with a null URL or a verdict
-    other than ``allow`` and ``block`` teach nothing, and repeats count. Without examples, every score is 0.5.
+    Rows without a host or path, or with a verdict other than ``allow`` and ``block``, teach nothing; repeats
+    count. Without examples of both verdicts, all URLs get the same score, which is 0.5 if there are none at all.
     """
-    usable = labelled.where(F.col("url").isNotNull() & F.col("verdict").isin(*VERDICTS))
-    parts = usable.select(*host_and_path(F.col("url")), (F.col("verdict") == "block").cast("double").alias("label"))
-    examples = checkpoint(parts.select(hashed_grams(F.col("host"), F.col("path"), buckets).alias("features"), "label"))
-    count = examples.count()
-    examples = examples.coalesce(count // _EXAMPLES_PER_TASK + 1)
-    intercept_slot, loss_slot = buckets, buckets + 1
-
-    def entry(slot: Column | int, value: Column) -> Column:
-        return F.struct(F.lit(slot).alias("slot"), value.alias("value"))
-
-    def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        features, margin, label = F.col("features"), F.col("margin"), F.col("label")
-        scored = examples.withColumn("margin", UrlModel(point[:-1].tolist(), float(point[-1])).margin(features))
-        residual = _sigmoid(margin) - label
-        loss = F.greatest(margin, F.lit(0)) + F.log1p(F.exp(-F.abs(margin))) - label * margin
-        slopes = F.transform(features, lambda bucket: entry(bucket, residual * _feature_value(features)))
-        entries = F.concat(slopes, F.array(entry(intercept_slot, residual), entry(loss_slot, loss)))
-        means = np.zeros(buckets + 2)
-        for slot, total in scored.select(F.inline(entries)).groupBy("slot").sum("value").collect():
-            means[slot] = total / count
-        return means[loss_slot] + penalty * point @ point / 2, means[:loss_slot] + penalty * point
-
-    best = _minimise(loss_and_gradient, np.zeros(buckets + 1))
-    return UrlModel(best[:-1].tolist(), float(best[-1]))
+    parts = labelled.where(F.col("verdict").isin(*VERDICTS)).select(*host_and_path(F.col("url")), "verdict")
+    grams = hashed_grams(F.col("host"), F.col("path"), buckets).cast("array<string>").alias("grams")
+    examples = checkpoint(parts.select(grams, (F.col("verdict") == "block").cast("double").alias("label")))
+    examples = examples.where(F.size("grams") > 0)
+    allowed, blocked = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+    weights = [0.0] * buckets
+    if not allowed or not blocked:
+        return UrlModel(weights, math.log((blocked + 1) / (allowed + 1)))
+
+    stages = [
+        CountVectorizer(inputCol="grams", outputCol="present", vocabSize=buckets),
+        Normalizer(inputCol="present", outputCol="features"),
+        LogisticRegression(regParam=penalty, standardization=False, tol=1e-8),
+    ]
+    vectorizer, _, regression = Pipeline(stages=stages).fit(examples).stages
+    for bucket, weight in zip(vectorizer.vocabulary, regression.coefficients.toArray().tolist()):
+        weights[int(bucket)] = weight
+    return UrlModel(weights, regression.intercept)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel) -> DataFrame:
@@ -115,37 +108,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel) -> DataFrame
 
     features = hashed_grams(F.col("place.host"), F.col("place.path"), len(model.weights))
     judged = salted_join(located, winners, "place", how="left").withColumn("features", features)
-    judged = judged.withColumn("score", _sigmoid(model.margin(F.col("features"))))
+    judged = judged.withColumn("score", sigmoid(model.margin(F.col("features"))))
     verdict = F.coalesce("winner.verdict", F.when(F.col("score") > 0.5, "block").otherwise("allow"))
     return judged.select("page_id", "place.host", "place.path", "winner.rule", verdict.alias("verdict"), "score")
-
-
-def _feature_value(features: Column) -> Column:
-    return 1 / F.sqrt(F.greatest(F.size(features), F.lit(1)))
-
-
-def _sigmoid(margin: Column) -> Column:
-    return 1 / (1 + F.exp(-margin))
-
-
-def _minimise(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """Limited-memory BFGS with backtracking, for a strictly convex function that gives its value and gradient."""
-    value, gradient = evaluate(point)
-    history: list[tuple[np.ndarray, np.ndarray]] = []
-    for _ in range(_MAX_STEPS):
-        if np.linalg.norm(gradient) <= _GRADIENT_TOLERANCE:
-            return point
-        step, shares = -gradient, []
-        for moved, turned in reversed(history):
-            shares.append(moved @ step / (moved @ turned))
-            step = step - shares[-1] * turned
-        if history:
-            moved, turned = history[-1]
-            step = step * (moved @ turned) / (turned @ turned)
-        for moved, turned in history:
-            step = step + (shares.pop() - turned @ step / (moved @ turned)) * moved
-        while (trial := evaluate(point + step))[0] > value + 1e-4 * gradient @ step:
-            step = step / 2
-        history = [*history, (step, trial[1] - gradient)][-_REMEMBERED_STEPS:]
-        point, (value, gradient) = point + step, trial
-    raise ArithmeticError(f"the URL model did not converge in {_MAX_STEPS} steps")

@@ -38,7 +38,8 @@ def test_weights_are_those_of_the_exact_fit(spark, model):
     examples = table(spark, labelled_urls(20, 300), LABELLED)
     rows = examples.select(hashed_grams(*host_and_path(F.col("url")), BUCKETS), "verdict").collect()
     matrix = np.array([[*np.bincount(buckets, minlength=BUCKETS) / len(buckets) ** 0.5, 1] for buckets, _ in rows])
-    exact = exact_logistic(matrix, [verdict == "block" for _, verdict in rows], penalty=1e-3 * len(rows))
+    penalties = np.r_[np.full(BUCKETS, 1e-3 * len(rows)), 0]
+    exact = exact_logistic(matrix, [verdict == "block" for _, verdict in rows], penalties)
     fitted = probabilities(matrix @ [*model.weights, model.intercept])
     assert fitted == pytest.approx(probabilities(matrix @ exact), abs=0.005)
 

@@ -1,9 +1,16 @@
 """Groups of near duplicates, found by MinHash with tensored banding and confirmed on full shingle sets.
 
-Texts with equal sets first become one *node*. A bucket of a table is then settled without listing its pairs:
-every member is compared with the smallest one, which joins a family of near copies in linear work. What is
-left are pairs from different groups. Tasks screen those in tiles of bounded size, by bounds that lose no link,
-and pass on a few per node at a time, until none remains. No bucket is capped.
+Texts with equal sets first become one *node*. Near copies meet in many tables, so all buckets with the same
+smallest node, their *pivot*, are merged into one *neighbourhood*. Its pairs are never listed. Tasks compare the
+nodes of one tile of bounded size at a time, and pass on only the links that join two groups:
+
+1. A neighbourhood is cut into blocks, and each block with the pivot is a tile. That settles a small
+   neighbourhood, and joins most of a huge family of near copies in linear work.
+2. In a large neighbourhood, nodes with too many shingles that no other has cannot link and leave. That clears
+   buckets of texts which merely share boilerplate, again in linear work.
+3. Where several groups are left, pairs of blocks are tiles. Blocks of the largest group need not meet each other.
+
+So every pair that shares a bucket is compared, already connected or ruled out by a bound, and no bucket is capped.
 """
 
 from __future__ import annotations
@@ -12,27 +19,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.llm.arrays import run_borders, sorted_groups, unroll
+from gatecast.llm.arrays import as_lists, reduce_runs, sorted_groups
 from gatecast.llm.components import connected_components
 from gatecast.llm.shingles import SKETCH_SCHEMA, Similarity
 from gatecast.llm.tables import id_and_text
 from gatecast.llm.words import per_text
-from gatecast.operators.joins import lookup_join, salted_join
+from gatecast.operators.joins import lookup_join
 from gatecast.session import checkpoint
 
-_FIRST_PARTNERS = 8
-_WORDS_PER_COMPARISON = 2**20
+# Each node weighs this much more than its text, which also bounds the number of nodes in a block.
+_NODE_BYTES = 2048
 
 
-def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_nodes: int = 256) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = 2**21
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links lead to, and the document of that id is ``kept``. No link is
     false; one is missed with ``similarity.miss_chance``, by default 1 in 78,000 at the very threshold. A tile
-    holds two blocks of about ``block_nodes``.
+    holds two blocks of about ``block_bytes``.
 
     A text that is null or has no words, and a row without an id, is linked with nothing and kept. Repeated rows
     get equal results, and an id that comes with several texts is linked through any of them. No rows give no rows.
@@ -41,11 +51,11 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     sketch = per_text(similarity.sketch, SKETCH_SCHEMA)("text").alias("sketch")
     sketches = checkpoint(texts.select("doc_id", sketch).select("doc_id", "sketch.*"))
     is_linkable = (F.col("size") > 0) & F.col("doc_id").isNotNull()
-    same_for_all = (F.first(name).alias(name) for name in ("size", "half_keys", "parity"))
+    half_keys = F.first("half_keys").alias("half_keys")
     by_set = sketches.where(is_linkable).groupBy("fingerprint")
-    nodes = checkpoint(by_set.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *same_for_all))
+    nodes = checkpoint(by_set.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), half_keys))
 
-    components = _link(nodes, texts, similarity, block_nodes)
+    components = _link(checkpoint(_neighbourhoods(nodes)), texts, similarity, block_bytes)
 
     grouped = lookup_join(nodes, components, "node", how="left").where("copies > 1 OR component IS NOT NULL")
     grouped = checkpoint(grouped.select("fingerprint", F.coalesce("component", "node").alias("component")))
@@ -67,34 +77,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     stay = lookup_join(packed, affected, "doc_id", how="left_anti")
     if not affected.where("kept").isEmpty():
         repeated = lookup_join(packed, affected.where("kept"), "doc_id", how="left_semi")
-        stay = stay.union(repeated.withColumn("text", F.col("row.text")).dropDuplicates(["doc_id", "text"]).drop("text"))
+        once = repeated.withColumn("text", F.col("row.text")).dropDuplicates(["doc_id", "text"])
+        stay = stay.union(once.drop("text"))
     return stay.select("row.*")
 
 
-def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """The components of all confirmed links between nodes that share a bucket."""
-    members = checkpoint(_bucket_members(nodes))
-    contents = texts.select(F.col("doc_id").alias("node"), F.col("text").cast("binary")).dropna()
-    contents = checkpoint(lookup_join(contents, checkpoint(members.select("node").distinct()), "node").distinct())
-
-    tested = checkpoint(members.where("node != pivot").select("node", F.col("pivot").alias("partner")).distinct())
-    components = connected_components(_confirmed(tested, contents, similarity))
-    partners = _FIRST_PARTNERS
-    while True:
-        proposed = checkpoint(_screen(_open_tiles(members, components, nodes, block_nodes), similarity, partners))
-        untested = checkpoint(proposed.select("node", "partner").subtract(tested))
-        if not untested.isEmpty():
-            components = connected_components(components.union(_confirmed(untested, contents, similarity)))
-        if proposed.where("has_more").isEmpty():
-            return components
-        tested, partners = tested.union(untested), partners**2
-
-
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's smallest node as ``pivot``, for buckets of two or more.
+def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``pivot`` of every bucket that it shares with another.
 
     A half key that no other node has cannot be part of a shared table key, so only shared ones are paired up.
-    Near copies meet in many tables; of buckets with the very same members, one is enough.
+    Of buckets with the very same members, one is enough.
     """
     halves = nodes.select("node", F.explode("half_keys").alias("half"))
     shared = checkpoint(halves.groupBy("half").count().where("count > 1").select("half"))
@@ -106,87 +98,111 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
         F.count("*").alias("members"), F.min("node").alias("pivot"), F.bit_xor(F.xxhash64("node")).alias("roster")
     )
     distinct = buckets.where("members > 1").groupBy("members", "pivot", "roster").agg(F.min("bucket").alias("bucket"))
-    return lookup_join(keys, checkpoint(distinct.select("bucket", "pivot")), "bucket")
+    return lookup_join(keys, checkpoint(distinct.select("bucket", "pivot")), "bucket").drop("bucket").distinct()
+
 
+def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """The components of the confirmed links within all neighbourhoods."""
+    contents = texts.withColumnRenamed("doc_id", "node").dropna()
+    contents = checkpoint(lookup_join(contents, checkpoint(members.select("node").distinct()), "node").distinct())
+    weights = contents.select("node", ((F.octet_length("text") + _NODE_BYTES) / block_bytes).alias("blocks"))
+    members = checkpoint(members.join(weights, "node"))
 
-def _confirmed(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``node`` and ``partner`` whose full sets of words are similar enough."""
+    def links_in(tiles: DataFrame) -> DataFrame:
+        in_order = tiles.join(contents, "node").repartition("tile").sortWithinPartitions("tile", "node")
+        return in_order.mapInArrow(lambda batches: _link_tiles(batches, similarity), "node long, component long")
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_link = [
-                similarity.links(similarity.full_set(one.as_py()), similarity.full_set(other.as_py()))
-                for one, other in zip(batch["text"], batch["partner_text"])
-            ]
-            yield batch.select(["node", "partner"]).filter(pa.array(is_link, pa.bool_()))
+    large = checkpoint(members.groupBy("pivot").agg(F.ceil(F.sum("blocks")).alias("parts")).where("parts > 1"))
+    components = connected_components(links_in(_blocks_with_pivot(lookup_join(members, large, "pivot", "left"))))
+    if large.isEmpty():
+        return components
+    hopeful = _without_loners(lookup_join(members, large, "pivot"), contents, similarity)
+    placed = lookup_join(hopeful, components, "node", "left")
+    placed = checkpoint(placed.withColumn("component", F.coalesce("component", "node")))
+    return connected_components(components.union(links_in(_pairs_of_blocks(placed))))
 
-    with_partner = salted_join(pairs, contents.toDF("partner", "partner_text"), "partner", spread_by="node")
-    return with_partner.join(contents, "node").mapInArrow(confirm, "node long, partner long")
 
+def _blocks_with_pivot(members: DataFrame) -> DataFrame:
+    parts = F.coalesce("parts", F.lit(1))
+    blocks = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(_dealt(parts)))
+    tiled = members.withColumn("block", F.explode(blocks))
+    return tiled.select(F.xxhash64("pivot", "block").alias("tile"), "node", F.col("node").alias("component"))
 
-def _open_tiles(members: DataFrame, components: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """The members of buckets that still hold several components, once for each ``tile`` that they are part of.
 
-    A large bucket is cut into blocks, and a tile is a pair of blocks. Its largest component, the core, gets
-    blocks of its own that need not meet each other, so a huge family costs no more than its size per outsider.
+def _without_loners(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that would link with their best conceivable neighbour.
+
+    That neighbour has every shingle that the member shares with anyone, and is as small as a neighbour can be.
     """
-    placed = lookup_join(members, components, "node", how="left")
-    placed = placed.select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    sizes = placed.groupBy("bucket", "component").count().groupBy("bucket")
-    sizes = sizes.agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("total"))
-    is_large = F.col("total") > block_nodes
-    core_size = F.when(is_large, F.col("largest.count")).otherwise(0)
-    # In a bucket of two, the only pair is the one with the pivot.
-    layout = sizes.where("total > largest.count AND total > 2").select(
-        "bucket",
-        F.when(is_large, F.col("largest.component")).alias("core"),
-        F.ceil(core_size / block_nodes).alias("core_blocks"),
-        F.ceil((F.col("total") - core_size) / block_nodes).alias("rest_blocks"),
+
+    def as_sets(texts: pa.Array) -> pa.Array:
+        hashes, borders = similarity.hashed_sets(texts)
+        return as_lists(hashes.view(np.int64), borders)
+
+    texts = contents.join(members.select("node").distinct(), "node")
+    shingles = per_text(as_sets, "array<long>")("text").alias("shingles")
+    sets = checkpoint(texts.select("node", shingles, F.monotonically_increasing_id().alias("text_no")))
+    holders = sets.select("text_no", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    holders = holders.agg(F.count("*").alias("texts"), F.min("text_no").alias("text_no"))
+    private = holders.where("texts = 1").groupBy("text_no").agg(F.count("*").alias("private"))
+    sizes = sets.select("node", "text_no", F.size("shingles").cast("long").alias("size"))
+    sizes = sizes.join(private, "text_no", "left").fillna(0).groupBy("node")
+    sizes = sizes.agg(F.min("size").alias("size"), F.max(F.col("size") - F.col("private")).alias("shared"))
+
+    sized = checkpoint(members.join(sizes, "node"))
+    smallest = checkpoint(sized.groupBy("pivot").agg(F.min("size").alias("smallest")))
+    could_link = similarity.is_enough(F.col("shared"), F.col("size") + F.greatest("shared", "smallest"))
+    return lookup_join(sized, smallest, "pivot").where(could_link).select(*members.columns)
+
+
+def _pairs_of_blocks(placed: DataFrame) -> DataFrame:
+    """A neighbourhood's largest component is its core. The blocks of the rest come first, and then the core's."""
+    sizes = placed.groupBy("pivot", "component").agg(F.sum("blocks").alias("blocks")).groupBy("pivot")
+    sizes = sizes.agg(F.max(F.struct("blocks", "component")).alias("largest"), F.sum("blocks").alias("total"))
+    layout = sizes.where("total > largest.blocks").select(
+        "pivot",
+        F.col("largest.component").alias("core"),
+        F.ceil("largest.blocks").alias("core_blocks"),
+        F.ceil(F.col("total") - F.col("largest.blocks")).alias("rest_blocks"),
     )
     in_core, rest_blocks, core_blocks = F.col("component") == F.col("core"), F.col("rest_blocks"), F.col("core_blocks")
-    dealt = F.xxhash64("node")
-    block = F.when(in_core, rest_blocks + F.pmod(dealt, core_blocks)).otherwise(F.pmod(dealt, rest_blocks))
+    block = F.when(in_core, rest_blocks + _dealt(core_blocks)).otherwise(_dealt(rest_blocks))
     met = F.sequence(F.lit(0), F.when(in_core, rest_blocks).otherwise(rest_blocks + core_blocks) - 1)
-    tile = F.xxhash64("bucket", F.least(block, F.col("met")), F.greatest(block, F.col("met")))
-    tiled = lookup_join(placed, checkpoint(layout), "bucket").withColumn("met", F.explode(met))
-    return tiled.select(tile.alias("tile"), "node", "component").join(nodes.select("node", "size", "parity"), "node")
-
-
-def _screen(tiles: DataFrame, similarity: Similarity, partners: int) -> DataFrame:
-    """For each node and tile, its most promising ``partners`` from other components, and whether it ``has_more``."""
-
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in sorted_groups(batches, "tile"):
-            one, other, distance = _possible_links(tile, similarity.percent)
-            if len(one):
-                best_first = np.lexsort((distance, one))
-                counts = np.diff(run_borders(one))
-                node, place = unroll(counts)
-                chosen, has_more = best_first[place < partners], counts[node[place < partners]] > partners
-                yield pa.record_batch(
-                    {"node": tile["node"][one[chosen]], "partner": tile["node"][other[chosen]], "has_more": has_more}
-                )
-
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "node")
-    return in_order.mapInArrow(screen, "node long, partner long, has_more boolean")
-
-
-def _possible_links(tile: dict[str, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of places, the later first, that neither sizes nor bitmaps rule out, and a bound on their distance."""
-    sizes, components = tile["size"], tile["component"]
-    near_in_size = 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)
-    one, other = np.nonzero(np.tril(near_in_size & (components[:, None] != components)))
-    if not len(one):
-        return one, other, np.zeros(0)
-    involved = np.union1d(one, other)
-    width = min(map(len, tile["parity"][involved])) // 8
-    bitmaps = np.zeros((len(sizes), width), np.uint64)
-    for place in involved:
-        bitmaps[place] = np.bitwise_xor.reduce(np.frombuffer(tile["parity"][place], np.uint64).reshape(-1, width))
-    parts = np.array_split(np.arange(len(one)), len(one) * width // _WORDS_PER_COMPARISON + 1)
-    differing = np.concatenate(
-        [np.bitwise_count(bitmaps[one[part]] ^ bitmaps[other[part]]).sum(axis=1, dtype=np.int64) for part in parts]
-    )
-    both_sizes = sizes[one] + sizes[other]
-    possible = (100 + percent) * differing <= (100 - percent) * both_sizes
-    return one[possible], other[possible], (differing / both_sizes)[possible]
+    tiled = lookup_join(placed, checkpoint(layout), "pivot").withColumn("met", F.explode(met))
+    tile = F.xxhash64("pivot", F.least(block, F.col("met")), F.greatest(block, F.col("met")))
+    return tiled.select(tile.alias("tile"), "node", "component")
+
+
+def _dealt(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def _link_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for tile in sorted_groups(batches, "tile"):
+        if links := list(_joining_links(tile["text"], tile["component"], similarity)):
+            yield pa.record_batch(list(tile["node"][np.array(links).T]), names=["node", "component"])
+
+
+def _joining_links(texts: np.ndarray, components: np.ndarray, similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """Pairs of places whose link joins two groups, until no link between different groups is left.
+
+    One text after another is measured against all, on hashed sets, and a link is then confirmed on the words
+    themselves. Texts of small groups go first, since a last group need not be measured against itself.
+    """
+    hashes, borders = similarity.hashed_sets(pa.array(texts, pa.large_string()))
+    sizes, coded = np.diff(borders), pc.dictionary_encode(hashes)
+    shingles = coded.indices.to_numpy().astype(np.intp)
+    groups, waiting = np.unique(components, return_inverse=True)[1], np.arange(len(texts))
+    while np.ptp(groups[waiting]):
+        one = waiting[np.bincount(groups)[groups[waiting]].argmin()]
+        waiting = waiting[waiting != one]
+        is_own = np.zeros(len(coded.dictionary), np.int32)
+        is_own[shingles[borders[one] : borders[one + 1]]] = 1
+        is_close = similarity.is_enough(reduce_runs(np.add, is_own[shingles], borders), sizes + sizes[one])
+        own_set = None
+        for other in waiting[is_close[waiting]]:
+            if groups[other] != groups[one]:
+                own_set, other_set = own_set or similarity.full_set(texts[one]), similarity.full_set(texts[other])
+                if similarity.is_enough(len(own_set & other_set), len(own_set) + len(other_set)):
+                    groups[groups == groups[other]] = groups[one]
+                    yield one, other

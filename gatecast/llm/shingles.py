@@ -5,15 +5,19 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from gatecast.llm.arrays import as_lists, borders_of, reduce_runs, run_borders, scramble, unroll
 from gatecast.llm.words import blank_separated
 
-SKETCH_SCHEMA = "size long, fingerprint string, half_keys array<long>, parity binary"
+Count = TypeVar("Count", int, np.ndarray, Column)
+
+SKETCH_SCHEMA = "size long, fingerprint string, half_keys array<long>"
 
 
 @dataclass(frozen=True)
@@ -43,34 +47,28 @@ class Similarity:
         agree = jaccard**self.hashes_per_half
         return (1 - agree) ** (self.half_keys - 1) * (1 + (self.half_keys - 1) * agree)
 
-    def full_set(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
+    def full_set(self, text: str) -> set[tuple[bytes, ...]]:
+        words = text.encode().lower().split()
         return set(zip(*(words[start:] for start in range(min(self.shingle_words, len(words))))))
 
-    def links(self, one: set, other: set) -> bool:
-        common = len(one & other)
-        return common > 0 and 100 * common >= self.percent * (len(one) + len(other) - common)
-
-    def sketch(self, texts: pa.Array) -> pa.Array:
-        """For each text's set: its ``size``, a ``fingerprint``, its ``half_keys`` and a ``parity`` bitmap.
+    def is_enough(self, common: Count, both_sizes: Count) -> Count:
+        """Whether sets that have ``common`` shingles, and sizes that add up to ``both_sizes``, are linked."""
+        return (common > 0) & (100 * common >= self.percent * (both_sizes - common))
 
-        Each shingle flips one bit of the bitmap, so two bitmaps differ in no more bits than their sets differ
-        in shingles. That stays true when a bitmap is folded onto itself to match a shorter one.
-        """
+    def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' sets as sorted 64-bit hashes, end to end, and the borders between them."""
         shingles, borders = self._shingle_hashes(texts)
-        sizes, fingerprints, parities = [], [], []
-        for start, end in pairwise(borders.tolist()):
-            own = np.sort(shingles[start:end])
-            own = own[run_borders(own)[:-1]]
-            bits = max(64, 2 << len(own).bit_length())
-            sizes.append(len(own))
-            fingerprints.append(hashlib.blake2b(own, digest_size=16).hexdigest())
-            parities.append(np.packbits(np.bincount(own.view(np.int64) & (bits - 1), minlength=bits) & 1).tobytes())
-        half_keys = as_lists(self._half_keys(shingles, borders).ravel(), np.arange(len(borders)) * self.half_keys)
-        fields = [pa.array(sizes, pa.int64()), pa.array(fingerprints, pa.string()), half_keys]
-        return pa.StructArray.from_arrays(
-            [*fields, pa.array(parities, pa.binary())], ["size", "fingerprint", "half_keys", "parity"]
-        )
+        ordered = (np.sort(shingles[start:end]) for start, end in pairwise(borders.tolist()))
+        sets = [own[run_borders(own)[:-1]] for own in ordered]
+        return np.concatenate([shingles[:0], *sets]), borders_of([len(own) for own in sets])
+
+    def sketch(self, texts: pa.Array) -> pa.Array:
+        """For each text's set: its ``size``, a ``fingerprint`` that only equal sets share, and its ``half_keys``."""
+        hashes, borders = self.hashed_sets(texts)
+        digests = (hashlib.blake2b(hashes[start:end], digest_size=16) for start, end in pairwise(borders.tolist()))
+        sizes, fingerprints = np.diff(borders), pa.array([digest.hexdigest() for digest in digests], pa.string())
+        half_keys = as_lists(self._half_keys(hashes, borders).ravel(), np.arange(len(borders)) * self.half_keys)
+        return pa.StructArray.from_arrays([sizes, fingerprints, half_keys], ["size", "fingerprint", "half_keys"])
 
     def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = blank_separated(pc.ascii_lower(texts))

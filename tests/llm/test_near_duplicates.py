@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gatecast.llm import queries
+from gatecast.llm import near_duplicates, queries
 from gatecast.llm.components import connected_components
 from gatecast.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from gatecast.llm.shingles import Similarity
@@ -57,7 +57,22 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark, monkeypatch, b
     rows = list(zip(chance.sample(range(-1000, 1000), len(texts)), texts))
     expected = brute_force(rows, 2)
     assert 10 < sum(row[3] for row in expected) < 100
-    assert_same_rows(group_near_duplicates(table(spark, rows), Similarity(2), block_nodes=32), expected)
+    assert_same_rows(group_near_duplicates(table(spark, rows), Similarity(2), block_bytes=60_000), expected)
+
+
+def test_texts_that_only_share_boilerplate_are_not_paired_up(spark, monkeypatch):
+    paired_up, pairs_of_blocks = set(), near_duplicates._pairs_of_blocks
+
+    def watched(placed):
+        paired_up.update(row.node for row in placed.collect())
+        return pairs_of_blocks(placed)
+
+    monkeypatch.setattr(near_duplicates, "_pairs_of_blocks", watched)
+    boilerplate = prose(random.Random(23), 60)
+    rows = [(number, boilerplate + "".join(f" {number}.{word}" for word in range(9))) for number in range(3000)]
+    groups = group_near_duplicates(table(spark, [*rows, (3000, rows[2000][1] + " more")]), Similarity(2))
+    assert_same_rows(groups.where("NOT kept").select("doc_id", "component_id"), [(3000, 2000)])
+    assert paired_up == {2000, 3000}
 
 
 def test_odd_texts_and_the_exact_threshold(spark):

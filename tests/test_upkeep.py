@@ -40,6 +40,20 @@ def test_vocabulary_never_moves_a_number_and_counts_a_delivery_once(spark, awkwa
     assert_same_rows(vocabulary.drop("category_index"), at_once.drop("category_index"))
 
 
+def test_vocabulary_counts_old_plans_once_as_the_table_grows(spark, awkward_dir, with_part_of, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    output = str(tmp_path / "output")
+    earlier = {row[:3] for row in upkeep.vocabulary_extension(spark, with_part_of(0, "flight_plans"), output).collect()}
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(upkeep, "extend_vocabulary", stop)
+        upkeep.vocabulary_extension(spark, with_part_of(1, "flight_plans"), output)
+    grown, fresh = (upkeep.vocabulary_extension(spark, awkward_dir, folder) for folder in (output, None))
+    assert earlier <= {row[:3] for row in grown.collect()}
+    assert_same_rows(grown.drop("category_index"), fresh.drop("category_index"))
+
+
 def test_backfill_catches_up_with_new_rows_and_changes_only_labels(spark, awkward_dir, with_part_of, tmp_path):
     output = str(tmp_path / "output")
     upkeep.label_backfill(spark, with_part_of(0, "forecasts", "flights"), output)

@@ -23,7 +23,7 @@ from gatecast.llm.arrays import find_sorted, reduce_runs, run_borders
 from gatecast.llm.tables import id_and_text
 from gatecast.llm.words import eight_bytes_at, per_text, text_slices, utf8_bytes
 from gatecast.operators.bounded import TooLargeError
-from gatecast.operators.ordered import top_per_group
+from gatecast.operators.ordered import number_rows
 from gatecast.session import checkpoint
 
 UNDETERMINED = "und"
@@ -132,7 +132,8 @@ def fit_language_model(examples: DataFrame, order: int = 3, grams_per_language:
     all_orders = longest.select("lang", F.explode(endings).alias("gram"), "count")
     counts = all_orders.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     # A gram's shorter form is at least as frequent and has a smaller number, so it is never cut first.
-    kept = checkpoint(top_per_group(counts, ["lang"], [F.desc("count"), "gram"], grams_per_language).drop("place"))
+    ranked = number_rows(counts, ["lang"], [F.desc("count"), "gram"])
+    kept = checkpoint(ranked.where(F.col("position") < grams_per_language).select(*counts.columns))
     if kept.count() > MAX_MODEL_GRAMS:
         raise TooLargeError(f"more than {MAX_MODEL_GRAMS:,} grams in all; lower grams_per_language")
     table = kept.toArrow()

@@ -103,23 +103,29 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 
 def _link(members: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """The components of the confirmed links within all neighbourhoods."""
-    contents = texts.withColumnRenamed("doc_id", "node").dropna()
-    contents = checkpoint(lookup_join(contents, checkpoint(members.select("node").distinct()), "node").distinct())
+    contents = checkpoint(_texts_of(members, texts.withColumnRenamed("doc_id", "node").dropna()).distinct())
     weights = contents.select("node", ((F.octet_length("text") + _NODE_BYTES) / block_bytes).alias("blocks"))
     members = checkpoint(members.join(weights, "node"))
 
-    def links_in(tiles: DataFrame) -> DataFrame:
-        in_order = tiles.join(contents, "node").repartition("tile").sortWithinPartitions("tile", "node")
+    def links_in(tiles: DataFrame, their_texts: DataFrame) -> DataFrame:
+        in_order = tiles.join(their_texts, "node").repartition("tile").sortWithinPartitions("tile", "node")
         return in_order.mapInArrow(lambda batches: _link_tiles(batches, similarity), "node long, component long")
 
     large = checkpoint(members.groupBy("pivot").agg(F.ceil(F.sum("blocks")).alias("parts")).where("parts > 1"))
-    components = connected_components(links_in(_blocks_with_pivot(lookup_join(members, large, "pivot", "left"))))
+    first_tiles = _blocks_with_pivot(lookup_join(members, large, "pivot", "left"))
+    components = connected_components(links_in(first_tiles, contents))
     if large.isEmpty():
         return components
-    hopeful = _without_loners(lookup_join(members, large, "pivot"), contents, similarity)
-    placed = lookup_join(hopeful, components, "node", "left")
+
+    crowded = lookup_join(members, large, "pivot")
+    contents = checkpoint(_texts_of(crowded, contents))
+    placed = lookup_join(_without_loners(crowded, contents, similarity), components, "node", "left")
     placed = checkpoint(placed.withColumn("component", F.coalesce("component", "node")))
-    return connected_components(components.union(links_in(_pairs_of_blocks(placed))))
+    return connected_components(components.union(links_in(_pairs_of_blocks(placed), contents)))
+
+
+def _texts_of(members: DataFrame, contents: DataFrame) -> DataFrame:
+    return lookup_join(contents, checkpoint(members.select("node").distinct()), "node")
 
 
 def _blocks_with_pivot(members: DataFrame) -> DataFrame:
@@ -139,9 +145,8 @@ def _without_loners(members: DataFrame, contents: DataFrame, similarity: Similar
         hashes, borders = similarity.hashed_sets(texts)
         return as_lists(hashes.view(np.int64), borders)
 
-    texts = contents.join(members.select("node").distinct(), "node")
     shingles = per_text(as_sets, "array<long>")("text").alias("shingles")
-    sets = checkpoint(texts.select("node", shingles, F.monotonically_increasing_id().alias("text_no")))
+    sets = checkpoint(contents.select("node", shingles, F.monotonically_increasing_id().alias("text_no")))
     holders = sets.select("text_no", F.explode("shingles").alias("shingle")).groupBy("shingle")
     holders = holders.agg(F.count("*").alias("texts"), F.min("text_no").alias("text_no"))
     private = holders.where("texts = 1").groupBy("text_no").agg(F.count("*").alias("private"))

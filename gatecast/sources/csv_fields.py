@@ -8,15 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gatecast.flights import SOURCE_COLUMNS, SOURCE_TYPES
-from gatecast.functions.columns import as_rows
+from gatecast.flights import SOURCE_COLUMNS, SOURCE_SCHEMA, SOURCE_TYPES
+from gatecast.functions.columns import array_literal
 
 HEADER = ",".join(SOURCE_COLUMNS)
 
 _FIELD_AND_COMMA = r'((?:"[^"]*+"|[^,"]++|")*+),'
+# Matches lines that are certainly clean: 33 fields, with at most nine digits in each integer.
+_CLEAN_FIELD = {"int": r"(?:[0-9]{0,9}+|[+-][0-9]{1,9}+)", "string": r'(?:[^",]*+|"[^"]*+")'}
+_CLEAN_LINE = r"\A" + ",".join(_CLEAN_FIELD[kind] for kind in SOURCE_TYPES.values()) + r"\z"
+# On a short line of visible ASCII characters without quotes, Spark's own parser keeps the rules too.
+_PLAIN_LINE = r"\A[!#-~]{1,10000}+\z"
 
 
 def is_flight_header(line: Column) -> Column:
@@ -29,38 +34,62 @@ def has_content(line: Column) -> Column:
     return F.ltrim(line) != ""
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the ``fields`` of each ``line_text``, and ``is_plain`` if it holds only visible ASCII characters."""
-    line = F.col("line_text")
+def parse_flight(line: Column) -> Column:
+    """A struct of the 33 source columns. A field that is missing, empty or malformed is null; extra ones go.
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
+    Nearly all lines are plain, and only the others have to be taken apart field by field.
+    """
+
+    def typed(fields: Column) -> Column:
+        def value(place: int, kind: str) -> Column:
+            text = F.get(fields, place)
+            return _integer(text) if kind == "int" else F.when(text != "", text)
+
+        return F.struct(*(value(place, kind).alias(name) for place, (name, kind) in enumerate(SOURCE_TYPES.items())))
+
+    return F.when(line.rlike(_PLAIN_LINE), F.from_csv(line, SOURCE_SCHEMA)).otherwise(_once(_fields(line), typed))
+
+
+def find_fault(line: Column) -> Column:
+    """Why ``parse_flight`` would change a line, as a struct whose ``reason`` is null if it would not.
 
-    quoted_fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA)), unquoted)
-    fields = F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
-    # No filter is pushed below a generator, where it would split the line again for each field that it names.
-    return lines.select("*", as_rows({"fields": fields, "is_plain": ~line.rlike("[^!-~]")}))
+    The reason is ``too_few_fields``, ``too_many_fields`` or ``bad_integer``, the last with its first ``bad_column``.
+    """
+    integer_names = array_literal((name if kind == "int" else None for name, kind in SOURCE_TYPES.items()), "string")
 
+    def fault(fields: Column) -> Column:
+        bad = F.zip_with(fields, integer_names, lambda text, name: F.when((text != "") & _integer(text).isNull(), name))
+        surplus = F.size(fields) - len(SOURCE_COLUMNS)
+        bad_column = F.when(surplus == 0, F.get(F.filter(bad, lambda name: name.isNotNull()), 0))
+        reason = F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields")
+        reason = reason.when(bad_column.isNotNull(), "bad_integer")
+        return F.struct(reason.alias("reason"), bad_column.alias("bad_column"))
 
-def field_in_order(name: str) -> Column:
-    """The text of a source column, in a line that has the usual order; null if the line is too short."""
-    return F.get("fields", SOURCE_COLUMNS.index(name))
+    return F.when(~line.rlike(_CLEAN_LINE), _once(_fields(line), fault))
 
 
-def typed_columns(text_of: Callable[[str], Column] = field_in_order) -> list[Column]:
-    """The 33 source columns of lines ``with_fields``. A field that is missing, empty or malformed is null."""
-    return [_typed(text_of(name), kind).alias(name) for name, kind in SOURCE_TYPES.items()]
+def rewritten(line: Column, pick_fields: Callable[[Column], Column]) -> Column:
+    """A new line of the fields that ``pick_fields`` makes from the array of this line's, which keep their quotes."""
+    return F.array_join(_once(_quoted_fields(line), pick_fields), ",", null_replacement="")
+
+
+def _quoted_fields(line: Column) -> Column:
+    by_pattern = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ","))
+
+
+def _fields(line: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    return F.transform(_quoted_fields(line), unquoted)
 
 
-def first_bad_integer() -> Column:
-    """The name of the first integer column whose field is neither empty nor an integer."""
-    texts = {name: field_in_order(name) for name, kind in SOURCE_TYPES.items() if kind == "int"}
-    return F.coalesce(*(F.when((text != "") & _typed(text, "int").isNull(), name) for name, text in texts.items()))
+def _integer(text: Column) -> Column:
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
-def _typed(text: Column, kind: str) -> Column:
-    if kind == "string":
-        return F.when(text != "", text)
-    # A cast forgives only blanks around the digits, so the fields of a plain line need no closer look.
-    return F.when((text != "") & (F.col("is_plain") | text.rlike(r"\A[+-]?[0-9]+\z")), text.try_cast("int"))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]

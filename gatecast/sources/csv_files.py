@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gatecast.flights import SOURCE_COLUMNS, SOURCE_SCHEMA
 from gatecast.operators.bounded import broadcast_if_small, small_table
 from gatecast.session import checkpoint
-from gatecast.sources.csv_fields import HEADER, has_content, is_flight_header, typed_columns, with_fields
+from gatecast.sources.csv_fields import HEADER, has_content, is_flight_header, parse_flight
 from gatecast.sources.file_heads import file_heads
 from gatecast.sources.files import escape_glob, hidden_uris, matching_paths, write_marker
 
@@ -83,7 +83,8 @@ def read_files(
         flights = accepted.select("file_name", *SOURCE_COLUMNS)
     else:
         lines = accepted.where(~_opens_file()).select("file_name", _without_return(F.col("value")).alias("line_text"))
-        flights = with_fields(lines.where(has_content(F.col("line_text")))).select("file_name", *typed_columns())
+        records = lines.where(has_content(F.col("line_text"))).withColumn("record", parse_flight(F.col("line_text")))
+        flights = records.select("file_name", "record.*")
     return Delivery(flights, _file_list(spark, rejected, name_of))
 
 

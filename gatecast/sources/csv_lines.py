@@ -9,7 +9,7 @@ from gatecast.flights import SOURCE_COLUMNS
 from gatecast.functions.columns import array_literal
 from gatecast.operators.joins import lookup_join
 from gatecast.session import checkpoint
-from gatecast.sources.csv_fields import first_bad_integer, has_content, is_flight_header, typed_columns, with_fields
+from gatecast.sources.csv_fields import find_fault, has_content, is_flight_header, parse_flight, rewritten
 from gatecast.sources.files import replace_parquet
 
 LATE_MINUTES = 15
@@ -51,16 +51,12 @@ def load_with_quarantine(lines: DataFrame, folder: str) -> tuple[DataFrame, Data
     names the first offending column. Blank lines and accepted headers go to neither table. Both tables
     replace earlier ones in ``folder`` and are returned as written.
     """
-    wrong_shape = (
-        F.when(F.col("is_rejected"), "bad_header")
-        .when(F.size("fields") < len(SOURCE_COLUMNS), "too_few_fields")
-        .when(F.size("fields") > len(SOURCE_COLUMNS), "too_many_fields")
-    )
-    judged = with_fields(_data_lines(lines)).withColumn("bad_column", F.when(wrong_shape.isNull(), first_bad_integer()))
-    reason = F.coalesce(wrong_shape, F.when(F.col("bad_column").isNotNull(), "bad_integer"))
-    bad = judged.where(reason.isNotNull())
-    bad = bad.select("line_id", "file_name", "line_no", reason.alias("reason"), "bad_column", "line_text")
-    clean = judged.where(reason.isNull()).select(*typed_columns())
+    bad_header = F.struct(F.lit("bad_header").alias("reason"), F.lit(None).cast("string").alias("bad_column"))
+    fault = F.when(F.col("is_rejected"), bad_header).otherwise(find_fault(F.col("line_text")))
+    judged = _data_lines(lines).withColumn("fault", fault)
+    bad = judged.where("fault.reason IS NOT NULL").select("line_id", "file_name", "line_no", "fault.*", "line_text")
+    records = judged.where("fault.reason IS NULL").select(parse_flight(F.col("line_text")).alias("record"))
+    clean = records.select("record.*")
     return replace_parquet(clean, f"{folder}/flights"), replace_parquet(bad, f"{folder}/quarantine")
 
 
@@ -73,14 +69,16 @@ def convert_raw_lines(lines: DataFrame, late_minutes: int = LATE_MINUTES) -> Dat
     layouts = checkpoint(_raw_layouts(lines).where("is_convertible").drop("is_convertible"))
     filled = lookup_join(lines.where(has_content(F.col("line_text"))), layouts, "file_name")
 
-    def text_of(name: str) -> Column:
-        text = F.get("fields", F.col("places")[SOURCE_COLUMNS.index(name)])
-        if name == "cancellation_reason":
-            return F.when(F.length(text) == 1, F.translate(text, "ABCD", "1234")).otherwise(text)
-        return text
+    def in_usual_order(fields: Column) -> Column:
+        def field(place: Column, column: Column) -> Column:
+            text, is_reason = F.get(fields, place), column == SOURCE_COLUMNS.index("cancellation_reason")
+            return F.when(is_reason & text.rlike(r'\A("?)[A-D]\1\z'), F.translate(text, "ABCD", "1234")).otherwise(text)
+
+        return F.transform("places", field)
 
-    data_lines = with_fields(filled.where("line_id != header_id"))
-    typed = data_lines.select("line_id", "file_name", "labels_derived", *typed_columns(text_of))
+    usual = filled.where("line_id != header_id").withColumn("usual_line", rewritten(F.col("line_text"), in_usual_order))
+    records = usual.withColumn("record", parse_flight(F.col("usual_line")))
+    typed = records.select("line_id", "file_name", "labels_derived", "record.*")
     is_late = {label: (F.col(minutes) >= late_minutes).cast("int") for label, minutes in _MINUTES_OF_LABEL.items()}
     return typed.withColumns(
         {label: F.when(F.col("labels_derived"), derived).otherwise(F.col(label)) for label, derived in is_late.items()}

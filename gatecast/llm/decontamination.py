@@ -14,12 +14,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatecast.functions.randomness import DEFAULT_SEED
 from gatecast.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space, profile_corpus
-from gatecast.llm.tables import id_and_text
+from gatecast.llm.tables import id_and_text, row_key
 from gatecast.llm.words import per_text
 from gatecast.operators.bounded import small_table
 from gatecast.operators.joins import lookup_join
@@ -73,7 +73,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     ranked = F.struct(-F.col("lcs_share"), F.struct(*_LEAK_TYPE.names).alias("leak"))
     per_row = leaks.groupBy("row_key").agg(F.sort_array(F.collect_list(ranked))["leak"].alias("leaks"))
     none = F.array().cast(f"array<struct<{_LEAK_FIELDS}>>")
-    rows = docs.select(F.col("doc_id").cast("long"), _row_key())
+    rows = docs.select(F.col("doc_id").cast("long"), row_key())
     return lookup_join(rows, checkpoint(per_row), "row_key", how="left").select(
         "doc_id", F.coalesce("leaks", none).alias("leaks")
     )
@@ -82,7 +82,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_leaks`` finds nothing."""
     leaking = checkpoint(_leaks(docs, benchmark, search).select("row_key").distinct())
-    packed = docs.select(F.struct("*").alias("row"), _row_key())
+    packed = docs.select(F.struct("*").alias("row"), row_key())
     return lookup_join(packed, leaking, "row_key", how="left_anti").select("row.*")
 
 
@@ -171,11 +171,6 @@ class _BenchmarkIndex:
         return found | {"item_id": self.item_ids[item]}
 
 
-def _row_key() -> Column:
-    """Tells rows apart by id and text. Unlike plain columns, a struct also joins where its fields are null."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text")).alias("row_key")
-
-
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """One row per leaking row and item, with the ``row_key``."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -201,5 +196,5 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
         )
         leaks = F.inline(per_text(index.leaks, f"array<struct<{_LEAK_FIELDS}>>")("text"))
         # Single precision leaves the last digits of a cosine to the batch that its window was in.
-        found.append(checkpoint(texts.select(_row_key(), leaks).withColumn("cosine", F.round("cosine", 3))))
+        found.append(checkpoint(texts.select(row_key(), leaks).withColumn("cosine", F.round("cosine", 3))))
     return reduce(DataFrame.union, found)

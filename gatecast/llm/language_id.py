@@ -4,33 +4,46 @@ Each language has a tree of byte contexts with the counts of the bytes that foll
 the language whose frozen tree codes it in the fewest bits, under escape method C with exclusions (Moffat,
 "Implementing the PPM Data Compression Scheme").
 
+Coding a byte reads one branch of a tree, that of the two bytes before it, and the two levels above. So trees
+that outgrow a task are dealt by branch into *parts*, whose code lengths add up to those of the whole model.
+
 A string of up to seven bytes is held as one integer: a leading 1 bit, then its bytes from oldest to newest.
 A *gram* is such a string read as a context and the byte that follows it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.llm.arrays import find_sorted, reduce_runs, run_borders
-from gatecast.llm.tables import id_and_text
+from gatecast.functions.columns import array_literal
+from gatecast.llm.arrays import as_lists, find_sorted, reduce_runs, run_borders
+from gatecast.llm.tables import id_and_text, row_key
 from gatecast.llm.words import eight_bytes_at, per_text, text_slices, utf8_bytes
-from gatecast.operators.bounded import TooLargeError
+from gatecast.operators.bounded import TooLargeError, collect_bounded
+from gatecast.operators.joins import lookup_join
 from gatecast.operators.ordered import number_rows
 from gatecast.session import checkpoint
 
+Grams = TypeVar("Grams", np.ndarray, Column)
+
 UNDETERMINED = "und"
-MAX_MODEL_GRAMS = 8_000_000
+MAX_LANGUAGES = 10_000
+MAX_PART_GRAMS = 8_000_000
 
 _EMPTY_CONTEXT = 1
 _MAX_ORDER = 6
+# Smaller grams have a context of less than two bytes, and every part holds them.
+_FIRST_BRANCH_GRAM = 256**3
 
 
 @dataclass(frozen=True)
@@ -75,52 +88,99 @@ class ContextTree:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A context tree for each language, in the order of the languages' names."""
+class ModelPart:
+    """What a task holds: part ``number`` of the ``parts`` of each language's tree."""
 
     order: int
+    number: int
+    parts: int
     trees: dict[str, ContextTree]
 
-    def identify(self, docs: DataFrame) -> DataFrame:
-        """One row per row of ``docs``: ``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte``.
-
-        Every byte of a text counts. ``score`` is the winner's probability when all languages are equally likely
-        beforehand, and ties go to the first name. A text that is null or has no letter, and any text if no
-        language was learned, is ``und`` with score 0 and null ``bits_per_byte``. Nothing is shuffled.
-        """
-        judge = per_text(self._judge, "lang_pred string, score double, bits_per_byte double")
-        return id_and_text(docs).select("doc_id", judge("text").alias("verdict")).select("doc_id", "verdict.*")
-
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each text (rows) under each language (columns). Each distinct gram is looked up once."""
+        """This part's bits for each text (rows) and language (columns). Each distinct gram is looked up once."""
         grams, borders = _longest_grams(texts, self.order)
         coded = pc.dictionary_encode(grams)
         distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
         in_order = np.argsort(distinct)
+        own = in_order[_part_of(distinct[in_order], self.parts) == self.number]
         lengths, bits = np.zeros((len(texts), len(self.trees))), np.zeros(len(distinct))
         for column, tree in enumerate(self.trees.values()):
-            bits[in_order] = tree.code_lengths(distinct[in_order])
+            bits[own] = tree.code_lengths(distinct[own])
             lengths[:, column] = reduce_runs(np.add, bits[places], borders)
         return lengths
 
-    def _judge(self, texts: pa.Array) -> pa.Array:
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        judged = has_letter & bool(self.trees)
-        bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
-        fewest = bits.min(axis=1)
-        names = pa.array([UNDETERMINED, *self.trees]).take(np.where(judged, bits.argmin(axis=1) + 1, 0))
-        scores = judged / np.exp2(fewest[:, None] - bits).sum(axis=1)
-        per_byte = fewest / pc.binary_length(texts).fill_null(0).to_numpy().clip(1)
-        fields = [names, pa.array(scores), pa.array(per_byte, mask=~judged)]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits_per_byte"])
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The ``counts`` (``lang``, ``gram``, ``count``) of all ``languages``, which are in the order of their names."""
+
+    order: int
+    languages: list[str]
+    counts: DataFrame
+    parts: int
+
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """One row per row of ``docs``: ``doc_id``, ``lang_pred``, ``score`` and ``bits_per_byte``.
 
-def fit_language_model(examples: DataFrame, order: int = 3, grams_per_language: int = 250_000) -> LanguageModel:
+        Every byte of a text counts. ``score`` is the winner's probability when all languages are equally likely
+        beforehand, and ties go to the first name. A text that is null or has no letter, and any text if no
+        language was learned, is ``und`` with score 0 and null ``bits_per_byte``. No rows give no rows. The texts
+        are read once for each part and never shuffled.
+        """
+        coded = self._code_lengths(id_and_text(docs)).withColumn("fewest", F.array_min("bits"))
+        fewest = F.col("fewest")
+        is_judged = F.col("has_letter") & fewest.isNotNull()
+        winner = F.get(array_literal(self.languages, "string"), F.array_position("bits", fewest).cast("int") - 1)
+        odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, fewest - bits))
+        return coded.select(
+            "doc_id",
+            F.when(is_judged, winner).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(is_judged, 1 / odds).otherwise(0.0).alias("score"),
+            F.when(is_judged, fewest / F.col("n_bytes")).alias("bits_per_byte"),
+        )
+
+    def part(self, number: int) -> ModelPart:
+        """Build one part's trees from its counts."""
+        gram = F.col("gram")
+        counts = self.counts.where((gram < _FIRST_BRANCH_GRAM) | (_part_of(gram, self.parts) == number))
+        if counts.count() > MAX_PART_GRAMS:
+            raise TooLargeError(f"more than {MAX_PART_GRAMS:,} grams in one part; lower part_grams or the order")
+        table, trees = counts.toArrow(), {}
+        for language in self.languages:
+            own = table.filter(pc.equal(table["lang"], language)).sort_by("gram")
+            trees[language] = ContextTree.from_counts(own["gram"].to_numpy(), own["count"].to_numpy())
+        return ModelPart(self.order, number, self.parts, trees)
+
+    def _code_lengths(self, texts: DataFrame) -> DataFrame:
+        """Each row's ``bits`` under every language, summed over the parts."""
+        has_letter, n_bytes = F.col("text").rlike(r"\p{L}").alias("has_letter"), F.octet_length("text").alias("n_bytes")
+        first = texts.select("doc_id", row_key(), has_letter, n_bytes, self._bits_in_part(0))
+        if self.parts == 1:
+            return first
+        shares = (texts.select(row_key(), self._bits_in_part(number)) for number in range(1, self.parts))
+        shares = reduce(DataFrame.union, (checkpoint(share.dropDuplicates(["row_key"])) for share in shares))
+        sums = F.array(*(F.sum(F.col("bits")[column]) for column in range(len(self.languages))))
+        both = lookup_join(checkpoint(first), checkpoint(shares.groupBy("row_key").agg(sums.alias("rest"))), "row_key")
+        return both.withColumn("bits", F.zip_with("bits", "rest", lambda one, other: one + other))
+
+    def _bits_in_part(self, number: int) -> Column:
+        part = self.part(number)
+
+        def code(texts: pa.Array) -> pa.Array:
+            return as_lists(part.code_lengths(texts).ravel(), np.arange(len(texts) + 1) * len(part.trees))
+
+        return per_text(code, "array<double>")("text").alias("bits")
+
+
+def fit_language_model(
+    examples: DataFrame, order: int = 3, part_grams: int = 4_000_000, grams_per_language: int | None = None
+) -> LanguageModel:
     """Count the byte contexts of up to ``order`` bytes in every ``text`` of ``examples``, by ``lang``.
 
     Rows without a language or a text teach nothing, and repeated rows count. Tasks add up their own counts
-    before the shuffle, so a dominant language is no hot key. Each tree keeps its ``grams_per_language`` most
-    frequent grams, which bounds the model; rarer ones are coded through shorter contexts.
+    before the shuffle, so a dominant language is no hot key. All counts are kept, in parts of about
+    ``part_grams``. To trade exactness for fewer parts, ``grams_per_language`` prunes each tree to its most
+    frequent grams; rarer ones are then coded through shorter contexts.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {_MAX_ORDER}")
@@ -131,17 +191,18 @@ def fit_language_model(examples: DataFrame, order: int = 3, grams_per_language:
     endings = F.array_compact(F.array(*(F.when(gram >= mark, gram % mark + mark) for mark in marks)))
     all_orders = longest.select("lang", F.explode(endings).alias("gram"), "count")
     counts = all_orders.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    # A gram's shorter form is at least as frequent and has a smaller number, so it is never cut first.
-    ranked = number_rows(counts, ["lang"], [F.desc("count"), "gram"])
-    kept = checkpoint(ranked.where(F.col("position") < grams_per_language).select(*counts.columns))
-    if kept.count() > MAX_MODEL_GRAMS:
-        raise TooLargeError(f"more than {MAX_MODEL_GRAMS:,} grams in all; lower grams_per_language")
-    table = kept.toArrow()
-    trees = {}
-    for language in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.equal(table["lang"], language)).sort_by("gram")
-        trees[language] = ContextTree.from_counts(own["gram"].to_numpy(), own["count"].to_numpy())
-    return LanguageModel(order, trees)
+    if grams_per_language is not None:
+        # A gram's shorter form is at least as frequent and has a smaller number, so it is never cut first.
+        ranked = number_rows(counts, ["lang"], [F.desc("count"), "gram"])
+        counts = ranked.where(F.col("position") < grams_per_language).select(*counts.columns)
+    counts = checkpoint(counts)
+    sizes = dict(collect_bounded(counts.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+    return LanguageModel(order, sorted(sizes), counts, max(math.ceil(sum(sizes.values()) / part_grams), 1))
+
+
+def _part_of(grams: Grams, parts: int) -> Grams:
+    """The part that codes each gram: a multiplicative hash of the last two bytes of its context."""
+    return (grams % _FIRST_BRANCH_GRAM - grams % 256) * 40_503 % 65_537 % parts
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:

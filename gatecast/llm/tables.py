@@ -20,6 +20,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def row_key() -> Column:
+    """Tells rows apart by id and text. Unlike plain columns, a struct also joins where its fields are null."""
+    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text")).alias("row_key")
+
+
 def is_held_out() -> Column:
     """True for the fifth of all ``doc_id`` values that no model learns from, so that it can be judged on them."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0, F.lit(True))

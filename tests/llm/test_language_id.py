@@ -49,12 +49,29 @@ def test_code_lengths_are_those_of_method_c_with_exclusions(spark, order):
     model = fit_language_model(examples, order)
     texts = [prose(chance, 50), "", "a", "abrac\x00dabra 字漢 😀"]
     expected = [[ppm_bits(own, text, order) for own in training.values()] for text in texts]
-    assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
+    assert model.part(0).code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
+
+
+def test_a_model_in_parts_codes_like_the_whole_one(spark):
+    chance = random.Random(20)
+    training = {"aa": [prose(chance, 300)], "zz": [prose(chance, 300), "abracadabra ñ 漢字"]}
+    examples = table(spark, [(lang, text) for lang in training for text in training[lang]], SCHEMA)
+    model = fit_language_model(examples, part_grams=400)
+    assert model.parts > 2 and sum(len(tree.grams) for tree in model.part(1).trees.values()) < model.counts.count() / 2
+
+    rows = [(1, prose(chance, 5)), (1, "a"), (None, "abrac 字漢"), *[(2, prose(chance, 40))] * 2]
+    expected = [(3, "und", 0.0, None)]
+    for doc_id, text in rows:
+        bits = {lang: ppm_bits(own, text, 3) for lang, own in training.items()}
+        best = min(bits, key=bits.get)
+        score = 1 / sum(2 ** (bits[best] - other) for other in bits.values())
+        expected.append((doc_id, best, score, bits[best] / len(text.encode())))
+    assert_same_rows(model.identify(table(spark, [*rows, (3, None)])), expected)
 
 
 def test_a_pruned_tree_still_gives_probabilities_that_add_up_to_one(spark):
     examples = table(spark, [("aa", prose(random.Random(19), 2000))], SCHEMA)
-    tree = fit_language_model(examples, grams_per_language=150).trees["aa"]
+    tree = fit_language_model(examples, grams_per_language=150).part(0).trees["aa"]
     assert len(tree.grams) == 150
     for context in (b"", b"bab", b"a b", b"xyz"):
         grams = int.from_bytes(b"\1" + context) << 8 | np.arange(256)

@@ -3,6 +3,7 @@
 Identifiers and the lexical patterns that they appear in form a graph. Patterns are scored by their
 identifiers and identifiers by their patterns, in turns (Agichtein and Gravano, "Snowball"). So a corpus in which
 "call me on" mostly precedes well-formed phone numbers also gives up the local numbers that follow those words.
+Credentials are seeded in the same way, by the format of a key or the name that it is assigned to.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from gatecast.operators.joins import lookup_join
 from gatecast.session import checkpoint
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
 
 _MAILBOX_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -34,7 +36,13 @@ _IDENTIFIER = re.compile(
     r"(?:\([0-9]++\) ?)?(?<![\w@.+/-])(?=[\w.+/-]*?[0-9@])[\w@.+/-]++(?:(?<=[0-9]) [0-9][0-9./-]*+(?![\w@]))*+"
 )
 _MIN_IDENTIFIER_CHARS = 6
-_CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
+# The published formats of AWS access key ids, GitHub tokens, Google API keys and JSON web tokens.
+_KEY_FORMAT = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|AIza[\w-]{35}|eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++")
+_SECRET_NAMES = r"token|secret|password|passwd|(?:api|access|secret)[ _-]?key"
+_SECRET_ASSIGNMENT = re.compile(rf"""(?:{_SECRET_NAMES})["' ]*[:=]["' ]*\Z""")
+# A word of context comes with the signs between it and the identifier, so that quotes and colons do not hide it.
+_WORD_BEFORE = re.compile(r"\w++\W*+")
+_WORD_AFTER = re.compile(r"\W*+\w++")
 _CONTEXT_CHARS = 60
 # Every pattern is charged with this many misses, so that a few lucky hits do not make it trusted.
 _PRIOR_MISSES = 2
@@ -63,8 +71,9 @@ def find_personal_data(
 ) -> PersonalData:
     """The spans of personal data in each row of ``docs``, and the patterns that were learned on the way.
 
-    Whatever ``rule_spans`` finds is always reported. ``seeds`` may list more known identifiers, by ``kind`` and
-    ``value``, also of new kinds. A pattern's confidence is the share of its distinct identifiers that are of
+    Whatever ``rule_spans`` finds is always reported, and so is, as a ``secret``, a key of a known format or an
+    identifier that is assigned to a name such as ``token``. ``seeds`` may list more known identifiers, by ``kind``
+    and ``value``, also of new kinds. A pattern's confidence is the share of its distinct identifiers that are of
     one kind, so copies of a text add nothing. From ``min_confidence`` on, it passes that kind and confidence to
     its other identifiers, wherever they occur. This ends when nothing new is found; ``max_turns`` limits how far
     the meaning can drift from the seeds. Of equally likely kinds, the first by name is taken.
@@ -150,21 +159,35 @@ def _mentions(text: str) -> Iterator[dict]:
         is_taken[start:end] = b"\1" * (end - start)
     for match in _IDENTIFIER.finditer(text):
         start, end = match.start(), match.start() + len(match[0].rstrip("./-"))
-        if end - start >= _MIN_IDENTIFIER_CHARS and not any(is_taken[start:end]):
+        if end - start < _MIN_IDENTIFIER_CHARS or all(is_taken[start:end]):
+            continue
+        # Some digits of a key may pass for a card number, which must not leave the rest of it exposed.
+        if _is_secret(text, start, end):
+            spans.append((start, end, SECRET))
+        elif not any(is_taken[start:end]):
             spans.append((start, end, None))
     for start, end, kind in spans:
         patterns = _patterns(text, start, end)
         yield {"start": start, "end": end, "kind": kind, "value": text[start:end], "patterns": patterns}
 
 
+def _is_secret(text: str, start: int, end: int) -> bool:
+    return bool(_KEY_FORMAT.fullmatch(text, start, end) or _SECRET_ASSIGNMENT.search(_context_before(text, start)))
+
+
+def _context_before(text: str, start: int) -> str:
+    return text[max(start - _CONTEXT_CHARS, 0) : start].lower()
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The tokens on either side of an identifier, around a slot that gives its rough shape."""
+    """The words on either side of an identifier, around a slot that gives its rough shape."""
     value = text[start:end]
     slot = "<address>" if "@" in value else "<code>" if any(map(str.isalpha, value)) else "<number>"
-    before = _CONTEXT_TOKEN.findall(text[max(start - _CONTEXT_CHARS, 0) : start].lower())
-    after = _CONTEXT_TOKEN.findall(text[end : end + _CONTEXT_CHARS].lower())
+    before = ["".join(word.split()) for word in _WORD_BEFORE.findall(_context_before(text, start))]
+    after = ["".join(word.split()) for word in _WORD_AFTER.findall(text[end : end + _CONTEXT_CHARS].lower())]
     contexts = [(before[-1:], []), (before[-2:], []), (before[-1:], after[:1]), ([], after[:2])]
-    return sorted({" ".join([*left, slot, *right]) for left, right in contexts if any(map(str.isalpha, left + right))})
+    worded = [(left, right) for left, right in contexts if any(map(str.isalpha, "".join(left + right)))]
+    return sorted({" ".join([*left, slot, *right]) for left, right in worded})
 
 
 def _bootstrap(

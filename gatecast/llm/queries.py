@@ -79,7 +79,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of what the strict rules find, and all spans as ``kind:start:end``."""
+    """Per document: counts and a digest of the well-formed personal data, and all spans as ``kind:start:end``."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -87,7 +87,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(by_rule, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    by_rule = F.filter("spans", lambda span: span.by_rule)
+    by_rule = F.filter("spans", lambda span: span.by_rule & span.kind.isin(*KINDS))
     return find_personal_data(read_corpus_table(spark, data_dir, "documents")).documents.select(
         "doc_id",
         *map(count, KINDS),

@@ -1,4 +1,4 @@
-"""Rule matches against plain regular expressions, and bootstrapping. All addresses and numbers are made up."""
+"""Rule matches against plain regular expressions, and bootstrapping. All addresses, numbers and keys are made up."""
 
 from __future__ import annotations
 
@@ -70,6 +70,23 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert found_values(spark, texts, seeds=seeds)[-1] == [("badge", "EMP-110")]
 
 
+def test_quotes_and_colons_do_not_hide_a_telling_word(spark):
+    texts = ['{"mobile": "555-0100"}', '{"order": "555-0101"}']
+    texts += [f'{{"mobile": "+1 202 555 01{number:02}"}}' for number in range(20)]
+    assert found_values(spark, texts)[:2] == [[("phone", "555-0100")], []]
+
+
+def test_secrets_are_seeded_by_format_or_name_and_lead_to_others(spark):
+    keys = [f"madeup{number:010}" for number in range(12)]
+    cloud_key = "AKIA" + "0" * 16
+    texts = ["Authorization: Bearer unseen0key", f"use {cloud_key} here", "commit abc1234def", "a token of 100000"]
+    texts += [form.format(key) for key in keys for form in ('API_KEY = "{}"', "Authorization: Bearer {}")]
+    found = found_values(spark, texts)
+    # The key's digits also pass for a card number, and both spans are reported.
+    assert found[:4] == [[("secret", "unseen0key")], [("secret", cloud_key), ("card", "0" * 16)], [], []]
+    assert found[4:] == [[("secret", key)] for key in keys for _ in range(2)]
+
+
 def test_odd_rows(spark):
     runs = "".join(piece * 200_000 + "\n" for piece in ("a", "1", "a.", "@", "1 ", "(1", "+1 x"))
     rows = [(1, None), (2, ""), (None, "😀 a@b.c"), *[(3, "1.2.3.4@x.y")] * 2, (3, "no"), (4, runs + "a@b.c")]
@@ -94,4 +111,5 @@ def test_report_digests_the_rule_matches(spark, medium_dir):
         listed = [f"{kind}:{start}:{end}" for start, end, kind in spans]
         assert rows[doc_id][1:5] == tuple(sum(span[2] == kind for span in spans) for kind in KINDS)
         assert rows[doc_id].base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert set(listed) <= set(rows[doc_id].spans.split(","))
+        secrets = [f"secret:{match.start(1)}:{match.end(1)}" for match in re.finditer(r'token = "(\w+)"', text)]
+        assert {*listed, *secrets} <= set(rows[doc_id].spans.split(","))

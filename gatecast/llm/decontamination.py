@@ -2,7 +2,8 @@
 
 Every two neighbouring passages of a document form a window, so any passage of an item lies within one window.
 Windows that are close to an item's passage in the latent space are candidates. Only the words decide whether a
-candidate is a leak: their longest common subsequence with the item, and whether the item's answer is there.
+candidate is a leak: their longest common subsequence with the item, whether the item's answer is there, and
+whether a long stretch of the item is quoted word for word.
 """
 
 from __future__ import annotations
@@ -27,11 +28,14 @@ from gatecast.session import checkpoint
 
 _CLOSING_WORDS = 4
 # Fewer words in order than this are chance, unless they are the whole item.
-_MIN_COMMON_WORDS = 6
+_MIN_COMMON_WORDS = 8
 _PRODUCTS_AT_ONCE = 2**20
-_LEAK_FIELDS = "item_id long, first_word long, end_word long, cosine double, lcs_share double, answer_found boolean"
+_LEAK_FIELDS = (
+    "item_id long, first_word long, end_word long, quoted_words long, "
+    "cosine double, lcs_share double, answer_found boolean"
+)
 _LEAK_TYPE = pa.struct(
-    {name: pa.int64() for name in ("item_id", "first_word", "end_word")}
+    {name: pa.int64() for name in ("item_id", "first_word", "end_word", "quoted_words")}
     | {"cosine": pa.float64(), "lcs_share": pa.float64(), "answer_found": pa.bool_()}
 )
 
@@ -43,9 +47,10 @@ class LeakSearch:
     The latent space has ``rank`` dimensions and is fitted on the benchmark and at most ``sample_passages`` of the
     corpus; frequencies and the search itself cover every passage. A window is a candidate if its latent cosine
     with an item's passage is at least ``min_cosine`` and it holds at least ``min_coverage`` of that passage's
-    vector. It is a leak if ``min_lcs_share`` of the item's words appear in order around it, or if
-    ``min_lcs_share_with_answer`` do and so does the answer. A benchmark is searched in parts of about
-    ``part_bytes``, one scan of the corpus each, which bounds what is collected and sent to the tasks.
+    vector. It is a leak if ``min_lcs_share`` of the item's words appear in order around it, if
+    ``min_lcs_share_with_answer`` do and so does the answer, or if ``min_quoted_words`` appear in a row, however
+    long the item is. A benchmark is searched in parts of about ``part_bytes``, one scan of the corpus each, which
+    bounds what is collected and sent to the tasks.
     """
 
     rank: int = 256
@@ -54,6 +59,7 @@ class LeakSearch:
     min_coverage: float = 0.4
     min_lcs_share: float = 0.55
     min_lcs_share_with_answer: float = 0.3
+    min_quoted_words: int = PASSAGE_WORDS
     part_bytes: int = 2**20
     seed: int = DEFAULT_SEED
 
@@ -63,7 +69,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
     ``benchmark`` has an integer ``item_id``, a ``text`` and perhaps an ``answer``; without one, an item's last
     four words stand for it. A leak has the ``item_id``, the words of the document that were compared
-    (``first_word``, ``end_word``), the latent ``cosine``, the ``lcs_share`` and ``answer_found``.
+    (``first_word``, ``end_word``), the most ``quoted_words`` in a row, the latent ``cosine``, the ``lcs_share``
+    and ``answer_found``.
 
     Case and punctuation do not matter, and a text is searched from end to end. Texts and items that are null
     or have no words match nothing, and neither does an empty benchmark. Repeated items count once. Rows are
@@ -159,16 +166,24 @@ class _BenchmarkIndex:
         sought = self.items.words_of(item)
         first, end = max(start - len(sought) // 2, 0), min(start + len(sought) + len(sought) // 2, len(words))
         common = common_subsequence_length(sought.tolist(), words[first:end].tolist())
-        share = common / len(sought)
-        if common < min(_MIN_COMMON_WORDS, len(sought)) or share < self.search.min_lcs_share_with_answer:
+        if common < min(_MIN_COMMON_WORDS, len(sought)):
             return None
         answer = self.answers.words_of(item)
         answer = answer if len(answer) else sought[-_CLOSING_WORDS:]
         answer_found = answer.tobytes() in words[first : end + PASSAGE_WORDS + len(answer)].tobytes()
-        if share < self.search.min_lcs_share and not answer_found:
+        needed_share = self.search.min_lcs_share_with_answer if answer_found else self.search.min_lcs_share
+        share, quoted = common / len(sought), _longest_quote(words, sought, start)
+        if share < needed_share and quoted < self.search.min_quoted_words:
             return None
         found = {"first_word": first, "end_word": end, "lcs_share": share, "answer_found": answer_found}
-        return found | {"item_id": self.item_ids[item]}
+        return found | {"item_id": self.item_ids[item], "quoted_words": quoted}
+
+
+def _longest_quote(words: np.ndarray, sought: np.ndarray, start: int) -> int:
+    """The most words in a row that agree when ``sought`` is laid over ``words`` from ``start`` on."""
+    covered = words[max(start, 0) : start + len(sought)]
+    differences = np.flatnonzero(covered != sought[max(-start, 0) :][: len(covered)])
+    return int(np.diff(differences, prepend=-1, append=len(covered)).max()) - 1
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:

@@ -76,6 +76,29 @@ def test_the_answer_decides_on_a_loose_paraphrase(spark):
     assert rows[1].leaks == []
 
 
+def test_an_excerpt_of_a_long_item_is_a_leak_and_a_phrase_is_not(spark):
+    chance = random.Random(21)
+    items = [prose(chance, 400).split() for _ in range(30)]
+
+    def quoting(item: list[str], words: int) -> str:
+        start = chance.randrange(300)
+        return " ".join([prose(chance, chance.randrange(200)), *item[start : start + words], prose(chance, 100)])
+
+    docs = documents(spark, [quoting(item, words) for words in (50, 12) for item in items])
+    rows = by_id(find_leaks(docs, table(spark, enumerate(map(" ".join, items)), ITEMS)))
+    found = [[(leak.item_id, leak.quoted_words >= 50) for leak in rows[doc_id].leaks] for doc_id in range(60)]
+    assert found == [[(item, True)] for item in range(30)] + [[]] * 30
+
+
+def test_short_items_are_found_and_not_matched_by_chance(spark):
+    chance = random.Random(1)
+    items = [prose(chance, words) for words in range(6, 16) for _ in range(30)]
+    docs = documents(spark, [f"{prose(chance, chance.randrange(300))} {item} {prose(chance, 150)}" for item in items])
+    rows = find_leaks(docs, table(spark, enumerate(items), ITEMS)).collect()
+    is_planted = [leak.item_id == row.doc_id for row in rows for leak in row.leaks]
+    assert all(is_planted) and len(is_planted) >= 0.97 * len(items)
+
+
 def test_odd_rows(spark):
     chance = random.Random(12)
     item = prose(chance, 30)

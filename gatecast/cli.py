@@ -42,8 +42,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gatecast", description="Flight disruption models on Apache Spark.")
+    add_jobs(parser, jobs())
+    return parser
+
+
+def add_jobs(parser: argparse.ArgumentParser, named_jobs: Mapping[str, Callable[..., DataFrame]]) -> None:
+    """Give ``parser`` a subcommand for each job, a function that takes the session first."""
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in named_jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -57,11 +63,15 @@ def build_parser() -> argparse.ArgumentParser:
                 _add_option(command, parameter.name, parameter.default)
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="otherwise print these rows")
-    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+    run_job(build_parser().parse_args(arguments))
+
+
+def run_job(parsed: argparse.Namespace) -> None:
+    """Run the chosen job, and save or print its result."""
+    options = dict(vars(parsed))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("gatecast").setLevel(logging.INFO)

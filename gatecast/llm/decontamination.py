@@ -44,17 +44,16 @@ _LEAK_TYPE = pa.struct(
 class LeakSearch:
     """The settings of the search.
 
-    The latent space has ``rank`` dimensions and is fitted on the benchmark and at most ``sample_passages`` of the
-    corpus; frequencies and the search itself cover every passage. A window is a candidate if its latent cosine
+    The latent space has ``rank`` dimensions and is fitted on the benchmark and the whole corpus; like the
+    frequencies and the search itself, the fit covers every passage. A window is a candidate if its latent cosine
     with an item's passage is at least ``min_cosine`` and it holds at least ``min_coverage`` of that passage's
     vector. It is a leak if ``min_lcs_share`` of the item's words appear in order around it, if
     ``min_lcs_share_with_answer`` do and so does the answer, or if ``min_quoted_words`` appear in a row, however
-    long the item is. A benchmark is searched in parts of about ``part_bytes``, one scan of the corpus each, which
+    long the item is. A benchmark is searched in parts of about ``part_bytes``, two scans of the corpus each, which
     bounds what is collected and sent to the tasks.
     """
 
     rank: int = 256
-    sample_passages: int = 20_000
     min_cosine: float = 0.2
     min_coverage: float = 0.4
     min_lcs_share: float = 0.55
@@ -195,7 +194,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()[0] or 0
     parts = math.ceil(size / search.part_bytes)
     texts = id_and_text(docs)
-    corpus = profile_corpus(texts, search.sample_passages, search.seed)
+    corpus = profile_corpus(texts)
 
     found = [small_table(docs.sparkSession, [], f"row_key struct<id long, text long>, {_LEAK_FIELDS}")]
     for number in range(parts):

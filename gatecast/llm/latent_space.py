@@ -5,17 +5,17 @@ See Halko, Martinsson and Tropp, "Finding Structure with Randomness".
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.functions.randomness import uniform
 from gatecast.llm.arrays import as_lists, unroll
-from gatecast.llm.words import per_text, plain_words, text_slices
+from gatecast.llm.words import plain_words, text_slices
 from gatecast.session import checkpoint
 
 PASSAGE_WORDS = 32
@@ -25,6 +25,10 @@ TERMS = 2**18
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
 _PRODUCT_BLOCK_ROWS = 512
+_BAND_ROWS = 32
+# A task sums the pairs among this many of the commonest terms in one table of 64 MiB, and other pairs by sorting.
+_COMMON_TERMS = 4096
+_RARE_PAIRS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -58,10 +62,11 @@ class Passages:
 
 @dataclass(frozen=True)
 class CorpusProfile:
-    """The IDF of every term over all passages of a corpus, and a bounded ``sample`` of those passages."""
+    """The ``texts`` of a corpus, the number of their ``passages``, and the IDF of every term over those."""
 
+    texts: DataFrame
+    passages: int
     idf: np.ndarray
-    sample: DataFrame
 
 
 @dataclass(frozen=True)
@@ -76,8 +81,8 @@ class LatentSpace:
         return _sum_rows(self.vectors, self.row_of_term[terms])
 
 
-def profile_corpus(texts: DataFrame, sample_passages: int, seed: int) -> CorpusProfile:
-    """Count the passages that hold each term in every ``text``, and draw at most ``sample_passages`` of them."""
+def profile_corpus(texts: DataFrame) -> CorpusProfile:
+    """Count the passages that hold each term in every ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders, passages = np.zeros(TERMS + 1, np.int64), 0
@@ -90,62 +95,147 @@ def profile_corpus(texts: DataFrame, sample_passages: int, seed: int) -> CorpusP
         holders[TERMS] = passages
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
-    def cut(part: pa.Array) -> pa.Array:
-        passages = Passages.cut(part)
-        return as_lists(_as_rows(passages.terms), np.searchsorted(passages.text, np.arange(len(part) + 1)))
-
     partial = texts.select("text").mapInArrow(count, "term long, holders long")
     totals = partial.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.zeros(TERMS + 1)
     holders[totals["term"].to_numpy()] = totals["holders"].to_numpy()
-    passages = float(holders[TERMS])
-
-    drawn = texts.where(uniform("passage sample", seed, "doc_id", "text") * passages < sample_passages)
-    sample = drawn.select(F.explode(per_text(cut, "array<array<long>>")("text")).alias("terms"))
-    sample = checkpoint(sample.orderBy(F.xxhash64("terms")).limit(sample_passages))
-    return CorpusProfile(np.log((2 + passages) / (1 + holders)), sample)
+    passages = int(holders[TERMS])
+    return CorpusProfile(texts.select("text"), passages, np.log((2 + passages) / (1 + holders)))
 
 
 def fit_latent_space(wanted: np.ndarray, corpus: CorpusProfile, rank: int, seed: int) -> LatentSpace:
-    """The leading right singular vectors of the ``wanted`` passages stacked on the corpus sample.
+    """The leading right singular vectors of the ``wanted`` passages stacked on all passages of the corpus.
 
     Only the terms of wanted passages can add to a similarity with one, so they are the vocabulary. Rows have
-    length 1, and both parts weigh the same in all: the space tells wanted passages apart, and the sample
+    length 1, and both parts weigh the same in all: the space tells wanted passages apart, and the corpus
     teaches it which of their words go together. Each direction is divided by its singular value, or else the
     first few, which only say what language a passage is in, would make all passages look alike.
     """
-    spark = corpus.sample.sparkSession
     vocabulary = np.unique(wanted[wanted != TERMS])
     row_of_term = np.full(TERMS + 1, len(vocabulary), np.int32)
     row_of_term[vocabulary] = np.arange(len(vocabulary))
     idf = np.append(corpus.idf[vocabulary], 0)
 
-    own = spark.createDataFrame(pa.table({"terms": _as_rows(wanted)})).withColumn("weight", F.lit(1 / len(wanted)))
-    others = corpus.sample.withColumn("weight", F.lit(1 / max(corpus.sample.count(), len(wanted))))
-    matrix = checkpoint(own.union(others).repartition(spark.sparkContext.defaultParallelism))
+    commonest_first = np.append(np.argsort(idf[:-1], kind="stable"), len(vocabulary))
+    gram = _gram_matrix(wanted, corpus, np.argsort(commonest_first)[row_of_term], idf[commonest_first])
 
     product = np.random.default_rng(seed).standard_normal((len(idf), min(rank + _OVERSAMPLING, len(idf))))
     for _ in range(_POWER_STEPS + 1):
         basis = np.linalg.qr(product).Q
-        product = _gram_product(matrix, row_of_term, idf, basis)
+        product[commonest_first] = _gram_product(gram, basis[commonest_first])
     energies, rotation = np.linalg.eigh(basis.T @ product)
     leading = np.flatnonzero(energies > 1e-9 * energies[-1])[-rank:]
     directions = basis @ rotation[:, leading] / np.sqrt(energies[leading])
     return LatentSpace(row_of_term, (idf[:, None] * directions).astype(np.float32))
 
 
-def _gram_product(matrix: DataFrame, row_of_term: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis`` for the TF-IDF matrix A. Tasks multiply their own rows; the sums are taken by block."""
+def _gram_matrix(wanted: np.ndarray, corpus: CorpusProfile, row_of_term: np.ndarray, idf: np.ndarray) -> DataFrame:
+    """The lower triangle of ``A.T @ A`` for the TF-IDF matrix A, from one scan of the corpus.
+
+    It holds all that the SVD needs, and the vocabulary bounds its size. Each row of the result is a band of
+    ``_BAND_ROWS`` from row ``first`` on, with the ``sums`` of its filled ``cells``, which are numbered row by row.
+    """
+    spark, size = corpus.texts.sparkSession, len(idf)
+    own_weight, corpus_weight = 1 / len(wanted), 1 / max(corpus.passages, len(wanted))
+    row_of_term = row_of_term.astype(np.int32)
+
+    def of_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch["terms"].flatten().to_numpy().reshape(-1, PASSAGE_WORDS) for batch in batches)
+        return _partial_gram((row_of_term[terms] for terms in parts), idf, own_weight)
+
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (Passages.cut(batch["text"][part]).terms for batch in batches for part in text_slices(batch["text"]))
+        return _partial_gram((row_of_term[terms] for terms in parts), idf, corpus_weight)
+
+    def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_BAND_ROWS * size)
+        for first, cells, sums in _read_bands(parts):
+            total[cells] += sums
+        yield _band(first, np.flatnonzero(total), total[total != 0])
+
+    schema = "first long, cells binary, sums binary"
+    own = spark.createDataFrame(pa.table({"terms": _as_rows(wanted)})).mapInArrow(of_passages, schema)
+    bands = own.union(corpus.texts.mapInArrow(of_texts, schema)).groupBy("first").applyInArrow(add_up, schema)
+    return checkpoint(bands).coalesce(spark.sparkContext.defaultParallelism)
+
+
+def _partial_gram(parts: Iterable[np.ndarray], idf: np.ndarray, weight: float) -> Iterator[pa.RecordBatch]:
+    """What some passages, given by their terms' rows, add to each band. A band may come more than once."""
+    common = np.zeros(_cells_before(min(len(idf), _COMMON_TERMS)))
+    rare_cells, rare_products, waiting = [np.zeros(0, np.int64)], [np.zeros(0)], 0
+    firsts = np.arange(0, len(idf) + _BAND_ROWS, _BAND_ROWS)
+    borders = _cells_before(firsts)
+
+    def rare_bands() -> Iterator[pa.RecordBatch]:
+        cells, places = np.unique(np.concatenate(rare_cells), return_inverse=True)
+        sums = np.bincount(places, np.concatenate(rare_products))
+        for first, (start, end) in zip(firsts, pairwise(np.searchsorted(cells, borders))):
+            if start < end:
+                yield _band(first, cells[start:end] - _cells_before(first), weight * sums[start:end])
+
+    for rows in parts:
+        for cells, products in _pair_products(rows, idf):
+            is_rare = cells >= len(common)
+            if is_rare.any():
+                if waiting >= _RARE_PAIRS_AT_ONCE:
+                    yield from rare_bands()
+                    rare_cells, rare_products, waiting = [], [], 0
+                rare_cells.append(cells[is_rare])
+                rare_products.append(products[is_rare])
+                waiting += len(rare_cells[-1])
+                cells, products = cells[~is_rare], products[~is_rare]
+            # Arrays that were sent to a task have a copy of their dtype, which makes ``add.at`` several times slower.
+            np.add.at(common, cells, products.view(np.float64))
+    yield from rare_bands()
+    for first, (start, end) in zip(firsts, pairwise(borders)):
+        cells = np.flatnonzero(common[start:end])
+        if len(cells):
+            yield _band(first, cells, weight * common[start + cells])
+
+
+def _pair_products(rows: np.ndarray, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each two entries of a passage's TF-IDF vector of length 1: their cell in the triangle, and their product."""
+    rows = np.sort(rows, axis=1)
+    starts = np.flatnonzero(np.diff(rows, axis=1, prepend=-1))
+    terms, counts = rows.take(starts).astype(np.int64), np.diff(starts, append=rows.size)
+    is_known = terms < len(idf) - 1
+    passage, place = unroll(np.bincount(starts[is_known] // PASSAGE_WORDS))
+    terms = terms[is_known]
+    values = counts[is_known] * idf[terms]
+    values /= np.sqrt(np.bincount(passage, values**2).clip(1e-12))[passage]
+    row_starts = _cells_before(terms)
+    for gap in range(PASSAGE_WORDS):
+        later = np.flatnonzero(place >= gap)
+        earlier = later - gap
+        yield row_starts[later] + terms[earlier], values[later] * values[earlier]
+
+
+def _cells_before(row: np.ndarray | int) -> np.ndarray | int:
+    return row * (row + 1) // 2
+
+
+def _band(first: int, cells: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"first": [first], "cells": [cells.astype(np.int32).tobytes()], "sums": [sums.tobytes()]})
+
+
+def _read_bands(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for first, cells, sums in zip(batch["first"], batch["cells"], batch["sums"]):
+            yield first.as_py(), np.frombuffer(cells.as_buffer(), np.int32), np.frombuffer(sums.as_buffer())
+
+
+def _gram_product(gram: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """``A.T @ A @ basis``. Tasks multiply their own bands and their mirror images; the sums are taken by block."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros(basis.shape)
-        for batch in batches:
-            rows = row_of_term[batch["terms"].flatten().to_numpy()].reshape(-1, PASSAGE_WORDS).astype(np.intp)
-            squared_lengths = ((rows[:, :, None] == rows[:, None, :]).sum(axis=2) * idf[rows] ** 2).sum(axis=1)
-            scales = batch["weight"].to_numpy() / squared_lengths.clip(1e-12)
-            for column, values in enumerate(_sum_rows(idf[:, None] * basis, rows).T * scales):
-                product[:, column] += idf * np.bincount(rows.ravel(), values.repeat(PASSAGE_WORDS), len(idf))
-        firsts = range(0, len(idf), _PRODUCT_BLOCK_ROWS)
+        for first, cells, sums in _read_bands(batches):
+            end = min(first + _BAND_ROWS, len(basis))
+            band = np.zeros((end - first, end))
+            band.put(np.flatnonzero(np.tri(*band.shape, first, dtype=bool))[cells], sums)
+            product[first:end] += band @ basis[:end]
+            product[:end] += np.tril(band, first - 1).T @ basis[first:end]
+        firsts = range(0, len(basis), _PRODUCT_BLOCK_ROWS)
         blocks = [product[first : first + _PRODUCT_BLOCK_ROWS].tobytes() for first in firsts]
         yield pa.record_batch({"first": list(firsts), "block": blocks})
 
@@ -156,7 +246,7 @@ def _gram_product(matrix: DataFrame, row_of_term: np.ndarray, idf: np.ndarray, b
         yield pa.record_batch({"first": part["first"][:1], "block": [total.tobytes()]})
 
     schema = "first long, block binary"
-    blocks = sorted(matrix.mapInArrow(multiply, schema).groupBy("first").applyInArrow(add_up, schema).collect())
+    blocks = sorted(gram.mapInArrow(multiply, schema).groupBy("first").applyInArrow(add_up, schema).collect())
     return np.concatenate([np.frombuffer(row.block) for row in blocks]).reshape(basis.shape)
 
 

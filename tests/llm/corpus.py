@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatecast.llm.latent_space import TERMS, LatentSpace, Passages
 from gatecast.operators.bounded import small_table
 
 _SYLLABLES = "ba ko ri mu ta ne lo si va du pe gi".split()
@@ -43,3 +46,15 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def by_id(frame: DataFrame) -> dict:
     return {row[0]: row for row in frame.collect()}
+
+
+def assert_fitted_on_all(space: LatentSpace, idf: np.ndarray, wanted: list[str], others: list[str]) -> None:
+    """The directions of a space have unit energy and are uncorrelated only on the very passages it was fitted on."""
+    own, rest = (Passages.cut(pa.array(texts)).terms for texts in (wanted, others))
+    idf = np.where(np.isin(np.arange(TERMS + 1), own[own != TERMS]), idf, 0)
+    energies = 0.0
+    for terms in (own, rest):
+        squared_lengths = ((terms[:, :, None] == terms[:, None, :]).sum(axis=2) * idf[terms] ** 2).sum(axis=1)
+        vectors = space.embed(terms) / np.sqrt(squared_lengths.clip(1e-12))[:, None]
+        energies = energies + vectors.T @ vectors / len(terms)
+    np.testing.assert_allclose(energies, np.eye(len(energies)), rtol=0, atol=1e-5)

@@ -9,11 +9,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gatecast.llm import queries
 from gatecast.llm.decontamination import LeakSearch, common_subsequence_length, drop_contaminated, find_leaks
 from gatecast.llm.latent_space import TERMS, Passages, fit_latent_space, profile_corpus
-from tests.llm.corpus import by_id, documents, edited, prose, table
+from tests.llm.corpus import assert_fitted_on_all, by_id, documents, edited, prose, table
 from tests.support import assert_same_rows, read_pandas
 
 ITEMS = "item_id long, text string"
@@ -32,7 +33,7 @@ def test_common_subsequence_equals_the_table_method(one, other):
 def test_randomised_svd_captures_nearly_as_much_as_the_exact_one(spark):
     chance = random.Random(10)
     wanted, others = ([prose(chance, 32) for _ in range(count)] for count in (100, 200))
-    corpus = profile_corpus(documents(spark, others), sample_passages=200, seed=1)
+    corpus = profile_corpus(documents(spark, others))
     terms = Passages.cut(pa.array(wanted + others)).terms
     space = fit_latent_space(terms[:100], corpus, rank=20, seed=1)
 
@@ -47,6 +48,36 @@ def test_randomised_svd_captures_nearly_as_much_as_the_exact_one(spark):
     assert ((matrix @ basis) ** 2).sum() > 0.9 * (np.linalg.svd(matrix).S[:20] ** 2).sum()
 
 
+def assert_space_covers(spark, wanted: list[str], others: list[str]) -> None:
+    corpus = profile_corpus(documents(spark, others))
+    space = fit_latent_space(Passages.cut(pa.array(wanted)).terms, corpus, rank=20, seed=1)
+    assert_fitted_on_all(space, corpus.idf, wanted, others)
+
+
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark):
+    chance = random.Random(30)
+    wanted, others = [prose(chance, 32) for _ in range(50)], [prose(chance, 3200) for _ in range(300)]
+    assert_space_covers(spark, wanted, [*others, "", "unrelated words"])
+
+
+def test_pairs_of_rare_words_shape_the_space_of_a_large_vocabulary(spark):
+    chance, words = random.Random(31), [f"w{number}" for number in range(8000)]
+    others = [" ".join(chance.choices(words, k=3200)) for _ in range(120)]
+    assert_space_covers(spark, [" ".join(words)], others)
+
+
+def test_cosines_in_a_large_corpus_do_not_depend_on_the_ids(spark):
+    chance = random.Random(32)
+    items = [prose(chance, 40) for _ in range(30)]
+    docs = documents(spark, [f"{prose(chance, 3200)} {item}" for item in items * 10])
+    first, second = (
+        find_leaks(frame, table(spark, enumerate(items), ITEMS)).select(F.inline("leaks"))
+        for frame in (docs, docs.withColumn("doc_id", F.col("doc_id") + 1000))
+    )
+    assert first.count() >= 300
+    assert_same_rows(first, second)
+
+
 @pytest.mark.parametrize("part_bytes", [2**20, 50_000], ids=["one part", "several parts"])
 def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone(spark, part_bytes):
     chance = random.Random(11)

@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import prose, table
+from gatecast.llm import decontamination
+from tests.llm.corpus import assert_fitted_on_all, documents, prose, table
 from tests.support import assert_same_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -54,3 +55,20 @@ def test_each_stage_removes_its_cases_and_a_rerun_goes_on_after_a_stop(spark, co
 def test_no_documents_pass_through_every_stage(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, [], SCHEMA), corpus_dir).count() == 0
+
+
+def test_the_leak_stage_learns_from_every_passage_of_a_large_corpus(spark, tmp_path, monkeypatch):
+    chance, fit, fitted = random.Random(33), decontamination.fit_latent_space, []
+    items = [prose(chance, 40) for _ in range(30)]
+    texts = [*(prose(chance, 3200) for _ in range(300)), *items]
+    table(spark, enumerate(items), "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def fit_and_keep(wanted, corpus, rank, seed):
+        fitted.append((fit(wanted, corpus, rank, seed), corpus.idf))
+        return fitted[-1][0]
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", fit_and_keep)
+    clean = corpus_pipeline.remove_contaminated(spark, documents(spark, texts), str(tmp_path))
+    assert_same_rows(clean.select("doc_id"), [(doc_id,) for doc_id in range(300)])
+    ((space, idf),) = fitted
+    assert_fitted_on_all(space, idf, items, texts)

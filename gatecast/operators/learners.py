@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -22,6 +24,9 @@ from gatecast.operators.tally import COPIES, for_many_passes, spread_copies, tal
 from gatecast.session import checkpoint
 
 _MAX_FLIGHTS_PER_TASK = 1_000_000
+# From this many flights a core, one forest keeps the cluster busy, and neighbours would only push it out of the cache.
+_BUSY_FLIGHTS_PER_CORE = 100_000
+_large_forest_turn = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -120,6 +125,9 @@ class Forest:
 
         MLlib seeds its bootstrap by partition. As the layout of the rows depends on the data alone, the same
         flights give the same forest on any cluster, and a lost partition is drawn again just as it was.
+
+        MLlib caches four bytes per flight for each feature slot and each tree, and reads them again at every
+        level. Large forests that are started side by side therefore take turns, which changes no result.
         """
         formula = encoding.formula
         tallied = tally(tallied, formula.columns, COPIES)
@@ -130,7 +138,9 @@ class Forest:
         partitions = math.ceil(max(math.sqrt(flights) / 50, flights / _MAX_FLIGHTS_PER_TASK))
         stages, encoded = _encode(spread_copies(tallied, distinct, flights, partitions), encoding)
         single_rows = encoded.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col(COPIES))))
-        forest = self._classifier(formula.label).fit(single_rows.withMetadata(formula.label, nominal(2)))
+        is_large = flights >= _BUSY_FLIGHTS_PER_CORE * tallied.sparkSession.sparkContext.defaultParallelism
+        with _large_forest_turn if is_large else nullcontext():
+            forest = self._classifier(formula.label).fit(single_rows.withMetadata(formula.label, nominal(2)))
         return Model(encoding, PipelineModel([*stages, forest]))
 
     def _classifier(self, label: str) -> RandomForestClassifier:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import time
+from functools import partial
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -17,6 +22,7 @@ from gatecast.operators.linear_scoring import with_margin
 from gatecast.operators.splits import Split
 from gatecast.plans import evaluation, features, scoring, training
 from gatecast.plans.study import run_study
+from gatecast.session import in_parallel
 from gatecast.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
@@ -115,6 +121,23 @@ def test_a_long_repetitive_history_gets_the_same_kind_of_forest_with_or_without_
     assert_same_rows(plain, spelled_out)
 
 
+def test_large_forests_that_start_side_by_side_take_turns(spark, monkeypatch):
+    copies = 25_000 * spark.sparkContext.defaultParallelism
+    rows = [(label, kind, label, copies) for label in (0, 1) for kind in "ab"]
+    tallied = spark.createDataFrame(rows, "y int, k string, x int, flights long")
+    fit, spans = RandomForestClassifier.fit, []
+
+    def timed_fit(classifier, frame):
+        start, forest = time.monotonic(), fit(classifier, frame)
+        spans.append((start, time.monotonic()))
+        return forest
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", timed_fit)
+    models = in_parallel(spark, [partial(fit_model, tallied, TOY, Forest(trees=2, max_depth=2), "flights")] * 3)
+    assert len(spans) == 3 and all(end <= start for (_, end), (start, _) in pairwise(sorted(spans)))
+    assert_same_rows(models[0].score(tallied), models[2].score(tallied))
+
+
 @pytest.mark.parametrize("learner", [Forest(trees=3), Logistic()], ids=lambda learner: learner.name)
 def test_saved_model_replaces_an_earlier_one_and_scores_as_the_fitted_one(spark, toy, tmp_path, learner):
     path = str(tmp_path / "model")

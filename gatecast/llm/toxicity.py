@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatecast.llm.arrays import as_lists, borders_of, reduce_runs, run_borders, unroll
-from gatecast.llm.block_max import BlockMaxIndex
+from gatecast.llm.arrays import as_lists, run_borders, unroll
+from gatecast.llm.nearest_examples import NEAREST, ExampleIndex, ExampleParts, index_examples
 from gatecast.llm.tables import id_and_text
 from gatecast.llm.words import per_text, plain_words, text_slices
-from gatecast.operators.bounded import TooLargeError
+from gatecast.operators.bounded import small_table
 from gatecast.operators.joins import lookup_join
+from gatecast.operators.tally import for_many_passes, tally
 from gatecast.session import checkpoint
 
-MAX_POSTINGS = 5_000_000
-
 # A longer word also counts as its stem of this length, which lets rare forms of one slur support each other.
 _STEM_BYTES = 5
 # A term must be this much more common in toxic examples than in clean ones, at a G-test's p < 0.0001.
@@ -36,18 +34,14 @@ _MIN_G_STATISTIC = 15.14
 _MIN_CONTEXTS = 3
 # Calibration starts from, and is drawn towards, this intercept and these slopes of the toxic and clean votes.
 _PRIOR_CALIBRATION = (-2.0, 3.0, -3.0)
-_EVIDENCE = "array<struct<example_id long, toxic boolean, cosine double>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The selected terms with their IDF, an index of the examples that hold any, and the calibration."""
+    """The selected terms, an index of the examples that hold any, and the calibration."""
 
     terms: np.ndarray
-    idf: np.ndarray
-    index: BlockMaxIndex
-    example_ids: np.ndarray
-    example_is_toxic: np.ndarray
+    examples: ExampleIndex | ExampleParts
     neighbours: int
     calibration: tuple[float, float, float] = _PRIOR_CALIBRATION
 
@@ -56,33 +50,19 @@ class ToxicityModel:
 
         The evidence lists the nearest examples, nearest first. Each votes for its label with the square of its
         cosine. Every word of a text counts. A text that is null, empty or without a selected term has no
-        evidence and the low score that such examples earned. No rows give no rows, and nothing is shuffled.
+        evidence and the low score that such examples earned. No rows give no rows. Nothing is shuffled unless the
+        examples are too many for one task.
         """
-        found = id_and_text(docs).select("doc_id", self._evidence(F.col("text")).alias("evidence"))
-        return found.select("doc_id", self._chance(F.col("evidence")).alias("score"), "evidence")
+        evidence = F.transform(NEAREST, lambda example: example.dropFields("main_term"))
+        found = self._with_nearest(id_and_text(docs))
+        return found.select("doc_id", self._chance(F.col(NEAREST)).alias("score"), evidence.alias("evidence"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows of ``docs``, unchanged, that score below ``threshold``."""
-        return docs.where(self._chance(self._evidence(F.col("text").cast("string"))) < threshold)
-
-    def nearest_examples(self, counts: pa.ListArray, neighbours: int) -> pa.Array:
-        """The evidence for each list of term counts."""
-        terms, weights, borders = _unit_vectors(counts, self.idf)
-        nothing = np.zeros(0, np.int64), np.zeros(0)
-        found = [
-            self.index.nearest(terms[start:end], weights[start:end], neighbours) if start < end else nothing
-            for start, end in pairwise(borders.tolist())
-        ]
-        rows, cosines = map(np.concatenate, zip(nothing, *found))
-        fields = [self.example_ids[rows], self.example_is_toxic[rows], cosines]
-        evidence = pa.StructArray.from_arrays(fields, ["example_id", "toxic", "cosine"])
-        return as_lists(evidence, borders_of([len(own_rows) for own_rows, _ in found]))
-
-    def _evidence(self, text: Column) -> Column:
-        def search(texts: pa.Array) -> pa.Array:
-            return self.nearest_examples(_term_counts(texts, self.terms), self.neighbours)
-
-        return per_text(search, _EVIDENCE)(text)
+        return self._with_nearest(docs).where(self._chance(F.col(NEAREST)) < threshold).drop(NEAREST)
+
+    def _with_nearest(self, docs: DataFrame) -> DataFrame:
+        return self.examples.with_nearest(docs, _counts_in_text(self.terms), self.neighbours)
 
     def _chance(self, evidence: Column) -> Column:
         intercept, toxic_slope, clean_slope = self.calibration
@@ -91,11 +71,11 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, neighbours: int = 15, max_examples: int = 100_000, max_terms: int = 20_000
+    docs: DataFrame, labels: DataFrame, neighbours: int = 15, max_terms: int = 20_000
 ) -> ToxicityModel:
     """Learn from the rows of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    At most ``max_examples`` ids, chosen by hash, serve as examples, and at most ``max_terms`` terms are selected.
+    Every such id serves as an example, and at most ``max_terms`` terms are selected.
     Document frequencies come from all of ``docs``. The votes are calibrated by a logistic fit in which each
     example is judged by the others.
 
@@ -105,13 +85,11 @@ def fit_toxicity_model(
     texts = id_and_text(docs)
     marks = labels.where(F.col("toxic").cast("double").isin(0, 1)).select(F.col("doc_id").cast("long"), "toxic")
     marks = marks.join(texts.select("doc_id").distinct(), "doc_id").groupBy("doc_id")
-    marks = marks.agg(F.max("toxic").cast("boolean").alias("toxic"))
-    marks = checkpoint(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    n_toxic, n_clean = marks.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    marks = checkpoint(marks.agg(F.max("toxic").cast("boolean").alias("toxic")))
+    n_toxic, n_clean = _count_labels(marks)
 
     terms = _select_terms(lookup_join(texts, marks, "doc_id"), n_toxic, n_clean, max_terms)
-    count_terms = per_text(lambda part: _term_counts(part, terms), "array<struct<term int, count int>>")
-    vectors = checkpoint(texts.select("doc_id", count_terms("text").alias("counts")))
+    vectors = checkpoint(texts.select("doc_id", _counts_in_text(terms).alias("counts")))
     frequencies = np.zeros(len(terms))
     for term, frequency in vectors.select(F.explode("counts.term").alias("term")).groupBy("term").count().collect():
         frequencies[term] = frequency
@@ -119,8 +97,12 @@ def fit_toxicity_model(
 
     examples = lookup_join(vectors.where(F.size("counts") > 0), marks, "doc_id").groupBy("doc_id", "toxic")
     examples = checkpoint(examples.agg(F.max("counts").alias("counts")))
-    model = _index_examples(examples, terms, idf, neighbours)
-    return replace(model, calibration=_calibrate(model, examples, n_toxic, n_clean))
+    model = ToxicityModel(terms, index_examples(examples, idf, neighbours + 1), neighbours)
+    return replace(model, calibration=_calibrate(_tally_votes(model, examples, n_toxic, n_clean)))
+
+
+def _count_labels(examples: DataFrame) -> tuple[int, int]:
+    return examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
 
 
 def _term_occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,12 +126,9 @@ def _term_counts(texts: pa.Array, terms: np.ndarray) -> pa.ListArray:
     return as_lists(entries, np.searchsorted(cells >> 32, np.arange(len(texts) + 1)))
 
 
-def _unit_vectors(counts: pa.ListArray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Terms, weights and borders of the TF-IDF vectors, with logarithmic term frequency and length 1."""
-    terms, frequencies = (field.to_numpy() for field in counts.flatten().flatten())
-    lengths = counts.value_lengths().to_numpy()
-    weights, borders = (1 + np.log(frequencies)) * idf[terms], borders_of(lengths)
-    return terms, weights / np.repeat(np.sqrt(reduce_runs(np.add, weights**2, borders)), lengths), borders
+def _counts_in_text(terms: np.ndarray) -> Column:
+    count_terms = per_text(lambda part: _term_counts(part, terms), "array<struct<term int, count int>>")
+    return count_terms(F.col("text").cast("string"))
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,50 +172,55 @@ def _select_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: in
     return np.array([row.term for row in telling.orderBy(g_statistic.desc(), "term").take(max_terms)], np.int64)
 
 
-def _index_examples(examples: DataFrame, terms: np.ndarray, idf: np.ndarray, neighbours: int) -> ToxicityModel:
-    """Examples are numbered by their weightiest term, which puts similar ones into the same block."""
-    if (examples.agg(F.sum(F.size("counts"))).first()[0] or 0) > MAX_POSTINGS:
-        raise TooLargeError(f"more than {MAX_POSTINGS:,} postings; lower max_examples or max_terms")
-    table = examples.toArrow().sort_by("doc_id")
-    entries, weights, borders = _unit_vectors(table["counts"].combine_chunks(), idf)
-    example = unroll(np.diff(borders))[0]
-    order = np.argsort(entries[np.lexsort((-weights, example))[borders[:-1]]], kind="stable")
-    index = BlockMaxIndex.build(np.argsort(order)[example], entries, weights, len(terms))
-    ids, is_toxic = (table[name].to_numpy()[order] for name in ("doc_id", "toxic"))
-    return ToxicityModel(terms, idf, index, ids, is_toxic, neighbours)
-
-
 def _vote(evidence: Column, toxic: bool) -> Column:
     voters = F.filter(evidence, lambda example: example.toxic == toxic)
     return F.log1p(F.aggregate(voters, F.lit(0.0), lambda total, example: total + example.cosine**2))
 
 
-def _calibrate(model: ToxicityModel, examples: DataFrame, n_toxic: int, n_clean: int) -> tuple[float, float, float]:
-    """Platt scaling of the two votes. The examples without a selected term enter as two weighted rows."""
-
-    def search(counts: pa.Array) -> pa.Array:
-        return model.nearest_examples(counts, model.neighbours + 1)
-
-    found = F.arrow_udf(search, _EVIDENCE)("counts")
-    others = F.slice(F.filter(found, lambda example: example.example_id != F.col("doc_id")), 1, model.neighbours)
-    spread = examples.repartition(examples.sparkSession.sparkContext.defaultParallelism)
-    votes = sorted(spread.select(F.lit(1), _vote(others, True), _vote(others, False), "toxic", F.lit(1)).collect())
-    voiceless_toxic = n_toxic - model.example_is_toxic.sum()
-    voiceless_clean = n_clean - (~model.example_is_toxic).sum()
-    rows = np.array([*votes, (1, 0, 0, True, voiceless_toxic), (1, 0, 0, False, voiceless_clean)], float)
-    inputs, is_toxic, repeats = rows[:, :3], rows[:, 3], rows[:, 4]
+def _tally_votes(model: ToxicityModel, examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """The two votes that each example gets from the others, and its label. Those without a selected term get none."""
+    spark = examples.sparkSession
+    spread = examples.repartition(spark.sparkContext.defaultParallelism)
+    found = model.examples.with_nearest(spread, F.col("counts"), model.neighbours + 1)
+    others = F.slice(F.filter(NEAREST, lambda example: example.example_id != F.col("doc_id")), 1, model.neighbours)
+    votes = found.select(_vote(others, True).alias("toxic_vote"), _vote(others, False).alias("clean_vote"), "toxic")
+    votes = tally(votes, votes.columns)
+    toxic, clean = _count_labels(examples)
+    voiceless = [(0.0, 0.0, True, n_toxic - toxic), (0.0, 0.0, False, n_clean - clean)]
+    votes = votes.sortWithinPartitions(*votes.columns).union(small_table(spark, voiceless, votes.schema))
+    return for_many_passes(checkpoint(votes))
 
-    def loss(fit: np.ndarray) -> float:
-        margins = inputs @ fit
-        return repeats @ (np.logaddexp(0, margins) - is_toxic * margins) + ((fit - _PRIOR_CALIBRATION) ** 2).sum() / 2
 
+def _calibrate(votes: DataFrame) -> tuple[float, float, float]:
+    """Platt scaling of the two votes, by Newton steps."""
     fit = np.array(_PRIOR_CALIBRATION)
+    loss, gradient, hessian = _calibration_loss(votes, fit)
     while True:
-        chances = np.exp(-np.logaddexp(0, -inputs @ fit))
-        gradient = inputs.T @ (repeats * (chances - is_toxic)) + fit - _PRIOR_CALIBRATION
-        step = np.linalg.solve((inputs.T * repeats * chances * (1 - chances)) @ inputs + np.eye(3), gradient)
-        if gradient @ step < 1e-6:
+        step = np.linalg.solve(hessian, gradient)
+        # Over very many examples, a smaller gain would be lost in the rounding of the loss.
+        if gradient @ step < max(1e-6, 1e-12 * loss):
             return tuple((fit - step).tolist())
-        while loss(fit - step) > loss(fit):
+        while (trial := _calibration_loss(votes, fit - step))[0] > loss:
             step /= 2
-        fit -= step
+        fit, (loss, gradient, hessian) = fit - step, trial
+
+
+def _calibration_loss(votes: DataFrame, fit: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The penalised log loss of ``fit`` with its gradient and Hessian, from one row of sums for each task."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loss, gradient, hessian = 0.0, np.zeros(3), np.zeros((3, 3))
+        for batch in batches:
+            *own_votes, is_toxic, copies = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            inputs = np.column_stack([np.ones(len(batch)), *own_votes])
+            margins = inputs @ fit
+            chances = np.exp(-np.logaddexp(0, -margins))
+            loss += copies @ (np.logaddexp(0, margins) - is_toxic * margins)
+            gradient += inputs.T @ (copies * (chances - is_toxic))
+            hessian += (inputs.T * copies * chances * (1 - chances)) @ inputs
+        yield pa.record_batch({"loss": [loss], "gradient": [gradient], "hessian": [hessian.ravel()]})
+
+    sums = votes.mapInArrow(add_up, "loss double, gradient array<double>, hessian array<double>").collect()
+    loss, gradient, hessian = (np.sum(column, axis=0) for column in zip(*sums))
+    offset = fit - _PRIOR_CALIBRATION
+    return loss + offset @ offset / 2, gradient + offset, hessian.reshape(3, 3) + np.eye(3)

@@ -6,9 +6,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gatecast.llm import decontamination
+from gatecast.llm.tables import is_held_out
 from tests.llm.corpus import assert_fitted_on_all, documents, prose, table
 from tests.support import assert_same_rows
 
@@ -72,3 +74,17 @@ def test_the_leak_stage_learns_from_every_passage_of_a_large_corpus(spark, tmp_p
     assert_same_rows(clean.select("doc_id"), [(doc_id,) for doc_id in range(300)])
     ((space, idf),) = fitted
     assert_fitted_on_all(space, idf, items, texts)
+
+
+def test_the_toxicity_stage_learns_from_every_label_of_a_large_corpus(spark, tmp_path):
+    # Each made-up insult has just the three examples that it takes to be learned, so no label may be left out.
+    doc_id = F.col("doc_id")
+    ids = spark.range(150_000).toDF("doc_id").where(~is_held_out())
+    planted = [row.doc_id for row in ids.orderBy(doc_id).take(120)]
+    rows = [(own, f"zog{place // 3} {('you', 'they', 'we')[place % 3]}") for place, own in enumerate(planted)]
+    clean = ids.where(~doc_id.isin(planted)).withColumn("text", F.lit("you they we"))
+    ids.withColumn("toxic", doc_id.isin(planted).cast("int")).write.parquet(f"{tmp_path}/labels.parquet")
+
+    docs = clean.union(table(spark, rows).select(*clean.columns))
+    kept = corpus_pipeline.remove_toxic(spark, docs, str(tmp_path))
+    assert_same_rows(kept.groupBy("text").count(), [("you they we", clean.count())])

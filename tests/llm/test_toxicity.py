@@ -6,10 +6,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from gatecast.llm import queries
+from gatecast.llm import nearest_examples, queries
 from gatecast.llm.block_max import BlockMaxIndex
 from gatecast.llm.toxicity import fit_toxicity_model
+from gatecast.operators import bounded
 from tests.llm.corpus import by_id, documents, prose, table
 from tests.support import assert_same_rows, pairwise_auc, read_pandas
 
@@ -58,6 +60,23 @@ def test_evidence_has_the_exact_cosines_of_the_nearest_labelled_texts(spark, tex
         assert (row.score >= 0.5) == (doc_id % 5 == 0)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [bounded.BROADCAST_LIMIT_BYTES, -1])
+def test_examples_in_parts_give_the_evidence_and_scores_of_one_index(spark, texts, monkeypatch, broadcast_bytes):
+    docs = table(spark, [*enumerate(texts), (None, "ZOG!"), (600, None), (5, texts[5])])
+    labels = table(spark, [(place, int(place % 5 == 0 and place % 35 > 0)) for place in range(500)], LABELS)
+    whole = fit_toxicity_model(docs, labels)
+    monkeypatch.setattr(nearest_examples, "_POSTINGS_PER_PART", 60)
+    monkeypatch.setattr(nearest_examples, "_QUERIES_PER_BLOCK", 30)
+    monkeypatch.setattr(bounded, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    in_parts = fit_toxicity_model(docs, labels)
+    assert in_parts.examples.parts > 2
+
+    scores, expected = (fit.score(docs).withColumn("evidence", F.to_json("evidence")) for fit in (in_parts, whole))
+    assert_same_rows(scores, expected)
+    assert_same_rows(in_parts.drop_toxic(docs), whole.drop_toxic(docs))
+    assert in_parts.drop_toxic(documents(spark, ["kind words"])).count() == 1
+
+
 def test_odd_rows(spark, model):
     huge = prose(random.Random(16), 200_000)
     clean = [(1, None), (2, ""), (None, "kind words"), (3, huge), (3, huge)]

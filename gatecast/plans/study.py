@@ -27,6 +27,7 @@ from gatecast.operators.confusion import CELLS, label_rows, matrix_rows
 from gatecast.operators.encoding import Profile
 from gatecast.operators.forest_nodes import describe_trees
 from gatecast.operators.holdout import holdout_metrics, score_tally
+from gatecast.operators.joins import lookup_join
 from gatecast.operators.learners import LEARNERS, Forest, Learner, Model
 from gatecast.operators.splits import Split, split_of, split_tally, train_and_test
 from gatecast.operators.tally import COPIES, tally, total_copies
@@ -55,10 +56,14 @@ class _Prepared:
 
 @dataclass(frozen=True)
 class Study:
-    """The ``report``, with one row of ``REPORT_SCHEMA`` per model, and the ``models`` by task and learner name."""
+    """The ``report``, with one row of ``REPORT_SCHEMA`` per model, and the ``models`` by task and learner name.
+
+    ``test_tallies`` has the tally of each task's held-out rows.
+    """
 
     report: DataFrame
     models: Mapping[tuple[str, str], Model]
+    test_tallies: Mapping[str, DataFrame]
 
 
 def run_study(
@@ -85,30 +90,42 @@ def run_study(
     runs = [partial(_train_and_evaluate, data, learner, output_dir) for data in prepared for learner in learners]
     results = in_parallel(spark, runs)
     report = small_table(spark, (row for row, _ in results), REPORT_SCHEMA)
-    return Study(report, {row[:2]: model for row, model in results})
+    return Study(report, {row[:2]: model for row, model in results}, {data.task.name: data.test for data in prepared})
 
 
 def held_out_scores(flights: DataFrame, study: Study, key: str, split: Split = Split()) -> DataFrame:
     """The rows behind the report of a study that was run with this ``key`` and ``split``.
 
     One row per held-out flight, ``task`` and ``model``: its ``label``, the ``raw_score``, the ``prediction``
-    (the probability of label 1) and the ``binarized_prediction``.
+    (the probability of label 1) and the ``binarized_prediction``. A model scores each combination of terms once,
+    and the flights look up the scores of all their task's models in one join.
     """
     _, test = train_and_test(flights.withColumn("split", split_of(key, split.test_share, split.seed)))
 
-    def scores_of(task: str, learner: str, model: Model) -> DataFrame:
-        formula = model.encoding.formula
-        return model.score(test.where(formula.is_usable()).select(key, *formula.columns), with_raw_score=True).select(
+    def scores_of(task: str) -> DataFrame:
+        models = {learner: model for (name, learner), model in study.models.items() if name == task}
+        formula = next(iter(models.values())).encoding.formula
+        terms = F.struct(*formula.terms).alias("terms")
+        combinations = study.test_tallies[task].select(*formula.terms).distinct()
+        scores = [
+            model.score(combinations, with_raw_score=True).select(
+                terms, F.lit(learner).alias("model"), "raw_score", "probability", "prediction"
+            )
+            for learner, model in models.items()
+        ]
+        rows = test.where(formula.is_usable()).select(key, terms, F.col(formula.label).cast("double").alias("label"))
+        return lookup_join(rows, checkpoint(reduce(DataFrame.union, scores)), "terms").select(
             key,
             F.lit(task).alias("task"),
-            F.lit(learner).alias("model"),
-            F.col(formula.label).cast("double").alias("label"),
+            "model",
+            "label",
             "raw_score",
             F.col("probability").alias("prediction"),
             F.col("prediction").alias("binarized_prediction"),
         )
 
-    return reduce(DataFrame.union, (scores_of(*names, model) for names, model in study.models.items()))
+    per_task = in_parallel(flights.sparkSession, [partial(scores_of, task) for task in study.test_tallies])
+    return reduce(DataFrame.union, per_task)
 
 
 def _prepare(tallied: DataFrame, all_rows: int, task: Task) -> _Prepared:

@@ -90,7 +90,7 @@ def holdout_forecasts(
     """
     folder, flights = output_folder(spark, output_dir, "holdout_forecasts"), read_table(spark, data_dir, "flights")
     study = run_study(flights, folder, learners=[forest, Logistic()], key="flight_id", split=split)
-    scores = checkpoint(held_out_scores(flights, study, "flight_id", split))
+    scores = held_out_scores(flights, study, "flight_id", split)
     now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
     logged = scores.withColumns({"forecast_id": F.monotonically_increasing_id(), "scored_at": now})
     replace_parquet(logged.to(StructType.fromDDL(SCHEMAS["forecasts"])), f"{folder}/forecasts.parquet")

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from gatecast.flights import ARRIVAL_DELAY, CANCELLATION, DEPARTURE_DELAY, TASKS, Task
 from gatecast.formula import Formula
+from gatecast.operators import bounded
 from gatecast.operators.forest_nodes import as_stored_trees
 from gatecast.operators.learners import Forest, Logistic, Model, fit_model
 from gatecast.operators.linear_scoring import with_margin
-from gatecast.operators.splits import Split
+from gatecast.operators.splits import TEST, Split, split_of
 from gatecast.plans import evaluation, features, scoring, training
-from gatecast.plans.study import run_study
+from gatecast.plans.study import held_out_scores, run_study
 from gatecast.session import in_parallel
 from gatecast.sources.tables import read_table
 from tests.support import (
@@ -214,6 +215,29 @@ def test_logged_holdout_forecasts_give_the_figures_of_the_report(spark, small_di
     assert_same_rows(areas, report.select(*areas.columns))
 
 
+def test_held_out_flights_with_equal_terms_are_scored_once(spark, tmp_path, monkeypatch):
+    terms = ["element_at(array('a', 'A', '', NULL), int(id % 4 + 1)) AS k", "int(nullif(id % 7, 6)) AS x"]
+    flights = spark.range(5000).selectExpr("id", *terms, "int(id % 11 < 3 + id % 7) AS y")
+    study = run_study(flights, str(tmp_path), [Task("toy", TOY, 1)], [Forest(trees=3), Logistic()], "id")
+    held_out = flights.where(TOY.is_usable() & (split_of("id") == TEST))
+    expected = [
+        (row.id, *names, float(row.y), row.raw_score, row.probability, row.prediction)
+        for names, model in study.models.items()
+        for row in model.score(held_out, with_raw_score=True).collect()
+    ]
+    score, sizes = Model.score, []
+
+    def counted_score(model, frame, **options):
+        sizes.append(frame.count())
+        return score(model, frame, **options)
+
+    monkeypatch.setattr(Model, "score", counted_score)
+    assert_same_rows(held_out_scores(flights, study, "id"), expected)
+    assert sizes == [3 * 6, 3 * 6]
+    monkeypatch.setattr(bounded, "BROADCAST_LIMIT_BYTES", -1)
+    assert_same_rows(held_out_scores(flights, study, "id"), expected)
+
+
 def test_logistic_weights_reach_the_lowest_log_loss(spark, data_dir):
     formula = DEPARTURE_DELAY.formula
     usable = usable_rows(data_dir, formula)

delay_propagation: shuffle the legs once

Symptom: delay_propagation shuffled 211 MB for 0.05 GB of input (2M flights).
Evidence: All legs were shuffled twice, to drop repeats (57 MB) and to find the leg before (60 MB); then 980,648 late or inheriting legs went through three more shuffles, though most are in no chain.
Fix: One shuffle by aircraft and period serves both steps, and only legs that inherit or may pass on a delay go further. A count of the tail number column finds tails that could swamp a task; those still lose their repeats first.
Effect: at 1 GB of input CPU 416 -> 410 s, shuffle 2.20 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.19 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 1626 -> 982 s, shuffle 13.94 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.17 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 1 GB of input CPU 469 -> 366 s, shuffle 2.26 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.20 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -11,6 +11,7 @@ from gatecast.operators.ordered import running_totals
 _LEG = ["flight_id", "airline", "origin_airport", "destination_airport", "arrival_delay", "late_aircraft_delay"]
 # An aircraft's legs are sorted in periods of this length, each of which holds at most one leg per minute.
 _PERIOD_MINUTES = 32 * DAY_MINUTES
+_MAX_LISTED_TAILS = 1000
 
 
 def knock_on_chains(flights: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def knock_on_chains(flights: DataFrame) -> DataFrame:
     a day earlier, arrived late at its airport. A chain is a leg that inherits nothing and the unbroken run of
     inheriting legs after it. Chains may be of any length, and no aircraft is sorted in a single task.
     """
-    linked = _legs(flights).where(F.col("inherits") | (F.col("arrival_delay") > 0))
+    linked = _legs(flights).where(F.col("inherits") | F.col("may_pass_on")).drop("may_pass_on", "destination_airport")
     roots = linked.withColumn("roots", (~F.col("inherits")).cast("int"))
     chains = running_totals(roots, ["tail_number"], ["minute"], ["roots"]).groupBy("tail_number", "running_roots")
     totals = chains.agg(
@@ -33,13 +34,18 @@ def knock_on_chains(flights: DataFrame) -> DataFrame:
 
 
 def _legs(flights: DataFrame) -> DataFrame:
-    """The flown legs, each with its ``minute`` and whether it ``inherits``. Of repeats, the smallest id counts."""
-    flown = flights.where(F.col("cancelled") == 0).withColumn("minute", scheduled_minute())
-    moments = flown.dropna(subset=["tail_number", "minute"]).groupBy("tail_number", "minute")
-    legs = moments.agg(F.min(F.struct(*_LEG)).alias("leg")).select("tail_number", "minute", "leg.*")
+    """The flown legs, each with its ``minute``, whether it ``inherits`` a delay and whether it ``may_pass_on`` one."""
+    flown = flights.where(F.col("cancelled") == 0).select("tail_number", scheduled_minute().alias("minute"), *_LEG)
+    flown = flown.dropna(subset=["tail_number", "minute"])
+    # Repeats that could swamp the task of a period are dropped beforehand, by all tasks together.
+    is_crowded = _may_crowd_a_period(flights)
+    thinned = flown.where(~is_crowded).unionByName(_without_repeats(flown.where(is_crowded), "tail_number", "minute"))
 
     # The legs of a period's last day are also lent to the next period, whose first leg may follow them.
     own_period, next_days_period = (F.floor((F.col("minute") + later) / _PERIOD_MINUTES) for later in (0, DAY_MINUTES))
+    in_periods = thinned.withColumn("period", F.explode(F.sequence(own_period, next_days_period)))
+    # One shuffle and one sort serve both this grouping and the window.
+    legs = _without_repeats(in_periods.repartition("tail_number", "period"), "tail_number", "period", "minute")
     in_order = Window.partitionBy("tail_number", "period").orderBy("minute")
     inherits = (
         (F.col("late_aircraft_delay") > 0)
@@ -47,5 +53,26 @@ def _legs(flights: DataFrame) -> DataFrame:
         & (F.lag("destination_airport").over(in_order) == F.col("origin_airport"))
         & (F.col("minute") - F.lag("minute").over(in_order) <= DAY_MINUTES)
     )
-    in_periods = legs.withColumn("period", F.explode(F.sequence(own_period, next_days_period)))
-    return in_periods.withColumn("inherits", F.coalesce(inherits, F.lit(False))).where(F.col("period") == own_period)
+    # A period's last leg does not see the leg after it, which can inherit from it only if it is lent.
+    may_pass_on = F.coalesce(F.lead("inherits").over(in_order), own_period != next_days_period)
+    return (
+        legs.withColumn("inherits", F.coalesce(inherits, F.lit(False)))
+        .withColumn("may_pass_on", may_pass_on & (F.col("arrival_delay") > 0))
+        .where(F.col("period") == own_period)
+        .drop("period")
+    )
+
+
+def _without_repeats(legs: DataFrame, *moment: str) -> DataFrame:
+    """Of the legs that agree in the ``moment`` columns, the one with the smallest id."""
+    return legs.groupBy(*moment).agg(F.min(F.struct(*_LEG)).alias("leg")).select(*moment, "leg.*")
+
+
+def _may_crowd_a_period(flights: DataFrame) -> Column:
+    """True for tail numbers, such as placeholders, with more flights than a period has minutes.
+
+    If those are too many to list, it is true for all.
+    """
+    counts = flights.dropna(subset="tail_number").groupBy("tail_number").count()
+    tails = [row.tail_number for row in counts.where(F.col("count") > _PERIOD_MINUTES).take(_MAX_LISTED_TAILS + 1)]
+    return F.col("tail_number").isin(tails) if len(tails) <= _MAX_LISTED_TAILS else F.lit(True)

@@ -1,15 +1,18 @@
-"""The nowcast against a search through all flights, the ranges on held-out flights, and a very long chain."""
+"""The nowcast against a search through all flights, the ranges on held-out flights, and chains of delays."""
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatecast.operators import rotations
 from gatecast.operators.learners import Model
 from gatecast.operators.recent_history import with_recent_history
 from gatecast.operators.rotations import knock_on_chains
@@ -44,6 +47,7 @@ SELECT flight_id,
 FROM used f
 """
 WHEN = "year int, month int, day int, scheduled_departure int"
+LEGS = f"flight_id long, tail_number string, airline string, {WHEN}, arrival_delay int, late_aircraft_delay int"
 
 
 def when(moment: datetime) -> tuple[int, int, int, int]:
@@ -115,3 +119,71 @@ def test_a_chain_runs_on_for_months_until_a_gap_of_over_a_day(spark):
     same |= {"cancelled": 0, "arrival_delay": 20, "late_aircraft_delay": 10}
     chains = knock_on_chains(flights.withColumns({name: F.lit(value) for name, value in same.items()}))
     assert_same_rows(chains, [(0, "QV7", "JW4", 20, 199, 1990, 199), (200, "QV7", "JW4", 20, 2, 20, 202)])
+
+
+def round_trips(spark, rows: list[tuple]) -> DataFrame:
+    same = {"origin_airport": "JW4", "destination_airport": "JW4", "cancelled": 0}
+    return spark.createDataFrame(rows, LEGS).withColumns({name: F.lit(value) for name, value in same.items()})
+
+
+@pytest.fixture
+def numbered_legs(monkeypatch) -> list[DataFrame]:
+    """Gets the legs that each call of ``knock_on_chains`` sorts into chains."""
+    running_totals, frames = rotations.running_totals, []
+    monkeypatch.setattr(rotations, "running_totals", lambda *args: frames.append(args[0]) or running_totals(*args))
+    return frames
+
+
+def shuffle_keys(frame: DataFrame, capsys) -> list[tuple[str, str]]:
+    frame.explain()
+    return re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\w+)", capsys.readouterr().out)
+
+
+def test_legs_are_shuffled_once_and_only_those_of_chains_go_on(spark, numbered_legs, capsys):
+    rows = [(hour, "V1", "QV7", 2023, 1, 10, 100 * hour, 20, 10 * (hour in (5, 6))) for hour in range(24)]
+    assert_same_rows(knock_on_chains(round_trips(spark, rows)), [(4, "QV7", "JW4", 20, 2, 20, 6)])
+    assert shuffle_keys(numbered_legs[0], capsys) == [("tail_number", "period")]
+    assert rows_of(numbered_legs[0].select("flight_id")) == [(4,), (5,), (6,)]
+
+
+@pytest.mark.parametrize("max_listed", [1, 0], ids=["listed", "too many to list"])
+def test_masses_of_repeats_go_before_a_period_meets_in_one_task(spark, numbered_legs, capsys, monkeypatch, max_listed):
+    monkeypatch.setattr(rotations, "_MAX_LISTED_TAILS", max_listed)
+    rows = [(hour, tail, "QV7", 2023, 1, 10, 100 * hour, 20, 10) for hour, tail in enumerate(["V1", "V1", "V2", "V2"])]
+    repeats = spark.range(10, 50_000).toDF("flight_id").crossJoin(round_trips(spark, rows[:1]).drop("flight_id"))
+    chains = knock_on_chains(round_trips(spark, rows).unionByName(repeats))
+    assert_same_rows(chains, [(0, "QV7", "JW4", 20, 1, 10, 1), (2, "QV7", "JW4", 20, 1, 10, 3)])
+    assert shuffle_keys(numbered_legs[0], capsys) == [("tail_number", "period"), ("tail_number", "minute")]
+
+
+def test_a_root_is_found_on_whichever_day_it_flies(spark):
+    starts = [datetime(2023, 1, 1) + timedelta(days=day, minutes=minute) for day in range(40) for minute in (0, 1439)]
+    rows = [
+        (2 * number + later, f"V{number}", "QV7", *when(start + timedelta(days=later)), 20, 10)
+        for number, start in enumerate(starts)
+        for later in (0, 1)
+    ]
+    expected = [(root, "QV7", "JW4", 20, 1, 10, root + 1) for root in range(0, len(rows), 2)]
+    assert_same_rows(knock_on_chains(round_trips(spark, rows)), expected)
+
+
+def test_chains_with_nulls_repeated_ids_and_no_rows(spark):
+    day = (2023, 1, 10)
+    rows = [
+        (1, "V1", "QV7", *day, 800, 0, 0),
+        (1, "V1", None, *day, 800, 30, None),
+        (2, "V1", "QV7", *day, 900, None, 15),
+        (2, "V1", "QV7", *day, 900, None, 15),
+        (3, "V1", "QV7", *day, 900, 40, 25),
+        (4, "V1", "QV7", *day, 1000, 20, 10),
+        (5, "V1", "QV7", *day, 1075, 0, 0),
+        (6, "V1", "QV7", *day, None, 0, 0),
+        (None, "V1", "QV7", *day, 2400, 5, 5),
+        (7, None, "QV7", *day, 800, 20, 0),
+        (8, None, "QV7", *day, 900, 20, 10),
+        (9, "", "", *day, 800, 20, 0),
+        (9, "", "", *day, 900, 20, 10),
+    ]
+    expected = [(1, None, "JW4", 30, 1, 15, 2), (4, "QV7", "JW4", 20, 1, 5, None), (9, "", "JW4", 20, 1, 10, 9)]
+    assert_same_rows(knock_on_chains(round_trips(spark, rows)), expected)
+    assert knock_on_chains(round_trips(spark, [])).isEmpty()

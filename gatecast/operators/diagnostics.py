@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gatecast.flights import ARRIVAL_DELAY, DELAY_CAUSES
 from gatecast.functions.classes import is_binary, is_right, percent, predicted_class
+from gatecast.functions.columns import array_literal
 from gatecast.functions.randomness import DEFAULT_SEED, choice
 from gatecast.operators.bounded import broadcast_if_small
 from gatecast.operators.confusion import CELLS, accuracy_pct, cell_counts, cell_total
@@ -20,6 +22,10 @@ from gatecast.operators.joins import with_flight
 from gatecast.operators.ordered import top_per_group
 from gatecast.session import across_all_cores, checkpoint
 
+_COMBINATIONS_PER_TASK = 50_000
+# Groups of unequal size load the cores evenly only if each gets more than one task.
+_TASKS_PER_CORE = 2
+
 
 def segment_accuracy(scored: DataFrame, by: Sequence[str], dimensions: Mapping[str, Column]) -> DataFrame:
     """Errors and accuracy per ``dimension`` and ``segment``, each dimension being a string expression.
@@ -49,12 +55,18 @@ def segment_accuracy(scored: DataFrame, by: Sequence[str], dimensions: Mapping[s
 
 
 def worst_slices(
-    scored: DataFrame, by: Sequence[str], columns: Sequence[str], max_fixed: int = 3, count: int = 20
+    scored: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str],
+    max_fixed: int = 3,
+    count: int = 20,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """The ``count`` slices with the most errors beyond what the model's overall error share explains.
 
     A slice fixes up to ``max_fixed`` of ``columns`` to non-null values; the others are null in the result.
-    All slices are searched, by rolling up the counts of the finest combinations.
+    All slices are searched, by rolling up the counts of the finest combinations. That work is divided by one of
+    ``columns``, ``spread_by`` or else the first; the more values it has, the less is shuffled.
     """
     finest = checkpoint(
         scored.where(is_binary())
@@ -63,14 +75,11 @@ def worst_slices(
     )
     rows, errors = F.sum("judged_rows"), F.sum("errors")
     totals = checkpoint(finest.groupBy(*by).agg(rows.alias("all_rows"), errors.alias("all_errors")))
-    shapes = [(*by, *fixed) for size in range(1, max_fixed + 1) for fixed in combinations(columns, size)]
-    fixes_a_null = F.array_contains(F.array(*(F.isnull(name) & (F.grouping(name) == 0) for name in columns)), True)
-    slices = (
-        finest.groupingSets(shapes, *by, *columns)
-        .agg(rows.alias("judged_rows"), errors.alias("errors"), fixes_a_null.alias("fixes_a_null"))
-        .where(~F.col("fixes_a_null"))
-        .join(broadcast_if_small(totals), list(by))
-    )
+    with_totals = finest.join(broadcast_if_small(totals), list(by))
+    # The combinations are about to multiply; adaptive execution would pack them into few tasks.
+    cores = scored.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(finest.count() / _COMBINATIONS_PER_TASK), _TASKS_PER_CORE * cores)
+    slices = _slice_counts(with_totals, totals.columns, columns, max_fixed, spread_by or columns[0], tasks)
     # Ranking by the excess times all rows, a whole number, keeps float error from breaking true ties.
     scaled_excess = F.expr(
         "CAST(errors AS DECIMAL(18, 0)) * all_rows - CAST(judged_rows AS DECIMAL(18, 0)) * all_errors"
@@ -185,6 +194,36 @@ def accuracy_interval(
     return resampled.groupBy(*facts).agg(ends[0].alias("low_pct"), ends[1].alias("high_pct"))
 
 
+def _slice_counts(
+    finest: DataFrame, by: Sequence[str], columns: Sequence[str], max_fixed: int, spread_by: str, tasks: int
+) -> DataFrame:
+    """The ``judged_rows`` and ``errors`` of every slice, from those of each distinct combination of ``columns``.
+
+    Combinations are dealt out by ``spread_by``, and the slices that fix it are summed where they land. A common
+    value brings one row per combination, however many forecasts it has. The other slices come from the far fewer
+    combinations of the other columns.
+    """
+    others = [name for name in columns if name != spread_by]
+    sums = [F.sum(name).alias(name) for name in ("judged_rows", "errors")]
+
+    def rolled_up(counts: DataFrame, keys: Sequence[str], others_fixed: range) -> DataFrame:
+        # Grouping sets would make Spark forget how the rows are partitioned, and shuffle them again.
+        shapes = [fixed for number in others_fixed for fixed in combinations(others, number)]
+        fixes_no_null = F.size("_fixed") == sum(F.col(name).isNotNull().cast("int") for name in others)
+        return (
+            counts.withColumn("_fixed", F.explode(array_literal(shapes, "array<string>")))
+            .withColumns({name: F.when(F.array_contains("_fixed", name), F.col(name)) for name in others})
+            .where(fixes_no_null)
+            .groupBy(*keys, *others)
+            .agg(*sums)
+        )
+
+    dealt = finest.where(F.col(spread_by).isNotNull()).repartition(tasks, *by, spread_by)
+    in_place = rolled_up(dealt, [*by, spread_by], range(max_fixed))
+    remaining = rolled_up(finest.groupBy(*by, *others).agg(*sums), by, range(1, max_fixed + 1))
+    return in_place.unionByName(remaining, allowMissingColumns=True)
+
+
 def _daily_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per model and day, so the calendar bounds any window over the result."""
     return (

@@ -117,7 +117,9 @@ def accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_slices(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """Search all combinations of airline, airports and weekday for those in which each model errs most."""
     columns = [*CATEGORY_FEATURES, "day_of_week"]
-    return diagnostics.worst_slices(_forecasts_with_flights(spark, data_dir), MODEL_KEY, columns, count=count)
+    return diagnostics.worst_slices(
+        _forecasts_with_flights(spark, data_dir), MODEL_KEY, columns, count=count, spread_by="origin_airport"
+    )
 
 
 def missed_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
